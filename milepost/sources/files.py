@@ -1,0 +1,35 @@
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage. It can be looked at, made and renamed, not removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def size(self) -> int:
+        """Bytes held by all files beneath the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """Full paths of the entries that match a glob relative to the folder."""
+        found = self._files.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        if not found:
+            return []
+        # One joined string crosses to Python much faster than an object per entry.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        return self._hadoop.shaded.org.apache.commons.lang3.StringUtils.join(paths, "\n").split("\n")
+
+    def rename(self, target: str) -> None:
+        if not self._files.rename(self._path, self._hadoop.fs.Path(target)):
+            raise OSError(f"could not rename {self._path} to {target}")
