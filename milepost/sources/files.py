@@ -1,14 +1,17 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage. It can be looked at, made and renamed, not removed."""
+    """A folder on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self.path = path.rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -17,19 +20,26 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """Bytes held by all files beneath the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def create_temporary_child(self, label: str) -> str:
+        """Make a new, uniquely named subfolder that goes away when the application ends."""
+        child = f"{self.path}/{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._to_path(child))
+        self._files.deleteOnExit(self._to_path(child))
+        return child
+
+    def size(self, child: str) -> int:
+        """Bytes held by all files beneath a subfolder."""
+        return self._files.getContentSummary(self._to_path(self._path, child)).getLength()
 
     def find(self, pattern: str) -> list[str]:
-        """Full paths of the entries that match a glob relative to the folder."""
-        found = self._files.globStatus(self._hadoop.fs.Path(self._path, pattern))
-        if not found:
-            return []
-        # One joined string crosses to Python much faster than an object per entry.
-        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
-        return self._hadoop.shaded.org.apache.commons.lang3.StringUtils.join(paths, "\n").split("\n")
-
-    def rename(self, target: str) -> None:
-        if not self._files.rename(self._path, self._hadoop.fs.Path(target)):
-            raise OSError(f"could not rename {self._path} to {target}")
+        """Paths, relative to the folder, of the entries that match a glob."""
+        found = self._files.globStatus(self._to_path(self._path, pattern))
+        depth = pattern.count("/") + 1
+        paths = [entry.getPath().toString() for entry in found or []]
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def rename(self, child: str, target: str) -> None:
+        """Give a subfolder a new relative path, which must be free."""
+        old, new = self._to_path(self._path, child), self._to_path(self._path, target)
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"could not rename {child} to {target} in {self.path}")

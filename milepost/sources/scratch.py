@@ -1,0 +1,46 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from milepost.sources.files import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a one-machine session may do without setting it."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts as long as the Spark application."""
+    return Folder(spark, shared_folder(spark)).create_temporary_child(label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and read them back.
+
+    This cuts lineage, outlives any executor and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of the block; lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
