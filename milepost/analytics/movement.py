@@ -19,7 +19,7 @@ def clone_suspects(passes: DataFrame) -> DataFrame:
         F.count("*").alias("legs"),
         F.count_if(impossible).alias("impossible_legs"),
         F.max(F.when(impossible, F.col("miles"))).alias("max_miles"),
-        F.min(F.when(impossible, F.col("next.clocked_at"))).alias("first_seen"),
+        F.min(F.when(impossible, F.col("end.clocked_at"))).alias("first_seen"),
     ).where(F.col("impossible_legs") > 0)
 
 
@@ -27,10 +27,10 @@ def speeding_sections(passes: DataFrame, limit: int = SPEED_LIMIT, min_miles: fl
     """The legs driven above the limit on average; ``undetected`` if neither device saw speeding."""
     legs = find_legs(passes, "message_id", "speed")
     fast = legs.where(is_drivable() & (F.col("miles") >= min_miles) & is_speeding(limit, "mph"))
-    detected = is_speeding(limit) | is_speeding(limit, "next.speed")
+    detected = is_speeding(limit, "start.speed") | is_speeding(limit, "end.speed")
     return fast.select(
-        F.col("message_id").alias("from_message"),
-        F.col("next.message_id").alias("to_message"),
+        F.col("start.message_id").alias("from_message"),
+        F.col("end.message_id").alias("to_message"),
         PLATE,
         "miles",
         "mph",
@@ -42,7 +42,7 @@ def flows_between_cities(passes: DataFrame) -> DataFrame:
     """Per ordered pair of cities: the legs driven, their plates and their median duration."""
     route = ["from_state", "from_city", "to_state", "to_city"]
     legs = find_legs(passes, "state", "city").where(is_drivable())
-    legs = legs.select("state", "city", "next.state", "next.city", PLATE, "micros")
+    legs = legs.select("start.state", "start.city", "end.state", "end.city", PLATE, "micros")
     leaves_city = (F.col("from_state") != F.col("to_state")) | (F.col("from_city") != F.col("to_city"))
     journeys = materialize(legs.toDF(*route, PLATE, "micros").dropna().where(leaves_city))
 

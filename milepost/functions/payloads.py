@@ -27,8 +27,9 @@ def payload_bytes(text: Column) -> Column:
 
 def decode_base64(text: Column) -> Column:
     """The bytes of standard base64 text, ignoring line breaks; null for any other text."""
-    has_stray_character = text.rlike(r"[^A-Za-z0-9+/=\r\n]")
-    return F.when(~has_stray_character, F.try_to_binary(text, F.lit("base64")))
+    unwrapped = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
+    in_alphabet = unwrapped.rlike(r"\A[A-Za-z0-9+/=]*+\z")
+    return F.when(in_alphabet, F.try_to_binary(unwrapped, F.lit("base64")))
 
 
 def json_object(text: Column, schema: str) -> Column:

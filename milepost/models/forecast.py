@@ -38,9 +38,10 @@ def hourly_forecast(stored: DataFrame, start: date, weeks: int) -> DataFrame:
     share = F.col("pattern") / F.sum("pattern").over(Window.partitionBy("state"))
     grid = grid.withColumn("expected", F.col("total") * share)
     own_say = (F.col("seen") + _PRIOR_VIOLATIONS) / (F.col("expected") + _PRIOR_VIOLATIONS)
+    hour = first_hour + weeks * _WEEK_HOURS + F.col("hour")
     return grid.select(
         "state",
-        F.timestamp_micros((first_hour + F.col("hour")) * micros(HOUR)).alias("hour_start"),
+        F.timestamp_micros(hour * micros(HOUR)).alias("hour_start"),
         "actual",
         (F.col("expected") * own_say / weeks).alias("forecast"),
     )

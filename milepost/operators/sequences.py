@@ -203,3 +203,17 @@ def as_of_join(
     window = BlockedWindow.over_time(keys, time, "_is_probe", *probe_id, width=width)
     filled = window.running_last(merged, "_latest", F.col("_event"))
     return filled.where("_is_probe").select(*probes.columns, "_latest.*")
+
+
+def nearest_join(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, probe_id: Sequence[str]
+) -> DataFrame:
+    """Like ``as_of_join``, but two rows per probe: one looking back in time and one ahead."""
+
+    def both_ways(rows: DataFrame) -> DataFrame:
+        facing = rows.withColumn("_facing", F.explode(F.lit([1, -1])))
+        return facing.withColumn("_at", F.timestamp_micros(F.unix_micros(time) * F.col("_facing")))
+
+    marks = both_ways(events).drop(time)
+    joined = as_of_join(both_ways(probes), marks, [*keys, "_facing"], "_at", probe_id)
+    return joined.drop("_facing", "_at")

@@ -4,3 +4,23 @@ Plans that write do so in a fresh scratch folder and return their output read ba
 stream replay their table in several slices, restarting from the checkpoint for each. The ``sql``
 folder states the same results in DuckDB's SQL, independently, for the tests to compare.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def find_plans() -> dict[str, Plan]:
+    """All plans by name: the public functions of this package's modules."""
+    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
