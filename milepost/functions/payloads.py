@@ -13,6 +13,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# No colon, other than those inside a time of day, is followed by a number that is not an integer.
+_NO_BARE_FRACTION = r"\A(?:(?>[^:]*):(?!(?<!\d:)\s*+(?:-0|-?\d++[.eE])))*+(?>[^:]*)\z"
 
 
 def payload_text(payload: Column) -> Column:
@@ -46,10 +48,12 @@ def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Put quotes around the bare numbers under the given keys, so they are read as written.
 
     Read into a string field, Spark would respell them: ``1e2`` as ``100.0``, ``38.50`` as ``38.5``.
+    Few payloads hold such a number, and a quick check spares the others the slower search.
     """
     names = "|".join(map(re.escape, keys))
     member = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    return F.regexp_replace(text, member, '$1"$2"')
+    quoted = F.regexp_replace(text, member, '$1"$2"')
+    return F.when(text.rlike(_NO_BARE_FRACTION), text).otherwise(quoted)
 
 
 def row_json(keys: Sequence[str]) -> Column:

@@ -22,7 +22,8 @@ def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str]) -> Data
     ``readable`` tells whether the text was a JSON object at all; if not, every field is null.
     """
     schema = ", ".join(f"{key} STRING" for key in keys)
-    parsed = with_column_once(rows, "_object", json_object(quote_numbers(text, keys), schema))
     found = F.col("_object")
+    quoted = rows.withColumn("_object", text).withColumn("_object", quote_numbers(found, keys))
+    parsed = with_column_once(quoted, "_object", json_object(found, schema))
     fields = {key.lower(): found[key] for key in keys}
     return parsed.withColumns({**fields, "readable": is_well_formed(found)}).drop("_object")

@@ -1,23 +1,19 @@
 """Archive records: JSON lines as written now, and the run-together files of the old writer."""
 
 import re
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numbers import strict_int
 from milepost.functions.payloads import row_json
 from milepost.operators.columns import with_column_once
 from milepost.schemas import READING_FIELDS, READING_KEYS, VIOLATION_KEY
 
 _TEXT_KEYS = READING_KEYS[:-1]
-_OPENING = re.escape(f'{{"{_TEXT_KEYS[0]}":"')
-# The old writer escaped nothing, so a value runs to the first place where the next key follows.
-# The groups are atomic, which keeps matching linear however damaged a piece is.
-_LAYOUT = (
-    rf"(?s)\A{_OPENING}"
-    + "".join(f'(?>(.*?)","{key}":")' for key in _TEXT_KEYS[1:])
-    + r'(.*)","speed":(-?\d+)\}\z'
-)
+_OPENING = f'{{"{_TEXT_KEYS[0]}":"'
+_ENDING = r'(?s)\A(.*)","speed":(-?\d+)\}\z'
 
 
 def archive_line() -> Column:
@@ -31,22 +27,20 @@ def recover_pieces(objects: DataFrame) -> DataFrame:
     A piece that fits the layout has ``status`` ``ok`` and the seven fields, taken literally. Any
     other is ``damaged`` and kept as ``damaged_text``.
     """
-    cuts = F.split("body", f"(?={_OPENING})")
+    cuts = F.split("body", f"(?={re.escape(_OPENING)})")
     stripped = F.transform(cuts, lambda cut: F.rtrim(cut, F.lit("\n")))
     pieces = objects.select(
         "object_id",
         "delivered_at",
         F.posexplode(F.array_remove(stripped, "")).alias("pos", "piece"),
     )
-    values = [F.regexp_extract("piece", _LAYOUT, group + 1) for group in range(len(READING_KEYS))]
-    pieces = with_column_once(pieces, "speed", F.nullif(values[-1], F.lit("")).try_cast("int"))
     fits = F.isnotnull("speed")
-    return pieces.select(
+    return _with_values(pieces).select(
         "object_id",
         "delivered_at",
         "pos",
         F.when(fits, "ok").otherwise("damaged").alias("status"),
-        *[F.when(fits, value).alias(key.lower()) for key, value in zip(_TEXT_KEYS, values)],
+        *[F.when(fits, F.col(key.lower())).alias(key.lower()) for key in _TEXT_KEYS],
         "speed",
         F.when(~fits, F.col("piece")).alias("damaged_text"),
     )
@@ -71,3 +65,20 @@ def latest_records(objects: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
     )
     return latest.select("*", "latest.*").select(*READING_FIELDS, "n_records")
+
+
+def _with_values(pieces: DataFrame) -> DataFrame:
+    """Read the fields from left to right; ``speed`` is null unless the whole layout fits.
+
+    The old writer escaped nothing, so a value runs to the first place where the next key follows.
+    """
+    piece, rest = F.col("piece"), F.col("rest")
+    opened = F.when(piece.startswith(_OPENING), F.substr(piece, F.lit(len(_OPENING) + 1)))
+    pieces = pieces.withColumn("rest", opened)
+    for key, next_key in pairwise(_TEXT_KEYS):
+        separator = f'","{next_key}":"'
+        pieces = pieces.withColumn(key.lower(), F.substring_index(rest, separator, 1))
+        after_separator = F.length(key.lower()) + len(separator) + 1
+        pieces = pieces.withColumn("rest", F.substr(rest, after_separator))
+    pieces = pieces.withColumn(_TEXT_KEYS[-1], F.regexp_extract(rest, _ENDING, 1))
+    return with_column_once(pieces, "speed", strict_int(F.regexp_extract(rest, _ENDING, 2)))

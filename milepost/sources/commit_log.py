@@ -40,6 +40,10 @@ class CommitLog:
         """The numbers of all commits, in rising order."""
         return sorted(int(name.partition("=")[2]) for name in self.folder.find(f"{COMMIT}=*"))
 
+    def path_of(self, commit: int) -> str:
+        """The folder that holds a commit's files."""
+        return f"{self.folder.path}/{COMMIT}={commit}"
+
     def size(self, commits: Sequence[int]) -> int:
         """Bytes held by the given commits."""
         return sum(self.folder.size(f"{COMMIT}={commit}") for commit in commits)

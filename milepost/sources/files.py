@@ -20,13 +20,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary_child(self, label: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        child = f"{self.path}/{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._to_path(child))
-        self._files.deleteOnExit(self._to_path(child))
-        return child
-
     def size(self, child: str) -> int:
         """Bytes held by all files beneath a subfolder."""
         return self._files.getContentSummary(self._to_path(self._path, child)).getLength()
@@ -43,3 +36,19 @@ class Folder:
         old, new = self._to_path(self._path, child), self._to_path(self._path, target)
         if self._files.exists(new) or not self._files.rename(old, new):
             raise OSError(f"could not rename {child} to {target} in {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that goes away when the Spark application ends, at the latest.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -74,6 +74,15 @@ class KeyedTable:
             merged = self._merged(snapshot, changes, lambda rows: rows)
             self.snapshots.append(merged.hint("rebalance"), changes[-1])
 
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a replayed batch need, for their owner to remove."""
+        snapshots = self.snapshots.commits()
+        if len(snapshots) < 2:
+            return []
+        kept = snapshots[-2]
+        old_changes = [commit for commit in self.changes.commits() if commit <= kept]
+        return [*map(self.snapshots.path_of, snapshots[:-2]), *map(self.changes.path_of, old_changes)]
+
     def _current_commits(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes made since."""
         end = float("inf") if before is None else before

@@ -2,11 +2,14 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.files import Folder
+from milepost.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,16 +25,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that lasts as long as the Spark application."""
-    return Folder(spark, shared_folder(spark)).create_temporary_child(label)
+    """A new folder that lasts to the end of the ``scratch_scope``, or else of the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in the block at its end, so that a stream piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and read them back, by default in their session.
 
     This cuts lineage, outlives any executor and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from milepost.operators.sequences import Span
 from milepost.records import edits, registry
 from milepost.records.alerts import ALERT_MESSAGE_SCHEMA, encode_alerts
 from milepost.records.readings import SPEED_LIMIT, find_violations
-from milepost.schemas import DRIVER, DRIVER_FIELDS, VIOLATION
+from milepost.schemas import ALERT_FIELDS, DRIVER, DRIVER_FIELDS, STREAM_ORDER, VIOLATION
 from milepost.sources.commit_log import CommitLog
 from milepost.sources.files import Folder
 from milepost.sources.streams import MessageSink
@@ -76,7 +76,7 @@ class SpeedingAlerts(ViolationRecorder):
     """Stores every violation, then alerts the first driver of each one whose plate is registered.
 
     The registry is loaded once per batch, so edits show without a restart. Alerts go to ``alerts``,
-    by default a folder of the job's own.
+    by default a folder of the job's own. ``preview`` prints that many violations of each batch.
     """
 
     def __init__(
@@ -87,16 +87,21 @@ class SpeedingAlerts(ViolationRecorder):
         table: ViolationTable | None = None,
         alerts: MessageSink | None = None,
         limit: int = SPEED_LIMIT,
+        preview: int = 0,
     ):
         super().__init__(spark, folder, table, limit)
         self.alerts = alerts or self._log("alerts", ALERT_MESSAGE_SCHEMA)
         self._load_registry = load_registry
+        self._preview = preview
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
         drivers = registry.concerning(self._load_registry(), batch)
         alerts = registry.match_first_driver(batch, drivers)
         self.alerts.append(encode_alerts(alerts), self.first_commit + batch_id)
+        if self._preview:
+            shown = registry.with_first_driver(batch, drivers).orderBy(*STREAM_ORDER)
+            shown.select(*ALERT_FIELDS).show(self._preview, truncate=False)
 
     def _shared_logs(self) -> list[CommitLog]:
         folders = [self.alerts] if isinstance(self.alerts, CommitLog) else []

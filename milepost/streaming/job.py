@@ -10,7 +10,7 @@ from milepost.session import default_settings
 from milepost.sources.commit_log import CommitLog
 from milepost.sources.files import Folder
 from milepost.sources.keyed_table import KeyedTable
-from milepost.sources.scratch import cached
+from milepost.sources.scratch import cached, scratch_scope
 
 BATCH_INTERVAL = "5 seconds"
 
@@ -20,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,6 +88,6 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Counting computes the batch once for all outputs and gives joins its true size.
-        with cached(batch):
+        with cached(batch), scratch_scope():
             if batch.count():
                 self.write(batch, batch_id)

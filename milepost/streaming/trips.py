@@ -9,7 +9,7 @@ from milepost.operators.joins import lookup_join
 from milepost.records.passes import PASS_KEY, TRIP_GAP, identified
 from milepost.records.readings import is_speeding, parse_readings
 from milepost.schemas import DEVICE, PLATE
-from milepost.sources.scratch import cached
+from milepost.sources.scratch import materialize
 from milepost.streaming.dedup import first_arrivals
 from milepost.streaming.job import StreamJob
 
@@ -43,23 +43,25 @@ class PlateTrips(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         passes = first_arrivals(identified(parse_readings(stream)), PASS_KEY, DEVICE, "speed")
         # Passes in one window of the gap's length always belong to one trip.
-        return passes.withColumn("slot", window_index("clocked_at", TRIP_GAP))
+        slot = window_index("clocked_at", TRIP_GAP).alias("slot")
+        return passes.select(*PASS_KEY, DEVICE, "speed", slot)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(self._parts(batch, batch_id)) as parts,
-            cached(self._visits(batch, parts, batch_id)) as visits,
-        ):
-            devices = visits.groupBy(PLATE, "joined").agg(F.count_distinct(DEVICE).alias("devices"))
-            totals = parts.groupBy(PLATE, "joined").agg(
-                F.max("trip_end").alias("trip_end"),
-                F.sum("passes").alias("passes"),
-                F.sum("violations").alias("violations"),
-                F.max("max_speed").alias("max_speed"),
-            )
-            self.trips.upsert(_replacing(parts, totals.join(devices, [PLATE, "joined"])), batch_id)
-            members = visits.select(PLATE, "joined", DEVICE).distinct()
-            self._trip_devices.upsert(_replacing(visits, members), batch_id)
+        # A stateful query's own session has adaptive execution, and so skew splitting, turned off.
+        passes = materialize(batch, self.spark)
+        parts = materialize(self._parts(passes, batch_id))
+        visits = materialize(self._visits(passes, parts, batch_id))
+
+        members = visits.select(PLATE, "joined", DEVICE).distinct()
+        devices = members.groupBy(PLATE, "joined").agg(F.count("*").alias("devices"))
+        totals = parts.groupBy(PLATE, "joined").agg(
+            F.max("trip_end").alias("trip_end"),
+            F.sum("passes").alias("passes"),
+            F.sum("violations").alias("violations"),
+            F.max("max_speed").alias("max_speed"),
+        )
+        self.trips.upsert(_replacing(parts, totals.join(devices, [PLATE, "joined"])), batch_id)
+        self._trip_devices.upsert(_replacing(visits, members), batch_id)
 
     def _parts(self, passes: DataFrame, batch_id: int) -> DataFrame:
         """The parts of every trip that changes: slots of new passes, and stored trips (null slot).
