@@ -35,7 +35,10 @@ def decode_base64(text: Column) -> Column:
 
 
 def json_object(text: Column, schema: str) -> Column:
-    """Parse strict JSON against a DDL schema. Ask ``is_well_formed`` before trusting its fields."""
+    """Parse strict JSON against a DDL schema.
+
+    Spark keeps what it can of a faulty object, so ask ``is_well_formed`` before trusting a field.
+    """
     return F.from_json(text, f"{schema}, {_UNPARSED} STRING", _STRICT_JSON)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.times import utc_day
 from milepost.records import master as master_records
 from milepost.records import sightings
 from milepost.records.registry import with_first_driver
@@ -50,11 +51,12 @@ def publish_sightings(lines: DataFrame, folder: str) -> CommitLog:
 def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
     """Write the violations in sightings files, with their drivers, into a table laid out by day.
 
-    The days that have such violations are replaced and all others stay. Returns the whole table.
+    The days on which the files have lines are replaced and all others stay. Returns the table.
     """
     violations = with_first_driver(sightings.sighted_violations(lines), registry)
     table = DailyTable(lines.sparkSession, folder, violations.schema)
-    table.replace_days(violations)
+    days = sightings.data_lines(lines).select(utc_day("seen_at")).dropna().distinct()
+    table.replace_days(violations, covered=[day for (day,) in days.collect()])
     return table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.payloads import json_object
+from milepost.functions.payloads import is_well_formed, json_object
 
 OK, BROKEN = "ok", "broken_envelope"
 
@@ -13,7 +13,8 @@ REPORT_SCHEMA = "envelope_id BIGINT, n_records BIGINT, n_rejected BIGINT"
 
 def count_records(envelopes: DataFrame) -> DataFrame:
     """Each envelope's ``n_records``, usable or not; null if its body is broken."""
-    return envelopes.select("envelope_id", F.array_size(_records()).alias("n_records"))
+    n_records = F.array_size("records").alias("n_records")
+    return _with_records(envelopes).select("envelope_id", n_records)
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
@@ -23,14 +24,14 @@ def unpack(envelopes: DataFrame) -> DataFrame:
     that it can still be reported. Records stay text here: one of the wrong shape then spoils only
     itself when it is parsed.
     """
-    opened = envelopes.withColumn("records", _records())
-    records = opened.select(
+    opened = _with_records(envelopes).select(
         "envelope_id",
         "received_at",
         F.isnull("records").alias("broken"),
         F.when(F.isnull("records"), F.col("body")).alias("body"),
         "records",
-    ).select("*", F.posexplode_outer("records").alias("pos", "raw"))
+    )
+    records = opened.select("*", F.posexplode_outer("records").alias("pos", "raw"))
     return records.withColumn("raw", F.coalesce("raw", "body")).drop("records", "body")
 
 
@@ -61,5 +62,8 @@ def envelope_report(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _records() -> Column:
-    return json_object(F.col("body"), "Records ARRAY<STRING>")["Records"]
+def _with_records(envelopes: DataFrame) -> DataFrame:
+    """Add the array of each body's ``records``, which is null if the body is broken."""
+    parsed = F.col("records")
+    opened = envelopes.withColumn("records", json_object(F.col("body"), "Records ARRAY<STRING>"))
+    return opened.withColumn("records", F.when(is_well_formed(parsed), parsed["Records"]))

@@ -1,7 +1,8 @@
 """Output folders that grow by whole, numbered commits and are never rewritten."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,13 @@ class CommitLog:
         """Bytes held by the given commits."""
         return sum(self.folder.size(f"{COMMIT}={commit}") for commit in commits)
 
-    def append(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Add rows as a commit, by default the next. If it exists, they are not even computed."""
+    def append(
+        self, rows: DataFrame, commit: int | None = None, empty_parts: Sequence[str] = ()
+    ) -> None:
+        """Add rows as a commit, by default the next. If it exists, they are not even computed.
+
+        ``empty_parts`` names partition folders that the commit has even if no row falls in them.
+        """
         if commit is None:
             commit = max(self.commits(), default=-1) + 1
         elif self.folder.find(f"{COMMIT}={commit}"):
@@ -57,6 +63,8 @@ class CommitLog:
         pending = f"_pending-{uuid.uuid4().hex}"
         writer = rows.to(self.schema).write.format(self._format).options(**self._options)
         writer.save(f"{self.folder.path}/{pending}", partitionBy=self._partition_by)
+        for part in empty_parts:
+            self.folder.create(f"{pending}/{part}")
         self.folder.rename(pending, f"{COMMIT}={commit}")
 
     def read(self) -> DataFrame:
@@ -104,9 +112,12 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self._log = CommitLog(spark, path, schema, partition_by=["day"])
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Write few large files: small days share a task, and a heavy day is split over several."""
-        self._log.append(rows.hint("rebalance", "day"))
+    def replace_days(self, rows: DataFrame, covered: Iterable[date] = ()) -> None:
+        """Replace the days of the rows, and empty any other ``covered`` days.
+
+        Files are few and large: small days share a task, and a heavy day is split over several.
+        """
+        self._log.append(rows.hint("rebalance", "day"), empty_parts=[f"day={day}" for day in covered])
 
     def read(self) -> DataFrame:
         """Each day as it was last written."""

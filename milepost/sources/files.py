@@ -14,11 +14,9 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
+    def create(self, child: str = ".") -> None:
+        """Make the folder, or a subfolder, unless it exists."""
+        self._files.mkdirs(self._to_path(self._path, child))
 
     def size(self, child: str) -> int:
         """Bytes held by all files beneath a subfolder."""

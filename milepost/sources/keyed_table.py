@@ -12,7 +12,6 @@ from milepost.sources.commit_log import COMMIT, CommitLog
 DELETED = "deleted"
 
 _BEFORE_ALL_COMMITS = -1
-_COMPACTION_INTERVAL = 60
 _COMPACTION_SHARE = 0.1
 
 
@@ -22,7 +21,8 @@ class KeyedTable:
     Of the rows written for a key, the one with the greatest ``version`` columns wins, then the one
     from the later commit. A winner with ``deleted`` set removes the key. Null is a key value like
     any other. Jobs that keep their state here read it ``before`` the batch they are processing, so
-    a replayed batch starts from the same state as its first attempt.
+    a replayed batch starts from the same state as its first attempt. Every ``compact_after``
+    commits, the table checks whether a new snapshot is due.
     """
 
     def __init__(
@@ -32,11 +32,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        compact_after: int = 30,
     ):
         self.changes = CommitLog(spark, f"{path}/changes", f"{schema}, {DELETED} BOOLEAN")
         self.snapshots = CommitLog(spark, f"{path}/snapshots", self.changes.schema)
         self._keys = keys
         self._version = version
+        self._compact_after = compact_after
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys. Columns that they lack are null."""
@@ -45,9 +47,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Write rows under a rising commit number. Repeating a commit changes nothing."""
         self.changes.append(self._padded(rows), commit)
-        if (commit + 1) % _COMPACTION_INTERVAL == 0:
+        snapshot, changes = self._current_commits(None)
+        if len(changes) % self._compact_after == 0:
             # Waiting for a share of the snapshot keeps a large table from being rewritten often.
-            snapshot, changes = self._current_commits(None)
             if self.changes.size(changes) >= _COMPACTION_SHARE * self.snapshots.size(snapshot):
                 self.compact()
 

@@ -32,9 +32,8 @@ class Replay:
         self._released = 0
         writer = table.withColumn("slice", slice_no).write.partitionBy("slice")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder.path}/held")
-        inbox = Folder(spark, f"{self._folder.path}/inbox")
-        inbox.create()
-        self.stream = read_folder_stream(spark, inbox.path, table.schema.toDDL())
+        self._folder.create("inbox")
+        self.stream = read_folder_stream(spark, f"{self._folder.path}/inbox", table.schema.toDDL())
 
     @classmethod
     def evenly(cls, table: DataFrame, time: str, slices: int = MIN_SLICES) -> "Replay":

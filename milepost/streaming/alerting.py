@@ -12,7 +12,6 @@ from milepost.records.alerts import ALERT_MESSAGE_SCHEMA, encode_alerts
 from milepost.records.readings import SPEED_LIMIT, find_violations
 from milepost.schemas import ALERT_FIELDS, DRIVER, DRIVER_FIELDS, STREAM_ORDER, VIOLATION
 from milepost.sources.commit_log import CommitLog
-from milepost.sources.files import Folder
 from milepost.sources.streams import MessageSink
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.job import StreamJob
@@ -47,13 +46,13 @@ class ViolationRecorder(StreamJob):
         Once a position is recorded this does nothing, so messages from a downtime are still read.
         """
         # An empty stream leaves no position, hence the marker.
-        skipped = Folder(self.spark, f"{self.checkpoint.path}/backlog-skipped")
-        if skipped.exists() or self.last_batch() >= 0:
+        marker = "backlog-skipped"
+        if self.checkpoint.find(marker) or self.last_batch() >= 0:
             return
         writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
         writer.trigger(availableNow=True).start().awaitTermination()
-        skipped.create()
+        self.checkpoint.create(marker)
 
     @cached_property
     def first_commit(self) -> int:
@@ -64,9 +63,9 @@ class ViolationRecorder(StreamJob):
         """
         for recorded in self.checkpoint.find("first-commit-*"):
             return int(recorded.removeprefix("first-commit-"))
-        first = max((commit for log in self._shared_logs() for commit in log.commits()), default=-1)
-        Folder(self.spark, f"{self.checkpoint.path}/first-commit-{first + 1}").create()
-        return first + 1
+        last = max((commit for log in self._shared_logs() for commit in log.commits()), default=-1)
+        self.checkpoint.create(f"first-commit-{last + 1}")
+        return last + 1
 
     def _shared_logs(self) -> list[CommitLog]:
         return [self.table.changes, self.table.snapshots]

@@ -84,7 +84,7 @@ class DeviceProfile:
         scores = (self._volume_score(seen, expected), self._speed_score(seen, usual_speed))
         if hour - self.first_hour < WARM_UP_HOURS:
             scores = (math.nan, math.nan)
-        self._learn(seen, slot, expected)
+        self._learn(seen, slot)
         return hour, seen.messages, expected, seen.mean_speed, usual_speed, *scores, self.repeats
 
     def _volume_score(self, seen: Traffic, expected: float) -> float:
@@ -111,13 +111,16 @@ class DeviceProfile:
             self.repeats = carried + seen.speeds if seen.speed_variance == 0 else 0
             self.last_speed = seen.mean_speed
 
-    def _learn(self, seen: Traffic, slot: int, expected: float) -> None:
+    def _learn(self, seen: Traffic, slot: int) -> None:
         self.next_hour += 1
+        self.squared_errors *= _FADE
+        if days := self.slot_hours[slot]:
+            error = seen.messages - self.slot_messages[slot] / days
+            self.squared_errors += error**2 * days / (days + 1)
         self.slot_hours[slot] = self.slot_hours[slot] * _FADE**24 + 1
         self.slot_messages[slot] = self.slot_messages[slot] * _FADE**24 + seen.messages
         self.hours = self.hours * _FADE + 1
         self.messages = self.messages * _FADE + seen.messages
-        self.squared_errors = self.squared_errors * _FADE + (seen.messages - expected) ** 2
         if seen.speeds:
             mean_square = seen.speed_variance + seen.mean_speed**2
             self.speeds = self.speeds * _FADE + seen.speeds

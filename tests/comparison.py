@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -39,6 +41,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
