@@ -19,8 +19,8 @@ def topic_fanout(alerts: DataFrame) -> DataFrame:
     is how many of those are meant for others; it is counted without listing the deliveries.
     """
     order = ("received_at", "envelope_id", "pos")
-    phone = F.col("myphone")
-    published = alerts.where(is_ten_digits(phone)).select(sms_endpoint(phone).alias("endpoint"), *order)
+    endpoint = sms_endpoint(F.col("myphone")).alias("endpoint")
+    published = alerts.where(is_ten_digits(F.col("myphone"))).select(endpoint, *order)
     last_to_first = BlockedWindow(
         [], [F.desc(name) for name in order], window_index("received_at", BLOCK_WIDTH)
     )

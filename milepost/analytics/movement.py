@@ -23,7 +23,9 @@ def clone_suspects(passes: DataFrame) -> DataFrame:
     ).where(F.col("impossible_legs") > 0)
 
 
-def speeding_sections(passes: DataFrame, limit: int = SPEED_LIMIT, min_miles: float = 1) -> DataFrame:
+def speeding_sections(
+    passes: DataFrame, limit: int = SPEED_LIMIT, min_miles: float = 1
+) -> DataFrame:
     """The legs driven above the limit on average; ``undetected`` if neither device saw speeding."""
     legs = find_legs(passes, "message_id", "speed")
     fast = legs.where(is_drivable() & (F.col("miles") >= min_miles) & is_speeding(limit, "mph"))
@@ -43,7 +45,7 @@ def flows_between_cities(passes: DataFrame) -> DataFrame:
     route = ["from_state", "from_city", "to_state", "to_city"]
     legs = find_legs(passes, "state", "city").where(is_drivable())
     legs = legs.select("start.state", "start.city", "end.state", "end.city", PLATE, "micros")
-    leaves_city = (F.col("from_state") != F.col("to_state")) | (F.col("from_city") != F.col("to_city"))
+    leaves_city = F.struct("from_state", "from_city") != F.struct("to_state", "to_city")
     journeys = materialize(legs.toDF(*route, PLATE, "micros").dropna().where(leaves_city))
 
     totals = journeys.groupBy(*route).agg(

@@ -42,7 +42,9 @@ def fastest_plates(stored: DataFrame, registry: DataFrame, places: int = 10) ->
     )
 
 
-def frequent_offenders(stored: DataFrame, threshold: int = 5, period: timedelta = WEEK) -> DataFrame:
+def frequent_offenders(
+    stored: DataFrame, threshold: int = 5, period: timedelta = WEEK
+) -> DataFrame:
     """The plates with at least ``threshold`` violations within any one ``period``.
 
     Each violation raises its plate's load by one and lowers it again a period later, so the

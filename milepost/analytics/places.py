@@ -26,7 +26,7 @@ def rollup_level(*names: str) -> Column:
 
 
 def rollup_by_place(stored: DataFrame) -> DataFrame:
-    """Violations by state, city and day, with subtotals and a grand total told apart by ``level``."""
+    """Violations by state, city and day, with subtotals and a total told apart by ``level``."""
     groups = ("state", "city", "day")
     # Reducing to one row per plate first leaves less for the rollup to copy to its four levels.
     plates = stored.withColumn("day", utc_day(clock_time())).groupBy(*groups, PLATE)
@@ -85,7 +85,8 @@ def hotspots(stored: DataFrame, cells_per_degree: int = 100, min_violations: int
     counts = _with_cell(_located(stored), cells_per_degree).groupBy("cell_x", "cell_y")
     counts = counts.agg(F.count("*").alias("violations"))
     number = F.col("cell_x") * _COLUMN_HEIGHT + F.col("cell_y")
-    dense = materialize(counts.where(F.col("violations") >= min_violations).withColumn("cell", number))
+    is_dense = F.col("violations") >= min_violations
+    dense = materialize(counts.where(is_dense).withColumn("cell", number))
 
     beside = F.explode(F.array(*[F.col("cell") + step for step in _LATER_NEIGHBOURS]))
     neighbours = dense.select("cell", beside.alias("other"))

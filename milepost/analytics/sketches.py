@@ -27,7 +27,7 @@ def daily_plate_sketches(readings: DataFrame) -> DataFrame:
 
 
 def distinct_plates(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct plates per state and day, per state and in all, from the sketches alone."""
+    """Distinct plates per state and day, per state and in all, from the sketches alone."""
     totals = sketches.rollup("state", "day").agg(
         rollup_level("day", "state", "all"),
         F.sum("readings").alias("readings"),

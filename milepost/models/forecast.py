@@ -27,8 +27,10 @@ def hourly_forecast(stored: DataFrame, start: date, weeks: int) -> DataFrame:
     rows = timed(stored.dropna(subset="state")).withColumn("elapsed", elapsed)
     rows = rows.where(F.col("elapsed").between(0, (weeks + 1) * _WEEK_HOURS - 1))
     past = F.col("elapsed") < weeks * _WEEK_HOURS
-    counts = rows.groupBy("state", (F.col("elapsed") % _WEEK_HOURS).alias("hour"))
-    counts = materialize(counts.agg(F.count_if(past).alias("seen"), F.count_if(~past).alias("actual")))
+    hours = rows.groupBy("state", (F.col("elapsed") % _WEEK_HOURS).alias("hour"))
+    counts = materialize(
+        hours.agg(F.count_if(past).alias("seen"), F.count_if(~past).alias("actual"))
+    )
 
     states = counts.groupBy("state").agg(F.sum("seen").alias("total")).where(F.col("total") > 0)
     every_hour = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_WEEK_HOURS - 1)))

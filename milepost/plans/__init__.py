@@ -17,7 +17,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def find_plans() -> dict[str, Plan]:
     """All plans by name: the public functions of this package's modules."""
-    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    children = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    names = [child.name for child in children if not child.ispkg]
     return {
         name: function
         for module in map(importlib.import_module, names)

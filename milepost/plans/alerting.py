@@ -26,7 +26,7 @@ SECOND_CUT = datetime(2024, 3, 25, tzinfo=UTC)
 
 
 def speeding_notifications(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each speeding driver would be told: the whole alert path as one query, sending nothing."""
+    """What each speeding driver would be told: the alert path as one query, sending nothing."""
     matched = registry.match_first_driver(_violations(spark, sf_dir), _registry(spark, sf_dir))
     texts = alerts.notifications(matched.dropna(subset=ALERT_FIELDS))
     return texts.select("message_id", PLATE, "speed", "endpoint", "message")
@@ -58,7 +58,9 @@ def readings_to_sms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return notifier.outbox.read().select("endpoint", "message")
 
 
-def stream_restart_resume(spark: SparkSession, sf_dir: str, stop: datetime = FIRST_CUT) -> DataFrame:
+def stream_restart_resume(
+    spark: SparkSession, sf_dir: str, stop: datetime = FIRST_CUT
+) -> DataFrame:
     """A restart drill: which of three runs stored each violation, and how often it was alerted.
 
     The first run ends at ``stop``, the second reads the rest and the third finds nothing new.
@@ -81,7 +83,7 @@ def stream_restart_resume(spark: SparkSession, sf_dir: str, stop: datetime = FIR
 def stream_start_at_tip(
     spark: SparkSession, sf_dir: str, start: datetime = FIRST_CUT, stop: datetime = SECOND_CUT
 ) -> DataFrame:
-    """The violations seen by a consumer that joins at ``start`` and has a downtime from ``stop``."""
+    """The violations seen by a consumer that joins at ``start`` and is down from ``stop``."""
     feed = Replay.cut_at(read_table(spark, sf_dir, "reading_messages"), "arrived_at", [start, stop])
     folder = scratch_folder(spark, "late-joiner")
     for stream in feed:
@@ -144,10 +146,13 @@ def envelope_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_streams([counted("alert"), counted("change")])
 
 
-def sms_subscriptions(spark: SparkSession, sf_dir: str, topic: str = alerts.DEFAULT_TOPIC) -> DataFrame:
+def sms_subscriptions(
+    spark: SparkSession, sf_dir: str, topic: str = alerts.DEFAULT_TOPIC
+) -> DataFrame:
     """The table of phones subscribed to the alert topic."""
     table = SubscriptionTable(spark, scratch_folder(spark, "subscriptions"))
-    table.subscribe(materialize(alerts.subscriptions(_valid_alerts(spark, sf_dir), topic)), commit=0)
+    wanted = alerts.subscriptions(_valid_alerts(spark, sf_dir), topic)
+    table.subscribe(materialize(wanted), commit=0)
     return table.read()
 
 
@@ -158,8 +163,11 @@ def topic_fanout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def alert_recipient_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each past alert went to someone who held the plate when it was clocked."""
-    changes = read_table(spark, sf_dir, "registry_changes")
-    return audits.recipient_verdicts(_valid_alerts(spark, sf_dir), _registry(spark, sf_dir), changes)
+    return audits.recipient_verdicts(
+        _valid_alerts(spark, sf_dir),
+        _registry(spark, sf_dir),
+        read_table(spark, sf_dir, "registry_changes"),
+    )
 
 
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from milepost.sources.tables import read_registry, read_table
 AWKWARD_PLATES = ("NOPLATE", "ZIP'N", "x' OR '1'='1")
 
 
-def driver_lookup(spark: SparkSession, sf_dir: str, plates: Sequence[str] = AWKWARD_PLATES) -> DataFrame:
+def driver_lookup(
+    spark: SparkSession, sf_dir: str, plates: Sequence[str] = AWKWARD_PLATES
+) -> DataFrame:
     """All registry rows of the given plates, whatever characters those hold."""
     source = {"path": f"{sf_dir}/driver_registry.parquet"}
     registry.register_drivers(read_registry(spark, "parquet", source))

@@ -15,4 +15,6 @@ SELECT envelope_id, pos, a.licenseplate, a.myphone, change_id,
 FROM sent a
 LEFT JOIN owners o ON a.licenseplate = o.licenseplate
 LEFT JOIN edits e ON a.licenseplate = e.licenseplate AND changed_at <= clocked_at
-QUALIFY row_number() OVER (PARTITION BY envelope_id, pos ORDER BY changed_at DESC, change_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY envelope_id, pos ORDER BY changed_at DESC, change_id DESC
+) = 1

@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT licenseplate, changed_at AS valid_from,
-           CASE WHEN change_kind = 'set' THEN struct_pack(first_name, last_name, myphone) END AS holder
+           CASE WHEN change_kind = 'set' THEN struct_pack(first_name, last_name, myphone) END
+               AS holder
     FROM edits
     QUALIFY change_id = max(change_id) OVER (PARTITION BY licenseplate, changed_at)
     UNION ALL

@@ -4,7 +4,8 @@ WITH marked AS (
     FROM passes
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY licenseplate ORDER BY clocked_at) AS trip
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY licenseplate ORDER BY clocked_at)
+                  AS trip
     FROM marked
 )
 SELECT licenseplate, min(clocked_at) AS trip_start, max(clocked_at) AS trip_end, count(*) AS passes,

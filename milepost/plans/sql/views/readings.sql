@@ -3,7 +3,8 @@ SELECT *,
             THEN try_cast(regexp_extract(raw_speed, '-') || '0'
                           || regexp_extract(raw_speed, '^[^\d.]*(\d*)', 1) AS INTEGER)
        END AS speed,
-       CASE WHEN regexp_full_match(iottimestamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:\d\d){2}(\.\d{1,6})?')
+       CASE WHEN regexp_full_match(iottimestamp,
+                                   '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:\d\d){2}(\.\d{1,6})?')
              AND iottimestamp >= '0001'
             THEN try_cast(iottimestamp AS TIMESTAMP)
        END AS clocked_at,

@@ -31,7 +31,9 @@ def readings_to_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     archiver.catch_up(capture.feed.read_stream())
 
     archived = archiver.archive.read().distinct().withColumn("image", F.col("line"))
-    feed = capture.feed.read().select("message_id", "event_name", "old_speed", archive_line().alias("image"))
+    feed = capture.feed.read().select(
+        "message_id", "event_name", "old_speed", archive_line().alias("image")
+    )
     return lookup_join(feed, archived, ["image"], "left").drop("image")
 
 

@@ -35,7 +35,9 @@ _CHECK_ORDER = ("iottimestamp", "first_name", "last_name", *SIGHTING_KEYS, "myph
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Each alert as UTF-8 JSON under a random key, with the message that caused it."""
     value = payload_bytes(row_json(ALERT_KEYS))
-    return alerts.select(random_key().alias("key"), value.alias("value"), "message_id", "arrived_at")
+    return alerts.select(
+        random_key().alias("key"), value.alias("value"), "message_id", "arrived_at"
+    )
 
 
 def decode_envelopes(alert_envelopes: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def valid_alerts(alert_envelopes: DataFrame) -> DataFrame:
 
 def notifications(alerts: DataFrame) -> DataFrame:
     """Add the ``endpoint`` and ``message`` of the text that each valid alert becomes."""
-    return alerts.withColumns({"endpoint": sms_endpoint(F.col("myphone")), "message": alert_message()})
+    return alerts.withColumns(
+        {"endpoint": sms_endpoint(F.col("myphone")), "message": alert_message()}
+    )
 
 
 def subscriptions(alerts: DataFrame, topic: str) -> DataFrame:

@@ -36,7 +36,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
 
 
 def with_status(records: DataFrame, fault: Column) -> DataFrame:
-    """Add a ``status``: the record's fault if it has one, else ``ok``; null for an empty envelope."""
+    """Add a ``status``: the record's fault, or else ``ok``; null for an empty envelope."""
     status = F.when(F.col("broken"), BROKEN).when(F.isnotnull("pos"), F.coalesce(fault, F.lit(OK)))
     return records.withColumn("status", status).drop("broken")
 

@@ -58,7 +58,9 @@ def synthesize_master(spark: SparkSession, size: int, seed: int = 0) -> DataFram
         }
     )
     mailbox = F.lower(F.concat_ws(".", "first_name", "last_name", "row_no"))
-    street = F.concat_ws(" ", person.between("house", 1, 9999), person.name("street", _STREET_ENDINGS))
+    street = F.concat_ws(
+        " ", person.between("house", 1, 9999), person.name("street", _STREET_ENDINGS)
+    )
     town = F.concat("city", F.lit(", "), "state", F.lit(" "), city.between("zip", 10_000, 99_999))
     return rows.select(
         "row_no",
@@ -103,7 +105,8 @@ class _Dice:
 
 def _plate_number(seed: int) -> Column:
     start = _Dice(seed, F.lit(0)).between("first plate", 0, _PLATES - 1)
-    return ((F.col("row_no").cast("decimal(20,0)") * _PLATE_STRIDE + start) % _PLATES).cast("bigint")
+    stepped = start + F.col("row_no").cast("decimal(20,0)") * _PLATE_STRIDE
+    return (stepped % _PLATES).cast("bigint")
 
 
 def _plate_text(number: Column) -> Column:

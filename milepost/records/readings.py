@@ -13,7 +13,7 @@ SPEED_LIMIT = 75
 
 
 def wire_readings(messages: DataFrame) -> DataFrame:
-    """Add the seven fields of each message's ``payload`` as text, and whether it is ``readable``."""
+    """Add the seven fields of each ``payload`` as text, and whether it is ``readable``."""
     return with_json_fields(messages, payload_text(F.col("payload")), READING_KEYS)
 
 

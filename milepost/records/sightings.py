@@ -44,7 +44,8 @@ def parse_sightings(lines: DataFrame) -> DataFrame:
 def sighted_violations(lines: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
     """The dated sightings above the limit, with their UTC ``day`` and an integer speed."""
     sightings = parse_sightings(lines.dropna(subset="seen_at"))
-    violations = sightings.withColumn("speed", lenient_int(F.col("speed"))).where(is_speeding(limit))
+    measured = sightings.withColumn("speed", lenient_int(F.col("speed")))
+    violations = measured.where(is_speeding(limit))
     day = utc_day("seen_at").alias("day")
     return violations.select("file_id", "line_no", "seen_at", day, *SIGHTING_FIELDS)
 

@@ -117,7 +117,8 @@ class DailyTable:
 
         Files are few and large: small days share a task, and a heavy day is split over several.
         """
-        self._log.append(rows.hint("rebalance", "day"), empty_parts=[f"day={day}" for day in covered])
+        parts = [f"day={day}" for day in covered]
+        self._log.append(rows.hint("rebalance", "day"), empty_parts=parts)
 
     def read(self) -> DataFrame:
         """Each day as it was last written."""

@@ -81,9 +81,8 @@ class KeyedTable:
         snapshots = self.snapshots.commits()
         if len(snapshots) < 2:
             return []
-        kept = snapshots[-2]
-        old_changes = [commit for commit in self.changes.commits() if commit <= kept]
-        return [*map(self.snapshots.path_of, snapshots[:-2]), *map(self.changes.path_of, old_changes)]
+        folded = [commit for commit in self.changes.commits() if commit <= snapshots[-2]]
+        return [*map(self.snapshots.path_of, snapshots[:-2]), *map(self.changes.path_of, folded)]
 
     def _current_commits(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes made since."""

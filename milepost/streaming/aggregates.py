@@ -73,10 +73,8 @@ class StrayReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = self._log(
-            "readings",
-            f"message_id BIGINT, client_id STRING, arrived_at TIMESTAMP, {VIOLATION}, reason STRING",
-        )
+        origin = "message_id BIGINT, client_id STRING, arrived_at TIMESTAMP"
+        self.readings = self._log("readings", f"{origin}, {VIOLATION}, reason STRING")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = with_column_once(parse_readings(stream), "clocked_at", clock_time())

@@ -67,6 +67,7 @@ class AlertStoreMatch(StreamJob):
             counts = count_nearby(
                 inserts, events.where("is_alert"), VIOLATION_KEY, "received_at", self._reach
             )
-            counts = counts.withColumnsRenamed({"nearby": "alerts", "first_nearby": "first_alert_at"})
-            self.matches.upsert(lookup_join(inserts, counts, [*VIOLATION_KEY, "received_at"]), batch_id)
+            counted = lookup_join(inserts, counts, [*VIOLATION_KEY, "received_at"])
+            names = {"nearby": "alerts", "first_nearby": "first_alert_at"}
+            self.matches.upsert(counted.withColumnsRenamed(names), batch_id)
         self._events.upsert(batch, batch_id)

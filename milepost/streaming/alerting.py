@@ -139,7 +139,8 @@ class LiveRegistryAlerts(StreamJob):
         edited = edits.with_edit_in_force(
             batch, relevant, "arrived_at", ["message_id"], span.block_width
         )
-        known = registry.with_first_driver(edited, registry.concerning(self._load_registry(), batch))
+        drivers = registry.concerning(self._load_registry(), batch)
+        known = registry.with_first_driver(edited, drivers)
         driver = F.when(F.isnotnull("change_id"), F.col("new_driver")).when(
             F.col("matched"), F.struct(*DRIVER_FIELDS)
         )

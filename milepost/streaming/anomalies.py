@@ -150,7 +150,10 @@ def _score_device(
         for batch in batches
         for hour, *values in batch[["hour", *Traffic._fields]].itertuples(index=False)
     }
-    profile = DeviceProfile(*state.get) if state.exists else DeviceProfile(min(traffic), min(traffic))
+    if state.exists:
+        profile = DeviceProfile(*state.get)
+    else:
+        profile = DeviceProfile(first_hour=min(traffic), next_hour=min(traffic))
     watermark_hour = state.getCurrentWatermarkMs() // _HOUR_MILLIS
     hours = range(profile.next_hour, max([watermark_hour, *traffic]) + 1)
     rows = [(*key, *profile.advance(traffic.get(hour, Traffic()))) for hour in hours]

@@ -54,7 +54,8 @@ class AlertCooldown(StreamJob):
         plates = registry.registered_plates(registry.concerning(self._load_registry(), batch))
         waits = self._waits.lookup(batch.select(PLATE), before=batch_id)
         standing = lookup_join(plates, waits, [PLATE], "left").fillna({"suppressed": 0})
-        with cached(lookup_join(batch, standing, [PLATE])) as due, cached(self._slots(due)) as slots:
+        due = lookup_join(batch, standing, [PLATE])
+        with cached(due), cached(self._slots(due)) as slots:
             sent = slots.dropna(subset="sent").select(PLATE, "sent.*", "suppressed_before")
             self.sent.append(sent, batch_id)
             new_waits = slots.groupBy(PLATE).agg(

@@ -94,4 +94,5 @@ class DeviceSilences(StreamJob):
         pauses = bursts.unionByName(earlier, allowMissingColumns=True)
         pauses = pauses.withColumn("resumed_at", F.lead("heard_from").over(in_order))
         until = F.coalesce("resumed_at", Span.of(batch, "arrived_at").end)
-        return pauses.withColumn("silent", micros_between("silent_from", until) > micros(self._limit))
+        too_long = micros_between("silent_from", until) > micros(self._limit)
+        return pauses.withColumn("silent", too_long)

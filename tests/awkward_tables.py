@@ -36,7 +36,8 @@ PLACES = [
     *[("180", "-90"), ("180.000000000000001", "1"), ("38.1", "-104.4"), ("NaN", "1"), ("1", None)],
 ]
 BAD_TIMES = [
-    *["2024-03-04T10:00:00", " 2024-03-04 10:00:00", "2024-03-04 10:00:00\n", "2024-02-30 10:00:00"],
+    *["2024-03-04T10:00:00", " 2024-03-04 10:00:00", "2024-03-04 10:00:00\n"],
+    "2024-02-30 10:00:00",
     *["2024-03-04 24:00:00", "2024-03-04 10:00:60", "2024-03-04 10:00:00.1234567", "1709521587"],
     *["1970-01-01 00:00:00", "1969-12-31 23:59:59.9", "2024-03-10 02:30:00", "1600-02-29 12:00:00"],
     *["2024-03-10 02:30:00.0", "0000-01-01 00:00:00", "9999-01-01 00:00:00.000001", ""],
@@ -136,7 +137,9 @@ class _Dice(random.Random):
         rows = []
         for stop, device in enumerate("abcdeab"):
             for plate in self.sample(PLATES, 16):
-                now = builders.at(days=2, minutes=stop, seconds=self.choice([0, 4, 5, 5.000001, 9, 14]))
+                now = builders.at(
+                    days=2, minutes=stop, seconds=self.choice([0, 4, 5, 5.000001, 9, 14])
+                )
                 fields = {"iottimestamp": builders.stamp(now), "licensePlate": plate}
                 rows.append(builders.message(first_id + len(rows), now, device, **fields))
         return rows
@@ -169,18 +172,35 @@ class _Dice(random.Random):
         texts = [*NAMES, *CITIES, "a\r\nb", "\r", '"', '""', '\\"', "#note", "\t", "first_name"]
         degrees = [Decimal("0"), Decimal("-0.000001"), Decimal("179.5"), None]
         rows = [
-            (*self.choices(texts, k=6), *self.choices(degrees, k=2), *self.choices(texts, k=2), speed)
+            (
+                *self.choices(texts, k=6),
+                *self.choices(degrees, k=2),
+                *self.choices(texts, k=2),
+                speed,
+            )
             for speed in [60, 110, -1, None] * 15
         ]
         return [*rows, rows[0], (), ()]
 
     def sighting_lines(self) -> list[tuple]:
-        cells = ["AB-123", "NOPLATE", "", '""', '"a,b"', '"say ""hi"""', " x ", "c\\", '"d\\"', "#é"]
+        cells = [
+            "AB-123",
+            "NOPLATE",
+            "",
+            '""',
+            '"a,b"',
+            '"say ""hi"""',
+            " x ",
+            "c\\",
+            '"d\\"',
+            "#é",
+        ]
         speeds = ["88", '"99"', " 76.5 ", "75", "fast", ""]
         odd_lines = [None, "", "  ", ",,,,,", "a,b,c,d,e,99" + ",more" * 25_000]
         rows = []
         for file_id, lines in enumerate([1, 2, 11, 12, 150]):
-            for line_no, now in zip(self.sample(range(lines + 3), lines), self.clock(builders.START, lines)):
+            numbers = self.sample(range(lines + 3), lines)
+            for line_no, now in zip(numbers, self.clock(builders.START, lines)):
                 values = [*self.choices(cells, k=5), self.choice(speeds), "extra"]
                 text = ",".join(values[: self.choice([2, 5, 6, 6, 6, 7])])
                 text = self.choice(odd_lines) if self.chance(0.1) else text
@@ -197,7 +217,11 @@ class _Dice(random.Random):
         return rows
 
     def alert_record(self, stored: list[tuple]) -> dict:
-        owner = {"first_name": self.choice(NAMES), "last_name": "Lee", "myphone": self.choice(PHONES)}
+        owner = {
+            "first_name": self.choice(NAMES),
+            "last_name": "Lee",
+            "myphone": self.choice(PHONES),
+        }
         content = {**self.fields_about(stored[:12]), **owner}
         if self.chance(0.1):
             del content[self.choice(list(content))]
@@ -209,7 +233,9 @@ class _Dice(random.Random):
         event = self.choice(["INSERT", "INSERT", "MODIFY", "REMOVE", "remove", None])
         sequence = self.choice([9, 10, "0010", 10**30 + self.randrange(9), 10**38, "-1", "", None])
         fields = self.fields_about(stored[: self.choice([12, 100])])
-        fields["speed"] = self.choice(["80", "80", "007", "-0", "70", "80.5", "+80", "2147483648", None])
+        fields["speed"] = self.choice(
+            ["80", "80", "007", "-0", "70", "80.5", "+80", "2147483648", None]
+        )
         if self.chance(0.05):
             fields["licensePlate"] = None
         record = builders.change_record(event, sequence, **fields)
@@ -224,8 +250,11 @@ class _Dice(random.Random):
             for _ in range(self.choice([0, 1, 3, 6])):
                 fields = self.fields_about(stored[:60]) if self.chance(0.8) else self.fields(now)
                 if self.chance(0.1):
-                    fields["city"] = self.choice(['x","state":"y', 'x","speed":1}', 'x","latitude":"'])
-                body += builders.old_archive_record(**fields) + self.choice(["", "", "", "\n\n", " "])
+                    fields["city"] = self.choice(
+                        ['x","state":"y', 'x","speed":1}', 'x","latitude":"']
+                    )
+                body += builders.old_archive_record(**fields)
+                body += self.choice(["", "", "", "\n\n", " "])
             body = self.choice([body, body, body, body[7:], body[:-9], "\n" + body, None])
             rows.append((number, now, body))
         return rows

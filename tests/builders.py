@@ -67,7 +67,9 @@ def reading(**changes: object) -> dict:
     }
 
 
-def message(number: int, arrived: datetime | None = None, device: str = "cam", **fields: object) -> tuple:
+def message(
+    number: int, arrived: datetime | None = None, device: str = "cam", **fields: object
+) -> tuple:
     payload = json.dumps(reading(**fields)).encode()
     return number, "shard-00", device, arrived or at(seconds=number), payload
 
@@ -82,7 +84,9 @@ def alert_record(content: object) -> dict:
 
 
 def change_record(event: str | None, sequence: object, **fields: object) -> dict:
-    image = {key: {"N" if key == "speed" else "S": value} for key, value in reading(**fields).items()}
+    image = {
+        key: {"N" if key == "speed" else "S": value} for key, value in reading(**fields).items()
+    }
     change = {
         "Keys": {key: image[key] for key in ("licensePlate", "iottimestamp")},
         "SequenceNumber": None if sequence is None else str(sequence),
@@ -100,7 +104,8 @@ def old_archive_record(**fields: object) -> str:
     """A record as the old archive writer left it, with nothing escaped."""
     values = reading(**fields)
     speed = values.pop("speed")
-    return "{" + "".join(f'"{key}":"{value}",' for key, value in values.items()) + f'"speed":{speed}}}'
+    texts = ",".join(f'"{key}":"{value}"' for key, value in values.items())
+    return f'{{{texts},"speed":{speed}}}'
 
 
 class Inbox:

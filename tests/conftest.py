@@ -39,7 +39,9 @@ def large_tables() -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return builders.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.invent(seed=0))
+    return builders.write_tables(
+        tmp_path_factory.mktemp("awkward"), **awkward_tables.invent(seed=0)
+    )
 
 
 @pytest.fixture(scope="session")

@@ -46,6 +46,7 @@ def test_a_master_table_is_invented(spark, tmp_path):
 
 def test_plans_are_listed_and_run(spark, awkward, tmp_path, capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(find_plans())
+    listed = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in listed] == sorted(find_plans())
     main(["run", "envelope_counts", awkward, "--output", f"{tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").columns == ["feed", "envelope_id", "n_records"]

@@ -117,7 +117,9 @@ def test_positions_are_in_range_and_off_the_origin(spark):
 def test_distance_is_along_the_great_circle(spark):
     def miles_from_greenwich(longitude):
         origin = F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-        return geo.great_circle_miles(origin, F.when(longitude > 0, origin.withField("x", longitude)))
+        return geo.great_circle_miles(
+            origin, F.when(longitude > 0, origin.withField("x", longitude))
+        )
 
     found = evaluate(spark, miles_from_greenwich, [1.0, 180.0, None], "DOUBLE")
     assert found == [pytest.approx(69.094, abs=0.001), pytest.approx(12436.9, abs=0.1), None]
