@@ -1,15 +1,18 @@
-"""Who was told what: checks on alerts that have been sent."""
+"""Checks on the alert path: who is told what, and who is not told at all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.payloads import first_missing
 from milepost.functions.sms import is_ten_digits, sms_endpoint
-from milepost.functions.times import window_index
+from milepost.functions.times import utc_day
 from milepost.operators.joins import lookup_join
-from milepost.operators.sequences import BLOCK_WIDTH, BlockedWindow
+from milepost.operators.sequences import BlockedWindow
 from milepost.records.edits import with_edit_in_force
-from milepost.records.readings import timed
-from milepost.schemas import PLATE
+from milepost.records.readings import is_speeding, timed
+from milepost.records.registry import with_first_driver
+from milepost.schemas import DRIVER_FIELDS, PLATE, READING_KEYS
+from milepost.sources.scratch import materialize
 
 
 def topic_fanout(alerts: DataFrame) -> DataFrame:
@@ -20,15 +23,13 @@ def topic_fanout(alerts: DataFrame) -> DataFrame:
     """
     order = ("received_at", "envelope_id", "pos")
     endpoint = sms_endpoint(F.col("myphone")).alias("endpoint")
-    published = alerts.where(is_ten_digits(F.col("myphone"))).select(endpoint, *order)
-    last_to_first = BlockedWindow(
-        [], [F.desc(name) for name in order], window_index("received_at", BLOCK_WIDTH)
-    )
-    phones = last_to_first.number(published, "from_here_on").groupBy("endpoint")
-    return phones.agg(
+    published = materialize(alerts.where(is_ten_digits(F.col("myphone"))).select(endpoint, *order))
+    numbered = BlockedWindow.balanced(published, [], *order).number(published, "place")
+    received = published.count() - F.min("place") + 1
+    return numbered.groupBy("endpoint").agg(
         F.min("received_at").alias("subscribed_at"),
         F.count("*").alias("own_messages"),
-        (F.max("from_here_on") - F.count("*")).alias("foreign_messages"),
+        (received - F.count("*")).alias("foreign_messages"),
     )
 
 
@@ -38,7 +39,7 @@ def recipient_verdicts(alerts: DataFrame, registry: DataFrame, changes: DataFram
     ``verdict`` is ``right_phone``, ``wrong_phone`` or ``unregistered``.
     """
     sent = timed(alerts).select("envelope_id", "pos", PLATE, "myphone", "clocked_at")
-    checked = with_edit_in_force(sent, changes, "clocked_at", ["envelope_id", "pos"])
+    checked = with_edit_in_force(materialize(sent), changes, "clocked_at", ["envelope_id", "pos"])
     for flag, keys in (("plate_listed", [PLATE]), ("phone_listed", [PLATE, "myphone"])):
         listed = registry.select(*keys).distinct().withColumn(flag, F.lit(True))
         checked = lookup_join(checked, listed, keys, "left")
@@ -49,3 +50,30 @@ def recipient_verdicts(alerts: DataFrame, registry: DataFrame, changes: DataFram
     verdict = F.when(had_phone, "right_phone").when(had_driver, "wrong_phone")
     judged = checked.withColumn("verdict", verdict.otherwise("unregistered"))
     return judged.select("envelope_id", "pos", PLATE, "myphone", "change_id", "verdict")
+
+
+def alert_funnel(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per day of arrival, how many messages get through each step on the way to a text.
+
+    Each count is part of the one before: ``violations``, those ``matched`` to a driver, those
+    ``complete`` enough to be worded, and those ``dialable`` as the phone number is written.
+    """
+    whole = first_missing(READING_KEYS).isNull().alias("whole")
+    violator = F.when(is_speeding(), F.col(PLATE)).alias(PLATE)
+    plates = readings.groupBy(utc_day("arrived_at").alias("day"), violator, whole).agg(
+        F.count("*").alias("messages"), F.count_if(is_speeding()).alias("violations")
+    )
+    complete = F.col("whole") & first_missing(DRIVER_FIELDS).isNull()
+    steps = {
+        "matched": F.col("matched"),
+        "complete": complete,
+        "dialable": complete & is_ten_digits(F.col("myphone")),
+    }
+    survivors = [
+        F.sum(F.when(passed, F.col("violations")).otherwise(0)).alias(step)
+        for step, passed in steps.items()
+    ]
+    days = with_first_driver(plates, registry).groupBy("day")
+    return days.agg(
+        F.sum("messages").alias("messages"), F.sum("violations").alias("violations"), *survivors
+    )

@@ -61,12 +61,14 @@ def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
 
 def row_json(keys: Sequence[str]) -> Column:
     """Compact JSON with the given keys in order, each from its column; nulls are left out."""
-    return F.to_json(F.struct(*[F.col(key.lower()).alias(key) for key in keys]))
+    members = ", ".join(f"{key.lower()} AS {key}" for key in keys)
+    return F.expr(f"to_json(struct({members}))")
 
 
 def first_missing(keys: Sequence[str]) -> Column:
     """The first of the keys whose column is null, or null if all have a value."""
-    return F.coalesce(*[F.when(F.col(key.lower()).isNull(), key) for key in keys])
+    cases = " ".join(f"WHEN {key.lower()} IS NULL THEN '{key}'" for key in keys)
+    return F.expr(f"CASE {cases} END")
 
 
 def random_key() -> Column:

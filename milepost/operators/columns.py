@@ -25,6 +25,6 @@ def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str]) -> Data
     found = F.col("_object")
     quoted = rows.withColumn("_object", text).withColumn("_object", quote_numbers(found, keys))
     parsed = with_column_once(quoted, "_object", json_object(found, schema))
-    readable = is_well_formed(found)
-    fields = {key.lower(): F.when(readable, found[key]) for key in keys}
-    return parsed.withColumns({**fields, "readable": readable}).drop("_object")
+    checked = parsed.withColumn("readable", is_well_formed(found))
+    fields = [f"if(readable, _object.{key}, NULL) AS {key.lower()}" for key in keys]
+    return checked.selectExpr("*", *fields).drop("_object")

@@ -22,10 +22,8 @@ def lookup_join(
     well gives both sides a shuffle of their own.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    same_hash = F.hash(*keys) == F.hash(*twins.values())
-    same_keys = [
-        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
-    joined = facts.join(lookup.withColumnsRenamed(twins), [*same_keys, same_hash], how)
-    return joined.drop(*twins.values())
+    equals = "<=>" if match_nulls else "="
+    same_keys = [f"{key} {equals} {twin}" for key, twin in twins.items()]
+    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(twins.values())})"
+    condition = F.expr(" AND ".join([same_hash, *same_keys]))
+    return facts.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())

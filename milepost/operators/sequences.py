@@ -1,9 +1,9 @@
 """Ordered work per key (neighbours, running totals, runs, as-of joins) without one task per key.
 
 A plain window partitioned by plate sends a hot plate's whole history to one task. Here each key's
-order is cut into blocks, such as ten minutes of time. Work inside blocks is spread over the
-cluster, and only the first and last row of each block meet to carry results across the cuts. What
-one task sees of a key is thus bounded by one block's traffic, or by the number of blocks.
+order is cut into blocks. Work inside blocks is spread over the cluster, and only the first and last
+row of each block meet to carry results across the cuts. What one task sees of a key is thus bounded
+by the size of a block, or by the number of blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,39 +12,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from milepost.functions.times import window_index
 from milepost.operators.ranking import GROUP_LIMIT_SETTING, top_per_key
 
-BLOCK_WIDTH = timedelta(minutes=10)
-
-_BLOCKS_PER_SPAN = 2048
-
-
-@dataclass(frozen=True)
-class Span:
-    """The first and last instant of some rows, in microseconds since 1970."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Span":
-        first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-        return cls(first or 0, last or 0)
-
-    @property
-    def start(self) -> Column:
-        return F.timestamp_micros(F.lit(self.first))
-
-    @property
-    def end(self) -> Column:
-        return F.timestamp_micros(F.lit(self.last))
-
-    @property
-    def block_width(self) -> timedelta:
-        """A width that splits the span well, be it a five-second batch or a month of backlog."""
-        return timedelta(microseconds=(self.last - self.first) // _BLOCKS_PER_SPAN + 1)
+_BLOCK_WIDTH = timedelta(minutes=10)
+_BLOCKS_PER_TASK, _MAX_BLOCKS = 16, 2**16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -59,11 +34,34 @@ class BlockedWindow:
     block: Column
 
     @classmethod
-    def over_time(
-        cls, keys: Sequence[str], time: str, *ties: str, width: timedelta = BLOCK_WIDTH
-    ) -> "BlockedWindow":
-        """Order by a timestamp, then by ``ties``, in blocks of the given width."""
-        return cls(keys, (time, *ties), window_index(time, width))
+    def over_time(cls, keys: Sequence[str], time: str, *ties: str) -> "BlockedWindow":
+        """Order by a timestamp, then by ``ties``, in blocks of ten minutes.
+
+        This needs no look at the data, and suits events that happen over time, such as passes.
+        """
+        return cls(keys, (time, *ties), window_index(time, _BLOCK_WIDTH))
+
+    @classmethod
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "BlockedWindow":
+        """Cut at rows drawn at random, so that blocks are of a similar size whatever the data.
+
+        This reads the rows once more, and suits arrivals, of which a flood can share one instant.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        depth = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS).bit_length() - 1
+        places = rows.select(*keys, *order)
+        drawn = places.orderBy(F.xxhash64(*keys, *order)).limit(2**depth - 1)
+        listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
+        cuts = F.from_json(
+            F.lit(drawn.agg(listed).first()[0]), ArrayType(places.schema), _EXACT_TIMES
+        )
+
+        def bisect(passed: Column, step: Column) -> Column:
+            is_past = F.get(cuts, passed + step - 1) <= F.struct(*keys, *order)
+            return F.when(is_past, passed + step).otherwise(passed)
+
+        steps = F.lit([2**power for power in reversed(range(depth))])
+        return cls(keys, order, F.aggregate(steps, F.lit(0), bisect))
 
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the value of the key's previous row; null on its first."""
@@ -188,19 +186,25 @@ def as_of_join(
     keys: Sequence[str],
     time: str,
     probe_id: Sequence[str],
-    width: timedelta = BLOCK_WIDTH,
+    *,
+    balanced: bool = False,
 ) -> DataFrame:
     """Add to each probe the other columns of its key's last event at or before its time.
 
     They are null if there is none. Both sides name the time alike; events must be distinct in keys
     and time, and probes in ``probe_id``. The sides are merged into one sequence rather than paired
-    up, so the work stays linear when a key has many of both.
+    up, so the work stays linear when a key has many of both. ``balanced`` chooses between the
+    two ways of making a ``BlockedWindow``.
     """
     details = [name for name in events.columns if name not in (*keys, time)]
     marks = events.select(*keys, time, F.struct(*details).alias("_event"))
     merged = probes.unionByName(marks, allowMissingColumns=True)
     merged = merged.withColumn("_is_probe", F.col("_event").isNull())
-    window = BlockedWindow.over_time(keys, time, "_is_probe", *probe_id, width=width)
+    order = (time, "_is_probe", *probe_id)
+    if balanced:
+        window = BlockedWindow.balanced(merged, keys, *order)
+    else:
+        window = BlockedWindow.over_time(keys, *order)
     filled = window.running_last(merged, "_latest", F.col("_event"))
     return filled.where("_is_probe").select(*probes.columns, "_latest.*")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.analytics import audits, offenders
 from milepost.functions.payloads import payload_text
 from milepost.records import alerts, envelopes, registry
-from milepost.records.readings import find_violations
+from milepost.records.readings import find_violations, parse_readings
 from milepost.schemas import ALERT_FIELDS, DRIVER_FIELDS, PLATE, READING_FIELDS
 from milepost.sources.commit_log import COMMIT
 from milepost.sources.replay import Replay
@@ -170,6 +170,12 @@ def alert_recipient_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def alert_delivery_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, at which step violations are lost on the way to a driver's phone."""
+    readings = parse_readings(read_table(spark, sf_dir, "reading_messages"))
+    return audits.alert_funnel(readings, _registry(spark, sf_dir))
+
+
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "driver_registry")
 

@@ -22,6 +22,14 @@ def readings_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return readings.narrow_readings(read_table(spark, sf_dir, "reading_messages"))
 
 
+def speeding_violations(
+    spark: SparkSession, sf_dir: str, limit: int = readings.SPEED_LIMIT
+) -> DataFrame:
+    """Every reading above the speed limit, whether or not its driver is known."""
+    violations = readings.find_violations(read_table(spark, sf_dir, "reading_messages"), limit)
+    return violations.select("message_id", *READING_FIELDS)
+
+
 def sightings_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Devices' sightings, read by position from a folder of CSV files."""
     folder = f"{scratch_folder(spark, 'sightings')}/files"

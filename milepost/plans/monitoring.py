@@ -74,7 +74,8 @@ def stream_alert_store_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     changes = replay_table(spark, sf_dir, "change_envelopes")
     alerts = replay_table(spark, sf_dir, "alert_envelopes")
     events = both_feeds(changes.stream, alerts.stream)
-    job.replay(events for _ in zip_longest(changes, alerts))
+    for _ in zip_longest(changes, alerts):
+        job.catch_up(events)
     return job.matches.read()
 
 

@@ -7,7 +7,7 @@ from milepost.functions.numbers import strict_int
 from milepost.functions.payloads import first_missing, json_object
 from milepost.operators.columns import with_column_once
 from milepost.operators.joins import lookup_join
-from milepost.operators.sequences import BlockedWindow, Span
+from milepost.operators.sequences import BlockedWindow
 from milepost.records import envelopes
 from milepost.schemas import PLATE, READING_FIELDS, READING_KEYS, STREAM_ORDER, VIOLATION_KEY
 
@@ -97,8 +97,7 @@ def find_changes(violations: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` holds the rows that their keys had before. Adds ``event_name`` and ``old_speed``.
     """
     image = F.struct(*_VALUE_FIELDS)
-    width = Span.of(violations, "arrived_at").block_width
-    by_key = BlockedWindow.over_time(VIOLATION_KEY, *STREAM_ORDER, width=width)
+    by_key = BlockedWindow.balanced(violations, VIOLATION_KEY, *STREAM_ORDER)
     before_batch = stored.select(*VIOLATION_KEY, image.alias("stored"))
     writes = by_key.lag(violations, "previous", image)
     writes = lookup_join(writes, before_batch, VIOLATION_KEY, "left")

@@ -1,13 +1,13 @@
 """The registry's edit log: a ``set`` gives a plate one new driver, a ``delete`` leaves it none."""
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
 from milepost.operators.ranking import first_per_key
-from milepost.operators.sequences import BLOCK_WIDTH, BlockedWindow, as_of_join
+from milepost.operators.sequences import BlockedWindow, as_of_join
 from milepost.records.registry import first_drivers
 from milepost.schemas import DRIVER_FIELDS, PLATE, REGISTRY_FIELDS
 
@@ -45,20 +45,17 @@ def apply_edits(registry: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_edit_in_force(
-    rows: DataFrame,
-    changes: DataFrame,
-    time: str,
-    row_id: list[str],
-    width: timedelta = BLOCK_WIDTH,
+    rows: DataFrame, changes: DataFrame, time: str, row_id: Sequence[str]
 ) -> DataFrame:
     """Add the plate's last edit at or before each row's time: ``change_id`` and ``new_driver``.
 
     Both are null without such an edit, and ``new_driver`` is also null after a ``delete``.
+    The rows are read twice.
     """
     edits = last_edits(changes, "changed_at").select(
         PLATE, F.col("changed_at").alias(time), "change_id", _new_driver().alias("new_driver")
     )
-    return as_of_join(rows, edits, [PLATE], time, row_id, width)
+    return as_of_join(rows, edits, [PLATE], time, row_id, balanced=True)
 
 
 def driver_periods(registry: DataFrame, changes: DataFrame) -> DataFrame:
@@ -70,11 +67,11 @@ def driver_periods(registry: DataFrame, changes: DataFrame) -> DataFrame:
     edits = last_edits(changes, "changed_at").select(
         PLATE, F.col("changed_at").alias("valid_from"), _new_driver().alias("driver")
     )
+    states = edits.unionByName(at_start, allowMissingColumns=True)
     by_plate = BlockedWindow.over_time([PLATE], "valid_from")
     driver = F.col("driver")
 
-    states = by_plate.lag(edits.unionByName(at_start, allowMissingColumns=True), "before", driver)
-    turns = states.where(~driver.eqNullSafe(F.col("before")))
+    turns = by_plate.lag(states, "before", driver).where(~driver.eqNullSafe(F.col("before")))
     turns = by_plate.lead(turns, "valid_to", F.col("valid_from"))
     periods = by_plate.number(turns.dropna(subset="driver"), "period_no")
     period_no = F.col("period_no").cast("int")

@@ -69,12 +69,13 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the changes into a new snapshot; older snapshots and changes are not read again.
 
+        The snapshot is sorted by key, so that filters on the first key column skip most of it.
         Deletions are kept, so that a retried older change cannot revive a key.
         """
         snapshot, changes = self._current_commits(None)
         if changes:
             merged = self._merged(snapshot, changes, lambda rows: rows)
-            self.snapshots.append(merged.hint("rebalance"), changes[-1])
+            self.snapshots.append(merged.orderBy(*self._keys), changes[-1])
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a replayed batch need, for their owner to remove."""

@@ -12,7 +12,7 @@ from milepost.sources.files import Folder
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.streams import read_folder_stream
 
-MIN_SLICES = 3
+MIN_SLICES = 2
 ROWS_PER_SLICE = 200_000_000
 
 # Small row groups let every core take a share of a slice, however few files it has.

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.times import shifted
-from milepost.operators.intervals import count_nearby
+from milepost.operators.intervals import count_nearby, time_range
 from milepost.operators.joins import lookup_join
-from milepost.operators.sequences import Span
 from milepost.records.alerts import valid_alerts
 from milepost.records.changes import INSERT, complete_changes
 from milepost.schemas import VIOLATION_KEY
@@ -17,7 +16,7 @@ from milepost.sources.streams import union_streams
 from milepost.streaming.job import StreamJob
 
 _RECORD = "envelope_id BIGINT, pos INT, licenseplate STRING, iottimestamp STRING"
-_EVENT_FIELDS = ("envelope_id", "pos", *VIOLATION_KEY, "received_at")
+_EVENT_FIELDS = ("received_at", "envelope_id", "pos", *VIOLATION_KEY)
 
 
 def both_feeds(change_envelopes: DataFrame, alert_envelopes: DataFrame) -> DataFrame:
@@ -55,10 +54,10 @@ class AlertStoreMatch(StreamJob):
         return stream
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        span = Span.of(batch, "received_at")
+        first, last = time_range(batch, "received_at")
 
         def around_batch(events: DataFrame, margin: timedelta) -> DataFrame:
-            earliest, latest = shifted(span.start, -margin), shifted(span.end, margin)
+            earliest, latest = shifted(first, -margin), shifted(last, margin)
             return events.where(F.col("received_at").between(earliest, latest))
 
         earlier = self._events.lookup(batch.select(*VIOLATION_KEY), before=batch_id)

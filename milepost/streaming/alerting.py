@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.sequences import Span
 from milepost.records import edits, registry
 from milepost.records.alerts import ALERT_MESSAGE_SCHEMA, encode_alerts
 from milepost.records.readings import SPEED_LIMIT, find_violations
@@ -130,15 +129,8 @@ class LiveRegistryAlerts(StreamJob):
         return find_violations(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        span = Span.of(batch, "arrived_at")
-        so_far = self._load_changes().where(F.col("changed_at") <= span.end)
-        # Of the edits that precede the whole batch, only each plate's last one can matter.
-        relevant = edits.last_edits(
-            registry.concerning(so_far, batch), F.greatest("changed_at", span.start)
-        )
-        edited = edits.with_edit_in_force(
-            batch, relevant, "arrived_at", ["message_id"], span.block_width
-        )
+        changes = registry.concerning(self._load_changes(), batch)
+        edited = edits.with_edit_in_force(batch, changes, "arrived_at", ["message_id"])
         drivers = registry.concerning(self._load_registry(), batch)
         known = registry.with_first_driver(edited, drivers)
         driver = F.when(F.isnotnull("change_id"), F.col("new_driver")).when(

@@ -26,8 +26,8 @@ WARM_UP_HOURS = 72
 
 _HALF_LIFE_HOURS = 14 * 24
 _FADE = 0.5 ** (1 / _HALF_LIFE_HOURS)
-# An hour of the day starts out like the device's average hour, as if seen this many times.
-_PRIOR_DAYS = 1.0
+# A first guess at an hour's volume weighs as much as this many messages really seen.
+_PRIOR_MESSAGES = 3.0
 # How far mean speeds wander from hour to hour even in normal traffic.
 _SPEED_DRIFT = 2.5
 _MIN_SPEEDS = 10
@@ -75,10 +75,7 @@ class DeviceProfile:
         hour = self.next_hour
         is_weekend = (hour // 24 + 3) % 7 >= 5
         slot = hour % 24 + 24 * is_weekend
-        average = self.messages / self.hours if self.hours else seen.messages
-        expected = (self.slot_messages[slot] + _PRIOR_DAYS * average) / (
-            self.slot_hours[slot] + _PRIOR_DAYS
-        )
+        expected = self._expected_messages(slot)
         self._track_runs(seen, expected)
         usual_speed = self.speed_sum / self.speeds if self.speeds else math.nan
         scores = (self._volume_score(seen, expected), self._speed_score(seen, usual_speed))
@@ -87,6 +84,14 @@ class DeviceProfile:
         self._learn(seen, slot)
         return hour, seen.messages, expected, seen.mean_speed, usual_speed, *scores, self.repeats
 
+    def _expected_messages(self, slot: int) -> float:
+        """The average hour, refined by this hour on the other kind of day, then on this kind."""
+        rate = self.messages / self.hours if self.hours else 0.0
+        for known in ((slot + 24) % 48, slot):
+            foreseen = rate * self.slot_hours[known]
+            rate *= (self.slot_messages[known] + _PRIOR_MESSAGES) / (foreseen + _PRIOR_MESSAGES)
+        return rate
+
     def _volume_score(self, seen: Traffic, expected: float) -> float:
         """The Poisson deviance residual, widened by the device's usual burstiness.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.records import changes, envelopes
+from milepost.records import changes
 from milepost.records.archive import archive_line
 from milepost.records.readings import find_violations
 from milepost.schemas import ENVELOPE, VIOLATION, VIOLATION_KEY
 from milepost.sources.violation_table import ViolationTable
+from milepost.streaming.envelope_job import EnvelopeJob
 from milepost.streaming.job import StreamJob
 
 
@@ -33,29 +34,21 @@ class ChangeCapture(StreamJob):
         self.table.upsert(batch, batch_id)
 
 
-class Archiver(StreamJob):
-    """Appends every complete change to ``archive`` as a line of JSON.
-
-    Removals and other incomplete records go to ``quarantine``; ``report`` counts each envelope's.
-    """
+class Archiver(EnvelopeJob):
+    """Appends every complete change to ``archive`` as a line of JSON; a removal is not one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.archive = self._log("archive", "line STRING", "text")
-        self.quarantine = self._log("quarantine", envelopes.QUARANTINE_SCHEMA)
-        self.report = self._log("report", envelopes.REPORT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return changes.decode_envelopes(stream)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(envelopes.is_ok()).select(archive_line().alias("line"))
-        self.archive.append(lines, batch_id)
-        self.quarantine.append(envelopes.rejects(batch), batch_id)
-        self.report.append(envelopes.envelope_report(batch), batch_id)
+    def write_usable(self, records: DataFrame, batch_id: int) -> None:
+        self.archive.append(records.select(archive_line().alias("line")), batch_id)
 
 
-class Replica(StreamJob):
+class Replica(EnvelopeJob):
     """Keeps ``copy`` in step with the violation table, however its feed is reordered or retried.
 
     Each key follows its change with the highest sequence number. Load a snapshot into ``copy``
@@ -70,11 +63,9 @@ class Replica(StreamJob):
             VIOLATION_KEY,
             version=["sequence", "envelope_id", "pos"],
         )
-        self.quarantine = self._log("quarantine", envelopes.QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return changes.replica_operations(changes.decode_envelopes(stream))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.copy.upsert(batch.where(envelopes.is_ok()), batch_id)
-        self.quarantine.append(envelopes.rejects(batch), batch_id)
+    def write_usable(self, records: DataFrame, batch_id: int) -> None:
+        self.copy.upsert(records, batch_id)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.times import micros, micros_between, window_index
+from milepost.operators.intervals import time_range
 from milepost.operators.joins import lookup_join
-from milepost.operators.sequences import BlockedWindow, Span
+from milepost.operators.sequences import BlockedWindow
 from milepost.schemas import DEVICE, STREAM_ORDER
 from milepost.sources.scratch import cached
 from milepost.streaming.job import StreamJob
@@ -44,8 +45,7 @@ class ReceivedCounts(StreamJob):
         self.counts.upsert(devices.withColumns(totals), batch_id)
 
     def _first_messages(self, batch: DataFrame) -> DataFrame:
-        width = Span.of(batch, "arrived_at").block_width
-        by_device = BlockedWindow.over_time([DEVICE], *STREAM_ORDER, width=width)
+        by_device = BlockedWindow.balanced(batch, [DEVICE], *STREAM_ORDER)
         numbered = by_device.number(batch, "place", self._expected)
         return numbered.select(DEVICE, F.col("place").cast("bigint"), "arrived_at")
 
@@ -93,6 +93,7 @@ class DeviceSilences(StreamJob):
         in_order = Window.partitionBy(DEVICE).orderBy("silent_from", "slot")
         pauses = bursts.unionByName(earlier, allowMissingColumns=True)
         pauses = pauses.withColumn("resumed_at", F.lead("heard_from").over(in_order))
-        until = F.coalesce("resumed_at", Span.of(batch, "arrived_at").end)
+        _, now = time_range(batch, "arrived_at")
+        until = F.coalesce("resumed_at", now)
         too_long = micros_between("silent_from", until) > micros(self._limit)
         return pauses.withColumn("silent", too_long)

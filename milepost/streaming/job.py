@@ -1,15 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and the two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.session import default_settings
+from milepost.session import default_settings, is_local
 from milepost.sources.commit_log import CommitLog
 from milepost.sources.files import Folder
 from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.replay import Replay
 from milepost.sources.scratch import cached, scratch_scope
 
 BATCH_INTERVAL = "5 seconds"
@@ -49,16 +50,17 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = BATCH_INTERVAL) -> StreamingQuery:
         """Run in the background, a batch every ``interval``, until the query is stopped."""
-        return self._launch(stream, processingTime=interval)
+        return self._launch(self.transform(stream), processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what the stream holds now, then stop."""
-        self._launch(stream, availableNow=True).awaitTermination()
+        self._drain(self.transform(stream))
 
-    def replay(self, slices: Iterable[DataFrame]) -> None:
-        """Catch up after each slice of a ``Replay``, restarting from the checkpoint every time."""
-        for stream in slices:
-            self.catch_up(stream)
+    def replay(self, feed: Replay) -> None:
+        """Catch up after each slice of a recording, restarting from the checkpoint every time."""
+        transformed = self.transform(feed.stream)
+        for _ in feed:
+            self._drain(transformed)
 
     def last_batch(self) -> int:
         """The id of the last batch that was begun; -1 if no position is recorded."""
@@ -73,17 +75,24 @@ class StreamJob(ABC):
     ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, version)
 
-    def _launch(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def _drain(self, transformed: DataFrame) -> None:
+        self._launch(transformed, availableNow=True).awaitTermination()
+
+    def _launch(self, transformed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = (
-            self.transform(stream)
-            .writeStream.queryName(self.folder.rpartition("/")[2])
+            transformed.writeStream.queryName(self.folder.rpartition("/")[2])
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(self._process)
             .trigger(**trigger)
         )
+        settings = {**_STATE_SETTINGS, **self.settings}
+        if is_local(self.spark):
+            # Every partition is a state store of its own, and 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         # The query takes a copy of the session's settings when it starts.
-        with default_settings(self.spark, {**_STATE_SETTINGS, **self.settings}):
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
-from milepost.records import alerts, envelopes
+from milepost.records import alerts
 from milepost.sources.keyed_table import KeyedTable
-from milepost.streaming.job import StreamJob
+from milepost.streaming.envelope_job import EnvelopeJob
 
 _OUTBOX_SCHEMA = (
     "envelope_id BIGINT, pos INT, endpoint STRING, message STRING, status STRING, error STRING"
@@ -31,12 +31,11 @@ class SubscriptionTable(KeyedTable):
         self.upsert(lookup_join(wanted, known, keys, "left").where(is_news), commit)
 
 
-class Notifier(StreamJob):
+class Notifier(EnvelopeJob):
     """Words a text for each valid alert, subscribes its phone and hands the text to ``sender``.
 
-    Every attempt lands in ``outbox`` as sent or failed, and no failure stops the others. Unusable
-    input goes to ``quarantine``, and ``report`` counts each envelope's records. A batch whose
-    outbox is written is never sent again; one that is cut short mid-way may send texts twice.
+    Every attempt lands in ``outbox`` as sent or failed, and no failure stops the others. A batch
+    whose outbox is written is never sent again; one that is cut short may send texts twice.
 
     ``decode`` reads envelopes by default. To follow the main job's alert folder directly, pass
     ``alerts.decode_messages``.
@@ -52,8 +51,6 @@ class Notifier(StreamJob):
     ):
         super().__init__(spark, folder)
         self.outbox = self._log("outbox", _OUTBOX_SCHEMA)
-        self.quarantine = self._log("quarantine", envelopes.QUARANTINE_SCHEMA)
-        self.report = self._log("report", envelopes.REPORT_SCHEMA)
         self.subscriptions = SubscriptionTable(spark, f"{self.folder}/subscriptions")
         self._sender = sender
         self._topic = topic
@@ -62,10 +59,7 @@ class Notifier(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._decode(stream)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(envelopes.is_ok())
-        self.subscriptions.subscribe(alerts.subscriptions(valid, self._topic), batch_id)
-        texts = alerts.notifications(valid).select("envelope_id", "pos", "endpoint", "message")
+    def write_usable(self, records: DataFrame, batch_id: int) -> None:
+        self.subscriptions.subscribe(alerts.subscriptions(records, self._topic), batch_id)
+        texts = alerts.notifications(records).select("envelope_id", "pos", "endpoint", "message")
         self.outbox.append(alerts.deliver(texts, self._sender), batch_id)
-        self.quarantine.append(envelopes.rejects(batch), batch_id)
-        self.report.append(envelopes.envelope_report(batch), batch_id)

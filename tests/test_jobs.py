@@ -36,8 +36,12 @@ def test_split_writes_sightings_in_the_order_that_devices_read(table, tmp_path):
 
 def test_published_sightings_reach_the_main_job(spark, tmp_path):
     texts = ["header", "AB-123,1,2,Alton,North,90", "too,short", None]
-    lines = [(1, n, builders.START, text) for n, text in enumerate(texts)] + [(1, 4, None, texts[1])]
-    messages = preparation.publish_sightings(builders.frame(spark, "sighting_lines", lines), str(tmp_path))
+    lines = [(1, n, builders.START, text) for n, text in enumerate(texts)] + [
+        (1, 4, None, texts[1])
+    ]
+    messages = preparation.publish_sightings(
+        builders.frame(spark, "sighting_lines", lines), str(tmp_path)
+    )
     job = ViolationRecorder(spark, str(tmp_path / "job"))
     job.catch_up(messages.read_stream())
     assert rows_of(job.table.violations()) == [
@@ -48,8 +52,8 @@ def test_published_sightings_reach_the_main_job(spark, tmp_path):
 
 
 def test_a_backfill_replaces_its_own_days_and_no_others(spark, table, tmp_path):
-    def backfill(speeds_by_day):
-        lines = [(day, 1, builders.at(days=day), f"P,,,,,{speed}") for day, speed in speeds_by_day.items()]
+    def backfill(speeds):
+        lines = [(day, 1, builders.at(days=day), f"P,,,,,{speed}") for day, speed in speeds.items()]
         frame = builders.frame(spark, "sighting_lines", lines)
         written = preparation.backfill_violations(frame, table("driver_registry"), str(tmp_path))
         return dict(rows_of(written.select("file_id", "speed")))
@@ -78,7 +82,8 @@ def test_purged_rows_are_in_no_file_and_a_second_purge_erases_nothing(spark, tab
 
 def test_recovered_records_are_valid_json_lines(table, tmp_path):
     pieces = archive_upkeep.recover_archive(table("archive_objects"), str(tmp_path))
-    lines = [line for path in tmp_path.glob("records/*/*.json") for line in path.read_bytes().splitlines()]
+    files = tmp_path.glob("records/*/*.json")
+    lines = [line for path in files for line in path.read_bytes().splitlines()]
     assert len(lines) == pieces.where("status = 'ok'").count() > 0
     assert all(list(json.loads(line))[2:] == list(builders.reading()) for line in lines)
 
@@ -90,7 +95,9 @@ def test_compaction_writes_one_file_per_small_day_and_can_be_rerun(table, tmp_pa
 
 
 def test_reconciling_lists_each_key_that_it_counts_as_disagreeing(spark, table, tmp_path):
-    days = archive_upkeep.reconcile_archive(table("archive_objects"), table("stored_violations"), str(tmp_path))
+    days = archive_upkeep.reconcile_archive(
+        table("archive_objects"), table("stored_violations"), str(tmp_path)
+    )
     listed = spark.read.parquet(str(tmp_path)).groupBy("outcome").count()
     totals = dict(zip(archive_upkeep.OUTCOMES, days.groupBy().sum().first()))
     assert totals.pop("equal") > 0

@@ -74,7 +74,10 @@ def test_forecast_beats_repeating_last_week(spark, large_tables):
 
 
 @pytest.mark.parametrize(
-    ("model", "outcome"), [(reoffence.weekly_risk, "reoffended"), (forecast.hourly_forecast, "actual")]
+    ("model", "outcome"), [
+        (reoffence.weekly_risk, "reoffended"),
+        (forecast.hourly_forecast, "actual"),
+    ]
 )
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
 def test_the_held_out_week_has_no_influence(spark, request, tables, model, outcome):
@@ -91,7 +94,9 @@ def test_the_held_out_week_has_no_influence(spark, request, tables, model, outco
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
 def test_zones_are_a_settled_clustering(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    points = np.array(select("SELECT x::DOUBLE, y::DOUBLE FROM stored_rows WHERE has_position", folder))
+    points = np.array(
+        select("SELECT x::DOUBLE, y::DOUBLE FROM stored_rows WHERE has_position", folder)
+    )
     found = sorted(rows_of(learning.patrol_zones(spark, folder)))
     centres = [row[1:3] for row in found]
     assert centres == sorted(centres) and len(centres) == min(12, len(np.unique(points, axis=0)))
@@ -169,7 +174,11 @@ def test_incidents_stand_out_from_learned_traffic(spark, tmp_path):
         live.catch_up(summing.hours.read_stream())
     late.catch_up(summing.hours.read_stream())
 
-    findings = live.scores.read().dropna(subset="finding").select("client_id", "finding", "hour_start")
+    findings = live.scores.read().dropna(subset="finding").select(
+        "client_id", "finding", "hour_start"
+    )
     when = at(hours=incident_hour).replace(tzinfo=None)
-    assert rows_of(findings) == [(name, name, when) for name in sorted(incidents) if name != "normal"]
+    assert rows_of(findings) == [
+        (name, name, when) for name in sorted(incidents) if name != "normal"
+    ]
     assert rows_of(live.scores.read()) == rows_of(late.scores.read())

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import groupby, product
 
 import pytest
@@ -23,10 +24,6 @@ from tests.comparison import rows_of
 EVENT = "id INT, key STRING, at TIMESTAMP, value INT"
 
 
-def blocked_window():
-    return BlockedWindow.over_time(["key"], "at", "id")
-
-
 def plain_window():
     return Window.partitionBy("key").orderBy("at", "id")
 
@@ -55,6 +52,13 @@ def events(spark):
     return builders.frame(spark, EVENT, random_events(0))
 
 
+@pytest.fixture(params=["over_time", "balanced"])
+def window(request, events):
+    if request.param == "balanced":
+        return BlockedWindow.balanced(events, ["key"], "at", "id")
+    return BlockedWindow.over_time(["key"], "at", "id")
+
+
 @pytest.mark.parametrize(
     ("method", "column", "plain"),
     [
@@ -64,26 +68,28 @@ def events(spark):
         (BlockedWindow.running_last, "value", lambda column: F.last(column, ignorenulls=True)),
     ],
 )
-def test_blocked_window_equals_a_plain_one(events, method, column, plain):
+def test_blocked_window_equals_a_plain_one(events, window, method, column, plain):
     expected = events.withColumn("found", plain(column).over(plain_window()))
-    assert rows_of(method(blocked_window(), events, "found", F.col(column))) == rows_of(expected)
+    assert rows_of(method(window, events, "found", F.col(column))) == rows_of(expected)
 
 
 @pytest.mark.parametrize("limit", [0, 3, 1100])
-def test_numbering_keeps_the_first_rows(spark, limit):
+def test_numbering_keeps_the_first_rows(spark, window, limit):
     many = builders.frame(spark, EVENT, random_events(1, count=2000))
-    expected = many.withColumn("n", F.row_number().over(plain_window())).where(F.col("n") <= (limit or 2000))
-    assert rows_of(blocked_window().number(many, "n", limit)) == rows_of(expected)
+    expected = many.withColumn("n", F.row_number().over(plain_window())).where(
+        F.col("n") <= (limit or 2000)
+    )
+    assert rows_of(window.number(many, "n", limit)) == rows_of(expected)
 
 
-def test_runs_carry_on_across_blocks(events):
+def test_runs_carry_on_across_blocks(events, window):
     expected = []
     for key in ("hot", "a", "b", None):
         for value, members in groupby(of_key(random_events(0), key), lambda event: event[3]):
             run = [naive(event[2]) for event in members]
             if len(run) >= 3:
                 expected.append((key, value, run[0], run[-1], len(run)))
-    assert Counter(rows_of(blocked_window().runs(events, "value", "at", 3))) == Counter(expected)
+    assert Counter(rows_of(window.runs(events, "value", "at", 3))) == Counter(expected)
 
 
 def test_as_of_and_nearest_joins_find_the_closest_events(spark, events):
@@ -101,6 +107,7 @@ def test_as_of_and_nearest_joins_find_the_closest_events(spark, events):
         return Counter(rows_of(join(events, lookup, ["key"], "at", ["id"]).select("id", "mark")))
 
     assert found(as_of_join) == Counter(before)
+    assert found(partial(as_of_join, balanced=True)) == Counter(before)
     assert found(nearest_join) == Counter(before + after)
 
 
@@ -110,7 +117,9 @@ def test_nearby_events_are_counted_up_to_both_bounds(spark, events):
     for _, key, at, _ in random_events(0):
         near = [event[2] for event in of_key(others, key) if abs(event[2] - at) <= reach]
         expected.add((key, naive(at), len(near), naive(min(near, default=None))))
-    found = intervals.count_nearby(events, builders.frame(spark, EVENT, others), ["key"], "at", reach)
+    found = intervals.count_nearby(
+        events, builders.frame(spark, EVENT, others), ["key"], "at", reach
+    )
     assert Counter(rows_of(found)) == Counter(expected)
 
 
@@ -135,7 +144,9 @@ def test_spacing_does_not_depend_on_the_chunk(events, chunk):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, events, how):
-    names = builders.frame(spark, "key STRING, name STRING", [("hot", "x"), ("hot", "y"), (None, "z")])
+    names = builders.frame(
+        spark, "key STRING, name STRING", [("hot", "x"), ("hot", "y"), (None, "z")]
+    )
     found = lookup_join(events, names, ["key"], how)
     assert rows_of(found) == rows_of(events.join(names, "key", how).select(*found.columns))
 
@@ -145,7 +156,9 @@ def test_median_is_exact_wherever_the_bins_fall(spark):
     groups = {size: [dice.randrange(-30, 30) for _ in range(size)] for size in [*range(1, 40), 999]}
     rows = [(key, value) for key, values in groups.items() for value in values]
     found = exact_median(builders.frame(spark, "key INT, value INT", rows), ["key"], "value", 7)
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(rows_of(found)) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
 def test_sample_has_an_exact_size_and_depends_on_the_seed_alone(spark):
@@ -191,11 +204,15 @@ def test_components_follow_long_chains_and_hubs(spark, batch_size):
     with builders.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         found = with_component(spark.range(-100, 100), "id", links, "least")
     groups = [chain, star, ring, *[[node] for node in alone]]
-    assert sorted(rows_of(found)) == sorted((node, min(group)) for group in groups for node in group)
+    assert sorted(rows_of(found)) == sorted(
+        (node, min(group)) for group in groups for node in group
+    )
 
 
 def test_near_spellings_equal_comparing_all_pairs(spark):
-    spellings = [("".join(letters),) for size in (1, 2, 3, 4) for letters in product("AB1", repeat=size)]
+    spellings = [
+        ("".join(letters),) for size in (1, 2, 3, 4) for letters in product("AB1", repeat=size)
+    ]
     words = builders.frame(spark, "word STRING", spellings[::2])
     vocabulary = builders.frame(spark, "match STRING", spellings[::3])
     expected = words.crossJoin(vocabulary).withColumn("distance", F.levenshtein("word", "match"))

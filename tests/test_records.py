@@ -36,7 +36,9 @@ def test_a_payload_cut_anywhere_gives_seven_nulls(spark):
 
 def test_a_payload_broken_inside_a_value_gives_seven_nulls(spark):
     broken = [b'{"speed": "99", "city": "a\\x"}', b'{"speed": "99", "city": "a\nb", "state": "c"}']
-    parsed = readings.wire_readings(with_payloads(spark, *broken, b'{"speed":"99","city":"\\q,"x":1}'))
+    parsed = readings.wire_readings(
+        with_payloads(spark, *broken, b'{"speed":"99","city":"\\q,"x":1}')
+    )
     assert set(rows_of(parsed.select("readable", *READING_FIELDS))) == {(False, *[None] * 7)}
 
 
@@ -81,7 +83,9 @@ def test_changes_survive_their_envelope_in_stream_order(spark):
 def test_a_damaged_piece_never_costs_its_neighbours(spark):
     whole = builders.old_archive_record(city='Old "Town" \\')
     cut = whole[:-30]
-    objects = builders.frame(spark, "archive_objects", [(1, builders.START, f"}}{whole}\n{cut}{whole}")])
+    objects = builders.frame(
+        spark, "archive_objects", [(1, builders.START, f"}}{whole}\n{cut}{whole}")]
+    )
     assert rows_of(archive.recover_pieces(objects).select("pos", "city", "damaged_text")) == [
         (0, None, "}"),
         (1, 'Old "Town" \\', None),

@@ -60,7 +60,9 @@ def test_frequent_violators_are_all_found_and_closely_counted(spark, tables):
            FROM violations WHERE licenseplate IS NOT NULL GROUP BY client_id, licenseplate""",
         tables,
     )
-    reported = {row[:2]: row[2:] for row in rows_of(reports.approx_frequent_violators(spark, tables))}
+    reported = {
+        row[:2]: row[2:] for row in rows_of(reports.approx_frequent_violators(spark, tables))
+    }
     assert reported
     for device, plate, count, total in exact:
         if found := reported.pop((device, plate), None):

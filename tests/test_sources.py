@@ -103,7 +103,9 @@ def test_tables_compact_by_themselves_and_name_what_is_superseded(spark, tmp_pat
 
 
 def test_sightings_are_read_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('speed,b\r\nP1,1,2,"Alton, ""Old""",N\\,80,more\r\n\r\n P2,""\r\n')
+    (tmp_path / "a.csv").write_text(
+        'speed,b\r\nP1,1,2,"Alton, ""Old""",N\\,80,more\r\n\r\n P2,""\r\n'
+    )
     assert rows_of(read_sightings(spark, str(tmp_path))) == [
         (" P2", None, None, None, None, None),
         ("P1", "1", "2", 'Alton, "Old"', "N\\", "80"),
@@ -125,7 +127,9 @@ def test_plate_lookups_are_pushed_into_the_database(spark):
 
 
 def test_broker_records_become_messages_with_distinct_ids(spark):
-    layout = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    layout = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    )
     records = [(b"cam", b"{}", "in", shard, n, builders.START) for shard in (0, 1) for n in (0, 1)]
     messages = streams.from_broker_records(builders.frame(spark, layout, records))
     assert messages.dtypes == builders.frame(spark, MESSAGE, []).dtypes

@@ -48,7 +48,11 @@ def ids(log):
 def test_an_alert_holds_its_own_reading_and_the_first_driver(spark, inbox, folder):
     owners = [SAM, SAM, ("Zoë", "Abel", "AB-123", None), ("Al", None, "AB-123", "1")]
     job = SpeedingAlerts(spark, folder, lambda: builders.frame(spark, REGISTRY, owners))
-    others = [message(3, speed="75"), message(4, licensePlate="ab-123"), message(5, licensePlate=None)]
+    others = [
+        message(3, speed="75"),
+        message(4, licensePlate="ab-123"),
+        message(5, licensePlate=None),
+    ]
     job.catch_up(inbox.add(message(1, city=None), message(2, city=None), *others))
 
     sent = job.alerts.read().collect()
@@ -65,7 +69,9 @@ def test_a_running_job_sees_new_drivers(spark, inbox, folder, tmp_path):
     owners = tmp_path / "registry"
     owners.mkdir()
     pq.write_table(builders.arrow_table(REGISTRY, []), owners / "0.parquet")
-    job = SpeedingAlerts(spark, folder, lambda: read_registry(spark, "parquet", {"path": str(owners)}))
+    job = SpeedingAlerts(
+        spark, folder, lambda: read_registry(spark, "parquet", {"path": str(owners)})
+    )
     query = job.start(inbox.add(message(1)), interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -136,7 +142,9 @@ def test_the_notifier_sends_once_and_records_everything_else(spark, tmp_path, fo
         Path(calls, uuid.uuid4().hex).write_text(endpoint)
         dry_run_sender(endpoint, text)
 
-    good, bad_phone, no_name = map(alert_record, (alert(), alert(myphone="n/a"), alert(last_name=None)))
+    good, bad_phone, no_name = map(
+        alert_record, (alert(), alert(myphone="n/a"), alert(last_name=None))
+    )
     feed = Inbox(spark, tmp_path, "alert_envelopes")
     job = Notifier(spark, folder, sender)
     job.catch_up(feed.add(envelope(1, good, bad_phone, no_name, good), envelope(2), (3, at(), "{")))
@@ -171,7 +179,9 @@ def test_a_replica_of_the_captured_feed_equals_the_table(spark, inbox, folder):
     capture.catch_up(inbox.add(message(4), message(5, speed="90"), message(6, speed="91")))
     replica.catch_up(capture.feed.read_stream())
     assert ids(capture.feed) == [1, 3, 5, 6]
-    assert rows_of(replica.copy.read().select(*READING_FIELDS)) == rows_of(capture.table.violations())
+    assert rows_of(replica.copy.read().select(*READING_FIELDS)) == rows_of(
+        capture.table.violations()
+    )
 
 
 def test_a_wait_and_its_suppressed_count_carry_over(spark, inbox, folder, load_registry):
@@ -212,13 +222,19 @@ def test_the_expected_message_may_come_in_a_later_batch(spark, inbox, folder, ex
     job.catch_up(inbox.add(message(1), message(2)))
     job.catch_up(inbox.add(message(4), message(3)))
     ((_, received, complete, completed_at),) = rows_of(job.counts.read())
-    assert (received, complete, completed_at and completed_at.second) == (4, bool(completed), completed)
+    assert (received, complete, completed_at and completed_at.second) == (
+        4,
+        bool(completed),
+        completed,
+    )
 
 
 def test_readings_that_are_not_punctual_are_set_aside(spark, inbox, folder):
     clocks = [stamp(at(minutes=minutes)) for minutes in (-11, -10, 10, 11)] + ["noon"]
     job = StrayReadings(spark, folder)
-    job.catch_up(inbox.add(*[message(n, at(), iottimestamp=clock) for n, clock in enumerate(clocks)]))
+    job.catch_up(
+        inbox.add(*[message(n, at(), iottimestamp=clock) for n, clock in enumerate(clocks)])
+    )
     strays = job.readings.read().select("message_id", "reason")
     assert rows_of(strays) == [(0, "late"), (3, "early"), (4, "untimed")]
 
