@@ -10,16 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.jobs.preparation import export_master
+from milepost.jobs import preparation
 from milepost.plans import find_plans
 from milepost.records import alerts
 from milepost.records.master import synthesize_master
 from milepost.records.readings import SPEED_LIMIT
-from milepost.schemas import ENVELOPE
+from milepost.records.sightings import first_lines
+from milepost.schemas import ENVELOPE, MASTER_CSV, MESSAGE
 from milepost.session import build_session
-from milepost.sources.commit_log import CommitLog
-from milepost.sources.scratch import shared_folder
-from milepost.sources.streams import BrokerSink, MessageSink, read_folder_stream, read_messages
+from milepost.sources.csv_files import read_export, read_sighting_lines
+from milepost.sources.scratch import materialize, shared_folder
+from milepost.sources.streams import message_sink, read_folder_stream, read_messages
 from milepost.sources.tables import read_registry
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.alerting import SpeedingAlerts
@@ -27,8 +28,6 @@ from milepost.streaming.change_feed import Archiver
 from milepost.streaming.job import BATCH_INTERVAL, StreamJob
 from milepost.streaming.notifier import Notifier
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
@@ -43,18 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store every violation in a stream of device messages and alert its driver."""
-    sink: MessageSink
-    if args.endpoint:
-        sink = BrokerSink({"kafka.bootstrap.servers": args.endpoint, "topic": args.alerts})
-    else:
-        sink = CommitLog(spark, args.alerts, alerts.ALERT_MESSAGE_SCHEMA)
     source = args.registry_options or {"path": args.registry}
     job = SpeedingAlerts(
         spark,
         f"{shared_folder(spark)}/{args.name}",
         partial(read_registry, spark, args.registry_format, source),
         ViolationTable(spark, args.table),
-        sink,
+        message_sink(spark, args.alerts, args.endpoint, alerts.ALERT_MESSAGE_SCHEMA),
         args.limit,
         args.preview,
     )
@@ -90,7 +84,20 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an invented master table as CSV."""
-    export_master(synthesize_master(spark, args.rows, args.seed), args.folder)
+    preparation.export_master(synthesize_master(spark, args.rows, args.seed), args.folder)
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split an exported master table into a driver registry and sightings files."""
+    preparation.split_master(read_export(spark, args.master, MASTER_CSV), args.folder)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the lines of devices' CSV files as messages."""
+    lines = read_sighting_lines(spark, args.sightings)
+    lines = materialize(first_lines(lines, args.count) if args.count else lines)
+    stream = message_sink(spark, args.stream, args.endpoint, MESSAGE)
+    preparation.publish_sightings(lines, stream, args.quarantine)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
-    def command(run: Command, streams: bool = False) -> argparse.ArgumentParser:
+    def command(run: Callable, streams: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         added.set_defaults(run=run)
         if streams:
@@ -159,6 +166,17 @@ def _parser() -> argparse.ArgumentParser:
     add("folder")
     add("--seed", type=int, default=0)
 
+    add = command(_split).add_argument
+    add("master", help="folder written by synthesize")
+    add("folder", help="where to put registry and sightings")
+
+    add = command(_publish).add_argument
+    add("sightings", help="folder of CSV files")
+    add("stream", help="output folder, or topic")
+    add("endpoint", nargs="?", help="Kafka servers; without them, the stream is a folder")
+    add("--quarantine", required=True, help="folder for lines that cannot be published")
+    add("--count", type=int, default=0, help="lines to take from each file; 0 takes all")
+
     add = command(_run).add_argument
     add("plan", choices=sorted(find_plans()), metavar="plan", help="see the list command")
     add("tables", help="folder of input tables")

@@ -7,9 +7,10 @@ from milepost.functions.times import utc_day
 from milepost.records import master as master_records
 from milepost.records import sightings
 from milepost.records.registry import with_first_driver
-from milepost.schemas import MASTER_CSV, MESSAGE, SIGHTING_CSV
+from milepost.schemas import DEVICE, MASTER_CSV, SIGHTING_CSV
 from milepost.sources.commit_log import CommitLog, DailyTable, publish
-from milepost.sources.csv_files import csv_export
+from milepost.sources.csv_files import csv_export, read_export
+from milepost.sources.streams import MessageSink
 
 
 def export_master(master: DataFrame, folder: str) -> DataFrame:
@@ -34,18 +35,16 @@ def consolidate_sightings(lines: DataFrame, folder: str) -> None:
     sightings.filled_lines(lines).select("line_text").write.text(folder)
 
 
-def publish_sightings(lines: DataFrame, folder: str) -> CommitLog:
-    """Add a message per data line to ``messages``, a folder that the main job can follow.
+def publish_sightings(lines: DataFrame, stream: MessageSink, quarantine: str) -> None:
+    """Send a message per data line to a stream that the main job can follow.
 
-    Lines that cannot be published are added to ``quarantine`` with the reason.
+    Lines that cannot be published are added to the ``quarantine`` folder, with the reason.
     """
-    spark = lines.sparkSession
     judged = sightings.with_message(lines)
     refused = judged.dropna(subset="reason").select(*lines.columns, "reason")
-    CommitLog(spark, f"{folder}/quarantine", refused.schema).append(refused)
-    messages = CommitLog(spark, f"{folder}/messages", MESSAGE)
-    messages.append(judged.where(F.isnull("reason")))
-    return messages
+    CommitLog(lines.sparkSession, quarantine, refused.schema).append(refused)
+    messages = judged.where(F.isnull("reason"))
+    stream.append(messages.withColumns({"key": F.col(DEVICE), "value": F.col("payload")}))
 
 
 def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -61,6 +60,5 @@ def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> D
 
 
 def _export(rows: DataFrame, folder: str, schema: str) -> DataFrame:
-    files = csv_export(rows.sparkSession, folder, schema)
-    files.append(rows)
-    return files.read_latest().toDF(*[name.lower() for name in files.schema.names])
+    csv_export(rows.sparkSession, folder, schema).append(rows)
+    return read_export(rows.sparkSession, folder, schema)

@@ -36,14 +36,12 @@ def _fit_centres(spots: DataFrame, zones: int, seed: int) -> list[Point]:
     if len(few) <= zones:
         return [(spot.x, spot.y) for spot in few]
     points = spots.withColumn("features", array_to_vector(F.array("x", "y")))
-    means = KMeans(k=zones, seed=seed, weightCol="violations", maxIter=100, tol=1e-6).fit(points)
-    centres = [(float(x), float(y)) for x, y in means.clusterCenters()]
-    # The random start can find too few distinct centres; the worst served places become the rest.
-    while len(centres) < zones:
-        cost = F.col("violations") * F.array_min(_squared_distances(centres))
-        worst = spots.orderBy(cost.desc(), "x", "y").first()
-        centres.append((worst.x, worst.y))
-    return centres
+    means = KMeans(k=zones, seed=seed, weightCol="violations", maxIter=100, tol=1e-6)
+    centres = means.fit(points).clusterCenters()
+    if len(centres) < zones:
+        # A few far outliers can use up the quick random start before it has found enough centres.
+        centres = means.setInitSteps(zones).fit(points).clusterCenters()
+    return [(float(x), float(y)) for x, y in centres]
 
 
 def _squared_distances(centres: list[Point]) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.jobs import preparation
 from milepost.records import master, readings, sightings
-from milepost.schemas import READING_FIELDS
+from milepost.schemas import MESSAGE, READING_FIELDS
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.csv_files import read_sightings
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_table
@@ -39,13 +40,16 @@ def sightings_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sightings_first_rows(spark: SparkSession, sf_dir: str, count: int = 10) -> DataFrame:
     """The first data lines of every sightings file, for a trial replay."""
-    return sightings.first_lines(read_table(spark, sf_dir, "sighting_lines"), count)
+    lines = sightings.first_lines(read_table(spark, sf_dir, "sighting_lines"), count)
+    return lines.select("file_id", "line_no", "row_no", "line_text")
 
 
 def sightings_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Devices' CSV lines published as messages, read back as the main job would see them."""
     lines = read_table(spark, sf_dir, "sighting_lines")
-    messages = preparation.publish_sightings(lines, scratch_folder(spark, "published"))
+    folder = scratch_folder(spark, "published")
+    messages = CommitLog(spark, f"{folder}/messages", MESSAGE)
+    preparation.publish_sightings(lines, messages, f"{folder}/quarantine")
     return readings.wire_readings(messages.read()).select(*READING_FIELDS)
 
 

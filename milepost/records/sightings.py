@@ -31,7 +31,7 @@ def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
     """The first ``count`` data lines of each file, numbered in ``row_no``; 0 takes them all."""
     by_file = BlockedWindow(["file_id"], ["line_no"], F.shiftright("line_no", _LINE_BLOCK_BITS))
     numbered = by_file.number(data_lines(lines), "row_no", count)
-    return numbered.select("file_id", "line_no", F.col("row_no").cast("int"), "line_text")
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def parse_sightings(lines: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ class CommitLog:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest commit, for outputs where each run replaces the one before."""
-        return self.read_commits(self.commits()[-1:]).drop(COMMIT)
+        newest = self.commits()[-1:]
+        if not newest:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return self.read_commits(newest).drop(COMMIT)
 
     def read_commits(self, commits: Sequence[int]) -> DataFrame:
         """The rows of the given commits, each with its number in ``commit``."""

@@ -1,7 +1,9 @@
 """CSV as devices and spreadsheets write it: doubled quotes, plain backslashes, no trimming."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost.operators.sequences import BlockedWindow
 from milepost.schemas import SIGHTING_CSV, SIGHTING_FIELDS
 from milepost.sources.commit_log import CommitLog
 
@@ -28,6 +30,12 @@ def csv_export(spark: SparkSession, path: str, schema: str) -> CommitLog:
     return CommitLog(spark, path, schema, "csv", _EXPORT)
 
 
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest version in a ``csv_export`` folder, with lower-case column names."""
+    rows = csv_export(spark, path, schema).read_latest()
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
 def read_sightings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read devices' files by position, one sighting per line, whatever their headers say.
 
@@ -35,3 +43,26 @@ def read_sightings(spark: SparkSession, path: str, header: bool = True) -> DataF
     """
     reader = spark.read.schema(SIGHTING_CSV).options(**DIALECT)
     return reader.csv(path, header=header).toDF(*SIGHTING_FIELDS)
+
+
+def read_sighting_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read devices' files into the layout of ``sighting_lines``, numbering each file's lines.
+
+    Lines carry no time of their own. Each is stamped with its file's, plus a microsecond per line,
+    so that two sightings of one plate keep separate keys.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.unix_micros("_metadata.file_modification_time").alias("written"),
+        F.col("value").alias("line_text"),
+    )
+    in_file_order = BlockedWindow(["file_id"], ["split", "place"], F.col("split"))
+    line_no = (F.col("number") - 1).cast("int")
+    return in_file_order.number(lines, "number").select(
+        "file_id",
+        line_no.alias("line_no"),
+        F.timestamp_micros(F.col("written") + line_no).alias("seen_at"),
+        "line_text",
+    )

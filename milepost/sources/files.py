@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,9 +26,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """Paths, relative to the folder, of the entries that match a glob."""
         found = self._files.globStatus(self._to_path(self._path, pattern))
-        depth = pattern.count("/") + 1
-        paths = [entry.getPath().toString() for entry in found or []]
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        if not found:
+            return []
+        # One string for the whole list crosses to Python much faster than an object per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        root = self._files.makeQualified(self._path).toString().rstrip("/")
+        return f",{listed}".split(f",{root}/")[1:]
 
     def rename(self, child: str, target: str) -> None:
         """Give a subfolder a new relative path, which must be free."""

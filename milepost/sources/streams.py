@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.schemas import MESSAGE
+from milepost.sources.commit_log import CommitLog
 
 _MAX_PARTITIONS = 2**16
 
@@ -31,6 +32,15 @@ class BrokerSink:
         writer.options(**self.options).save(mode="append")
 
 
+def message_sink(
+    spark: SparkSession, stream: str, endpoint: str | None, schema: str
+) -> MessageSink:
+    """A topic if a broker's endpoint is given, else a folder that keeps the schema's columns."""
+    if endpoint is None:
+        return CommitLog(spark, stream, schema)
+    return BrokerSink({"kafka.bootstrap.servers": endpoint, "topic": stream})
+
+
 def read_folder_stream(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.schemas import REGISTRY_FIELDS, TABLES
+from milepost.schemas import REGISTRY, REGISTRY_FIELDS, TABLES
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.files import Folder
 from milepost.sources.replay import Replay
 
@@ -48,7 +49,12 @@ def read_registry(spark: SparkSession, source: str, options: Mapping[str, str])
 
     The options carry the path or the connection settings. For a large database table, include
     ``partitionColumn``, its bounds and ``numPartitions`` so that many tasks share the scan.
-    Every call looks at the source afresh, so a running stream sees new drivers.
+    Every call looks at the source afresh, so a running stream sees new drivers. Of a folder that
+    this library publishes versions to, only the newest is read.
     """
+    if "path" in options:
+        versions = CommitLog(spark, options["path"], REGISTRY)
+        if commits := versions.commits():
+            options = {**options, "path": versions.path_of(commits[-1])}
     table = spark.read.format(source).options(**options).load()
     return table.select(*REGISTRY_FIELDS).toDF(*REGISTRY_FIELDS)

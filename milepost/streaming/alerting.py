@@ -60,8 +60,8 @@ class ViolationRecorder(StreamJob):
         Batch ids start over with every checkpoint. Numbering on from the outputs' last commit
         keeps an application that takes over a table from mistaking its batches for replays.
         """
-        for recorded in self.checkpoint.find("first-commit-*"):
-            return int(recorded.removeprefix("first-commit-"))
+        if recorded := self.checkpoint.find("first-commit-*"):
+            return int(recorded[0].removeprefix("first-commit-"))
         last = max((commit for log in self._shared_logs() for commit in log.commits()), default=-1)
         self.checkpoint.create(f"first-commit-{last + 1}")
         return last + 1

@@ -2,8 +2,11 @@
 
 from pathlib import Path
 
+import pytest
+
 from milepost.cli import main
 from milepost.plans import find_plans
+from milepost.records.master import synthesize_master
 from milepost.sources.scratch import scratch_folder
 from tests import builders
 from tests.builders import Inbox, message
@@ -39,9 +42,24 @@ def test_changes_are_archived(spark, tmp_path):
     assert spark.read.json(f"{tmp_path}/out/archive").first().speed == 88
 
 
-def test_a_master_table_is_invented(spark, tmp_path):
-    main(["synthesize", "25", str(tmp_path), "--seed", "3"])
-    assert spark.read.csv(str(tmp_path), header=True, multiLine=True).count() == 25
+def test_invented_drivers_are_alerted(spark, tmp_path):
+    name = Path(scratch_folder(spark, "load-test")).name
+    for command in (
+        "synthesize 60 {0}/master --seed 3",
+        "split {0}/master {0}",
+        "publish {0}/sightings {0}/messages --quarantine {0}/refused",
+        "alerts {1} {0}/messages {0}/table --alerts {0}/alerts --registry {0}/registry "
+        "--start earliest --once",
+    ):
+        main(command.format(tmp_path, name).split())
+    speeders = synthesize_master(spark, 60, seed=3).where("speed > 75")
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == speeders.count() > 0
+
+
+def test_a_mistyped_master_folder_does_not_empty_the_registry(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        main(["split", f"{tmp_path}/typo", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
 
 
 def test_plans_are_listed_and_run(spark, awkward, tmp_path, capsys):

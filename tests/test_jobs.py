@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from milepost.jobs import archive_upkeep, preparation, registry_upkeep
+from milepost.schemas import MESSAGE
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.tables import read_table
 from milepost.streaming.alerting import ViolationRecorder
 from tests import builders
@@ -36,12 +38,10 @@ def test_split_writes_sightings_in_the_order_that_devices_read(table, tmp_path):
 
 def test_published_sightings_reach_the_main_job(spark, tmp_path):
     texts = ["header", "AB-123,1,2,Alton,North,90", "too,short", None]
-    lines = [(1, n, builders.START, text) for n, text in enumerate(texts)] + [
-        (1, 4, None, texts[1])
-    ]
-    messages = preparation.publish_sightings(
-        builders.frame(spark, "sighting_lines", lines), str(tmp_path)
-    )
+    rows = [(1, n, builders.START, text) for n, text in enumerate(texts)]
+    lines = builders.frame(spark, "sighting_lines", [*rows, (1, 4, None, texts[1])])
+    messages = CommitLog(spark, str(tmp_path / "messages"), MESSAGE)
+    preparation.publish_sightings(lines, messages, str(tmp_path / "quarantine"))
     job = ViolationRecorder(spark, str(tmp_path / "job"))
     job.catch_up(messages.read_stream())
     assert rows_of(job.table.violations()) == [

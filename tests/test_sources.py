@@ -12,8 +12,8 @@ from milepost.records import registry
 from milepost.schemas import MESSAGE, REGISTRY
 from milepost.session import default_settings
 from milepost.sources import scratch, streams
-from milepost.sources.commit_log import CommitLog, DailyTable
-from milepost.sources.csv_files import read_sightings
+from milepost.sources.commit_log import CommitLog, DailyTable, publish
+from milepost.sources.csv_files import read_sighting_lines, read_sightings
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.replay import Replay
 from milepost.sources.tables import read_registry
@@ -39,7 +39,7 @@ def values(rows):
 
 
 def test_a_commit_is_written_once(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path), "id BIGINT")
+    log = CommitLog(spark, f"{tmp_path}/a, b/", "id BIGINT")
     assert rows_of(log.read()) == []
     log.append(spark.range(2), 9)
     log.append(spark.range(50), 9)
@@ -112,6 +112,22 @@ def test_sightings_are_read_by_position(spark, tmp_path):
     ]
 
 
+def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join(["", *map(str, range(1, 500))]))
+    (tmp_path / "short.csv").write_text("\n1\n")
+    with builders.settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = read_sighting_lines(spark, str(tmp_path)).collect()
+    assert len({(line.file_id, line.seen_at) for line in lines}) == 502
+    assert all(line.line_no == int(line.line_text or 0) for line in lines)
+
+
+def test_only_the_newest_published_registry_is_read(spark, tmp_path):
+    for owner in ("Former", "Current"):
+        publish(builders.frame(spark, REGISTRY, [(owner,)]), str(tmp_path))
+    found = read_registry(spark, "parquet", {"path": str(tmp_path)})
+    assert rows_of(found) == [("Current", None, None, None)]
+
+
 def test_plate_lookups_are_pushed_into_the_database(spark):
     # An in-memory Derby database inside this test's JVM stands in for the warehouse.
     source = {"url": "jdbc:derby:memory:registry;create=true", "dbtable": "owners"}
