@@ -12,7 +12,7 @@ from milepost.records.edits import with_edit_in_force
 from milepost.records.readings import is_speeding, timed
 from milepost.records.registry import with_first_driver
 from milepost.schemas import DRIVER_FIELDS, PLATE, READING_KEYS
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 
 def topic_fanout(alerts: DataFrame) -> DataFrame:

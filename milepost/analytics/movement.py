@@ -8,7 +8,7 @@ from milepost.operators.quantiles import exact_median
 from milepost.records.passes import find_legs, is_drivable, is_impossible
 from milepost.records.readings import SPEED_LIMIT, is_speeding
 from milepost.schemas import PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 
 def clone_suspects(passes: DataFrame) -> DataFrame:

@@ -6,17 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.analytics.quality import BATCH_WIDTH
 from milepost.functions.sms import sms_endpoint
 from milepost.functions.times import WEEK, shifted, utc_day, window_start
+from milepost.operators.joins import union_all
 from milepost.operators.ranking import top_per_key
 from milepost.operators.sequences import BlockedWindow
 from milepost.records.passes import PASS_KEY, identified
-from milepost.records.readings import is_speeding, timed
+from milepost.records.readings import BATCH_WIDTH, is_speeding, timed
 from milepost.records.registry import match_first_driver, with_first_driver
 from milepost.schemas import DRIVER_FIELDS, PLATE, STREAM_ORDER
-from milepost.sources.scratch import materialize
-from milepost.sources.streams import union_streams
+from milepost.scratch import materialize
 
 
 def preview_batches(violations: DataFrame, registry: DataFrame, rows: int = 20) -> DataFrame:
@@ -90,7 +89,7 @@ def daily_digest(stored: DataFrame, registry: DataFrame) -> DataFrame:
 
 def monthly_offences(sources: Sequence[DataFrame]) -> DataFrame:
     """Each plate's offences per month, counting once those that several sources hold."""
-    pooled = union_streams([source.select(PLATE, "iottimestamp", "speed") for source in sources])
+    pooled = union_all([source.select(PLATE, "iottimestamp", "speed") for source in sources])
     offences = identified(pooled.where(is_speeding())).groupBy(*PASS_KEY)
     offences = offences.agg(F.max("speed").alias("speed"))
     months = offences.groupBy(PLATE, F.trunc(utc_day("clocked_at"), "month").alias("month"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import cell_index, exact_degrees, has_position
+from milepost.functions.rollups import rollup_level
 from milepost.functions.times import utc_day
 from milepost.operators.components import with_component
 from milepost.operators.joins import lookup_join
@@ -13,18 +14,13 @@ from milepost.operators.quantiles import cumulative_counts, lowest_reaching
 from milepost.records.readings import clock_time, is_speeding
 from milepost.records.registry import registered_plates
 from milepost.schemas import PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 # Cells are numbered column by column, so that their numbers sort like (cell_x, cell_y).
 _COLUMN_HEIGHT = 2**32
 _LATER_NEIGHBOURS = (1, _COLUMN_HEIGHT - 1, _COLUMN_HEIGHT, _COLUMN_HEIGHT + 1)
 
 
-def rollup_level(*names: str) -> Column:
-    """In a rollup's ``agg``, the name of each row's level; give the names from finest to total."""
-    return F.get(F.lit(list(names)), F.bit_count(F.grouping_id())).alias("level")
-
-
 def rollup_by_place(stored: DataFrame) -> DataFrame:
     """Violations by state, city and day, with subtotals and a total told apart by ``level``."""
     groups = ("state", "city", "day")

@@ -12,11 +12,9 @@ from milepost.functions.sms import clean_endpoint, sms_endpoint
 from milepost.functions.times import utc_day, window_start
 from milepost.operators.columns import with_column_once
 from milepost.operators.sequences import BlockedWindow
-from milepost.records.readings import clock_time, timed, wire_readings
+from milepost.records.readings import BATCH_WIDTH, clock_time, timed, wire_readings
 from milepost.schemas import DEVICE, PLATE, READING_KEYS
 
-BATCH_WIDTH = timedelta(seconds=5)
-
 
 def device_quality(messages: DataFrame) -> DataFrame:
     """Per device: its messages, the unreadable ones, those lacking a value, and redeliveries."""

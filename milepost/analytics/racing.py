@@ -10,7 +10,7 @@ from milepost.operators.joins import lookup_join
 from milepost.operators.ranking import top_per_key
 from milepost.records.readings import is_speeding
 from milepost.schemas import DEVICE, PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 
 def find_racers(

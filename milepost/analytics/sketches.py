@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.places import rollup_level
+from milepost.functions.rollups import rollup_level
 from milepost.functions.times import SECOND, micros, micros_between, utc_day
 from milepost.operators.bloom import probe_filter
 from milepost.records.passes import identified

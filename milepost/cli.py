@@ -17,9 +17,9 @@ from milepost.records.master import synthesize_master
 from milepost.records.readings import SPEED_LIMIT
 from milepost.records.sightings import first_lines
 from milepost.schemas import ENVELOPE, MASTER_CSV, MESSAGE
+from milepost.scratch import materialize, shared_folder
 from milepost.session import build_session
 from milepost.sources.csv_files import read_export, read_sighting_lines
-from milepost.sources.scratch import materialize, shared_folder
 from milepost.sources.streams import message_sink, read_folder_stream, read_messages
 from milepost.sources.tables import read_registry
 from milepost.sources.violation_table import ViolationTable

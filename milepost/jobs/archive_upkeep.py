@@ -7,8 +7,8 @@ from milepost.functions.times import utc_day
 from milepost.records import archive
 from milepost.records.readings import clock_time
 from milepost.schemas import PLATE, READING_FIELDS, VIOLATION_KEY
+from milepost.scratch import materialize
 from milepost.sources.commit_log import DailyTable, publish
-from milepost.sources.scratch import materialize
 
 OUTCOMES = ("equal", "different", "store_only", "archive_only")
 

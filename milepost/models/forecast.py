@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.times import HOUR, micros, window_index
 from milepost.operators.joins import lookup_join
 from milepost.records.readings import timed
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 _WEEK_HOURS = 168
 # A state's own count for an hour outweighs the common pattern once this many are expected there.

@@ -11,7 +11,7 @@ from milepost.functions.times import utc_day
 from milepost.records.passes import has_plausible_speed
 from milepost.records.readings import SPEED_LIMIT, timed
 from milepost.schemas import PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 
 def weekly_risk(stored: DataFrame, start: date, weeks: int) -> DataFrame:

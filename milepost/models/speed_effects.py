@@ -9,7 +9,7 @@ from milepost.functions.times import utc_day, utc_hour
 from milepost.operators.joins import lookup_join
 from milepost.records.readings import SPEED_LIMIT
 from milepost.schemas import DEVICE, PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 _SWEEPS_PER_JOB = 2
 

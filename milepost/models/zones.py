@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import position
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 Point = tuple[float, float]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Joins whose left side may be heavily skewed."""
+"""Combining tables: joins whose left side may be heavily skewed, and unions."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,8 @@ def lookup_join(
     same_hash = f"hash({', '.join(keys)}) = hash({', '.join(twins.values())})"
     condition = F.expr(" AND ".join([same_hash, *same_keys]))
     return facts.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Merge tables, or streams, that have the same columns, keeping repeated rows."""
+    return reduce(lambda merged, part: merged.unionByName(part), parts)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from milepost.analytics import audits, offenders
 from milepost.functions.payloads import payload_text
+from milepost.operators.joins import union_all
 from milepost.records import alerts, envelopes, registry
 from milepost.records.readings import find_violations, parse_readings
 from milepost.schemas import ALERT_FIELDS, DRIVER_FIELDS, PLATE, READING_FIELDS
+from milepost.scratch import materialize, scratch_folder
 from milepost.sources.commit_log import COMMIT
 from milepost.sources.replay import Replay
-from milepost.sources.scratch import materialize, scratch_folder
-from milepost.sources.streams import union_streams
 from milepost.sources.tables import read_table, replay_table
 from milepost.streaming.alerting import LiveRegistryAlerts, SpeedingAlerts, ViolationRecorder
 from milepost.streaming.cooldown import AlertCooldown
@@ -143,7 +143,7 @@ def envelope_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = envelopes.count_records(read_table(spark, sf_dir, f"{feed}_envelopes"))
         return counts.select(F.lit(feed).alias("feed"), "*")
 
-    return union_streams([counted("alert"), counted("change")])
+    return union_all([counted("alert"), counted("change")])
 
 
 def sms_subscriptions(

@@ -9,7 +9,7 @@ from milepost.analytics import quality
 from milepost.jobs import registry_upkeep
 from milepost.records import registry
 from milepost.records.readings import find_violations
-from milepost.sources.scratch import scratch_folder
+from milepost.scratch import scratch_folder
 from milepost.sources.tables import read_registry, read_table
 
 # The commonest plate, and two that would break a lookup made by pasting text into SQL.

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from milepost.jobs import preparation
 from milepost.records import master, readings, sightings
 from milepost.schemas import MESSAGE, READING_FIELDS
+from milepost.scratch import scratch_folder
 from milepost.sources.commit_log import CommitLog
 from milepost.sources.csv_files import read_sightings
-from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_table
 
 

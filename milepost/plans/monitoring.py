@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import quality
 from milepost.records.readings import parse_readings
-from milepost.sources.scratch import scratch_folder
+from milepost.scratch import scratch_folder
 from milepost.sources.tables import read_table, replay_table
 from milepost.streaming.aggregates import CityWindows, PlateTotals, SlidingStateSpeed, StrayReadings
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds

@@ -10,8 +10,8 @@ from milepost.records.changes import complete_changes
 from milepost.records.passes import find_passes
 from milepost.records.readings import is_speeding, parse_readings
 from milepost.schemas import PLATE, VIOLATION_KEY
+from milepost.scratch import scratch_folder
 from milepost.sources.commit_log import publish
-from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from milepost.operators.joins import lookup_join
 from milepost.records import changes
 from milepost.records.archive import archive_line
 from milepost.schemas import READING_FIELDS
-from milepost.sources.scratch import scratch_folder
+from milepost.scratch import scratch_folder
 from milepost.sources.tables import read_table, replay_table
 from milepost.streaming.alerting import ViolationRecorder
 from milepost.streaming.change_feed import Archiver, ChangeCapture, Replica

@@ -1,5 +1,7 @@
 """Readings: what devices report, one per message, and the violations among them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from milepost.operators.columns import with_column_once, with_json_fields
 from milepost.schemas import PLATE, READING_KEYS
 
 SPEED_LIMIT = 75
+# The stretch of arrivals that the live stream handles as one batch.
+BATCH_WIDTH = timedelta(seconds=5)
 
 
 def wire_readings(messages: DataFrame) -> DataFrame:

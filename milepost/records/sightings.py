@@ -9,8 +9,7 @@ from milepost.functions.times import utc_day, wire_timestamp
 from milepost.operators.columns import with_column_once
 from milepost.operators.sequences import BlockedWindow
 from milepost.records.readings import SPEED_LIMIT, is_speeding
-from milepost.schemas import READING_KEYS, SIGHTING_CSV, SIGHTING_FIELDS
-from milepost.sources.csv_files import DIALECT
+from milepost.schemas import CSV_DIALECT, READING_KEYS, SIGHTING_CSV, SIGHTING_FIELDS
 
 SHARDS = 16
 
@@ -36,7 +35,7 @@ def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def parse_sightings(lines: DataFrame) -> DataFrame:
     """Read each filled line as CSV into the six sighting fields, honouring quotes."""
-    fields = F.from_csv("line_text", SIGHTING_CSV.lower(), DIALECT)
+    fields = F.from_csv("line_text", SIGHTING_CSV.lower(), CSV_DIALECT)
     parsed = with_column_once(filled_lines(lines), "fields", fields)
     return parsed.select("file_id", "line_no", "seen_at", "fields.*")
 

@@ -31,6 +31,14 @@ DRIVER = "first_name STRING, last_name STRING, myphone STRING"
 REGISTRY = "first_name STRING, last_name STRING, licenseplate STRING, myphone STRING"
 ENVELOPE = "envelope_id BIGINT, received_at TIMESTAMP, body STRING"
 
+# CSV as devices and spreadsheets write it: doubled quotes, plain backslashes, no trimming.
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # The parser fails the whole job on a line with more fields than this.
+    "maxColumns": str(2**18),
+}
 SIGHTING_CSV = ", ".join(f"{key} STRING" for key in SIGHTING_KEYS)
 MASTER_CSV = (
     "first_name STRING, last_name STRING, licensePlate STRING, email STRING, address STRING, "

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from milepost.sources.files import Folder
+from milepost.folders import Folder
 
 COMMIT = "commit"
 
@@ -86,8 +86,8 @@ class CommitLog:
         """The rows in the given subfolders, each with its number in ``commit``."""
         schema = StructType([*self.schema, StructField(COMMIT, LongType())])
         if not parts:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
+            no_rows = F.array().cast(ArrayType(schema))
+            return self.spark.tvf.inline(no_rows).limit(0)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
         paths = [f"{self.folder.path}/{part}" for part in parts]
         return reader.load(paths, basePath=self.folder.path).select(*schema.names)

@@ -1,23 +1,15 @@
-"""CSV as devices and spreadsheets write it: doubled quotes, plain backslashes, no trimming."""
+"""CSV files: exports that survive a round trip, and devices' sightings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.sequences import BlockedWindow
-from milepost.schemas import SIGHTING_CSV, SIGHTING_FIELDS
+from milepost.schemas import CSV_DIALECT, SIGHTING_CSV, SIGHTING_FIELDS
 from milepost.sources.commit_log import CommitLog
 
-DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    # The parser fails the whole job on a line with more fields than this.
-    "maxColumns": str(2**18),
-}
-
 # A file whose fields may span lines is read by one task, so exports keep their files small.
 _EXPORT = {
-    **DIALECT,
+    **CSV_DIALECT,
     "header": "true",
     "multiLine": "true",
     "lineSep": "\n",
@@ -41,7 +33,7 @@ def read_sightings(spark: SparkSession, path: str, header: bool = True) -> DataF
 
     Empty and missing fields are null; further fields and blank lines are ignored.
     """
-    reader = spark.read.schema(SIGHTING_CSV).options(**DIALECT)
+    reader = spark.read.schema(SIGHTING_CSV).options(**CSV_DIALECT)
     return reader.csv(path, header=header).toDF(*SIGHTING_FIELDS)
 
 

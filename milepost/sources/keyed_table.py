@@ -1,6 +1,6 @@
 """Upserts and deletes on plain Parquet: a snapshot, a log of changes, and a merge when reading."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from milepost.operators.ranking import first_per_key
 from milepost.sources.commit_log import COMMIT, CommitLog
 
 DELETED = "deleted"
+COMPACT_AFTER = 30
 
 _BEFORE_ALL_COMMITS = -1
+# Changes must reach this share of the snapshot, so that a large table is not rewritten often.
 _COMPACTION_SHARE = 0.1
 
 
@@ -21,8 +23,10 @@ class KeyedTable:
     Of the rows written for a key, the one with the greatest ``version`` columns wins, then the one
     from the later commit. A winner with ``deleted`` set removes the key. Null is a key value like
     any other. Jobs that keep their state here read it ``before`` the batch they are processing, so
-    a replayed batch starts from the same state as its first attempt. Every ``compact_after``
-    commits, the table checks whether a new snapshot is due.
+    a replayed batch starts from the same state as its first attempt.
+
+    Every ``compact_after`` commits, an upsert checks whether a new snapshot is due. With ``None``
+    that is left to ``compact``, which may run in another application while this one writes.
     """
 
     def __init__(
@@ -32,7 +36,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = 30,
+        compact_after: int | None = COMPACT_AFTER,
     ):
         self.changes = CommitLog(spark, f"{path}/changes", f"{schema}, {DELETED} BOOLEAN")
         self.snapshots = CommitLog(spark, f"{path}/snapshots", self.changes.schema)
@@ -42,29 +46,29 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys. Columns that they lack are null."""
-        self.snapshots.append(self._padded(rows), _BEFORE_ALL_COMMITS)
+        lacking = [name for name in self.snapshots.schema.names if name not in rows.columns]
+        padded = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
+        self.snapshots.append(padded, _BEFORE_ALL_COMMITS)
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Write rows under a rising commit number. Repeating a commit changes nothing."""
-        self.changes.append(self._padded(rows), commit)
-        snapshot, changes = self._current_commits(None)
-        if len(changes) % self._compact_after == 0:
-            # Waiting for a share of the snapshot keeps a large table from being rewritten often.
-            if self.changes.size(changes) >= _COMPACTION_SHARE * self.snapshots.size(snapshot):
-                self.compact()
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        self.changes.append(rows, commit)
+        if self._compaction_is_due():
+            self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a commit."""
-        return self._live(self._merged(*self._current_commits(before), lambda rows: rows))
+        snapshot, changes = self._current_commits(before)
+        versions = self._versions(snapshot, changes)
+        return _live(self._winners(versions) if changes else versions)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for the rows that agree with ``wanted`` in its (key) columns."""
-        distinct = wanted.distinct()
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, distinct, wanted.columns, "left_semi", match_nulls=True)
-
-        return self._live(self._merged(*self._current_commits(before), narrow))
+        versions = self._versions(*self._current_commits(before))
+        found = lookup_join(versions, wanted.distinct(), wanted.columns, "semi", match_nulls=True)
+        return _live(self._winners(found))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot; older snapshots and changes are not read again.
@@ -72,9 +76,9 @@ class KeyedTable:
         The snapshot is sorted by key, so that filters on the first key column skip most of it.
         Deletions are kept, so that a retried older change cannot revive a key.
         """
-        snapshot, changes = self._current_commits(None)
+        snapshot, changes = self._current_commits()
         if changes:
-            merged = self._merged(snapshot, changes, lambda rows: rows)
+            merged = self._winners(self._versions(snapshot, changes))
             self.snapshots.append(merged.orderBy(*self._keys), changes[-1])
 
     def superseded(self) -> list[str]:
@@ -85,35 +89,30 @@ class KeyedTable:
         folded = [commit for commit in self.changes.commits() if commit <= snapshots[-2]]
         return [*map(self.snapshots.path_of, snapshots[:-2]), *map(self.changes.path_of, folded)]
 
-    def _current_commits(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _current_commits(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes made since."""
         end = float("inf") if before is None else before
         snapshot = [commit for commit in self.snapshots.commits() if commit < end][-1:]
         start = max(snapshot, default=_BEFORE_ALL_COMMITS)
         return snapshot, [commit for commit in self.changes.commits() if start < commit < end]
 
-    def _merged(
-        self, snapshot: list[int], changes: list[int], narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if not changes:
-            return narrow(self.snapshots.read_commits(snapshot))
-        changed = narrow(self.changes.read_commits(changes))
-        if not snapshot:
-            return self._winners(changed)
-        # Most of the snapshot is untouched and passes through without being ranked.
-        settled = narrow(self.snapshots.read_commits(snapshot))
-        touched = changed.select(*self._keys).distinct()
-        untouched = lookup_join(settled, touched, self._keys, "left_anti", match_nulls=True)
-        contested = lookup_join(settled, touched, self._keys, "left_semi", match_nulls=True)
-        return untouched.unionByName(self._winners(contested.unionByName(changed)))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, [F.desc(name) for name in (*self._version, COMMIT)])
-
-    def _padded(self, rows: DataFrame) -> DataFrame:
-        lacking = set(self.changes.schema.names) - set(rows.columns)
-        return rows.withColumns({name: F.lit(None) for name in sorted(lacking)})
-
-    @staticmethod
-    def _live(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, COMMIT)
+    def _compaction_is_due(self) -> bool:
+        if self._compact_after is None:
+            return False
+        snapshot, changes = self._current_commits()
+        stretches, left_over = divmod(len(changes), self._compact_after)
+        if left_over:
+            return False
+        estimate = stretches * self.changes.size(changes[-self._compact_after :])
+        return estimate >= _COMPACTION_SHARE * self.snapshots.size(snapshot)
+
+    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        return self.snapshots.read_commits(snapshot).unionByName(self.changes.read_commits(changes))
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in (*self._version, COMMIT)]
+        return first_per_key(versions, self._keys, newest_first)
+
+
+def _live(winners: DataFrame) -> DataFrame:
+    return winners.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, COMMIT)

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.folders import Folder
 from milepost.functions.numbers import whole_quotient
-from milepost.sources.files import Folder
-from milepost.sources.scratch import scratch_folder
+from milepost.scratch import scratch_folder
 from milepost.sources.streams import read_folder_stream
 
 MIN_SLICES = 2

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.folders import Folder
 from milepost.schemas import REGISTRY, REGISTRY_FIELDS, TABLES
 from milepost.sources.commit_log import CommitLog
-from milepost.sources.files import Folder
 from milepost.sources.replay import Replay
 
 _ARRIVAL_TIMES = {

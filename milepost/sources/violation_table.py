@@ -13,10 +13,12 @@ class ViolationTable(KeyedTable):
     """Violations keyed by plate and ``iottimestamp``; the last in stream order wins.
 
     A violation that lacks either is keyed by its message as well, so it is kept but never merged.
+    The table is large, so by default upserts do not stop to compact it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, (*VIOLATION_KEY, "stray_id"), STREAM_ORDER)
+    def __init__(self, spark: SparkSession, path: str, compact_after: int | None = None):
+        keys = (*VIOLATION_KEY, "stray_id")
+        super().__init__(spark, path, _SCHEMA, keys, STREAM_ORDER, compact_after)
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         lacks_key = F.col(PLATE).isNull() | F.col("iottimestamp").isNull()

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.functions.times import shifted
 from milepost.operators.intervals import count_nearby, time_range
-from milepost.operators.joins import lookup_join
+from milepost.operators.joins import lookup_join, union_all
 from milepost.records.alerts import valid_alerts
 from milepost.records.changes import INSERT, complete_changes
 from milepost.schemas import VIOLATION_KEY
-from milepost.sources.scratch import cached
-from milepost.sources.streams import union_streams
+from milepost.scratch import cached
 from milepost.streaming.job import StreamJob
 
 _RECORD = "envelope_id BIGINT, pos INT, licenseplate STRING, iottimestamp STRING"
@@ -22,7 +21,7 @@ _EVENT_FIELDS = ("received_at", "envelope_id", "pos", *VIOLATION_KEY)
 def both_feeds(change_envelopes: DataFrame, alert_envelopes: DataFrame) -> DataFrame:
     """The input of ``AlertStoreMatch``: inserts and valid alerts, told apart by ``is_alert``."""
     inserts = complete_changes(change_envelopes).where(F.col("event_name") == INSERT)
-    return union_streams(
+    return union_all(
         [
             records.select(*_EVENT_FIELDS, F.lit(is_alert).alias("is_alert"))
             for records, is_alert in ((inserts, False), (valid_alerts(alert_envelopes), True))

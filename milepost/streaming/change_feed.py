@@ -6,6 +6,7 @@ from milepost.records import changes
 from milepost.records.archive import archive_line
 from milepost.records.readings import find_violations
 from milepost.schemas import ENVELOPE, VIOLATION, VIOLATION_KEY
+from milepost.sources.keyed_table import COMPACT_AFTER
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.envelope_job import EnvelopeJob
 from milepost.streaming.job import StreamJob
@@ -20,7 +21,7 @@ class ChangeCapture(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = ViolationTable(spark, f"{self.folder}/violations")
+        self.table = ViolationTable(spark, f"{self.folder}/violations", COMPACT_AFTER)
         self.feed = self._log(
             "feed", f"message_id BIGINT, event_name STRING, old_speed INT, {VIOLATION}, {ENVELOPE}"
         )

@@ -12,10 +12,11 @@ from milepost.operators.ranking import GROUP_LIMIT_SETTING
 from milepost.records import registry
 from milepost.records.readings import find_violations
 from milepost.schemas import PLATE, STREAM_ORDER
-from milepost.sources.scratch import cached
+from milepost.scratch import cached
 from milepost.streaming.alerting import TableLoader
 from milepost.streaming.job import StreamJob
 
+# The most violations of one plate that are ever walked in one place.
 _CHUNK = 50_000
 
 
@@ -55,7 +56,7 @@ class AlertCooldown(StreamJob):
         waits = self._waits.lookup(batch.select(PLATE), before=batch_id)
         standing = lookup_join(plates, waits, [PLATE], "left").fillna({"suppressed": 0})
         due = lookup_join(batch, standing, [PLATE])
-        with cached(due), cached(self._slots(due)) as slots:
+        with cached(due), cached(_with_places(self._slots(due))) as slots:
             sent = slots.dropna(subset="sent").select(PLATE, "sent.*", "suppressed_before")
             self.sent.append(sent, batch_id)
             new_waits = slots.groupBy(PLATE).agg(
@@ -65,8 +66,9 @@ class AlertCooldown(StreamJob):
             self._waits.upsert(new_waits, batch_id)
 
     def _slots(self, due: DataFrame) -> DataFrame:
-        """Summarise violations per plate and window of the wait's length, in which at most one is
-        ``sent``. ``seen`` and ``place`` count on from the last violation sent in an earlier batch.
+        """One row per plate and window of the wait's length, however many violations it holds.
+
+        At most one of them can be ``sent``; ``from_pick`` counts that one and those after it.
         """
         arrived_at = F.col("arrived_at")
         slot = window_index("arrived_at", self._wait).alias("slot")
@@ -76,16 +78,24 @@ class AlertCooldown(StreamJob):
 
         marked = lookup_join(due.select("*", slot), picks, [PLATE, "slot"], "left")
         at_pick = F.when(arrived_at == F.col("pick"), F.struct(*STREAM_ORDER, "speed"))
-        slots = marked.groupBy(PLATE, "slot", "sent_at", "suppressed").agg(
+        return marked.groupBy(PLATE, "slot", "sent_at", "suppressed").agg(
             F.count("*").alias("violations"),
             F.count_if(arrived_at >= F.col("pick")).alias("from_pick"),
             F.min(at_pick).alias("sent"),
         )
-        in_order = Window.partitionBy(PLATE).orderBy("slot")
-        place = F.when(F.isnotnull("sent"), F.col("seen") - F.col("from_pick") + 1)
-        last_place = F.max("place").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            slots.withColumn("seen", F.col("suppressed") + F.sum("violations").over(in_order))
-            .withColumn("place", place)
-            .withColumn("suppressed_before", F.col("place") - F.coalesce(last_place, F.lit(0)) - 1)
-        )
+
+
+def _with_places(slots: DataFrame) -> DataFrame:
+    """Number a plate's violations, going on from the last one that an earlier batch sent.
+
+    ``seen`` is the number reached at the end of a slot and ``place`` that of its sent violation.
+    All that lie between two places were suppressed.
+    """
+    in_order = Window.partitionBy(PLATE).orderBy("slot")
+    place = F.when(F.isnotnull("sent"), F.col("seen") - F.col("from_pick") + 1)
+    last_place = F.max("place").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slots.withColumn("seen", F.col("suppressed") + F.sum("violations").over(in_order))
+        .withColumn("place", place)
+        .withColumn("suppressed_before", F.col("place") - F.coalesce(last_place, F.lit(0)) - 1)
+    )

@@ -10,7 +10,8 @@ from milepost.operators.intervals import time_range
 from milepost.operators.joins import lookup_join
 from milepost.operators.sequences import BlockedWindow
 from milepost.schemas import DEVICE, STREAM_ORDER
-from milepost.sources.scratch import cached
+from milepost.scratch import cached
+from milepost.sources.keyed_table import DELETED
 from milepost.streaming.job import StreamJob
 
 
@@ -73,14 +74,17 @@ class DeviceSilences(StreamJob):
         return stream.select(DEVICE, "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        silent, lasts = F.col("silent"), F.isnull("resumed_at")
-        reported = F.col("reported").eqNullSafe(True)
+        is_silence, was_reported = F.col("silent"), F.col("reported").eqNullSafe(True)
+        is_open = F.isnull("resumed_at")
+        newly_found = is_silence & ~was_reported
+        newly_ended = was_reported & ~is_open
+        heard_in_batch = F.isnotnull("slot")
         with cached(self._pauses(batch, batch_id)) as pauses:
             # A message from a lagging shard can show that a reported silence was none.
-            news = pauses.where(F.when(reported, ~lasts).otherwise(silent))
-            self.silences.upsert(news.withColumn("deleted", ~silent), batch_id)
-            moved = pauses.where(lasts & (F.isnull("reported") | silent & ~reported))
-            self._last_heard.upsert(moved.withColumn("reported", silent), batch_id)
+            news = pauses.where(newly_found | newly_ended).withColumn(DELETED, ~is_silence)
+            self.silences.upsert(news, batch_id)
+            latest = pauses.where(is_open & (heard_in_batch | newly_found))
+            self._last_heard.upsert(latest.withColumn("reported", is_silence), batch_id)
 
     def _pauses(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The pause after each burst of messages, and after each device's last earlier message."""

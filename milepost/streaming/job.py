@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.folders import Folder
+from milepost.records.readings import BATCH_WIDTH
+from milepost.scratch import cached, scratch_scope
 from milepost.session import default_settings, is_local
 from milepost.sources.commit_log import CommitLog
-from milepost.sources.files import Folder
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.replay import Replay
-from milepost.sources.scratch import cached, scratch_scope
 
-BATCH_INTERVAL = "5 seconds"
+BATCH_INTERVAL = f"{BATCH_WIDTH.seconds} seconds"
 
 # State can outgrow the executors' heaps, so it lives on their disks and only changes are uploaded.
 _STATE_SETTINGS = {

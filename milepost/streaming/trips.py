@@ -9,7 +9,8 @@ from milepost.operators.joins import lookup_join
 from milepost.records.passes import PASS_KEY, TRIP_GAP, identified
 from milepost.records.readings import is_speeding, parse_readings
 from milepost.schemas import DEVICE, PLATE
-from milepost.sources.scratch import materialize
+from milepost.scratch import materialize
+from milepost.sources.keyed_table import DELETED
 from milepost.streaming.dedup import first_arrivals
 from milepost.streaming.job import StreamJob
 
@@ -96,5 +97,5 @@ def _replacing(parts: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows keyed by their ``joined`` start, plus deletions of stored parts whose start moved."""
     moved = parts.where(F.isnull("slot") & (F.col("trip_start") != F.col("joined")))
     return rows.withColumnRenamed("joined", "trip_start").unionByName(
-        moved.withColumn("deleted", F.lit(True)), allowMissingColumns=True
+        moved.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
     )

@@ -14,10 +14,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn500m -Dderby.system.home={home}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
+        # Both spare the local file system a shell command for every checkpoint file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         # An odd offset with daylight saving exposes anything that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

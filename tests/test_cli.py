@@ -7,7 +7,7 @@ import pytest
 from milepost.cli import main
 from milepost.plans import find_plans
 from milepost.records.master import synthesize_master
-from milepost.sources.scratch import scratch_folder
+from milepost.scratch import scratch_folder
 from tests import builders
 from tests.builders import Inbox, message
 

@@ -3,7 +3,7 @@
 import pytest
 
 from milepost.plans import find_plans, sql
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, rows_of, run_sql, select
 
 PLANS = find_plans()
 
@@ -20,3 +20,18 @@ def test_plan_agrees_with_sql(spark, request, tables, name):
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_gives_no_rows_for_empty_tables(spark, empty_tables, name):
     assert PLANS[name](spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
+def test_alerts_agree_with_sql_but_for_their_random_keys(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    expected = select(
+        """SELECT json_merge_patch('{}', to_json(struct_pack(
+                      iottimestamp, licensePlate := licenseplate, longitude, latitude, city, state,
+                      speed, first_name, last_name, myphone)))::VARCHAR
+           FROM violations JOIN first_drivers USING (licenseplate)""",
+        folder,
+    )
+    alerts = PLANS["speeding_alert_stream"](spark, folder)
+    assert rows_of(alerts.select("alert")) == expected
+    assert alerts.select("partition_key").distinct().count() == len(expected)

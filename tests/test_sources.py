@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from milepost import scratch
 from milepost.records import registry
 from milepost.schemas import MESSAGE, REGISTRY
 from milepost.session import default_settings
-from milepost.sources import scratch, streams
+from milepost.sources import streams
 from milepost.sources.commit_log import CommitLog, DailyTable, publish
 from milepost.sources.csv_files import read_sighting_lines, read_sightings
 from milepost.sources.keyed_table import KeyedTable

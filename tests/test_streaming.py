@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milepost.operators.joins import union_all
 from milepost.records.alerts import dry_run_sender
 from milepost.schemas import READING_FIELDS, REGISTRY
-from milepost.sources.streams import union_streams
 from milepost.sources.tables import read_registry
 from milepost.streaming.aggregates import StrayReadings
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
@@ -118,7 +118,7 @@ def test_joining_an_empty_stream_still_records_a_position(spark, inbox, folder):
 def test_shards_read_apart_are_merged(spark, inbox, folder, tmp_path_factory):
     other = Inbox(spark, tmp_path_factory.mktemp("shard"))
     job = ViolationRecorder(spark, folder)
-    job.catch_up(union_streams([inbox.add(message(1)), other.add(message(2))]))
+    job.catch_up(union_all([inbox.add(message(1)), other.add(message(2))]))
     assert ids(job.table.changes) == [1, 2]
 
 
