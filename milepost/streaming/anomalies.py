@@ -23,6 +23,8 @@ from milepost.streaming.job import StreamJob
 ALARM_SCORE = 4.5
 STUCK_READINGS = 8
 WARM_UP_HOURS = 72
+# A device that stays silent this long is forgotten, and counts as new if it ever returns.
+RETIREMENT_HOURS = 28 * 24
 
 _HALF_LIFE_HOURS = 14 * 24
 _FADE = 0.5 ** (1 / _HALF_LIFE_HOURS)
@@ -51,7 +53,7 @@ class DeviceProfile:
         "first_hour BIGINT, next_hour BIGINT, slot_hours ARRAY<DOUBLE>, "
         "slot_messages ARRAY<DOUBLE>, hours DOUBLE, messages DOUBLE, squared_errors DOUBLE, "
         "speeds DOUBLE, speed_sum DOUBLE, speed_squares DOUBLE, "
-        "missed DOUBLE, last_speed DOUBLE, repeats BIGINT"
+        "silent_hours BIGINT, missed DOUBLE, last_speed DOUBLE, repeats BIGINT"
     )
 
     first_hour: int
@@ -65,7 +67,8 @@ class DeviceProfile:
     speeds: float = 0.0
     speed_sum: float = 0.0
     speed_squares: float = 0.0
-    # Messages expected since the last one came, and the current run of equal speeds.
+    # Hours passed and messages expected since the last message, and the run of equal speeds.
+    silent_hours: int = 0
     missed: float = 0.0
     last_speed: float = 0.0
     repeats: int = 0
@@ -84,6 +87,14 @@ class DeviceProfile:
         self._learn(seen, slot)
         return hour, seen.messages, expected, seen.mean_speed, usual_speed, *scores, self.repeats
 
+    def stay_silent(self, until: int) -> Iterator[tuple]:
+        """Score the empty hours before the given one, for as long as the device is not retired."""
+        while self.next_hour < until and not self.is_retired():
+            yield self.advance(Traffic())
+
+    def is_retired(self) -> bool:
+        return self.silent_hours >= RETIREMENT_HOURS
+
     def _expected_messages(self, slot: int) -> float:
         """The average hour, refined by this hour on the other kind of day, then on this kind."""
         rate = self.messages / self.hours if self.hours else 0.0
@@ -110,6 +121,7 @@ class DeviceProfile:
         return (seen.mean_speed - usual) / math.sqrt(variance / seen.speeds + _SPEED_DRIFT**2)
 
     def _track_runs(self, seen: Traffic, expected: float) -> None:
+        self.silent_hours = 0 if seen.messages else self.silent_hours + 1
         self.missed = 0.0 if seen.messages else self.missed + expected
         if seen.speeds:
             carried = self.repeats if seen.mean_speed == self.last_speed else 0
@@ -155,16 +167,23 @@ def _score_device(
         for batch in batches
         for hour, *values in batch[["hour", *Traffic._fields]].itertuples(index=False)
     }
-    if state.exists:
-        profile = DeviceProfile(*state.get)
+    profile = DeviceProfile(*state.get) if state.exists else None
+    latest = max([state.getCurrentWatermarkMs() // _HOUR_MILLIS, *traffic])
+    rows = []
+    for hour in sorted(traffic):
+        if profile:
+            rows += profile.stay_silent(until=hour)
+        if not profile or profile.is_retired():
+            profile = DeviceProfile(first_hour=hour, next_hour=hour)
+        rows.append(profile.advance(traffic[hour]))
+    rows += profile.stay_silent(until=latest + 1)
+
+    if profile.is_retired():
+        state.remove()
     else:
-        profile = DeviceProfile(first_hour=min(traffic), next_hour=min(traffic))
-    watermark_hour = state.getCurrentWatermarkMs() // _HOUR_MILLIS
-    hours = range(profile.next_hour, max([watermark_hour, *traffic]) + 1)
-    rows = [(*key, *profile.advance(traffic.get(hour, Traffic()))) for hour in hours]
-    state.update(astuple(profile))
-    state.setTimeoutTimestamp(profile.next_hour * _HOUR_MILLIS - 1)
-    yield pd.DataFrame(rows, columns=list(_SCORE_COLUMNS))
+        state.update(astuple(profile))
+        state.setTimeoutTimestamp(profile.next_hour * _HOUR_MILLIS - 1)
+    yield pd.DataFrame([(*key, *row) for row in rows], columns=list(_SCORE_COLUMNS))
 
 
 class HourlyTraffic(StreamJob):

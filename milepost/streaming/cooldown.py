@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from milepost.functions.times import shifted, window_index
 from milepost.operators.intervals import spaced_instants
 from milepost.operators.joins import lookup_join
-from milepost.operators.ranking import GROUP_LIMIT_SETTING
 from milepost.records import registry
 from milepost.records.readings import find_violations
 from milepost.schemas import PLATE, STREAM_ORDER
@@ -16,9 +15,6 @@ from milepost.scratch import cached
 from milepost.streaming.alerting import TableLoader
 from milepost.streaming.job import StreamJob
 
-# The most violations of one plate that are ever walked in one place.
-_CHUNK = 50_000
-
 
 class AlertCooldown(StreamJob):
     """Appends to ``sent`` at most one violation per registered plate and ``wait``.
@@ -27,8 +23,6 @@ class AlertCooldown(StreamJob):
     and are counted on the next sent one as ``suppressed_before``.
     """
 
-    settings = {GROUP_LIMIT_SETTING: str(_CHUNK)}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -73,7 +67,7 @@ class AlertCooldown(StreamJob):
         arrived_at = F.col("arrived_at")
         slot = window_index("arrived_at", self._wait).alias("slot")
         rested = due.where(F.isnull("sent_at") | (arrived_at >= shifted("sent_at", self._wait)))
-        picks = spaced_instants(rested, [PLATE], "arrived_at", self._wait, _CHUNK)
+        picks = spaced_instants(rested, [PLATE], "arrived_at", self._wait)
         picks = picks.select(PLATE, slot, arrived_at.alias("pick"))
 
         marked = lookup_join(due.select("*", slot), picks, [PLATE, "slot"], "left")

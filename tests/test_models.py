@@ -12,7 +12,7 @@ from milepost.plans import learning
 from milepost.records.passes import find_passes
 from milepost.records.readings import parse_readings
 from milepost.sources.tables import read_table
-from milepost.streaming.anomalies import AnomalyScores, HourlyTraffic
+from milepost.streaming.anomalies import RETIREMENT_HOURS, AnomalyScores, HourlyTraffic
 from tests import builders
 from tests.builders import Inbox, at, message
 from tests.comparison import rows_of, select
@@ -182,3 +182,11 @@ def test_incidents_stand_out_from_learned_traffic(spark, tmp_path):
         (name, name, when) for name in sorted(incidents) if name != "normal"
     ]
     assert rows_of(live.scores.read()) == rows_of(late.scores.read())
+
+
+def test_a_device_that_stays_silent_is_forgotten(spark, tmp_path):
+    summing = HourlyTraffic(spark, str(tmp_path / "hours"))
+    scoring = AnomalyScores(spark, str(tmp_path / "scores"))
+    summing.catch_up(Inbox(spark, tmp_path).add(*[message(n, at(days=n)) for n in (0, 9000, 9001)]))
+    scoring.catch_up(summing.hours.read_stream())
+    assert scoring.scores.read().count() == 1 + RETIREMENT_HOURS + 1

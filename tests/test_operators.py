@@ -217,3 +217,10 @@ def test_near_spellings_equal_comparing_all_pairs(spark):
     vocabulary = builders.frame(spark, "match STRING", spellings[::3])
     expected = words.crossJoin(vocabulary).withColumn("distance", F.levenshtein("word", "match"))
     assert rows_of(near_spellings(words, vocabulary)) == rows_of(expected.where("distance <= 1"))
+
+
+def test_long_words_are_compared_in_full(spark):
+    half = "".join(random.Random(7).choices("AB", k=2000))
+    words = builders.frame(spark, "word STRING", [(f"{half}X{half}",)])
+    vocabulary = builders.frame(spark, "match STRING", [(half * 2,), (f"{half}Y{half}Z",)])
+    assert rows_of(near_spellings(words, vocabulary).drop("word")) == [(half * 2, 1)]
