@@ -34,7 +34,7 @@ def topic_fanout(alerts: DataFrame) -> DataFrame:
 
 
 def recipient_verdicts(alerts: DataFrame, registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """Judge each timed alert by the registry as it stood when the vehicle was clocked.
+    """Check each timed alert against the registry as it stood when the vehicle was clocked.
 
     ``verdict`` is ``right_phone``, ``wrong_phone`` or ``unregistered``.
     """
@@ -48,8 +48,8 @@ def recipient_verdicts(alerts: DataFrame, registry: DataFrame, changes: DataFram
     had_phone = (F.col("new_driver.myphone") == F.col("myphone")) | unedited & F.col("phone_listed")
     had_driver = F.isnotnull("new_driver") | unedited & F.col("plate_listed")
     verdict = F.when(had_phone, "right_phone").when(had_driver, "wrong_phone")
-    judged = checked.withColumn("verdict", verdict.otherwise("unregistered"))
-    return judged.select("envelope_id", "pos", PLATE, "myphone", "change_id", "verdict")
+    audited = checked.withColumn("verdict", verdict.otherwise("unregistered"))
+    return audited.select("envelope_id", "pos", PLATE, "myphone", "change_id", "verdict")
 
 
 def alert_funnel(readings: DataFrame, registry: DataFrame) -> DataFrame:

@@ -40,10 +40,10 @@ def publish_sightings(lines: DataFrame, stream: MessageSink, quarantine: str) ->
 
     Lines that cannot be published are added to the ``quarantine`` folder, with the reason.
     """
-    judged = sightings.with_message(lines)
-    refused = judged.dropna(subset="reason").select(*lines.columns, "reason")
+    stamped = sightings.with_message(lines)
+    refused = stamped.dropna(subset="reason").select(*lines.columns, "reason")
     CommitLog(lines.sparkSession, quarantine, refused.schema).append(refused)
-    messages = judged.where(F.isnull("reason"))
+    messages = stamped.where(F.isnull("reason"))
     stream.append(messages.withColumns({"key": F.col(DEVICE), "value": F.col("payload")}))
 
 

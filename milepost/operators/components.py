@@ -21,14 +21,14 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
     ``edges`` has two columns of non-null nodes, integers or text; direction does not matter.
     """
     links = edges.toDF("high", "low").where(F.col("high") != F.col("low"))
-    links = materialize(links.mapInPandas(_contract, links.schema))
+    links = materialize(links.mapInPandas(_local_stars, links.schema))
     while not _is_forest_of_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     labelled = lookup_join(nodes, links.distinct().toDF(node, name), [node], "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of links by stars with the same components, which saves whole steps."""
     for links in batches:
         nodes, numbered = np.unique(links.to_numpy(), return_inverse=True)

@@ -27,6 +27,7 @@ ALERT_MESSAGE_SCHEMA = "key STRING, value BINARY, message_id BIGINT, arrived_at
 Sender = Callable[[str, str], object]
 """Sends a message (second argument) to an endpoint (first), and raises if it cannot."""
 
+# Where a record of the alert feed holds its base64 payload.
 _RECORD_SCHEMA = "kinesis STRUCT<data: STRING>"
 # The order in which an alert's keys are checked; the first that it lacks is reported.
 _CHECK_ORDER = ("iottimestamp", "first_name", "last_name", *SIGHTING_KEYS, "myphone")

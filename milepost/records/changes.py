@@ -23,6 +23,7 @@ def _image_schema(keys: tuple[str, ...]) -> str:
     return "STRUCT<{}>".format(", ".join(f"{key}: STRUCT<{_TAGS[key]}: STRING>" for key in keys))
 
 
+# The members of a record of the change feed, as they are spelt in its JSON.
 _RECORD_SCHEMA = (
     f"eventName STRING, dynamodb STRUCT<Keys: {_image_schema(_KEY_ATTRIBUTES)}, "
     f"NewImage: {_image_schema(READING_KEYS)}, SequenceNumber: STRING>"
@@ -53,8 +54,8 @@ def decode_envelopes(change_envelopes: DataFrame) -> DataFrame:
         .when(first_missing(READING_KEYS).isNotNull(), "missing_attribute")
         .when(speed.isNull(), "bad_speed")
     )
-    judged = envelopes.with_status(flat, fault).withColumn("speed", speed).drop("record")
-    return judged.withColumns(
+    checked = envelopes.with_status(flat, fault).withColumn("speed", speed).drop("record")
+    return checked.withColumns(
         {name: F.when(envelopes.is_ok(), F.col(name)) for name in READING_FIELDS}
     )
 
@@ -65,7 +66,7 @@ def complete_changes(change_envelopes: DataFrame) -> DataFrame:
 
 
 def replica_operations(decoded: DataFrame) -> DataFrame:
-    """Judge decoded records as operations on a copy: an upsert or, if ``deleted``, a removal.
+    """Read decoded records as operations on a copy: an upsert or, if ``deleted``, a removal.
 
     A removal needs its key but no image. Both need a sequence number, which becomes ``sequence``.
     """

@@ -106,7 +106,7 @@ class DeviceProfile:
     def _volume_score(self, seen: Traffic, expected: float) -> float:
         """The Poisson deviance residual, widened by the device's usual burstiness.
 
-        Empty hours are judged together, so a quiet road's closure shows once it has lasted.
+        Empty hours are scored together, so a quiet road's closure shows once it has lasted.
         """
         count = seen.messages
         expected = max(expected, 0.1) if count else self.missed

@@ -16,8 +16,10 @@ from milepost.sources.replay import Replay
 
 BATCH_INTERVAL = f"{BATCH_WIDTH.seconds} seconds"
 
-# State can outgrow the executors' heaps, so it lives on their disks and only changes are uploaded.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Lets cached results be coalesced like any other, so that small batches write few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State can outgrow the executors' heaps, so it lives on their disks; only changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -87,7 +89,7 @@ class StreamJob(ABC):
             .foreachBatch(self._process)
             .trigger(**trigger)
         )
-        settings = {**_STATE_SETTINGS, **self.settings}
+        settings = {**_STREAM_SETTINGS, **self.settings}
         if is_local(self.spark):
             # Every partition is a state store of its own, and 200 are too many for one machine.
             cores = self.spark.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""Models are judged on data that they were not shown. Hand-made rows are invented."""
+"""Models are scored on data that they were not shown. Hand-made rows are invented."""
 
 import random
 from datetime import date, timedelta
