@@ -54,6 +54,7 @@ def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> D
     """
     violations = with_first_driver(sightings.sighted_violations(lines), registry)
     table = DailyTable(lines.sparkSession, folder, violations.schema)
+    # One row per calendar day, however many lines there are.
     days = sightings.data_lines(lines).select(utc_day("seen_at")).dropna().distinct()
     table.replace_days(violations, covered=[day for (day,) in days.collect()])
     return table.read()

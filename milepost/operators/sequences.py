@@ -49,17 +49,13 @@ class BlockedWindow:
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         depth = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS).bit_length() - 1
-        places = rows.select(*keys, *order)
-        drawn = places.orderBy(F.xxhash64(*keys, *order)).limit(2**depth - 1)
-        listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
-        cuts = F.from_json(
-            F.lit(drawn.agg(listed).first()[0]), ArrayType(places.schema), _EXACT_TIMES
-        )
+        cuts = _draw_sorted(rows.select(*keys, *order), 2**depth - 1)
 
         def bisect(passed: Column, step: Column) -> Column:
             is_past = F.get(cuts, passed + step - 1) <= F.struct(*keys, *order)
             return F.when(is_past, passed + step).otherwise(passed)
 
+        # A row's block is the number of cuts that it has passed, found by binary search.
         steps = F.lit([2**power for power in reversed(range(depth))])
         return cls(keys, order, F.aggregate(steps, F.lit(0), bisect))
 
@@ -221,3 +217,10 @@ def nearest_join(
     marks = both_ways(events).drop(time)
     joined = as_of_join(both_ways(probes), marks, [*keys, "_facing"], "_at", probe_id)
     return joined.drop("_facing", "_at")
+
+
+def _draw_sorted(rows: DataFrame, count: int) -> Column:
+    """At most ``count`` random rows as one constant: a sorted array of structs."""
+    drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
+    listed = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_TIMES)
+    return F.from_json(F.lit(drawn.agg(listed).first()[0]), ArrayType(rows.schema), _EXACT_TIMES)
