@@ -28,16 +28,22 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
+def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes numbered below ``count`` and links held in memory, the least node each reaches."""
+    root = np.arange(count)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of links by stars with the same components, which saves whole steps."""
     for links in batches:
         nodes, numbered = np.unique(links.to_numpy(), return_inverse=True)
-        ends = numbered.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
+        root = local_roots(len(nodes), *numbered.reshape(-1, 2).T)
         leaf = root != np.arange(len(nodes))
         yield pd.DataFrame({"high": nodes[leaf], "low": nodes[root[leaf]]})
 
