@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from milepost.llm import toxicity
 from milepost.llm.linear import Terms, TrainingTexts
 from milepost.llm.queries import read_corpus
+from milepost.operators.joins import union_all
+from milepost.scratch import materialize
 from tests.comparison import physical_plan
 from tests.llm import corpus
 
@@ -22,10 +24,13 @@ def chain(spark):
 
 def test_held_out_documents_are_judged_well(spark, large_tables):
     documents, labels = (read_corpus(spark, large_tables, name) for name in ("documents", "labels"))
-    labelled = toxicity.split_label(toxicity.sample_labelled(documents, labels), "toxic")
-    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    fitted = toxicity.fit_chain(labelled.where(~held_out), ["insult", "contempt", "toxic"])
-    scored = fitted.score(labelled.where(held_out)).drop("text").toPandas()
+    sample = toxicity.sample_labelled(documents, labels)
+    labelled, parts = materialize(toxicity.split_label(sample, "toxic")), []
+    for quarter in range(4):
+        held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == quarter
+        fitted = toxicity.fit_chain(labelled.where(~held_out), ["insult", "contempt", "toxic"])
+        parts.append(fitted.score(labelled.where(held_out)))
+    scored = union_all(parts).drop("text").toPandas()
     # Some junk is labelled toxic although nothing of its original wording is left.
     assert scored.is_toxic[(scored.toxic == 1) & (scored.quality == 1)].mean() > 0.97
     assert scored.is_toxic[scored.toxic == 1].mean() > 0.9
