@@ -19,6 +19,10 @@ class Folder:
         """Make the folder, or a subfolder, unless it exists."""
         self._files.mkdirs(self._to_path(self._path, child))
 
+    def exists(self, child: str = ".") -> bool:
+        """Whether the folder, or an entry in it, is there."""
+        return self._files.exists(self._to_path(self._path, child))
+
     def size(self, child: str) -> int:
         """Bytes held by all files beneath a subfolder."""
         return self._files.getContentSummary(self._to_path(self._path, child)).getLength()
@@ -35,10 +39,16 @@ class Folder:
         return f",{listed}".split(f",{root}/")[1:]
 
     def rename(self, child: str, target: str) -> None:
-        """Give a subfolder a new relative path, which must be free."""
+        """Give a subfolder a new relative path; ``FileExistsError`` if another writer has it."""
         old, new = self._to_path(self._path, child), self._to_path(self._path, target)
-        if self._files.exists(new) or not self._files.rename(old, new):
-            raise OSError(f"could not rename {child} to {target} in {self.path}")
+        if not self._files.exists(new) and self._files.rename(old, new):
+            # If the target appeared in between, Hadoop has moved our folder into it.
+            nested = self._to_path(new, old.getName())
+            if not self._files.exists(nested):
+                return
+            self._files.rename(nested, old)
+        failure = FileExistsError if self._files.exists(new) else OSError
+        raise failure(f"could not rename {child} to {target} in {self.path}")
 
 
 class TemporaryFolder(Folder):

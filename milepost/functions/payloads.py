@@ -48,13 +48,13 @@ def is_well_formed(parsed: Column) -> Column:
 
 
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Put quotes around the bare numbers under the given keys, so they are read as written.
+    """Put quotes around the bare numbers under the keys, in any case, to read them as written.
 
     Read into a string field, Spark would respell them: ``1e2`` as ``100.0``, ``38.50`` as ``38.5``.
     Few payloads hold such a number, and a quick check spares the others the slower search.
     """
     names = "|".join(map(re.escape, keys))
-    member = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    member = rf'("(?i:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
     quoted = F.regexp_replace(text, member, '$1"$2"')
     return F.when(text.rlike(_NO_BARE_FRACTION), text).otherwise(quoted)
 

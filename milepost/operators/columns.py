@@ -22,9 +22,14 @@ def with_json_fields(rows: DataFrame, text: Column, keys: Sequence[str]) -> Data
     ``readable`` tells whether the text was a JSON object at all; if not, every field is null.
     """
     schema = ", ".join(f"{key} STRING" for key in keys)
-    found = F.col("_object")
-    quoted = rows.withColumn("_object", text).withColumn("_object", quote_numbers(found, keys))
-    parsed = with_column_once(quoted, "_object", json_object(found, schema))
-    checked = parsed.withColumn("readable", is_well_formed(found))
-    fields = [f"if(readable, _object.{key}, NULL) AS {key.lower()}" for key in keys]
-    return checked.selectExpr("*", *fields).drop("_object")
+    sent = rows.withColumn("_sent", text)
+    found = json_object(quote_numbers(F.col("_sent"), keys), schema)
+    parsed = with_column_once(sent, "_object", found)
+    checked = parsed.withColumn("readable", is_well_formed(F.col("_object")))
+    # Quoting reaches into objects and arrays too, so those rare values are taken from the original.
+    fields = [
+        f"CASE WHEN NOT readable THEN NULL WHEN left(_object.{key}, 1) IN ('{{', '[') "
+        f"THEN get_json_object(_sent, '$.{key}') ELSE _object.{key} END AS {key.lower()}"
+        for key in keys
+    ]
+    return checked.selectExpr("*", *fields).drop("_sent", "_object")

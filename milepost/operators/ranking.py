@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def limits_before_shuffle(rows: DataFrame, count: int) -> bool:
+    """Whether ``top_per_key`` keeps so few rows that a hot key costs nothing."""
+    return 0 < count <= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[Column | str],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from milepost.functions.times import window_index
-from milepost.operators.ranking import GROUP_LIMIT_SETTING, top_per_key
+from milepost.operators.ranking import limits_before_shuffle, top_per_key
 
 _BLOCK_WIDTH = timedelta(minutes=10)
 _BLOCKS_PER_TASK, _MAX_BLOCKS = 16, 2**16
@@ -87,7 +87,7 @@ class BlockedWindow:
         """Number each key's rows from 1 and keep the first ``limit``; 0 keeps them all."""
         if limit < 0:
             raise ValueError("the number of rows to keep must not be negative")
-        if 0 < limit <= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        if limits_before_shuffle(rows, limit):
             return top_per_key(rows, self.keys, self.order, limit, name)
         numbered = self.running_sum(rows, name, F.lit(1))
         return numbered.where(F.col(name) <= limit) if limit else numbered
@@ -129,6 +129,48 @@ class BlockedWindow:
             .drop("_lane", "_run")
         )
 
+    def periods(self, rows: DataFrame, value: str, time: str, until: str, number: str) -> DataFrame:
+        """The rows at which ``value`` changes to one that is not null, numbered from 1.
+
+        ``until`` is the ``time`` of the key's next change of any kind. One visit of each block's
+        first row to the others settles all that crosses a cut.
+        """
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        inside, across = self._inside_block(), self._across_blocks(F.col("_opens"))
+        whole_block, current = inside.rowsBetween(start, end), F.col(value)
+        opens, turns, moment = F.col("_opens"), F.col("_turns"), F.col(time)
+        begins_period = turns & current.isNotNull()
+
+        def first_later(column: Column, lanes: WindowSpec) -> Column:
+            backwards = lanes.orderBy(*map(F.desc, self.order)).rowsBetween(start, -1)
+            return F.last(column, ignorenulls=True).over(backwards)
+
+        within = (
+            self._with_edges(rows)
+            .withColumn("_turns", ~opens & ~current.eqNullSafe(F.lag(current).over(inside)))
+            .where(opens | turns)
+            .withColumns(
+                {
+                    until: F.lead(moment).over(inside),
+                    number: F.count_if(begins_period).over(inside),
+                    "_periods": F.count_if(begins_period).over(whole_block),
+                    "_final": F.last(current).over(whole_block),
+                }
+            )
+        )
+        differs = ~current.eqNullSafe(F.lag("_final").over(across))
+        begun = F.sum(F.col("_periods") + begins_period.cast("int")).over(across)
+        first_turn = F.when(turns, moment).otherwise(F.col(until))
+        settled = within.withColumn("_turns", turns | differs).withColumns(
+            {"_earlier": begun - F.col("_periods"), "_next": first_later(first_turn, across)}
+        )
+        carried = {
+            until: F.coalesce(until, F.first("_next").over(inside)),
+            number: F.col(number) + F.first("_earlier").over(inside),
+        }
+        beginnings = settled.withColumns(carried).where(begins_period)
+        return beginnings.select(*rows.columns, until, number)
+
     def _inside_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
 
@@ -176,6 +218,15 @@ class BlockedWindow:
         )
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str
+) -> DataFrame:
+    """Each key's first ``count`` rows, numbered in ``name``; blocks are cut only if needed."""
+    if limits_before_shuffle(rows, count):
+        return top_per_key(rows, keys, order, count, name)
+    return BlockedWindow.balanced(rows, keys, *order).number(rows, name, count)
+
+
 def as_of_join(
     probes: DataFrame,
     events: DataFrame,

@@ -1,6 +1,7 @@
 """Alerts: a violation with its driver, on its way from the main job to a phone."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,13 @@ from milepost.schemas import ALERT_KEYS, SIGHTING_KEYS
 DEFAULT_TOPIC = "speed-alerts"
 ALERT_MESSAGE_SCHEMA = "key STRING, value BINARY, message_id BIGINT, arrived_at TIMESTAMP"
 
-Sender = Callable[[str, str], object]
-"""Sends a message (second argument) to an endpoint (first), and raises if it cannot."""
+SENDS_AT_ONCE = 16
+
+Sender = Callable[[str, str, str], object]
+"""Takes an endpoint, a message and an idempotency key, and raises if it cannot send.
+
+It is called from several threads. After a failure a text can come again, with the same key.
+"""
 
 # Where a record of the alert feed holds its base64 payload.
 _RECORD_SCHEMA = "kinesis STRUCT<data: STRING>"
@@ -85,29 +91,35 @@ def subscriptions(alerts: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def deliver(texts: DataFrame, sender: Sender) -> DataFrame:
-    """Hand each text to the sender, on the executors, and add its ``status`` and any ``error``.
+def deliver(texts: DataFrame, sender: Sender, at_once: int = SENDS_AT_ONCE) -> DataFrame:
+    """Hand each text to the sender, ``at_once`` per task, and add its ``status`` and any ``error``.
 
-    Every action on the result sends again, so write it once and read that.
+    A text's key is its ``envelope_id`` and ``pos``. Every action on the result sends again, so
+    write it once and read that.
     """
 
-    def attempt(endpoint: str, message: str) -> str | None:
+    def attempt(endpoint: str, message: str, envelope_id: int, pos: int) -> str | None:
         try:
-            sender(endpoint, message)
+            sender(endpoint, message, f"{envelope_id}:{pos}")
         except Exception as error:
             return f"{type(error).__name__}: {error}"
         return None
 
+    def attempt_all(lane: pd.DataFrame) -> pd.Series:
+        columns = (lane[name] for name in ("endpoint", "message", "envelope_id", "pos"))
+        return pd.Series(list(map(attempt, *columns)), index=lane.index, dtype=object)
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            errors = list(map(attempt, batch["endpoint"], batch["message"]))
-            yield batch.assign(error=pd.Series(errors, index=batch.index, dtype=object))
+        with ThreadPoolExecutor(at_once) as threads:
+            for batch in batches:
+                lanes = [batch.iloc[first::at_once] for first in range(at_once)]
+                yield batch.assign(error=pd.concat(threads.map(attempt_all, lanes)))
 
     tried = texts.mapInPandas(send, StructType([*texts.schema, StructField("error", StringType())]))
     return tried.withColumn("status", F.when(F.isnull("error"), "sent").otherwise("failed"))
 
 
-def dry_run_sender(endpoint: str, message: str) -> None:
+def dry_run_sender(endpoint: str, message: str, key: str) -> None:
     """A sender that sends nothing, but refuses what a gateway would: all but ten plain digits."""
     number = endpoint.removeprefix(COUNTRY_PREFIX)
     if not (len(number) == 10 and number.isascii() and number.isdigit()):

@@ -12,6 +12,8 @@ from milepost.records import envelopes
 from milepost.schemas import PLATE, READING_FIELDS, READING_KEYS, STREAM_ORDER, VIOLATION_KEY
 
 INSERT, MODIFY, REMOVE = "INSERT", "MODIFY", "REMOVE"
+# Of a key's operations, the greatest in this order is the latest.
+CHANGE_ORDER = ("sequence", "envelope_id", "pos")
 
 # Text attributes are tagged S and numeric ones N.
 _TAGS = {key: "N" if key == "speed" else "S" for key in READING_KEYS}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import lookup_join
 from milepost.operators.ranking import first_per_key
 from milepost.operators.sequences import BlockedWindow, as_of_join
-from milepost.records.registry import first_drivers
+from milepost.records.registry import concerning, first_drivers, with_first_driver
 from milepost.schemas import DRIVER_FIELDS, PLATE, REGISTRY_FIELDS
 
 SET, DELETE = "set", "delete"
@@ -58,6 +58,22 @@ def with_edit_in_force(
     return as_of_join(rows, edits, [PLATE], time, row_id, balanced=True)
 
 
+def with_driver_in_force(
+    rows: DataFrame, registry: DataFrame, changes: DataFrame, time: str, row_id: Sequence[str]
+) -> DataFrame:
+    """Add who held the plate at each row's time, if anyone (``matched``), and by which edit.
+
+    Without an edit before that time, or without a time, it is the registry's first driver.
+    """
+    edited = with_edit_in_force(rows, concerning(changes, rows), time, row_id)
+    known = with_first_driver(edited, concerning(registry, rows))
+    driver = F.when(F.isnotnull("change_id"), F.col("new_driver")).when(
+        F.col("matched"), F.struct(*DRIVER_FIELDS)
+    )
+    fields = {name: driver[name] for name in DRIVER_FIELDS}
+    return known.withColumns({"matched": driver.isNotNull(), **fields}).drop("new_driver")
+
+
 def driver_periods(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """The maximal periods in which each plate had one driver to alert, numbered from 1.
 
@@ -69,11 +85,7 @@ def driver_periods(registry: DataFrame, changes: DataFrame) -> DataFrame:
     )
     states = edits.unionByName(at_start, allowMissingColumns=True)
     by_plate = BlockedWindow.over_time([PLATE], "valid_from")
-    driver = F.col("driver")
-
-    turns = by_plate.lag(states, "before", driver).where(~driver.eqNullSafe(F.col("before")))
-    turns = by_plate.lead(turns, "valid_to", F.col("valid_from"))
-    periods = by_plate.number(turns.dropna(subset="driver"), "period_no")
+    periods = by_plate.periods(states, "driver", "valid_from", "valid_to", "period_no")
     period_no = F.col("period_no").cast("int")
     return periods.select(PLATE, period_no, "valid_from", "valid_to", "driver.*")
 

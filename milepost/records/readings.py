@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import lenient_int
 from milepost.functions.payloads import payload_text
-from milepost.functions.times import wire_time
+from milepost.functions.times import utc_day, wire_time
 from milepost.operators.columns import with_column_once, with_json_fields
 from milepost.schemas import PLATE, READING_KEYS
 
@@ -50,8 +50,8 @@ def find_violations(messages: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
 
 
 def violating_plates(violations: DataFrame) -> DataFrame:
-    """The distinct plates that need a registry lookup."""
-    return violations.select(PLATE).dropna().distinct()
+    """The plate of every violation, repeats and nulls included: the work list for lookups."""
+    return violations.select(PLATE)
 
 
 def clock_time() -> Column:
@@ -59,6 +59,11 @@ def clock_time() -> Column:
     return wire_time(F.col("iottimestamp"))
 
 
+def clock_day() -> Column:
+    """The UTC day of the device's time, by which violations are laid out."""
+    return utc_day(clock_time())
+
+
 def timed(rows: DataFrame) -> DataFrame:
     """The rows that have a device time, with that time as ``clocked_at``."""
     return with_column_once(rows, "clocked_at", clock_time()).dropna(subset="clocked_at")

@@ -36,7 +36,7 @@ def registered_plates(registry: DataFrame) -> DataFrame:
 
 def concerning(rows: DataFrame, violations: DataFrame) -> DataFrame:
     """The registry rows or edits about a batch's plates, so that the rest is never shuffled."""
-    return lookup_join(rows, violating_plates(violations), [PLATE], "left_semi")
+    return lookup_join(rows, violating_plates(violations).distinct(), [PLATE], "left_semi")
 
 
 def first_drivers(registry: DataFrame) -> DataFrame:

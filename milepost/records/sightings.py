@@ -14,6 +14,11 @@ from milepost.schemas import CSV_DIALECT, READING_KEYS, SIGHTING_CSV, SIGHTING_F
 SHARDS = 16
 
 _LINE_BLOCK_BITS = 16
+_NOT_BLANK = r"[^\x00-\x20]"
+# Spark's CSV parser fails the whole job on a line of too many fields, so it is shown only six.
+_CSV_FIELD = r'(?:"[^"]*+")*+[^,]*+'
+_SIX_FIELDS = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(SIGHTING_FIELDS) - 1}}}"
+_HIGHEST_FIRST_ID = 2**63 - 2**31
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -23,7 +28,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def filled_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are neither null nor blank."""
-    return data_lines(lines).where(F.col("line_text").rlike(r"[^\x00-\x20]"))
+    return data_lines(lines).where(F.col("line_text").rlike(_NOT_BLANK))
 
 
 def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
@@ -33,11 +38,17 @@ def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
     return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
+def with_csv_fields(lines: DataFrame) -> DataFrame:
+    """Read each ``line_text`` that is not blank into the six sighting fields, honouring quotes."""
+    shortened = F.regexp_extract("line_text", _SIX_FIELDS, 0)
+    fields = F.from_csv(shortened, SIGHTING_CSV.lower(), CSV_DIALECT)
+    filled = lines.where(F.col("line_text").rlike(_NOT_BLANK))
+    return with_column_once(filled, "fields", fields).select(*lines.columns, "fields.*")
+
+
 def parse_sightings(lines: DataFrame) -> DataFrame:
-    """Read each filled line as CSV into the six sighting fields, honouring quotes."""
-    fields = F.from_csv("line_text", SIGHTING_CSV.lower(), CSV_DIALECT)
-    parsed = with_column_once(filled_lines(lines), "fields", fields)
-    return parsed.select("file_id", "line_no", "seen_at", "fields.*")
+    """The sightings in the data lines of devices' files."""
+    return with_csv_fields(data_lines(lines)).drop("line_text")
 
 
 def sighted_violations(lines: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
@@ -59,6 +70,7 @@ def with_message(lines: DataFrame) -> DataFrame:
     """Add to each data line the message that publishes it, or the ``reason`` why there is none.
 
     A message's id, shard and arrival follow from its line, so publishing twice gives the same one.
+    A file's ids are consecutive, from a start that all 64 bits of its own id decide.
     """
     stamp = wire_timestamp(F.col("seen_at"))
     readings = data_lines(lines).withColumns(
@@ -69,11 +81,12 @@ def with_message(lines: DataFrame) -> DataFrame:
         .when(F.isnull("speed"), "too_few_fields")
         .when(F.isnull("seen_at"), "no_time")
     )
+    first_id = F.least(F.xxhash64("file_id"), F.lit(_HIGHEST_FIRST_ID))
     shard = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(SHARDS))
     return readings.withColumns(
         {
             "reason": reason,
-            "message_id": F.shiftleft("file_id", 31).bitwiseOR(F.col("line_no")),
+            "message_id": first_id + F.col("line_no"),
             "shard_id": F.concat(F.lit("shard-"), F.lpad(shard.cast("string"), 2, "0")),
             "client_id": F.concat(F.lit("file-"), "file_id"),
             "arrived_at": F.col("seen_at"),

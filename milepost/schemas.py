@@ -36,8 +36,6 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # The parser fails the whole job on a line with more fields than this.
-    "maxColumns": str(2**18),
 }
 SIGHTING_CSV = ", ".join(f"{key} STRING" for key in SIGHTING_KEYS)
 MASTER_CSV = (

@@ -7,10 +7,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.folders import TemporaryFolder
+from milepost.folders import Folder, TemporaryFolder
 from milepost.session import is_local
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_kept_under: ContextVar[str | None] = ContextVar("kept_under", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Where a plan puts what it writes: in scratch space, unless inside ``keeping_outputs``."""
+    root = _kept_under.get()
+    return f"{root}/{label}" if root else scratch_folder(spark, label)
+
+
+@contextmanager
+def keeping_outputs(spark: SparkSession, root: str) -> Iterator[None]:
+    """Make plans leave their tables, quarantines and summaries in a new folder."""
+    if Folder(spark, root).exists():
+        raise FileExistsError(f"{root} exists already")
+    token = _kept_under.set(root.rstrip("/"))
+    try:
+        yield
+    finally:
+        _kept_under.reset(token)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made in the block at its end, so that a stream piles none up."""

@@ -2,23 +2,32 @@
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from milepost.folders import Folder
+from milepost.operators.joins import lookup_join
 
 COMMIT = "commit"
 
 
+class Batch(NamedTuple):
+    """One micro-batch of one streaming application."""
+
+    application: str
+    number: int
+
+
 class CommitLog:
     """Files under ``<path>/commit=<n>/``, readable by any Spark reader as a partitioned table.
 
     A commit is written to a hidden folder and then renamed, so readers see all of it or none.
-    Streams use the batch id as its number, which makes a replayed batch harmless. Like Spark's
-    own checkpoints, this needs storage with an atomic rename.
+    A stream that owns a log numbers commits by batch, and streams that share one ``send``; either
+    makes a replayed batch harmless. Like Spark's own checkpoints, this needs an atomic rename.
     """
 
     def __init__(
@@ -36,6 +45,8 @@ class CommitLog:
         self._format = file_format
         self._options = dict(options or {})
         self._partition_by = list(partition_by) or None
+        self._newest: int | None = None
+        self._last_batches: dict[str, int] = {}
 
     def commits(self) -> list[int]:
         """The numbers of all commits, in rising order."""
@@ -45,27 +56,39 @@ class CommitLog:
         """The folder that holds a commit's files."""
         return f"{self.folder.path}/{COMMIT}={commit}"
 
-    def size(self, commits: Sequence[int]) -> int:
-        """Bytes held by the given commits."""
-        return sum(self.folder.size(f"{COMMIT}={commit}") for commit in commits)
+    def size(self, parts: Iterable[str]) -> int:
+        """Bytes held by the given subfolders."""
+        return sum(map(self.folder.size, parts))
 
     def append(
         self, rows: DataFrame, commit: int | None = None, empty_parts: Sequence[str] = ()
     ) -> None:
-        """Add rows as a commit, by default the next. If it exists, they are not even computed.
+        """Add rows as a commit, by default the next that is free. One that exists is left alone.
 
-        ``empty_parts`` names partition folders that the commit has even if no row falls in them.
+        ``empty_parts`` names subfolders that the commit has even if no row falls in them.
         """
-        if commit is None:
-            commit = max(self.commits(), default=-1) + 1
-        elif self.folder.find(f"{COMMIT}={commit}"):
+        if commit is not None and self.folder.exists(f"{COMMIT}={commit}"):
             return
         pending = f"_pending-{uuid.uuid4().hex}"
         writer = rows.to(self.schema).write.format(self._format).options(**self._options)
         writer.save(f"{self.folder.path}/{pending}", partitionBy=self._partition_by)
         for part in empty_parts:
             self.folder.create(f"{pending}/{part}")
-        self.folder.rename(pending, f"{COMMIT}={commit}")
+        for number in iter(self._next_commit, None) if commit is None else [commit]:
+            with suppress(FileExistsError):
+                self.folder.rename(pending, f"{COMMIT}={number}")
+                return
+
+    def send(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows as the next commit, marked with their batch, unless that batch is in already."""
+        if batch is None:
+            self.append(rows)
+        elif not self._holds(batch):
+            self.append(rows, empty_parts=[f"_batch-{batch.application}-{batch.number}"])
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys the log does not hold yet, so that a rerun adds nothing twice."""
+        self.append(lookup_join(rows, self.read().select(*keys), keys, "anti", match_nulls=True))
 
     def read(self) -> DataFrame:
         """The rows of all commits."""
@@ -98,36 +121,22 @@ class CommitLog:
         reader = self.spark.readStream.format(self._format).schema(self.schema)
         return reader.load(self.folder.path, recursiveFileLookup=True, **self._options)
 
-
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows as the newest version of a table, and return that version read back."""
-    versions = CommitLog(rows.sparkSession, path, rows.schema, file_format)
-    versions.append(rows)
-    return versions.read_latest()
-
-
-class DailyTable:
-    """A Parquet table laid out by its ``day`` column, in which a write replaces the days it covers.
-
-    Replaced files are no longer read but stay in place, so a failed rerun loses nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self._log = CommitLog(spark, path, schema, partition_by=["day"])
-
-    def replace_days(self, rows: DataFrame, covered: Iterable[date] = ()) -> None:
-        """Replace the days of the rows, and empty any other ``covered`` days.
-
-        Files are few and large: small days share a task, and a heavy day is split over several.
-        """
-        parts = [f"day={day}" for day in covered]
-        self._log.append(rows.hint("rebalance", "day"), empty_parts=parts)
-
-    def read(self) -> DataFrame:
-        """Each day as it was last written."""
-        newest: dict[str, int] = {}
-        for part in self._log.folder.find(f"{COMMIT}=*/day=*"):
-            commit, day = part.removeprefix(f"{COMMIT}=").split("/")
-            newest[day] = max(int(commit), newest.get(day, 0))
-        parts = [f"{COMMIT}={commit}/{day}" for day, commit in newest.items()]
-        return self._log.read_parts(parts).drop(COMMIT)
+    def _holds(self, batch: Batch) -> bool:
+        self._next_commit()
+        return batch.number <= self._last_batches.get(batch.application, -1)
+
+    def _next_commit(self) -> int:
+        """The first free number. Only the commits made since the last call are looked at."""
+        if self._newest is None or not self.folder.exists(f"{COMMIT}={self._newest}"):
+            self._newest = max(self.commits(), default=-1)
+            self._note_batches("*")
+        while self.folder.exists(f"{COMMIT}={self._newest + 1}"):
+            self._newest += 1
+            self._note_batches(str(self._newest))
+        return self._newest + 1
+
+    def _note_batches(self, commits: str) -> None:
+        for marker in self.folder.find(f"{COMMIT}={commits}/_batch-*"):
+            application, _, number = marker.partition("/_batch-")[2].rpartition("-")
+            known = self._last_batches.get(application, -1)
+            self._last_batches[application] = max(known, int(number))

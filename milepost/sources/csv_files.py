@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.sequences import BlockedWindow
-from milepost.schemas import CSV_DIALECT, SIGHTING_CSV, SIGHTING_FIELDS
+from milepost.records.sightings import with_csv_fields
+from milepost.schemas import CSV_DIALECT, SIGHTING_FIELDS
 from milepost.sources.commit_log import CommitLog
+from milepost.sources.versions import current_paths
 
 # A file whose fields may span lines is read by one task, so exports keep their files small.
 _EXPORT = {
@@ -15,6 +17,8 @@ _EXPORT = {
     "lineSep": "\n",
     "maxRecordsPerFile": "1000000",
 }
+# No quotes, and a separator that is no character of any text: each line is a single field.
+_WHOLE_LINES = {"sep": "\uffff", "quote": "\ufffe"}
 
 
 def csv_export(spark: SparkSession, path: str, schema: str) -> CommitLog:
@@ -31,10 +35,12 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_sightings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read devices' files by position, one sighting per line, whatever their headers say.
 
-    Empty and missing fields are null; further fields and blank lines are ignored.
+    Empty and missing fields are null; further fields and blank lines are ignored. Of a folder
+    that this library publishes versions to, only the newest is read, here and below.
     """
-    reader = spark.read.schema(SIGHTING_CSV).options(**CSV_DIALECT)
-    return reader.csv(path, header=header).toDF(*SIGHTING_FIELDS)
+    reader = spark.read.schema("line_text STRING").options(**_WHOLE_LINES)
+    lines = reader.csv(current_paths(spark, path), header=header)
+    return with_csv_fields(lines).select(*SIGHTING_FIELDS)
 
 
 def read_sighting_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +49,7 @@ def read_sighting_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines carry no time of their own. Each is stamped with its file's, plus a microsecond per line,
     so that two sightings of one plate keep separate keys.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(current_paths(spark, path), recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),

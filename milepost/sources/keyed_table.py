@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup_join
+from milepost.operators.joins import lookup_join, union_all
 from milepost.operators.ranking import first_per_key
 from milepost.sources.commit_log import COMMIT, CommitLog
+from milepost.sources.versions import DAY, DailyTable, Days, days_of, on_days
 
 DELETED = "deleted"
 COMPACT_AFTER = 30
 
 _BEFORE_ALL_COMMITS = -1
-# Changes must reach this share of the snapshot, so that a large table is not rewritten often.
+# Changes must reach this share of the days that they touch, so that these are not rewritten often.
 _COMPACTION_SHARE = 0.1
 
 
@@ -25,8 +26,9 @@ class KeyedTable:
     any other. Jobs that keep their state here read it ``before`` the batch they are processing, so
     a replayed batch starts from the same state as its first attempt.
 
-    Every ``compact_after`` commits, an upsert checks whether a new snapshot is due. With ``None``
-    that is left to ``compact``, which may run in another application while this one writes.
+    ``day`` derives a date from the key. The snapshot is laid out by it, so lookups and compaction
+    touch only the days concerned. Every ``compact_after`` commits, an upsert checks whether
+    compaction is due; with ``None`` that is left to ``compact``, which may run elsewhere.
     """
 
     def __init__(
@@ -35,51 +37,72 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        version: Sequence[str] = (),
+        version: Sequence[Column | str] = (),
         compact_after: int | None = COMPACT_AFTER,
+        day: Column | None = None,
     ):
-        self.changes = CommitLog(spark, f"{path}/changes", f"{schema}, {DELETED} BOOLEAN")
-        self.snapshots = CommitLog(spark, f"{path}/snapshots", self.changes.schema)
+        stored = f"{schema}, {DELETED} BOOLEAN, {DAY} DATE"
+        self.changes = CommitLog(spark, f"{path}/changes", stored)
+        self.snapshots = DailyTable(spark, f"{path}/snapshots", self.changes.schema)
         self._keys = keys
         self._version = version
         self._compact_after = compact_after
+        self._day = day
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys. Columns that they lack are null."""
-        lacking = [name for name in self.snapshots.schema.names if name not in rows.columns]
-        padded = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
-        self.snapshots.append(padded, _BEFORE_ALL_COMMITS)
-
-    def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Write rows under a rising commit number. Repeating a commit changes nothing."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        self.changes.append(rows, commit)
-        if self._compaction_is_due():
-            self.compact()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a commit."""
-        snapshot, changes = self._current_commits(before)
-        versions = self._versions(snapshot, changes)
-        return _live(self._winners(versions) if changes else versions)
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the rows that agree with ``wanted`` in its (key) columns."""
-        versions = self._versions(*self._current_commits(before))
-        found = lookup_join(versions, wanted.distinct(), wanted.columns, "semi", match_nulls=True)
-        return _live(self._winners(found))
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot; older snapshots and changes are not read again.
-
-        The snapshot is sorted by key, so that filters on the first key column skip most of it.
-        Deletions are kept, so that a retried older change cannot revive a key.
+        self.snapshots.replace_days(self._completed(rows), commit=_BEFORE_ALL_COMMITS)
+
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Write rows as a commit, by default the next. Repeating a commit changes nothing."""
+        self.changes.append(self._completed(rows), commit)
+        self._compact_if_due()
+
+    def read(self, before: int | None = None, days: Days | None = None) -> DataFrame:
+        """The table, or some of its days, as it is now or as it was before a commit.
+
+        Only changed keys are ranked; days without changes are read as they lie.
+        """
+        parts, commits = self._current(before, days)
+        changes = self._changed(commits, days)
+        if not parts:
+            return _live(self._winners(changes))
+        touched = self._days_of(changes) if commits else set()
+        rows = [self.snapshots.read_parts([parts[day] for day in parts.keys() - touched])]
+        if touched:
+            stored = self.snapshots.read_parts([parts[day] for day in parts.keys() & touched])
+            keys = changes.select(*self._keys)
+            contested = _matching(stored, keys, "semi").unionByName(changes)
+            rows += [_matching(stored, keys, "anti"), self._winners(contested)]
+        return _live(union_all(rows))
+
+    def lookup(
+        self, wanted: DataFrame, before: int | None = None, days: Days | None = None
+    ) -> DataFrame:
+        """Like ``read``, for the rows that agree with ``wanted`` in its (key) columns.
+
+        Only the days of the wanted keys are read. Name them if those columns do not tell.
         """
-        snapshot, changes = self._current_commits()
-        if changes:
-            merged = self._winners(self._versions(snapshot, changes))
-            self.snapshots.append(merged.orderBy(*self._keys), changes[-1])
+        parts, commits = self._current(before, days)
+        if days is None and parts:
+            days = self._days_of(wanted)
+        stored = self.snapshots.read_parts([part for day, part in parts.items() if day in days])
+        versions = stored.unionByName(self._changed(commits, days))
+        return _live(self._winners(_matching(versions, wanted, "semi")))
+
+    def compact(self, keep_deletions: bool = True) -> None:
+        """Rewrite the days that changed; their older files and the changes are not read again.
+
+        Deletions are kept by default, so that a retried older change cannot revive a key.
+        """
+        parts, commits = self._current()
+        if commits:
+            changes = self._changed(commits)
+            touched = self._days_of(changes)
+            stored = self.snapshots.read_parts([parts[day] for day in parts.keys() & touched])
+            merged = self._winners(stored.unionByName(changes))
+            kept = merged if keep_deletions else merged.where(~_is_deleted())
+            self.snapshots.replace_days(kept, touched, commits[-1])
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a replayed batch need, for their owner to remove."""
@@ -87,32 +110,56 @@ class KeyedTable:
         if len(snapshots) < 2:
             return []
         folded = [commit for commit in self.changes.commits() if commit <= snapshots[-2]]
-        return [*map(self.snapshots.path_of, snapshots[:-2]), *map(self.changes.path_of, folded)]
+        return [*self.snapshots.replaced(snapshots[-1]), *map(self.changes.path_of, folded)]
 
-    def _current_commits(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the changes made since."""
-        end = float("inf") if before is None else before
-        snapshot = [commit for commit in self.snapshots.commits() if commit < end][-1:]
-        start = max(snapshot, default=_BEFORE_ALL_COMMITS)
-        return snapshot, [commit for commit in self.changes.commits() if start < commit < end]
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        lacking = [name for name in self.changes.schema.names if name not in rows.columns]
+        return rows.withColumns({**dict.fromkeys(lacking, F.lit(None)), DAY: F.lit(self._day)})
 
-    def _compaction_is_due(self) -> bool:
-        if self._compact_after is None:
-            return False
-        snapshot, changes = self._current_commits()
-        stretches, left_over = divmod(len(changes), self._compact_after)
-        if left_over:
-            return False
-        estimate = stretches * self.changes.size(changes[-self._compact_after :])
-        return estimate >= _COMPACTION_SHARE * self.snapshots.size(snapshot)
+    def _days_of(self, rows: DataFrame) -> Days:
+        return {None} if self._day is None else days_of(rows, self._day)
 
-    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self.snapshots.read_commits(snapshot).unionByName(self.changes.read_commits(changes))
+    def _current(
+        self, before: int | None = None, days: Days | None = None
+    ) -> tuple[dict, list[int]]:
+        """The snapshot's folder for each day, and the commits made since the last compaction."""
+        end = float("inf") if before is None else before
+        compactions = [commit for commit in self.snapshots.commits() if commit < end]
+        start = max(compactions, default=_BEFORE_ALL_COMMITS)
+        parts = self.snapshots.current_parts(before) if compactions else {}
+        return (
+            {day: part for day, part in parts.items() if days is None or day in days},
+            [commit for commit in self.changes.commits() if start < commit < end],
+        )
+
+    def _changed(self, commits: Sequence[int], days: Days | None = None) -> DataFrame:
+        changes = self.changes.read_commits(commits)
+        return changes if days is None else changes.where(on_days(days))
+
+    def _compact_if_due(self) -> None:
+        if self._compact_after is None:
+            return
+        parts, commits = self._current()
+        stretches, left_over = divmod(len(commits), self._compact_after)
+        if stretches and not left_over:
+            recent = commits[-self._compact_after :]
+            touched = parts.keys() & self._days_of(self._changed(recent))
+            changed = stretches * self.changes.size(f"{COMMIT}={commit}" for commit in recent)
+            if changed >= _COMPACTION_SHARE * self.snapshots.size(parts[day] for day in touched):
+                self.compact()
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         newest_first = [F.desc(name) for name in (*self._version, COMMIT)]
         return first_per_key(versions, self._keys, newest_first)
 
 
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup_join(rows, keys.distinct(), keys.columns, how, match_nulls=True)
+
+
+def _is_deleted() -> Column:
+    return F.col(DELETED).eqNullSafe(True)
+
+
 def _live(winners: DataFrame) -> DataFrame:
-    return winners.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, COMMIT)
+    return winners.where(~_is_deleted()).drop(DELETED, DAY, COMMIT)

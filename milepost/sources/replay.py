@@ -1,7 +1,7 @@
 """Feeding a recorded table to a streaming job in arrival order, for backfills and drills."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,30 +10,32 @@ from pyspark.sql import functions as F
 from milepost.folders import Folder
 from milepost.functions.numbers import whole_quotient
 from milepost.scratch import scratch_folder
-from milepost.sources.streams import read_folder_stream
+from milepost.sources.streams import Channel
 
 MIN_SLICES = 2
 ROWS_PER_SLICE = 200_000_000
 
-# Small row groups let every core take a share of a slice, however few files it has.
-_ROW_GROUP_BYTES = 2 * 2**20
-
 
 class Replay:
-    """A table cut into slices of time, which are let into a stream one after another.
+    """A table cut into slices of time, which are let into ``stream`` one after another.
 
-    The table is copied once, without a shuffle. ``slice_no`` numbers the slices from 0.
+    The table is copied once, without a shuffle. ``slice_of`` numbers an instant's slice from 0;
+    instants before the first slice or after the last belong to those.
     """
 
-    def __init__(self, table: DataFrame, slice_no: Column, slices: int):
-        spark = table.sparkSession
-        self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        self._slices = slices
+    def __init__(
+        self, table: DataFrame, time: str, slice_of: Callable[[Column], Column], slices: int
+    ):
+        self._table, self._slice_of, self._slices = table, slice_of, slices
         self._released = 0
-        writer = table.withColumn("slice", slice_no).write.partitionBy("slice")
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder.path}/held")
+        self._companions: list[Replay] = []
+        self._folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "replay"))
+        self._inbox = f"{self._folder.path}/inbox"
+        number = F.greatest(F.lit(0), F.least(slice_of(F.col(time)), F.lit(slices - 1)))
+        writer = table.withColumn("slice", number).write.partitionBy("slice")
+        writer.parquet(f"{self._folder.path}/held")
         self._folder.create("inbox")
-        self.stream = read_folder_stream(spark, f"{self._folder.path}/inbox", table.schema.toDDL())
+        self.stream = Channel.folder(self._inbox).read(table.sparkSession, table.schema.toDDL())
 
     @classmethod
     def evenly(cls, table: DataFrame, time: str, slices: int = MIN_SLICES) -> "Replay":
@@ -41,23 +43,39 @@ class Replay:
         instant = F.unix_micros(time)
         first, last, rows = table.agg(F.min(instant), F.max(instant), F.count("*")).first()
         if not rows:
-            return cls(table, F.lit(0), 0)
+            return cls(table, time, lambda at: F.lit(0), 0)
         slices = max(slices, math.ceil(rows / ROWS_PER_SLICE))
-        return cls(table, whole_quotient(instant - first, (last - first) // slices + 1), slices)
+        width = (last - first) // slices + 1
+        return cls(table, time, lambda at: whole_quotient(F.unix_micros(at) - first, width), slices)
 
     @classmethod
     def cut_at(cls, table: DataFrame, time: str, cuts: Sequence[datetime]) -> "Replay":
         """Start a new slice at each of the given instants."""
-        passed = [(F.col(time) >= F.lit(cut)).cast("int") for cut in cuts]
-        return cls(table, sum(passed, F.lit(0)), len(cuts) + 1)
+
+        def cuts_passed(at: Column) -> Column:
+            return sum([(at >= F.lit(cut)).cast("int") for cut in cuts], F.lit(0))
+
+        return cls(table, time, cuts_passed, len(cuts) + 1)
+
+    def alongside(self, table: DataFrame, time: str) -> "Replay":
+        """Cut another table at the same instants; each of its slices is let in just before ours."""
+        self._companions.append(Replay(table, time, self._slice_of, self._slices))
+        return self._companions[-1]
 
     def release(self) -> None:
         """Let the next slice, if it holds anything, into the stream."""
+        for companion in self._companions:
+            companion.release()
         held = f"held/slice={self._released}"
-        if self._folder.find(held):
+        if self._folder.exists(held):
             self._folder.rename(held, f"inbox/{self._released}")
         self._released += 1
 
+    def released(self) -> DataFrame:
+        """The rows that have been let in so far, as a table."""
+        reader = self._table.sparkSession.read.schema(self._table.schema)
+        return reader.parquet(self._inbox, recursiveFileLookup=True)
+
     def __iter__(self) -> Iterator[DataFrame]:
         """Yield the stream once after each remaining slice has been let in."""
         while self._released < self._slices:

@@ -1,77 +1,109 @@
-"""Message streams in and out: folders of files, or a Kafka broker."""
+"""Message streams in and out, through any of Spark's data sources."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from milepost.schemas import MESSAGE
-from milepost.sources.commit_log import CommitLog
+from milepost.sources.commit_log import Batch, CommitLog
 
-_MAX_PARTITIONS = 2**16
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text")
+# By default, the text formats would cut instants to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# How one Kafka topic's records make messages. Devices publish under their own name as key.
+KAFKA_MESSAGES = {
+    "message_id": "offset * 65536 + partition",
+    "shard_id": "concat_ws('-', topic, partition)",
+    "client_id": "key",
+    "arrived_at": "timestamp",
+    "payload": "value",
+}
 
 
 class MessageSink(Protocol):
-    """Where a job sends rows that have a ``key`` and a ``value``; a ``CommitLog`` is one."""
+    """Where a job sends messages; a ``CommitLog`` is one."""
 
-    def append(self, rows: DataFrame, commit: int | None = None) -> None: ...
+    def send(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
 
 
 @dataclass(frozen=True)
-class BrokerSink:
-    """Sends messages from the executors through a Spark connector, at least once."""
+class Channel:
+    """A stream as Spark reaches it: a ``format``, its ``options``, and its own column names.
 
+    A file format needs the option ``path``. ``columns`` maps the library's names to the stream's,
+    where they differ. For reading from a connector, which brings its own schema, these may also be
+    SQL expressions.
+    """
+
+    format: str
     options: Mapping[str, str]
-    connector: str = "kafka"
-
-    def append(self, rows: DataFrame, commit: int | None = None) -> None:
-        writer = rows.select("key", "value").write.format(self.connector)
-        writer.options(**self.options).save(mode="append")
-
-
-def message_sink(
-    spark: SparkSession, stream: str, endpoint: str | None, schema: str
-) -> MessageSink:
-    """A topic if a broker's endpoint is given, else a folder that keeps the schema's columns."""
-    if endpoint is None:
-        return CommitLog(spark, stream, schema)
-    return BrokerSink({"kafka.bootstrap.servers": endpoint, "topic": stream})
-
-
-def read_folder_stream(
-    spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Follow the Parquet files that appear anywhere beneath a folder."""
-    reader = spark.readStream.schema(schema).options(**(options or {}))
-    return reader.parquet(path, recursiveFileLookup=True)
-
-
-def read_messages(
-    spark: SparkSession,
-    stream: str,
-    endpoint: str | None = None,
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Follow all shards of a stream: a topic if a broker's endpoint is given, else a folder."""
-    if endpoint is None:
-        return read_folder_stream(spark, stream, MESSAGE, options)
-    chosen = {
-        "kafka.bootstrap.servers": endpoint,
-        "subscribe": stream,
-        "startingOffsets": "earliest",
-        **(options or {}),
-    }
-    return from_broker_records(spark.readStream.format("kafka").options(**chosen).load())
-
-
-def from_broker_records(records: DataFrame) -> DataFrame:
-    """Give one topic's records the message layout. Devices publish under their own name as key."""
-    return records.select(
-        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("message_id"),
-        F.concat_ws("-", "topic", "partition").alias("shard_id"),
-        F.col("key").cast("string").alias("client_id"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("value").alias("payload"),
-    )
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def folder(cls, path: str) -> "Channel":
+        """Parquet files anywhere beneath a folder."""
+        return cls("parquet", {"path": path})
+
+    @classmethod
+    def from_topic(cls, servers: str, topic: str) -> "Channel":
+        """Device messages from all partitions of a Kafka topic."""
+        options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
+        return cls("kafka", {**options, "subscribe": topic}, KAFKA_MESSAGES)
+
+    @classmethod
+    def to_topic(cls, servers: str, topic: str) -> "Channel":
+        """A Kafka topic that takes device messages or alerts."""
+        options = {"kafka.bootstrap.servers": servers, "topic": topic}
+        return cls("kafka", options, {"client_id": "key", "payload": "value"})
+
+    def read(self, spark: SparkSession, schema: str = MESSAGE) -> DataFrame:
+        """Follow the stream, as rows of the schema."""
+        reader = spark.readStream.format(self.format)
+        if self.format in FILE_FORMATS:
+            reader = reader.schema(self._outside(schema)).option("recursiveFileLookup", True)
+        return self.conform(reader.options(**self.options).load(), schema)
+
+    def conform(self, records: DataFrame, schema: str = MESSAGE) -> DataFrame:
+        """Give the stream's own records the names and types of the schema."""
+        source = F.col if self.format in FILE_FORMATS else F.expr
+        found = [source(each.name).cast(each.dataType) for each in self._outside(schema)]
+        return records.select(*found).toDF(*StructType.fromDDL(schema).names)
+
+    def sink(self, spark: SparkSession, schema: str = MESSAGE) -> MessageSink:
+        """Send rows of the schema: to files exactly once, through a connector at least once."""
+        names, outside = StructType.fromDDL(schema).names, self._outside(schema)
+        if self.format not in FILE_FORMATS:
+            return _Renaming(names, outside.names, _Connector(self))
+        options = {**_EXACT_TIMES, **self.options}
+        log = CommitLog(spark, options.pop("path"), outside, self.format, options)
+        log.folder.create()
+        return _Renaming(names, outside.names, log)
+
+    def _outside(self, schema: str) -> StructType:
+        renamed = [
+            StructField(self.columns.get(column.name, column.name), column.dataType)
+            for column in StructType.fromDDL(schema)
+        ]
+        return StructType(renamed)
+
+
+@dataclass(frozen=True)
+class _Renaming:
+    names: list[str]
+    new_names: list[str]
+    target: MessageSink
+
+    def send(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.target.send(rows.select(*self.names).toDF(*self.new_names), batch)
+
+
+@dataclass(frozen=True)
+class _Connector:
+    channel: Channel
+
+    def send(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        rows.write.format(self.channel.format).options(**self.channel.options).save(mode="append")

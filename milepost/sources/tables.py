@@ -4,39 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.folders import Folder
-from milepost.schemas import REGISTRY, REGISTRY_FIELDS, TABLES
-from milepost.sources.commit_log import CommitLog
+from milepost.schemas import REGISTRY_FIELDS, TABLES
 from milepost.sources.replay import Replay
+from milepost.sources.versions import current_paths
 
 _ARRIVAL_TIMES = {
     "reading_messages": "arrived_at",
     "alert_envelopes": "received_at",
     "change_envelopes": "received_at",
 }
-# The tables of raw text, with their row ids. They compress so well that a few megabytes, which
-# Spark would not split, take seconds to parse.
-_RAW_TABLES = {
-    "reading_messages": "message_id",
-    "alert_envelopes": "envelope_id",
-    "change_envelopes": "envelope_id",
-    "archive_objects": "object_id",
-}
-_SMALLEST_SPLIT, _WORTH_A_TASK = 4 * 2**20, 2**17
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a directory, against its declared schema.
-
-    Raw text that would leave cores idle is spread over them; a large table is never shuffled here.
-    """
-    table = spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _RAW_TABLES:
-        size = Folder(spark, folder).size(f"{name}.parquet")
-        if 2 * _WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT:
-            return table.repartition(min(cores, size // _WORTH_A_TASK), _RAW_TABLES[name])
-    return table
+    """Read ``<folder>/<name>.parquet``, a file or a directory, against its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def replay_table(spark: SparkSession, folder: str, name: str) -> Replay:
@@ -53,8 +34,6 @@ def read_registry(spark: SparkSession, source: str, options: Mapping[str, str])
     this library publishes versions to, only the newest is read.
     """
     if "path" in options:
-        versions = CommitLog(spark, options["path"], REGISTRY)
-        if commits := versions.commits():
-            options = {**options, "path": versions.path_of(commits[-1])}
+        options = {**options, "path": current_paths(spark, options["path"])[0]}
     table = spark.read.format(source).options(**options).load()
     return table.select(*REGISTRY_FIELDS).toDF(*REGISTRY_FIELDS)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.records.readings import clock_day
 from milepost.schemas import PLATE, READING_FIELDS, STREAM_ORDER, VIOLATION, VIOLATION_KEY
-from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.commit_log import Batch
+from milepost.sources.keyed_table import COMPACT_AFTER, KeyedTable
 
 _SCHEMA = f"{VIOLATION}, message_id BIGINT, shard_id STRING, arrived_at TIMESTAMP, stray_id BIGINT"
 
@@ -13,16 +15,18 @@ class ViolationTable(KeyedTable):
     """Violations keyed by plate and ``iottimestamp``; the last in stream order wins.
 
     A violation that lacks either is keyed by its message as well, so it is kept but never merged.
-    The table is large, so by default upserts do not stop to compact it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int | None = COMPACT_AFTER):
         keys = (*VIOLATION_KEY, "stray_id")
-        super().__init__(spark, path, _SCHEMA, keys, STREAM_ORDER, compact_after)
+        super().__init__(spark, path, _SCHEMA, keys, STREAM_ORDER, compact_after, clock_day())
 
-    def upsert(self, rows: DataFrame, commit: int) -> None:
+    def record(self, violations: DataFrame, batch: Batch) -> None:
+        """Upsert a stream's batch exactly once, however many applications share the table."""
         lacks_key = F.col(PLATE).isNull() | F.col("iottimestamp").isNull()
-        super().upsert(rows.withColumn("stray_id", F.when(lacks_key, F.col("message_id"))), commit)
+        keyed = violations.withColumn("stray_id", F.when(lacks_key, F.col("message_id")))
+        self.changes.send(self._completed(keyed), batch)
+        self._compact_if_due()
 
     def violations(self) -> DataFrame:
         """The current rows, without the columns that trace them to their messages."""

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.schemas import TABLES
-from milepost.sources.streams import read_folder_stream
+from milepost.sources.streams import Channel
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -115,7 +115,7 @@ class Inbox:
         self.folder = folder / table
         self.folder.mkdir()
         self._table = table
-        self.stream = read_folder_stream(spark, str(self.folder), TABLES[table])
+        self.stream = Channel.folder(str(self.folder)).read(spark, TABLES[table])
 
     def add(self, *rows: tuple) -> DataFrame:
         hidden = self.folder / "_incoming"

@@ -27,6 +27,26 @@ def test_bare_numbers_are_read_as_written(spark):
     assert rows_of(found) == [(0, "1e2", None), (1, "76.20", 76), (2, "-0", 0), (3, None, None)]
 
 
+def test_nested_values_gain_no_quotes(spark):
+    payload = b'{"longitude":{"longitude":-104.5,"latitude":38.5},"city":"[a] 1.50","speed":80.50}'
+    parsed = readings.wire_readings(with_payloads(spark, payload))
+    found = parsed.select("longitude", "city", "speed")
+    assert rows_of(found) == [('{"longitude":-104.5,"latitude":38.5}', "[a] 1.50", "80.50")]
+
+
+def test_violating_plates_keep_repeats_and_nulls(spark):
+    rows = [builders.message(n, licensePlate=plate) for n, plate in enumerate(["A", "A", None])]
+    violations = readings.find_violations(builders.frame(spark, "reading_messages", rows))
+    assert rows_of(readings.violating_plates(violations)) == [("A",), ("A",), (None,)]
+
+
+def test_files_whose_ids_differ_only_in_high_bits_get_different_message_ids(spark):
+    files = [1 << bit for bit in range(33, 63)]
+    lines = [(file, line, builders.START, ",,,,,") for file in files for line in (1, 2**31 - 1)]
+    messages = sightings.with_message(builders.frame(spark, "sighting_lines", lines))
+    assert messages.select("message_id").distinct().count() == len(lines)
+
+
 def test_a_payload_cut_anywhere_gives_seven_nulls(spark):
     whole = builders.message(0, extra={"a": [1, {"b": 2}]})[-1]
     messages = with_payloads(spark, *[whole[:end] for end in range(len(whole))])

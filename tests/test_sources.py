@@ -1,5 +1,6 @@
 """Tables, files and streams. All rows are made up."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,15 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from milepost import scratch
+from milepost.folders import Folder
 from milepost.records import registry
-from milepost.schemas import MESSAGE, REGISTRY
+from milepost.schemas import MESSAGE, REGISTRY, VIOLATION_KEY
 from milepost.session import default_settings
-from milepost.sources import streams
-from milepost.sources.commit_log import CommitLog, DailyTable, publish
+from milepost.sources.commit_log import Batch, CommitLog
 from milepost.sources.csv_files import read_sighting_lines, read_sightings
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.replay import Replay
-from milepost.sources.tables import read_registry
+from milepost.sources.streams import Channel
+from milepost.sources.tables import read_registry, read_table
+from milepost.sources.versions import DailyTable, publish
+from milepost.sources.violation_table import ViolationTable
 from tests import builders
 from tests.comparison import physical_plan, rows_of
 
@@ -50,6 +54,30 @@ def test_a_commit_is_written_once(spark, tmp_path):
     assert rows_of(log.read_latest()) == [(7,)]
 
 
+def test_writers_that_share_a_log_lose_no_batch_and_repeat_none(spark, tmp_path):
+    one, other, restarted = (CommitLog(spark, str(tmp_path), "id BIGINT") for _ in range(3))
+    one.send(spark.range(0, 1), Batch("a", 0))
+    other.send(spark.range(1, 2), Batch("b", 0))
+    one.send(spark.range(2, 3), Batch("a", 1))
+    for log in (one, other, restarted):
+        log.send(spark.range(2, 3), Batch("a", 1))
+        log.send(spark.range(1, 2), Batch("b", 0))
+    assert rows_of(one.read()) == [(0,), (1,), (2,)]
+
+
+def test_a_writer_that_loses_the_race_for_a_number_takes_the_next(spark, tmp_path, monkeypatch):
+    slow, quick = (CommitLog(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+
+    def overtaken(folder, child, target):
+        monkeypatch.undo()
+        quick.append(spark.range(1))
+        folder.rename(child, target)
+
+    monkeypatch.setattr(Folder, "rename", overtaken)
+    slow.append(spark.range(1, 2))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 1)]
+
+
 def test_a_failed_commit_leaves_nothing_to_read(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path), "id BIGINT")
     failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("cut short")))
@@ -103,6 +131,35 @@ def test_tables_compact_by_themselves_and_name_what_is_superseded(spark, tmp_pat
     assert table.superseded() == [table.changes.path_of(0), table.changes.path_of(2)]
 
 
+@pytest.mark.parametrize("days", [3, 30])
+def test_a_batch_reads_and_rewrites_only_its_own_days(spark, tmp_path, days):
+    rows = [(builders.stamp(builders.at(days=day)), "AB-123") for day in range(days)]
+    table = ViolationTable(spark, str(tmp_path))
+    table.load(builders.frame(spark, "stored_violations", [*rows, ("noon", "AB-123")]))
+    batch = builders.frame(spark, "stored_violations", [(*rows[1], "new"), ("noon", "AB-123")])
+
+    found = table.lookup(batch.select(*VIOLATION_KEY))
+    assert len(found.inputFiles()) == found.count() == 2
+    table.upsert(batch, 0)
+    pushed = physical_plan(table.lookup(batch.select(*VIOLATION_KEY))).split("PushedFilters")[-1]
+    assert "day,2024-03-05" in pushed
+    # The days without changes are the first branch of the plan: a scan, with no shuffle or sort.
+    untouched = physical_plan(table.read()).split("Scan parquet")[0]
+    assert "Union" in untouched and not re.search("Exchange|Sort|Window|Join", untouched)
+    table.compact()
+    assert len(list(tmp_path.glob("snapshots/commit=0/day=*"))) == 2
+    assert [row.longitude for row in table.read().collect()].count(None) == days
+
+
+def test_tables_are_read_without_a_shuffle_whatever_their_size(spark, large_tables):
+    assert "Exchange" not in physical_plan(read_table(spark, large_tables, "reading_messages"))
+
+
+def test_a_line_of_very_many_fields_gives_its_first_six(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(2 * ['P,1,2,"a,b",N,80' + ',"x"' * 300_000]))
+    assert rows_of(read_sightings(spark, str(tmp_path))) == [("P", "1", "2", "a,b", "N", "80")]
+
+
 def test_sightings_are_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         'speed,b\r\nP1,1,2,"Alton, ""Old""",N\\,80,more\r\n\r\n P2,""\r\n'
@@ -148,16 +205,18 @@ def test_broker_records_become_messages_with_distinct_ids(spark):
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     )
     records = [(b"cam", b"{}", "in", shard, n, builders.START) for shard in (0, 1) for n in (0, 1)]
-    messages = streams.from_broker_records(builders.frame(spark, layout, records))
+    messages = Channel.from_topic("broker", "in").conform(builders.frame(spark, layout, records))
     assert messages.dtypes == builders.frame(spark, MESSAGE, []).dtypes
     assert messages.select("message_id").distinct().count() == 4
     assert {row[1:3] for row in rows_of(messages)} == {("in-0", "cam"), ("in-1", "cam")}
 
 
-def test_broker_sink_hands_key_and_value_to_its_connector(spark, tmp_path):
-    sink = streams.BrokerSink({"path": str(tmp_path)}, connector="parquet")
-    sink.append(builders.frame(spark, "n INT, key STRING, value BINARY", [(1, "k", b"v")]))
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [("k", b"v")]
+def test_a_connector_is_handed_the_columns_under_its_own_names(spark, tmp_path):
+    # Named by its class, Parquet counts as a connector and stands in for a broker's.
+    connector = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
+    channel = Channel(connector, {"path": str(tmp_path)}, Channel.to_topic("broker", "out").columns)
+    channel.sink(spark).send(builders.frame(spark, MESSAGE, [(1, "s", "k", None, b"v")]))
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("key", "value")) == [("k", b"v")]
 
 
 def test_replay_lets_in_all_rows_in_order_of_time(spark, tmp_path):
