@@ -1,11 +1,11 @@
-"""Running aggregates in Spark's state store, whose changed rows are upserted after each batch."""
+"""Running aggregates, whose changed rows are upserted after each batch."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.times import micros, micros_between
+from milepost.functions.times import HOUR, micros, micros_between, utc_day, window_start
 from milepost.operators.columns import with_column_once
 from milepost.records.readings import clock_time, is_speeding, parse_readings, timed
 from milepost.schemas import PLATE, STREAM_ORDER, VIOLATION
@@ -13,9 +13,6 @@ from milepost.streaming.job import StreamJob
 
 PUNCTUALITY = timedelta(minutes=10)
 
-# How far the reading of one shard may fall behind that of the others.
-_SHARD_LAG = timedelta(hours=6)
-
 
 def is_punctual() -> Column:
     """Whether a reading arrived within ``PUNCTUALITY`` of its device time, either way."""
@@ -39,54 +36,51 @@ class RunningAggregate(StreamJob):
         self.table.upsert(batch, batch_id)
 
 
-class CityWindows(RunningAggregate):
-    """Hourly counts of punctual readings per city, by device time.
+class CityWindows(StreamJob):
+    """Keeps in ``table`` the hourly counts of punctual readings per city, by device time.
 
-    A punctual reading is at most twice ``PUNCTUALITY`` older than any that came before it, so the
-    watermark frees old windows without ever dropping one. ``StrayReadings`` keeps the rest.
+    Each batch is added to the stored windows that it touches. There is no watermark, so a punctual
+    reading counts however far its shard lags. All others go to ``strays``: untimed, late or early.
     """
 
-    schema = (
-        "window_start TIMESTAMP, state STRING, city STRING, "
-        "readings BIGINT, violations BIGINT, max_speed INT"
-    )
-    keys = ("window_start", "state", "city")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        delay = 2 * PUNCTUALITY + _SHARD_LAG
-        return (
-            timed(parse_readings(stream))
-            .where(is_punctual())
-            .withWatermark("clocked_at", f"{micros(delay)} microseconds")
-            .groupBy(F.window("clocked_at", "1 hour"), "state", "city")
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(is_speeding()).alias("violations"),
-                F.max("speed").alias("max_speed"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
-
-
-class StrayReadings(StreamJob):
-    """Appends the readings that are not punctual to ``readings``: untimed, late or early ones."""
+    _KEYS = ("window_start", "state", "city")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.table = self._table(
+            "table",
+            "window_start TIMESTAMP, state STRING, city STRING, "
+            "readings BIGINT, violations BIGINT, max_speed INT",
+            self._KEYS,
+            day=utc_day("window_start"),
+        )
         origin = "message_id BIGINT, client_id STRING, arrived_at TIMESTAMP"
-        self.readings = self._log("readings", f"{origin}, {VIOLATION}, reason STRING")
+        self.strays = self._log("strays", f"{origin}, {VIOLATION}, reason STRING")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = with_column_once(parse_readings(stream), "clocked_at", clock_time())
         reason = (
-            F.when(F.isnull("clocked_at"), "untimed")
+            F.when(is_punctual(), None)
+            .when(F.isnull("clocked_at"), "untimed")
             .when(F.col("clocked_at") < F.col("arrived_at"), "late")
             .otherwise("early")
         )
-        return readings.where(~is_punctual().eqNullSafe(True)).withColumn("reason", reason)
+        return readings.withColumn("reason", reason)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.append(batch, batch_id)
+        fresh = batch.where(F.isnull("reason")).select(
+            window_start("clocked_at", HOUR).alias("window_start"),
+            "state",
+            "city",
+            F.lit(1).alias("readings"),
+            is_speeding().eqNullSafe(True).cast("int").alias("violations"),
+            F.col("speed").alias("max_speed"),
+        )
+        stored = self.table.lookup(fresh.select(*self._KEYS), before=batch_id)
+        windows = fresh.unionByName(stored).groupBy(*self._KEYS)
+        totals = [F.sum(name).alias(name) for name in ("readings", "violations")]
+        self.table.upsert(windows.agg(*totals, F.max("max_speed").alias("max_speed")), batch_id)
+        self.strays.append(batch.dropna(subset="reason"), batch_id)
 
 
 class SlidingStateSpeed(RunningAggregate):

@@ -10,6 +10,7 @@ from milepost.operators.intervals import count_nearby, time_range
 from milepost.operators.joins import lookup_join, union_all
 from milepost.records.alerts import valid_alerts
 from milepost.records.changes import INSERT, complete_changes
+from milepost.records.readings import clock_day
 from milepost.schemas import VIOLATION_KEY
 from milepost.scratch import cached
 from milepost.streaming.job import StreamJob
@@ -46,6 +47,7 @@ class AlertStoreMatch(StreamJob):
             "events",
             f"{_RECORD}, received_at TIMESTAMP, is_alert BOOLEAN",
             [*_EVENT_FIELDS, "is_alert"],
+            day=clock_day(),
         )
         self._reach = reach
 

@@ -1,16 +1,13 @@
 """The main job: from device messages to stored violations and alerts."""
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.records import edits, registry
 from milepost.records.alerts import ALERT_MESSAGE_SCHEMA, encode_alerts
 from milepost.records.readings import SPEED_LIMIT, find_violations
-from milepost.schemas import ALERT_FIELDS, DRIVER, DRIVER_FIELDS, STREAM_ORDER, VIOLATION
-from milepost.sources.commit_log import CommitLog
+from milepost.schemas import ALERT_FIELDS, DRIVER, STREAM_ORDER, VIOLATION
 from milepost.sources.streams import MessageSink
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.job import StreamJob
@@ -37,37 +34,7 @@ class ViolationRecorder(StreamJob):
         return find_violations(stream, self.limit)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, self.first_commit + batch_id)
-
-    def skip_backlog(self, stream: DataFrame) -> None:
-        """Move a new application to the tip of the stream, without reading what lies before.
-
-        Once a position is recorded this does nothing, so messages from a downtime are still read.
-        """
-        # An empty stream leaves no position, hence the marker.
-        marker = "backlog-skipped"
-        if self.checkpoint.find(marker) or self.last_batch() >= 0:
-            return
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None)
-        writer = writer.option("checkpointLocation", self.checkpoint.path)
-        writer.trigger(availableNow=True).start().awaitTermination()
-        self.checkpoint.create(marker)
-
-    @cached_property
-    def first_commit(self) -> int:
-        """The commit number of batch 0, fixed with the checkpoint.
-
-        Batch ids start over with every checkpoint. Numbering on from the outputs' last commit
-        keeps an application that takes over a table from mistaking its batches for replays.
-        """
-        if recorded := self.checkpoint.find("first-commit-*"):
-            return int(recorded[0].removeprefix("first-commit-"))
-        last = max((commit for log in self._shared_logs() for commit in log.commits()), default=-1)
-        self.checkpoint.create(f"first-commit-{last + 1}")
-        return last + 1
-
-    def _shared_logs(self) -> list[CommitLog]:
-        return [self.table.changes, self.table.snapshots]
+        self.table.record(batch, self.identify(batch_id))
 
 
 class SpeedingAlerts(ViolationRecorder):
@@ -96,15 +63,11 @@ class SpeedingAlerts(ViolationRecorder):
         super().write(batch, batch_id)
         drivers = registry.concerning(self._load_registry(), batch)
         alerts = registry.match_first_driver(batch, drivers)
-        self.alerts.append(encode_alerts(alerts), self.first_commit + batch_id)
+        self.alerts.send(encode_alerts(alerts), self.identify(batch_id))
         if self._preview:
             shown = registry.with_first_driver(batch, drivers).orderBy(*STREAM_ORDER)
             shown.select(*ALERT_FIELDS).show(self._preview, truncate=False)
 
-    def _shared_logs(self) -> list[CommitLog]:
-        folders = [self.alerts] if isinstance(self.alerts, CommitLog) else []
-        return super()._shared_logs() + folders
-
 
 class LiveRegistryAlerts(StreamJob):
     """Alerts whoever held the plate when each message arrived, going by the registry's edit log.
@@ -129,12 +92,7 @@ class LiveRegistryAlerts(StreamJob):
         return find_violations(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        changes = registry.concerning(self._load_changes(), batch)
-        edited = edits.with_edit_in_force(batch, changes, "arrived_at", ["message_id"])
-        drivers = registry.concerning(self._load_registry(), batch)
-        known = registry.with_first_driver(edited, drivers)
-        driver = F.when(F.isnotnull("change_id"), F.col("new_driver")).when(
-            F.col("matched"), F.struct(*DRIVER_FIELDS)
+        known = edits.with_driver_in_force(
+            batch, self._load_registry(), self._load_changes(), "arrived_at", ["message_id"]
         )
-        alerted = known.withColumn("driver", driver).dropna(subset="driver")
-        self.alerts.append(alerted.drop(*DRIVER_FIELDS).select("*", "driver.*"), batch_id)
+        self.alerts.append(known.where("matched"), batch_id)

@@ -1,264 +1,238 @@
-"""Scoring each device's traffic, hour by hour, against what it has shown so far.
+"""Scoring each device's traffic, hour by hour, against what it has shown lately.
 
-Two jobs are chained. ``HourlyTraffic`` reduces the messages to one row per device and hour, so the
-busiest device weighs no more than any other when ``AnomalyScores`` walks through its hours.
+Messages are reduced to totals per device and hour, so the busiest device weighs no more than any
+other. An hour's scores depend only on the totals before it. A message of any age therefore corrects
+its own hour and those after it, and where batches are cut never changes the result.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
-from typing import NamedTuple
+from datetime import date, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from milepost.functions.times import HOUR, window_index
+from milepost.functions.times import HOUR, micros, utc_day, window_index
 from milepost.records.passes import has_plausible_speed
 from milepost.records.readings import parse_readings
 from milepost.schemas import DEVICE
+from milepost.scratch import cached
 from milepost.streaming.job import StreamJob
 
 ALARM_SCORE = 4.5
 STUCK_READINGS = 8
-WARM_UP_HOURS = 72
-# A device that stays silent this long is forgotten, and counts as new if it ever returns.
-RETIREMENT_HOURS = 28 * 24
+RETIRED = "retired"
 
-_HALF_LIFE_HOURS = 14 * 24
-_FADE = 0.5 ** (1 / _HALF_LIFE_HOURS)
 # A first guess at an hour's volume weighs as much as this many messages really seen.
 _PRIOR_MESSAGES = 3.0
 # How far mean speeds wander from hour to hour even in normal traffic.
 _SPEED_DRIFT = 2.5
 _MIN_SPEEDS = 10
-_HOUR_MILLIS = 3_600_000
+_SUMS = ("messages", "speeds", "speed_sum", "speed_squares")
+_SCORES = ("expected_messages", "mean_speed", "expected_speed", "volume_score", "speed_score")
+_SCHEMA = (
+    f"client_id STRING, hour BIGINT, {' BIGINT, '.join(_SUMS)} BIGINT, slowest INT, fastest INT, "
+    f"{' DOUBLE, '.join(_SCORES)} DOUBLE, warming_up BOOLEAN, finding STRING, latest_hour BIGINT"
+)
 
 
-class Traffic(NamedTuple):
-    """What one device sent in one hour."""
-
-    messages: int = 0
-    speeds: int = 0
-    mean_speed: float = math.nan
-    speed_variance: float = math.nan
+class AnomalyScores(StreamJob):
+    """Keeps a scored row for every hour of every device, by arrival; see ``scores``.
 
+    A device is compared with its last ``memory``. After a silence of that length nothing of it is
+    left to compare with: its last row says ``retired``, and it counts as new if it returns. While
+    it is younger than ``warm_up`` it is scored, but its scores raise no finding.
 
-@dataclass
-class DeviceProfile:
-    """A device's normal traffic, as sums in which each hour fades with a half-life of two weeks."""
+    A batch reads the remembered hours of the devices in it, or of all when a new hour has begun.
+    """
 
-    SCHEMA = (
-        "first_hour BIGINT, next_hour BIGINT, slot_hours ARRAY<DOUBLE>, "
-        "slot_messages ARRAY<DOUBLE>, hours DOUBLE, messages DOUBLE, squared_errors DOUBLE, "
-        "speeds DOUBLE, speed_sum DOUBLE, speed_squares DOUBLE, "
-        "silent_hours BIGINT, missed DOUBLE, last_speed DOUBLE, repeats BIGINT"
-    )
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        memory: timedelta = timedelta(weeks=4),
+        warm_up: timedelta = timedelta(days=3),
+    ):
+        super().__init__(spark, folder)
+        self._hours = self._table("hours", _SCHEMA, [DEVICE, "hour"], day=utc_day(_hour_start()))
+        self._memory, self._warm_up = memory // HOUR, warm_up // HOUR
 
-    first_hour: int
-    next_hour: int
-    # One slot per hour of a working day, then one per hour of a weekend day.
-    slot_hours: list[float] = field(default_factory=lambda: [0.0] * 48)
-    slot_messages: list[float] = field(default_factory=lambda: [0.0] * 48)
-    hours: float = 0.0
-    messages: float = 0.0
-    squared_errors: float = 0.0
-    speeds: float = 0.0
-    speed_sum: float = 0.0
-    speed_squares: float = 0.0
-    # Hours passed and messages expected since the last message, and the run of equal speeds.
-    silent_hours: int = 0
-    missed: float = 0.0
-    last_speed: float = 0.0
-    repeats: int = 0
-
-    def advance(self, seen: Traffic) -> tuple:
-        """Score the next hour against the past alone, then learn from it."""
-        hour = self.next_hour
-        is_weekend = (hour // 24 + 3) % 7 >= 5
-        slot = hour % 24 + 24 * is_weekend
-        expected = self._expected_messages(slot)
-        self._track_runs(seen, expected)
-        usual_speed = self.speed_sum / self.speeds if self.speeds else math.nan
-        scores = (self._volume_score(seen, expected), self._speed_score(seen, usual_speed))
-        if hour - self.first_hour < WARM_UP_HOURS:
-            scores = (math.nan, math.nan)
-        self._learn(seen, slot)
-        return hour, seen.messages, expected, seen.mean_speed, usual_speed, *scores, self.repeats
-
-    def stay_silent(self, until: int) -> Iterator[tuple]:
-        """Score the empty hours before the given one, for as long as the device is not retired."""
-        while self.next_hour < until and not self.is_retired():
-            yield self.advance(Traffic())
-
-    def is_retired(self) -> bool:
-        return self.silent_hours >= RETIREMENT_HOURS
-
-    def _expected_messages(self, slot: int) -> float:
-        """The average hour, refined by this hour on the other kind of day, then on this kind."""
-        rate = self.messages / self.hours if self.hours else 0.0
-        for known in ((slot + 24) % 48, slot):
-            foreseen = rate * self.slot_hours[known]
-            rate *= (self.slot_messages[known] + _PRIOR_MESSAGES) / (foreseen + _PRIOR_MESSAGES)
-        return rate
-
-    def _volume_score(self, seen: Traffic, expected: float) -> float:
-        """The Poisson deviance residual, widened by the device's usual burstiness.
+    def scores(self) -> DataFrame:
+        """Every message is in one row; that of the stream's latest hour is still ``provisional``.
 
-        Empty hours are scored together, so a quiet road's closure shows once it has lasted.
+        Scores are in standard deviations, negative for too few messages or too low a speed.
+        ``finding`` names what stands out: ``stuck`` or ``reads_high`` (a faulty or tampered
+        sensor), ``slowdown`` (a crash or jam), ``surge``, or, once its hour is over, ``closure``.
         """
-        count = seen.messages
-        expected = max(expected, 0.1) if count else self.missed
-        deviance = 2 * ((count * math.log(count / expected) if count else 0) - count + expected)
-        burstiness = max(1.0, self.squared_errors / max(self.messages, 1.0))
-        return math.copysign(math.sqrt(max(deviance, 0.0) / burstiness), count - expected)
-
-    def _speed_score(self, seen: Traffic, usual: float) -> float:
-        if not seen.speeds or self.speeds < _MIN_SPEEDS:
-            return math.nan
-        variance = max(self.speed_squares / self.speeds - usual**2, 0.0)
-        return (seen.mean_speed - usual) / math.sqrt(variance / seen.speeds + _SPEED_DRIFT**2)
-
-    def _track_runs(self, seen: Traffic, expected: float) -> None:
-        self.silent_hours = 0 if seen.messages else self.silent_hours + 1
-        self.missed = 0.0 if seen.messages else self.missed + expected
-        if seen.speeds:
-            carried = self.repeats if seen.mean_speed == self.last_speed else 0
-            self.repeats = carried + seen.speeds if seen.speed_variance == 0 else 0
-            self.last_speed = seen.mean_speed
-
-    def _learn(self, seen: Traffic, slot: int) -> None:
-        self.next_hour += 1
-        self.squared_errors *= _FADE
-        if days := self.slot_hours[slot]:
-            error = seen.messages - self.slot_messages[slot] / days
-            self.squared_errors += error**2 * days / (days + 1)
-        self.slot_hours[slot] = self.slot_hours[slot] * _FADE**24 + 1
-        self.slot_messages[slot] = self.slot_messages[slot] * _FADE**24 + seen.messages
-        self.hours = self.hours * _FADE + 1
-        self.messages = self.messages * _FADE + seen.messages
-        if seen.speeds:
-            mean_square = seen.speed_variance + seen.mean_speed**2
-            self.speeds = self.speeds * _FADE + seen.speeds
-            self.speed_sum = self.speed_sum * _FADE + seen.speeds * seen.mean_speed
-            self.speed_squares = self.speed_squares * _FADE + seen.speeds * mean_square
-
-
-_SCORE_COLUMNS = {
-    "client_id": "STRING",
-    "hour": "BIGINT",
-    "messages": "BIGINT",
-    "expected_messages": "DOUBLE",
-    "mean_speed": "DOUBLE",
-    "expected_speed": "DOUBLE",
-    "volume_score": "DOUBLE",
-    "speed_score": "DOUBLE",
-    "repeats": "BIGINT",
-}
-
-
-def _score_device(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Score a device's new hours, and the empty ones up to the latest hour of any device."""
-    traffic = {
-        hour: Traffic(*values)
-        for batch in batches
-        for hour, *values in batch[["hour", *Traffic._fields]].itertuples(index=False)
-    }
-    profile = DeviceProfile(*state.get) if state.exists else None
-    latest = max([state.getCurrentWatermarkMs() // _HOUR_MILLIS, *traffic])
-    rows = []
-    for hour in sorted(traffic):
-        if profile:
-            rows += profile.stay_silent(until=hour)
-        if not profile or profile.is_retired():
-            profile = DeviceProfile(first_hour=hour, next_hour=hour)
-        rows.append(profile.advance(traffic[hour]))
-    rows += profile.stay_silent(until=latest + 1)
-
-    if profile.is_retired():
-        state.remove()
-    else:
-        state.update(astuple(profile))
-        state.setTimeoutTimestamp(profile.next_hour * _HOUR_MILLIS - 1)
-    yield pd.DataFrame([(*key, *row) for row in rows], columns=list(_SCORE_COLUMNS))
-
-
-class HourlyTraffic(StreamJob):
-    """Appends a summary per device and hour of arrival to ``hours``, once that hour is over."""
-
-    def __init__(self, spark: SparkSession, folder: str, shard_lag: str = "5 minutes"):
-        super().__init__(spark, folder)
-        self.hours = self._log(
-            "hours",
-            "client_id STRING, hour_start TIMESTAMP, messages BIGINT, speeds BIGINT, "
-            "mean_speed DOUBLE, speed_variance DOUBLE",
+        provisional = F.col("hour") == F.lit(self._latest_hour())
+        may_fill_up = provisional & (F.col("finding") == "closure")
+        return self._hours.read().select(
+            DEVICE,
+            _hour_start().alias("hour_start"),
+            "messages",
+            *_SCORES,
+            F.greatest(F.abs("volume_score"), F.abs("speed_score")).alias("score"),
+            F.when(~may_fill_up, F.col("finding")).alias("finding"),
+            "warming_up",
+            provisional.alias("provisional"),
         )
-        self._shard_lag = shard_lag
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            parse_readings(stream)
-            .withColumn("speed", F.when(has_plausible_speed(), F.col("speed")))
-            .withWatermark("arrived_at", self._shard_lag)
-            .groupBy(DEVICE, F.window("arrived_at", "1 hour"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count("speed").alias("speeds"),
-                F.avg("speed").alias("mean_speed"),
-                F.var_pop("speed").alias("speed_variance"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-        )
+        speed = F.when(has_plausible_speed(), F.col("speed")).alias("speed")
+        hour = window_index("arrived_at", HOUR).alias("hour")
+        return parse_readings(stream).select(DEVICE, hour, speed)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.append(batch, batch_id)
+        first, last = batch.agg(F.min("hour"), F.max("hour")).first()
+        reached = self._latest_hour(batch_id)
+        reached = last if reached is None else reached
+        latest = max(last, reached)
+        numbers = range((min(first, reached) - self._memory) // 24, latest // 24 + 1)
+        days = {date(1970, 1, 1) + timedelta(number) for number in numbers}
+        if latest > reached:
+            stored = self._hours.read(batch_id, days)
+        else:
+            stored = self._hours.lookup(batch.select(DEVICE), batch_id, days)
+        with cached(_added_up(batch, stored)) as totals:
+            scored = self._judged(self._expecting(self._with_silent_hours(totals, latest)))
+            self._hours.upsert(scored.withColumn("latest_hour", F.lit(latest)), batch_id)
+
+    def _latest_hour(self, before: float = float("inf")) -> int | None:
+        commits = [commit for commit in self._hours.changes.commits() if commit < before]
+        row = self._hours.changes.read_commits(commits[-1:]).select("latest_hour").first()
+        return row.latest_hour if row else None
+
+    def _with_silent_hours(self, totals: DataFrame, latest: int) -> DataFrame:
+        """Fill in empty hours, mark all from a device's first change as ``stale``, number lives."""
+        hour, in_order = F.col("hour"), Window.partitionBy(DEVICE).orderBy("hour")
+        until = F.least(F.lead(hour).over(in_order) - 1, hour + self._memory, F.lit(latest))
+        grid = (
+            totals.where("messages > 0")
+            .select(DEVICE, hour.alias("last_heard"), until.alias("until"))
+            .withColumn("hour", F.explode(F.sequence("last_heard", "until")))
+        )
+        filled = totals.join(grid, [DEVICE, "hour"], "full")
+        silence = hour - F.col("last_heard")
+        retires = F.coalesce(silence == self._memory, F.col("finding") == RETIRED)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return filled.fillna({**dict.fromkeys(_SUMS, 0), "changed": True}).withColumns(
+            {
+                "stale": F.max("changed").over(in_order),
+                "retires": retires,
+                "life": F.count_if(retires).over(earlier),
+            }
+        )
 
+    def _recent(self, whole_number: Column, *within: Column | str) -> Column:
+        """A sum over the remembered hours before this one, as a difference of running sums."""
+        in_order = Window.partitionBy(DEVICE, "life", *within).orderBy("hour")
+        so_far, forgotten = (
+            F.sum(whole_number).over(in_order.rangeBetween(Window.unboundedPreceding, -age))
+            for age in (1, self._memory + 1)
+        )
+        return F.coalesce(so_far, F.lit(0)) - F.coalesce(forgotten, F.lit(0))
 
-class AnomalyScores(StreamJob):
-    """Follows the output of ``HourlyTraffic`` and appends every device's hours to ``scores``.
+    def _expecting(self, hours: DataFrame) -> DataFrame:
+        """Expect the average hour, refined by this hour on the other kind of day, then on this."""
+        messages, time_of_day = F.col("messages"), F.pmod("hour", F.lit(24))
+        slot = (time_of_day, F.pmod(F.floor(F.col("hour") / 24) + 3, F.lit(7)) >= 5)
+        remembered = hours.withColumns(
+            {
+                "past_hours": self._recent(F.lit(1)),
+                **{f"past_{name}": self._recent(F.col(name)) for name in _SUMS},
+                "daily_hours": self._recent(F.lit(1), time_of_day),
+                "daily_messages": self._recent(messages, time_of_day),
+                "slot_hours": self._recent(F.lit(1), *slot),
+                "slot_messages": self._recent(messages, *slot),
+            }
+        )
 
-    Scores are in standard deviations, negative for too few messages or too low a speed, and null
-    while a device is new. ``finding`` names what stands out: ``stuck`` or ``reads_high`` (a faulty
-    or tampered sensor), ``slowdown`` (a crash or jam), ``closure`` or ``surge``.
-    """
+        def refined(rate: Column, seen: Column, span: Column) -> Column:
+            return rate * (seen + _PRIOR_MESSAGES) / (rate * span + _PRIOR_MESSAGES)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.scores = self._log(
-            "scores",
-            "client_id STRING, hour_start TIMESTAMP, messages BIGINT, expected_messages DOUBLE, "
-            "mean_speed DOUBLE, expected_speed DOUBLE, volume_score DOUBLE, speed_score DOUBLE, "
-            "score DOUBLE, finding STRING",
+        seen, span = F.col("slot_messages"), F.col("slot_hours")
+        rate = F.try_divide("past_messages", "past_hours")
+        rate = refined(rate, F.col("daily_messages") - seen, F.col("daily_hours") - span)
+        expected = F.when(F.col("stale"), refined(rate, seen, span))
+        return remembered.withColumns(
+            {
+                "expected_messages": expected.otherwise(F.col("expected_messages")),
+                "mean_speed": F.try_divide("speed_sum", "speeds"),
+                "expected_speed": F.try_divide("past_speed_sum", "past_speeds"),
+                "warming_up": F.col("past_hours") < self._warm_up,
+            }
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        hours = stream.withWatermark("hour_start", "0 seconds")
-        devices = hours.withColumn("hour", window_index("hour_start", HOUR)).groupBy(DEVICE)
-        scored = devices.applyInPandasWithState(
-            _score_device,
-            ", ".join(f"{name} {kind}" for name, kind in _SCORE_COLUMNS.items()),
-            DeviceProfile.SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    def _judged(self, hours: DataFrame) -> DataFrame:
+        """Score the stale hours and name their findings."""
+        in_order = Window.partitionBy(DEVICE, "life").orderBy("hour")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_steady = F.col("slowest") == F.col("fastest")
+        spread = F.when(F.col("speeds") > 0, F.struct("slowest", "fastest"))
+        run = F.count_if(F.col("spread_before") != spread).over(in_order)
+        repeats = F.col("speeds") + self._recent(F.col("speeds"), "run")
         volume, speed = F.col("volume_score"), F.col("speed_score")
         finding = (
-            F.when(F.isnotnull("mean_speed") & (F.col("repeats") >= STUCK_READINGS), "stuck")
+            F.when(F.col("retires"), RETIRED)
+            .when(is_steady & (repeats >= STUCK_READINGS), "stuck")
+            .when(F.col("warming_up"), None)
             .when(speed <= -ALARM_SCORE, "slowdown")
             .when(speed >= ALARM_SCORE, "reads_high")
             .when(volume <= -ALARM_SCORE, "closure")
             .when(volume >= ALARM_SCORE, "surge")
         )
-        return scored.withColumns(
-            {
-                "hour_start": F.timestamp_millis(F.col("hour") * _HOUR_MILLIS),
-                "score": F.greatest(F.abs(volume), F.abs(speed)),
-                "finding": finding,
-            }
+        measures = {
+            "volume_score": self._volume_score(),
+            "speed_score": _speed_score(),
+            "spread_before": F.last(spread, ignorenulls=True).over(earlier),
+        }
+        judged = hours.withColumns(measures).withColumn("run", run).withColumn("finding", finding)
+        return judged.where("stale")
+
+    def _volume_score(self) -> Column:
+        """The Poisson deviance residual, widened by the device's usual burstiness.
+
+        Empty hours are scored together, so a quiet road's closure shows once it has lasted.
+        """
+
+        def recent(value: Column, *within: str) -> Column:
+            # In thousandths, so that rounding does not depend on where the running sums began.
+            return self._recent(F.round(value * 1000).cast("decimal(28)"), *within) / 1e3
+
+        count, usual = F.col("messages"), F.col("expected_messages")
+        missed = usual + recent(F.when(count == 0, usual), "last_heard")
+        expected = F.greatest(usual, F.lit(0.1))
+        excess = count * F.log(count / expected) - count + expected
+        deviance = 2 * F.when(count > 0, F.abs(excess)).otherwise(missed)
+        errors = recent((count - usual) ** 2)
+        burstiness = F.greatest(F.lit(1.0), F.try_divide(errors, "past_messages"))
+        return F.signum(count - usual) * F.sqrt(deviance / burstiness)
+
+
+def _added_up(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored totals plus those of the batch, which marks its hours as ``changed``."""
+    speed = F.col("speed")
+    parts = (F.lit(1), speed.isNotNull().cast("int"), speed, speed * speed)
+    fresh = batch.withColumns(
+        {**dict(zip(_SUMS, parts)), "slowest": speed, "fastest": speed, "changed": F.lit(True)}
+    )
+    return (
+        fresh.unionByName(stored, allowMissingColumns=True)
+        .groupBy(DEVICE, "hour")
+        .agg(
+            *[F.sum(name).alias(name) for name in _SUMS],
+            *[F.max(name).alias(name) for name in ("fastest", "expected_messages")],
+            F.min("slowest").alias("slowest"),
+            F.when(F.bool_or(F.col("finding") == RETIRED), RETIRED).alias("finding"),
+            (F.count("changed") > 0).alias("changed"),
         )
+    )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.append(batch, batch_id)
+
+def _speed_score() -> Column:
+    usual = F.col("expected_speed")
+    variance = F.abs(F.try_divide("past_speed_squares", "past_speeds") - usual**2)
+    error = F.sqrt(F.try_divide(variance, "speeds") + _SPEED_DRIFT**2)
+    return F.when(F.col("past_speeds") >= _MIN_SPEEDS, (F.col("mean_speed") - usual) / error)
+
+
+def _hour_start() -> Column:
+    return F.timestamp_micros(F.col("hour") * micros(HOUR))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.records import changes
 from milepost.records.archive import archive_line
-from milepost.records.readings import find_violations
+from milepost.records.readings import clock_day, find_violations
 from milepost.schemas import ENVELOPE, VIOLATION, VIOLATION_KEY
-from milepost.sources.keyed_table import COMPACT_AFTER
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.envelope_job import EnvelopeJob
 from milepost.streaming.job import StreamJob
@@ -21,7 +20,7 @@ class ChangeCapture(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = ViolationTable(spark, f"{self.folder}/violations", COMPACT_AFTER)
+        self.table = ViolationTable(spark, f"{self.folder}/violations")
         self.feed = self._log(
             "feed", f"message_id BIGINT, event_name STRING, old_speed INT, {VIOLATION}, {ENVELOPE}"
         )
@@ -62,7 +61,8 @@ class Replica(EnvelopeJob):
             "copy",
             f"{VIOLATION}, sequence DECIMAL(38,0), envelope_id BIGINT, pos INT",
             VIOLATION_KEY,
-            version=["sequence", "envelope_id", "pos"],
+            version=changes.CHANGE_ORDER,
+            day=clock_day(),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

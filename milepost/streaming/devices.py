@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.times import micros, micros_between, window_index
 from milepost.operators.intervals import time_range
 from milepost.operators.joins import lookup_join
-from milepost.operators.sequences import BlockedWindow
+from milepost.operators.sequences import first_rows
 from milepost.schemas import DEVICE, STREAM_ORDER
 from milepost.scratch import cached
 from milepost.sources.keyed_table import DELETED
@@ -46,8 +46,7 @@ class ReceivedCounts(StreamJob):
         self.counts.upsert(devices.withColumns(totals), batch_id)
 
     def _first_messages(self, batch: DataFrame) -> DataFrame:
-        by_device = BlockedWindow.balanced(batch, [DEVICE], *STREAM_ORDER)
-        numbered = by_device.number(batch, "place", self._expected)
+        numbered = first_rows(batch, [DEVICE], STREAM_ORDER, self._expected, "place")
         return numbered.select(DEVICE, F.col("place").cast("bigint"), "arrived_at")
 
 

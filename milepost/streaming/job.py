@@ -1,16 +1,18 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and the two ways to run."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.folders import Folder
 from milepost.records.readings import BATCH_WIDTH
 from milepost.scratch import cached, scratch_scope
 from milepost.session import default_settings, is_local
-from milepost.sources.commit_log import CommitLog
+from milepost.sources.commit_log import Batch, CommitLog
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.replay import Replay
 
@@ -57,13 +59,36 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what the stream holds now, then stop."""
-        self._drain(self.transform(stream))
-
-    def replay(self, feed: Replay) -> None:
-        """Catch up after each slice of a recording, restarting from the checkpoint every time."""
-        transformed = self.transform(feed.stream)
-        for _ in feed:
-            self._drain(transformed)
+        self._launch(self.transform(stream), availableNow=True).awaitTermination()
+
+    def replay(self, feed: Replay, stream: DataFrame | None = None) -> None:
+        """Follow a recording, or a stream made of it, slice by slice in one running query."""
+        query = self.start(feed.stream if stream is None else stream, interval="0 seconds")
+        try:
+            for _ in feed:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def skip_backlog(self, stream: DataFrame) -> None:
+        """Move a new application to the tip of the stream, without reading what lies before.
+
+        Once a position is recorded this does nothing, so messages from a downtime are still read.
+        A skip that was cut short is finished, up to the tip that it had found.
+        """
+        begun, done = "backlog-skip", "backlog-skip/done"
+        is_new = self.checkpoint.exists(begun) or self.last_batch() < 0
+        # An empty stream leaves no position, hence the second marker.
+        if is_new and not (self.checkpoint.exists(done) or self.checkpoint.find("commits/[0-9]*")):
+            self.checkpoint.create(begun)
+            writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None)
+            writer = writer.option("checkpointLocation", self.checkpoint.path)
+            writer.trigger(once=True).start().awaitTermination()
+            self.checkpoint.create(done)
+
+    def identify(self, batch_id: int) -> Batch:
+        """What tells a batch from all others in an output that several applications write to."""
+        return Batch(self._application, batch_id)
 
     def last_batch(self) -> int:
         """The id of the last batch that was begun; -1 if no position is recorded."""
@@ -74,12 +99,21 @@ class StreamJob(ABC):
         return CommitLog(self.spark, f"{self.folder}/{name}", schema, file_format)
 
     def _table(
-        self, name: str, schema: str, keys: Sequence[str], version: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        day: Column | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, version)
-
-    def _drain(self, transformed: DataFrame) -> None:
-        self._launch(transformed, availableNow=True).awaitTermination()
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, version, day=day)
+
+    @cached_property
+    def _application(self) -> str:
+        """An id that lasts as long as the checkpoint, with which batch numbers start over."""
+        if not self.checkpoint.find("application-*"):
+            self.checkpoint.create(f"application-{uuid.uuid4().hex}")
+        return self.checkpoint.find("application-*")[0].removeprefix("application-")
 
     def _launch(self, transformed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = (

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup_join
 from milepost.records import alerts
 from milepost.sources.keyed_table import KeyedTable
 from milepost.streaming.envelope_job import EnvelopeJob
@@ -16,26 +15,23 @@ _OUTBOX_SCHEMA = (
 
 
 class SubscriptionTable(KeyedTable):
-    """The phones subscribed to each topic, once each, dated by their earliest alert."""
+    """The phones subscribed to each topic, once each, dated by their earliest alert.
+
+    The earliest row of a phone wins when the table is read, so an upsert looks nothing up.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "topic STRING, protocol STRING, endpoint STRING, subscribed_at TIMESTAMP"
-        super().__init__(spark, path, schema, ["topic", "endpoint"])
-
-    def subscribe(self, wanted: DataFrame, commit: int) -> None:
-        """Write those of the wanted subscriptions that are new or predate the recorded one."""
-        keys = ["topic", "endpoint"]
-        known = self.lookup(wanted.select(*keys), before=commit)
-        known = known.select(*keys, F.col("subscribed_at").alias("known_since"))
-        is_news = F.coalesce(F.col("subscribed_at") < F.col("known_since"), F.lit(True))
-        self.upsert(lookup_join(wanted, known, keys, "left").where(is_news), commit)
+        seniority = -F.unix_micros("subscribed_at")
+        super().__init__(spark, path, schema, ["topic", "endpoint"], [seniority])
 
 
 class Notifier(EnvelopeJob):
     """Words a text for each valid alert, subscribes its phone and hands the text to ``sender``.
 
     Every attempt lands in ``outbox`` as sent or failed, and no failure stops the others. A batch
-    whose outbox is written is never sent again; one that is cut short may send texts twice.
+    whose outbox is written is never sent again; one that is cut short offers its texts again under
+    the same keys. Each task has up to ``at_once`` texts under way.
 
     ``decode`` reads envelopes by default. To follow the main job's alert folder directly, pass
     ``alerts.decode_messages``.
@@ -48,6 +44,7 @@ class Notifier(EnvelopeJob):
         sender: alerts.Sender,
         topic: str = alerts.DEFAULT_TOPIC,
         decode: Callable[[DataFrame], DataFrame] = alerts.decode_envelopes,
+        at_once: int = alerts.SENDS_AT_ONCE,
     ):
         super().__init__(spark, folder)
         self.outbox = self._log("outbox", _OUTBOX_SCHEMA)
@@ -55,11 +52,12 @@ class Notifier(EnvelopeJob):
         self._sender = sender
         self._topic = topic
         self._decode = decode
+        self._at_once = at_once
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._decode(stream)
 
     def write_usable(self, records: DataFrame, batch_id: int) -> None:
-        self.subscriptions.subscribe(alerts.subscriptions(records, self._topic), batch_id)
+        self.subscriptions.upsert(alerts.subscriptions(records, self._topic), batch_id)
         texts = alerts.notifications(records).select("envelope_id", "pos", "endpoint", "message")
-        self.outbox.append(alerts.deliver(texts, self._sender), batch_id)
+        self.outbox.append(alerts.deliver(texts, self._sender, self._at_once), batch_id)

@@ -3,25 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.times import window_index
+from milepost.functions.times import shifted, utc_day, window_index
 from milepost.operators.intervals import with_session_start
 from milepost.operators.joins import lookup_join
 from milepost.records.passes import PASS_KEY, TRIP_GAP, identified
 from milepost.records.readings import is_speeding, parse_readings
 from milepost.schemas import DEVICE, PLATE
 from milepost.scratch import materialize
-from milepost.sources.keyed_table import DELETED
+from milepost.sources.keyed_table import DELETED, KeyedTable
 from milepost.streaming.dedup import first_arrivals
 from milepost.streaming.job import StreamJob
 
 _TRIP_KEY = (PLATE, "trip_start")
 
 
+class TripTable:
+    """Trips, each filed under every day on which a pass could join it.
+
+    A pass thus finds its trips under its own day, however long ago they began.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "licenseplate STRING, trip_start TIMESTAMP, trip_end TIMESTAMP, passes BIGINT, "
+            "violations BIGINT, devices BIGINT, max_speed INT, filed_on DATE"
+        )
+        keys = [*_TRIP_KEY, "filed_on"]
+        self._filed = KeyedTable(spark, path, schema, keys, day=F.col("filed_on"))
+
+    def read(self) -> DataFrame:
+        """Every trip, once."""
+        return self._filed.read().where(F.col("filed_on") == utc_day("trip_start")).drop("filed_on")
+
+    def near(self, passes: DataFrame, before: int) -> DataFrame:
+        """The trips, as of before a commit, that the passes might join."""
+        wanted = passes.select(PLATE, utc_day("clocked_at").alias("filed_on"))
+        return self._filed.lookup(wanted, before).drop("filed_on").distinct()
+
+    def upsert(self, trips: DataFrame, commit: int) -> None:
+        """Write new, grown and ``deleted`` trips."""
+        first = F.greatest(utc_day(shifted("trip_start", -TRIP_GAP)), F.expr("DATE '0001-01-01'"))
+        last = F.least(utc_day(shifted("trip_end", TRIP_GAP)), F.expr("DATE '9999-12-31'"))
+        self._filed.upsert(trips.withColumn("filed_on", F.explode(F.sequence(first, last))), commit)
+
+
 class PlateTrips(StreamJob):
     """Keeps ``trips`` current: a plate's passes form one trip until a gap longer than ``TRIP_GAP``.
 
     A pass of any age can extend a trip or join two, which Spark's session windows allow only up to
-    a watermark. Each batch is instead merged into the stored trips of its plates. Old passes are
+    a watermark. Each batch is instead merged into the stored trips of its days. Old passes are
     never read again, so even the endless trip of an unreadable plate is cheap to extend.
     """
 
@@ -29,16 +59,12 @@ class PlateTrips(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trips = self._table(
-            "trips",
-            "licenseplate STRING, trip_start TIMESTAMP, trip_end TIMESTAMP, passes BIGINT, "
-            "violations BIGINT, devices BIGINT, max_speed INT",
-            _TRIP_KEY,
-        )
+        self.trips = TripTable(spark, f"{self.folder}/trips")
         self._trip_devices = self._table(
             "trip_devices",
             "licenseplate STRING, trip_start TIMESTAMP, client_id STRING",
             (*_TRIP_KEY, DEVICE),
+            day=utc_day("trip_start"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -76,7 +102,7 @@ class PlateTrips(StreamJob):
             F.count_if(is_speeding()).alias("violations"),
             F.max("speed").alias("max_speed"),
         )
-        stored = self.trips.lookup(passes.select(PLATE), before=batch_id)
+        stored = self.trips.near(passes, before=batch_id)
         parts = stored.unionByName(fresh, allowMissingColumns=True)
         parts = with_session_start(parts, [PLATE], "trip_start", "trip_end", TRIP_GAP, "joined")
         new_slots = F.count("slot").over(Window.partitionBy(PLATE, "joined"))

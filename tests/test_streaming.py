@@ -1,17 +1,19 @@
 """How streaming jobs behave from batch to batch. All people, plates and messages are made up."""
 
+import time
 import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.operators.joins import union_all
-from milepost.records.alerts import dry_run_sender
+from milepost.records.alerts import deliver, dry_run_sender
 from milepost.schemas import READING_FIELDS, REGISTRY
 from milepost.sources.tables import read_registry
-from milepost.streaming.aggregates import StrayReadings
+from milepost.streaming.aggregates import CityWindows
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
 from milepost.streaming.alerting import LiveRegistryAlerts, SpeedingAlerts, ViolationRecorder
 from milepost.streaming.change_feed import Archiver, ChangeCapture, Replica
@@ -107,6 +109,28 @@ def test_a_new_application_can_take_over_the_outputs(spark, inbox, folder, load_
     assert [row.speed for row in old.table.violations().collect()] == [99]
 
 
+def test_two_applications_take_turns_at_shared_outputs(spark, inbox, folder, load_registry):
+    live = SpeedingAlerts(spark, folder, load_registry)
+    backfill = SpeedingAlerts(spark, f"{folder}-2", load_registry, live.table, live.alerts)
+    live.catch_up(inbox.add(message(1, iottimestamp="1")))
+    backfill.catch_up(Inbox(spark, Path(folder)).add(message(2, iottimestamp="2")))
+    SpeedingAlerts(spark, folder, load_registry).catch_up(inbox.add(message(3, iottimestamp="3")))
+    assert ids(live.table) == ids(live.alerts) == [1, 2, 3]
+
+
+def test_a_skip_that_crashes_is_finished_and_goes_no_further(spark, inbox, folder, monkeypatch):
+    for_each_batch = DataStreamWriter.foreachBatch
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(
+            DataStreamWriter, "foreachBatch", lambda self, _: for_each_batch(self, lambda *_: 1 / 0)
+        )
+        ViolationRecorder(spark, folder).skip_backlog(inbox.add(message(1)))
+    job = ViolationRecorder(spark, folder)
+    job.skip_backlog(inbox.add(message(2)))
+    job.catch_up(inbox.stream)
+    assert ids(job.table.changes) == [2]
+
+
 def test_joining_an_empty_stream_still_records_a_position(spark, inbox, folder):
     job = ViolationRecorder(spark, folder)
     job.skip_backlog(inbox.stream)
@@ -127,9 +151,14 @@ def test_edits_made_between_batches_change_only_later_alerts(spark, inbox, folde
     job = LiveRegistryAlerts(
         spark, folder, load_registry, lambda: builders.frame(spark, "registry_changes", log)
     )
-    job.catch_up(inbox.add(message(1)))
-    log += [(1, at(seconds=3), "set", "AB-123", "Kim"), (2, at(seconds=4), "delete", "AB-123")]
-    job.catch_up(inbox.add(message(2), message(3), message(4)))
+    query = job.start(inbox.add(message(1)), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        log += [(1, at(seconds=3), "set", "AB-123", "Kim"), (2, at(seconds=4), "delete", "AB-123")]
+        inbox.add(message(2), message(3), message(4))
+        query.processAllAvailable()
+    finally:
+        query.stop()
     alerted = job.alerts.read().select("message_id", "first_name")
     assert rows_of(alerted) == [(1, "Sam"), (2, "Sam"), (3, "Kim")]
 
@@ -138,9 +167,9 @@ def test_the_notifier_sends_once_and_records_everything_else(spark, tmp_path, fo
     calls = tmp_path / "calls"
     calls.mkdir()
 
-    def sender(endpoint, text):
+    def sender(endpoint, text, key):
         Path(calls, uuid.uuid4().hex).write_text(endpoint)
-        dry_run_sender(endpoint, text)
+        dry_run_sender(endpoint, text, key)
 
     good, bad_phone, no_name = map(
         alert_record, (alert(), alert(myphone="n/a"), alert(last_name=None))
@@ -159,7 +188,22 @@ def test_the_notifier_sends_once_and_records_everything_else(spark, tmp_path, fo
         (3, None, "broken_envelope"),
     ]
     assert rows_of(job.report.read()) == [(1, 4, 1), (2, 0, 0), (3, None, 0), (4, 1, 0)]
-    assert job.subscriptions.changes.read().count() == 2
+    assert [row.subscribed_at.second for row in job.subscriptions.read().collect()] == [1, 1]
+
+
+def test_texts_are_sent_side_by_side_and_keep_their_keys_when_retried(spark):
+    def slow_sender(endpoint, text, key):
+        started = time.monotonic()
+        time.sleep(0.5)
+        raise TimeoutError(f"{key} {started} {time.monotonic()}")
+
+    layout = "envelope_id BIGINT, pos INT, endpoint STRING, message STRING"
+    texts = builders.frame(spark, layout, [(7, pos, "+1", "hi") for pos in range(6)]).coalesce(1)
+    for _ in range(2):
+        calls = [row.error.split()[1:] for row in deliver(texts, slow_sender, at_once=3).collect()]
+        assert [key for key, _, _ in calls] == [f"7:{pos}" for pos in range(6)]
+        spans = [(float(start), float(end)) for _, start, end in calls]
+        assert max(sum(start <= now < end for start, end in spans) for now, _ in spans) == 3
 
 
 def test_the_archiver_sets_removals_aside_and_archives_nothing_twice(spark, tmp_path, folder):
@@ -184,6 +228,16 @@ def test_a_replica_of_the_captured_feed_equals_the_table(spark, inbox, folder):
     )
 
 
+def test_the_archive_holds_each_complete_captured_change_once(spark, inbox, folder):
+    capture, archiver = ChangeCapture(spark, folder), Archiver(spark, f"{folder}-archiver")
+    for arrivals in ([message(1), message(2)], [message(3, speed="90"), message(4, city=None)]):
+        capture.catch_up(inbox.add(*arrivals))
+        archiver.catch_up(capture.feed.read_stream())
+    lines = [(builders.old_archive_record(speed=speed),) for speed in (88, 90)]
+    assert rows_of(archiver.archive.read()) == lines
+    assert rows_of(archiver.quarantine.read().drop("raw")) == [(4, 0, "missing_attribute")]
+
+
 def test_a_wait_and_its_suppressed_count_carry_over(spark, inbox, folder, load_registry):
     for minutes in ([0, 4], [9], [10, 10, 19], [25]):
         job = AlertCooldown(spark, folder, load_registry)
@@ -203,6 +257,15 @@ def test_a_late_pass_joins_two_trips(spark, inbox, folder):
     assert rows_of(job.trips.read().select("passes", "devices")) == [(5, 3)]
 
 
+def test_a_pass_finds_its_trip_across_midnight_and_reads_no_other_day(spark, inbox, folder):
+    job = PlateTrips(spark, folder)
+    for minutes in ([-9000, -20, 5000], [10]):
+        job.catch_up(inbox.add(*[message(m, iottimestamp=stamp(at(minutes=m))) for m in minutes]))
+    assert rows_of(job.trips.read().select("passes")) == [(1,), (1,), (2,)]
+    probe = builders.frame(spark, "licenseplate STRING, clocked_at TIMESTAMP", [("AB-123", at())])
+    assert rows_of(job.trips.near(probe, before=9).select("passes")) == [(2,)]
+
+
 def test_a_silence_is_listed_while_it_lasts(spark, inbox, folder):
     def hours_after(*heard):
         job.catch_up(inbox.add(*[message(hour, at(hours=hour), device) for device, hour in heard]))
@@ -231,14 +294,22 @@ def test_the_expected_message_may_come_in_a_later_batch(spark, inbox, folder, ex
 
 def test_readings_that_are_not_punctual_are_set_aside(spark, inbox, folder):
     clocks = [stamp(at(minutes=minutes)) for minutes in (-11, -10, 10, 11)] + ["noon"]
-    job = StrayReadings(spark, folder)
+    job = CityWindows(spark, folder)
     job.catch_up(
         inbox.add(*[message(n, at(), iottimestamp=clock) for n, clock in enumerate(clocks)])
     )
-    strays = job.readings.read().select("message_id", "reason")
+    strays = job.strays.read().select("message_id", "reason")
     assert rows_of(strays) == [(0, "late"), (3, "early"), (4, "untimed")]
 
 
+def test_a_punctual_reading_counts_however_far_its_shard_lags(spark, inbox, folder):
+    job = CityWindows(spark, folder)
+    for number, day in enumerate([0, 1, 2, 0]):
+        job.catch_up(inbox.add(message(number, at(days=day), iottimestamp=stamp(at(days=day)))))
+    assert [row[3] for row in rows_of(job.table.read())] == [2, 1, 1]
+    assert job.strays.read().isEmpty()
+
+
 def test_an_insert_is_listed_before_its_alerts_come(spark, tmp_path, folder):
     changes, alerts = (Inbox(spark, tmp_path, f"{feed}_envelopes") for feed in ("change", "alert"))
     events = both_feeds(changes.add(envelope(0, change_record("INSERT", 1))), alerts.stream)
