@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.models import forecast, identity, reoffence, speed_effects, zones
-from milepost.plans import learning
+from milepost.plans import learning, monitoring
 from milepost.records.passes import find_passes
 from milepost.records.readings import parse_readings
 from milepost.sources.tables import read_table
-from milepost.streaming.anomalies import RETIREMENT_HOURS, AnomalyScores, HourlyTraffic
+from milepost.streaming.anomalies import AnomalyScores
 from tests import builders
 from tests.builders import Inbox, at, message
 from tests.comparison import rows_of, select
@@ -134,17 +134,44 @@ def test_hidden_and_garbled_plates_are_traced_back(spark, sample_tables):
         assert (answers.vehicle == answers.message_id.map(truth)).mean() >= 0.9
 
 
-def test_a_cloned_plate_is_split_by_where_it_drives(spark):
-    longitudes = ["-71.0", "-71.1", "-75.0", "-71.2", "-75.1"]
-    messages = [
-        message(n, longitude=longitude, iottimestamp=builders.stamp(at(minutes=5 * n)))
-        for n, longitude in enumerate(longitudes)
-    ]
+def resolve(spark, messages):
     readings = parse_readings(builders.frame(spark, "reading_messages", messages))
-    found = identity.resolve_identities(readings, builders.frame(spark, "driver_registry", []))
+    return identity.resolve_identities(readings, builders.frame(spark, "driver_registry", []))
+
+
+def passing(number, plate, longitude, seconds, **fields):
+    clock = builders.stamp(at(seconds=seconds))
+    fields = {"licensePlate": plate, "longitude": longitude, "iottimestamp": clock, **fields}
+    return message(number, device=f"cam{longitude}", **fields)
+
+
+def test_a_clone_is_split_by_where_it_drives_but_one_odd_position_makes_none(spark):
+    longitudes = ["-71.0", "-71.1", "-75.0", "-71.2", "-75.1"]
+    messages = [passing(n, "CLONE", x, 300 * n) for n, x in enumerate(longitudes)]
+    messages += [passing(10 + n, "SWAPPED", "-71.0", 300 * n) for n in (0, 1, 3, 4, 5)]
+    messages += [passing(12, "SWAPPED", "-71.0", 600, latitude="-71.0")]
+    messages += [passing(20 + n, "STRAY", x, 300 * n) for n, x in enumerate(longitudes[:4])]
+    found = resolve(spark, messages)
     assert rows_of(found.select("message_id", "vehicle_no")) == list(enumerate([1, 1, 2, 1, 2]))
 
 
+def test_unreadable_vehicles_are_found_among_many_due_within_seconds(spark):
+    dice, messages, hidden = random.Random(0), [], {}
+    for number in range(300):
+        # A crowd of twenty, all unreadable, reaches the second device within five seconds.
+        in_crowd = number < 20
+        speed = 40 + 4 * number if in_crowd else dice.randint(50, 100)
+        arrival = 1000 + dice.uniform(0, 5) if in_crowd else 60.0 * number + 2000
+        took = 5.115 / speed * 3600 * dice.gauss(1, 0.01)
+        plate = f"{dice.getrandbits(40):X}"
+        messages.append(passing(2 * number, plate, "-71.0", arrival - took, speed=speed))
+        read = "NOPLATE" if in_crowd else plate
+        messages.append(passing(2 * number + 1, read, "-71.1", arrival, speed=speed))
+        hidden[2 * number + 1] = plate
+    found = resolve(spark, messages).where("problem = 'unreadable'").collect()
+    assert len(found) == 20 and sum(row.vehicle == hidden[row.message_id] for row in found) >= 18
+
+
 def test_incidents_stand_out_from_learned_traffic(spark, tmp_path):
     dice = random.Random(6)
     incidents = {
@@ -166,27 +193,43 @@ def test_incidents_stand_out_from_learned_traffic(spark, tmp_path):
                     yield message(hour, at(hours=hour + dice.random()), device, speed=str(speed))
 
     inbox = Inbox(spark, tmp_path)
-    summing = HourlyTraffic(spark, str(tmp_path / "hours"))
     live, late = (AnomalyScores(spark, str(tmp_path / name)) for name in ("live", "late"))
-    # The last hour only closes the one before, so the closure must be noticed while it lasts.
-    for hours in (range(incident_hour + 1), [incident_hour + 1]):
-        summing.catch_up(inbox.add(*traffic(hours)))
-        live.catch_up(summing.hours.read_stream())
-    late.catch_up(summing.hours.read_stream())
-
-    findings = live.scores.read().dropna(subset="finding").select(
-        "client_id", "finding", "hour_start"
-    )
+    messages = list(traffic(range(incident_hour + 2)))
+    # Every seventh message comes from a shard that lags behind by up to four days.
+    punctual = [each for number, each in enumerate(messages) if number % 7]
+    for arrivals in (punctual[:5000], punctual[5000:], messages[::7]):
+        live.catch_up(inbox.add(*arrivals))
+    late.catch_up(inbox.stream)
+
+    findings = live.scores().dropna(subset="finding").select("client_id", "finding", "hour_start")
     when = at(hours=incident_hour).replace(tzinfo=None)
     assert rows_of(findings) == [
         (name, name, when) for name in sorted(incidents) if name != "normal"
     ]
-    assert rows_of(live.scores.read()) == rows_of(late.scores.read())
+    assert rows_of(live.scores()) == rows_of(late.scores())
 
 
-def test_a_device_that_stays_silent_is_forgotten(spark, tmp_path):
-    summing = HourlyTraffic(spark, str(tmp_path / "hours"))
-    scoring = AnomalyScores(spark, str(tmp_path / "scores"))
-    summing.catch_up(Inbox(spark, tmp_path).add(*[message(n, at(days=n)) for n in (0, 9000, 9001)]))
-    scoring.catch_up(summing.hours.read_stream())
-    assert scoring.scores.read().count() == 1 + RETIREMENT_HOURS + 1
+def test_a_device_that_stays_silent_retires_unless_a_late_message_shows_otherwise(spark, tmp_path):
+    def job(name):
+        return AnomalyScores(spark, str(tmp_path / name), memory=timedelta(days=2))
+
+    def retirements():
+        retired = job("live").scores().where("finding = 'retired'")
+        return sorted(hour.day for (hour,) in rows_of(retired.select("hour_start")))
+
+    inbox = Inbox(spark, tmp_path)
+    job("live").catch_up(inbox.add(*[message(day, at(days=day)) for day in (0, 1, 4, 9, 10)]))
+    assert retirements() == [7, 10]
+    job("live").catch_up(inbox.add(message(5, at(days=5))))
+    assert retirements() == [7, 11]
+    job("live").catch_up(inbox.add(message(11, at(days=11))))
+    job("late").catch_up(inbox.stream)
+    assert rows_of(job("live").scores()) == rows_of(job("late").scores())
+
+
+def test_every_message_is_in_a_scored_hour(spark, sample_tables):
+    scores = monitoring.stream_anomaly_scores(spark, sample_tables).toPandas()
+    assert scores.messages.sum() == read_table(spark, sample_tables, "reading_messages").count()
+    assert set(scores.hour_start[scores.provisional]) == {scores.hour_start.max()}
+    assert scores.score.isna().sum() == scores.client_id.nunique()
+    assert scores.finding.notna().mean() < 0.02
