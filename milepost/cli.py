@@ -5,6 +5,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 
@@ -16,17 +17,19 @@ from milepost.records import alerts
 from milepost.records.master import synthesize_master
 from milepost.records.readings import SPEED_LIMIT
 from milepost.records.sightings import first_lines
-from milepost.schemas import ENVELOPE, MASTER_CSV, MESSAGE
-from milepost.scratch import materialize, shared_folder
+from milepost.schemas import ENVELOPE, MASTER_CSV
+from milepost.scratch import keeping_outputs, materialize, shared_folder
 from milepost.session import build_session
 from milepost.sources.csv_files import read_export, read_sighting_lines
-from milepost.sources.streams import message_sink, read_folder_stream, read_messages
+from milepost.sources.streams import FILE_FORMATS, Channel
 from milepost.sources.tables import read_registry
+from milepost.sources.versions import current_paths
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.alerting import SpeedingAlerts
 from milepost.streaming.change_feed import Archiver
 from milepost.streaming.job import BATCH_INTERVAL, StreamJob
 from milepost.streaming.notifier import Notifier
+from milepost.streaming.relay import Relay
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,11 +51,11 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
         f"{shared_folder(spark)}/{args.name}",
         partial(read_registry, spark, args.registry_format, source),
         ViolationTable(spark, args.table),
-        message_sink(spark, args.alerts, args.endpoint, alerts.ALERT_MESSAGE_SCHEMA),
+        _channel(args, "alerts", Channel.to_topic).sink(spark, alerts.ALERT_MESSAGE_SCHEMA),
         args.limit,
         args.preview,
     )
-    stream = read_messages(spark, args.stream, args.endpoint, args.stream_options)
+    stream = _channel(args, "stream").read(spark)
     if args.start == "latest":
         job.skip_backlog(stream)
     _follow(job, stream, args)
@@ -64,14 +67,19 @@ def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
         schema, decode = ENVELOPE, alerts.decode_envelopes
     else:
         schema, decode = alerts.ALERT_MESSAGE_SCHEMA, alerts.decode_messages
-    job = Notifier(spark, args.folder, args.sender, args.topic, decode)
-    _follow(job, read_folder_stream(spark, args.stream, schema, args.stream_options), args)
+    job = Notifier(spark, args.folder, args.sender, args.topic, decode, args.at_once)
+    _follow(job, _channel(args, "stream").read(spark, schema), args)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a folder of change envelopes to the JSON archive."""
-    stream = read_folder_stream(spark, args.stream, ENVELOPE, args.stream_options)
-    _follow(Archiver(spark, args.folder), stream, args)
+    _follow(Archiver(spark, args.folder), _channel(args, "stream").read(spark, ENVELOPE), args)
+
+
+def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry device messages, unchanged, from one stream to another."""
+    job = Relay(spark, f"{shared_folder(spark)}/{args.name}", _channel(args, "sink").sink(spark))
+    _follow(job, _channel(args, "stream").read(spark), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,31 +92,55 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an invented master table as CSV."""
-    preparation.export_master(synthesize_master(spark, args.rows, args.seed), args.folder)
+    written = preparation.export_master(synthesize_master(spark, args.rows, args.seed), args.folder)
+    print(*written.paths, sep="\n")
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split an exported master table into a driver registry and sightings files."""
-    preparation.split_master(read_export(spark, args.master, MASTER_CSV), args.folder)
+    master = read_export(spark, args.master, MASTER_CSV)
+    for written in preparation.split_master(master, args.folder):
+        print(*written.paths, sep="\n")
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that hold the current version of an output that reruns replace."""
+    print(*current_paths(spark, args.folder), sep="\n")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lines of devices' CSV files as messages."""
     lines = read_sighting_lines(spark, args.sightings)
     lines = materialize(first_lines(lines, args.count) if args.count else lines)
-    stream = message_sink(spark, args.stream, args.endpoint, MESSAGE)
+    stream = _channel(args, "stream", Channel.to_topic).sink(spark)
     preparation.publish_sightings(lines, stream, args.quarantine)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan over a folder of tables."""
-    result = find_plans()[args.plan](spark, args.tables)
+    with keeping_outputs(spark, args.keep) if args.keep else nullcontext():
+        result = find_plans()[args.plan](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _channel(
+    args: argparse.Namespace, name: str, topic: Callable[[str, str], Channel] = Channel.from_topic
+) -> Channel:
+    """The stream that an argument names, with the format, options and columns given for it."""
+    place, chosen, options, columns = (
+        getattr(args, name + suffix) for suffix in ("", "_format", "_options", "_columns")
+    )
+    if chosen:
+        path = {"path": place} if chosen in FILE_FORMATS else {}
+        return Channel(chosen, path | options, columns)
+    servers = getattr(args, "endpoint", None)
+    usual = topic(servers, place) if servers else Channel.folder(place)
+    return Channel(usual.format, {**usual.options, **options}, {**usual.columns, **columns})
+
+
 def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     if args.once:
         job.catch_up(stream)
@@ -125,16 +157,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
-    def command(run: Callable, streams: bool = False) -> argparse.ArgumentParser:
+    def command(run: Callable, *channels: str, streams: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         added.set_defaults(run=run)
         if streams:
             added.add_argument("--once", action="store_true", help="stop when caught up")
             added.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
-            added.add_argument("--stream-options", type=_json_file, help="JSON file for the reader")
+        for name in channels:
+            settings = partial(added.add_argument, type=_json_file, default={}, metavar="JSON_FILE")
+            added.add_argument(f"--{name}-format", help="any Spark data source, such as json")
+            settings(f"--{name}-options", help="its options; for a connector they name the stream")
+            settings(f"--{name}-columns", help="its own name for each column, where that differs")
         return added
 
-    add = command(_alerts, streams=True).add_argument
+    add = command(_alerts, "stream", "alerts", streams=True).add_argument
     add("name", help="application name; its position is kept under spark.checkpoint.dir")
     add("stream", help="input folder, or topic")
     add("table", help="folder of the violation table")
@@ -148,18 +184,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--registry", help="path of the driver registry")
     add("--registry-options", type=_json_file, help="JSON file with its connection settings")
 
-    add = command(_notify, streams=True).add_argument
+    add = command(_notify, "stream", streams=True).add_argument
     add("stream", help="the main job's alert folder")
     add("folder", help="where to keep the outbox, subscriptions, quarantine and position")
     add("--envelopes", action="store_true", help="the input holds envelopes of alerts instead")
     add("--sender", type=pkgutil.resolve_name, required=True, help="module:function")
     add("--topic", default=alerts.DEFAULT_TOPIC)
+    add("--at-once", type=int, default=alerts.SENDS_AT_ONCE, help="texts under way in each task")
 
-    add = command(_archive, streams=True).add_argument
+    add = command(_archive, "stream", streams=True).add_argument
     add("stream", help="folder of change envelopes")
     add("folder", help="where to keep the archive, quarantine and position")
 
+    add = command(_relay, "stream", "sink", streams=True).add_argument
+    add("name", help="application name; its position is kept under spark.checkpoint.dir")
+    add("stream", help="input folder")
+    add("sink", help="output folder")
+
     command(_compact).add_argument("table", help="folder of the violation table")
+    command(_locate).add_argument("folder", help="folder of a job's output")
 
     add = command(_synthesize).add_argument
     add("rows", type=int)
@@ -170,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("master", help="folder written by synthesize")
     add("folder", help="where to put registry and sightings")
 
-    add = command(_publish).add_argument
+    add = command(_publish, "stream").add_argument
     add("sightings", help="folder of CSV files")
     add("stream", help="output folder, or topic")
     add("endpoint", nargs="?", help="Kafka servers; without them, the stream is a folder")
@@ -181,4 +224,5 @@ def _parser() -> argparse.ArgumentParser:
     add("plan", choices=sorted(find_plans()), metavar="plan", help="see the list command")
     add("tables", help="folder of input tables")
     add("--output", help="a new folder for the result as Parquet; else its first rows are shown")
+    add("--keep", help="a new folder for the tables, quarantines and summaries that it writes")
     return parser

@@ -1,5 +1,5 @@
 """Batch jobs that write to a folder.
 
 A rerun adds a new commit that replaces the last for readers, so a failed rerun loses nothing and no
-job ever removes a file.
+job ever removes a file. ``sources.versions.current_paths`` tells other tools which folders to read.
 """

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.times import utc_day
 from milepost.records import archive
-from milepost.records.readings import clock_time
+from milepost.records.readings import clock_day
 from milepost.schemas import PLATE, READING_FIELDS, VIOLATION_KEY
 from milepost.scratch import materialize
-from milepost.sources.commit_log import DailyTable, publish
+from milepost.sources.versions import DailyTable, Written, publish
 
 OUTCOMES = ("equal", "different", "store_only", "archive_only")
 
@@ -29,12 +28,12 @@ def recover_archive(objects: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def compact_archive(objects: DataFrame, folder: str) -> DataFrame:
+def compact_archive(objects: DataFrame, folder: str) -> Written:
     """Write the latest version of each archived violation into a Parquet table laid out by day."""
-    latest = archive.latest_records(objects).withColumn("day", utc_day(clock_time()))
+    latest = archive.latest_records(objects).withColumn("day", clock_day())
     table = DailyTable(objects.sparkSession, folder, latest.schema)
     table.replace_days(latest)
-    return table.read()
+    return Written(table.read(), table.paths())
 
 
 def reconcile_archive(objects: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
@@ -51,6 +50,6 @@ def reconcile_archive(objects: DataFrame, stored: DataFrame, folder: str) -> Dat
     both = in_store.join(in_archive, list(VIOLATION_KEY), "full")
     keys = materialize(both.select(*VIOLATION_KEY, outcome.alias("outcome")))
     publish(keys.where(F.col("outcome") != "equal"), folder)
-    return keys.groupBy(utc_day(clock_time()).alias("day")).agg(
+    return keys.groupBy(clock_day().alias("day")).agg(
         *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES]
     )

@@ -7,25 +7,27 @@ from milepost.functions.times import utc_day
 from milepost.records import master as master_records
 from milepost.records import sightings
 from milepost.records.registry import with_first_driver
-from milepost.schemas import DEVICE, MASTER_CSV, SIGHTING_CSV
-from milepost.sources.commit_log import CommitLog, DailyTable, publish
+from milepost.schemas import MASTER_CSV, SIGHTING_CSV
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.csv_files import csv_export, read_export
 from milepost.sources.streams import MessageSink
+from milepost.sources.versions import DailyTable, Written, current_paths, days_of, publish
 
 
-def export_master(master: DataFrame, folder: str) -> DataFrame:
-    """Write the master table as CSV with headers, and return the files read back.
+def export_master(master: DataFrame, folder: str) -> Written:
+    """Write the master table as CSV with headers, in place of any earlier export.
 
     Empty text comes back as null; every other value is unchanged.
     """
     return _export(master, folder, MASTER_CSV)
 
 
-def split_master(master: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the ``registry`` as a table and the ``sightings`` as CSV, and return both read back."""
+def split_master(master: DataFrame, folder: str) -> tuple[Written, Written]:
+    """Write the ``registry`` as a table and the ``sightings`` as CSV, in place of earlier ones."""
     registry, seen = master_records.split_master(master)
+    drivers = publish(registry, f"{folder}/registry")
     return (
-        publish(registry, f"{folder}/registry"),
+        Written(drivers, current_paths(master.sparkSession, f"{folder}/registry")),
         _export(seen, f"{folder}/sightings", SIGHTING_CSV),
     )
 
@@ -43,23 +45,22 @@ def publish_sightings(lines: DataFrame, stream: MessageSink, quarantine: str) ->
     stamped = sightings.with_message(lines)
     refused = stamped.dropna(subset="reason").select(*lines.columns, "reason")
     CommitLog(lines.sparkSession, quarantine, refused.schema).append(refused)
-    messages = stamped.where(F.isnull("reason"))
-    stream.append(messages.withColumns({"key": F.col(DEVICE), "value": F.col("payload")}))
+    stream.send(stamped.where(F.isnull("reason")))
 
 
-def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+def backfill_violations(lines: DataFrame, registry: DataFrame, folder: str) -> Written:
     """Write the violations in sightings files, with their drivers, into a table laid out by day.
 
     The days on which the files have lines are replaced and all others stay. Returns the table.
     """
     violations = with_first_driver(sightings.sighted_violations(lines), registry)
     table = DailyTable(lines.sparkSession, folder, violations.schema)
-    # One row per calendar day, however many lines there are.
-    days = sightings.data_lines(lines).select(utc_day("seen_at")).dropna().distinct()
-    table.replace_days(violations, covered=[day for (day,) in days.collect()])
-    return table.read()
+    covered = days_of(sightings.data_lines(lines).dropna(subset="seen_at"), utc_day("seen_at"))
+    table.replace_days(violations, covered)
+    return Written(table.read(), table.paths())
 
 
-def _export(rows: DataFrame, folder: str, schema: str) -> DataFrame:
-    csv_export(rows.sparkSession, folder, schema).append(rows)
-    return read_export(rows.sparkSession, folder, schema)
+def _export(rows: DataFrame, folder: str, schema: str) -> Written:
+    spark = rows.sparkSession
+    csv_export(spark, folder, schema).append(rows)
+    return Written(read_export(spark, folder, schema), current_paths(spark, folder))

@@ -1,11 +1,15 @@
 """Acting on the registry's edit log."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
 
+from milepost.folders import Folder
 from milepost.operators.joins import lookup_join
 from milepost.records import edits
 from milepost.schemas import PLATE
-from milepost.sources.commit_log import publish
+from milepost.sources.versions import publish
 
 
 def merge_registry(registry: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
@@ -22,8 +26,19 @@ def purge_deregistered(stored: DataFrame, changes: DataFrame, folder: str) -> Da
     """Copy the stored violations to a new folder, leaving out those of deregistered plates.
 
     Erasure must be physical, so the copy has no older versions or deletion markers that could
-    still hold an erased row. For the same reason, a folder that exists already is refused.
+    still hold an erased row. The folder appears whole or not at all, and a rerun that finds its own
+    result there succeeds, so the job can be retried. A folder with other rows is refused.
     """
+    spark = stored.sparkSession
     kept = lookup_join(stored, edits.deregistered_plates(changes), [PLATE], "left_anti")
-    kept.write.parquet(folder, mode="errorifexists")
-    return stored.sparkSession.read.schema(stored.schema).parquet(folder)
+    parent, name = posixpath.split(folder.rstrip("/"))
+    beside = Folder(spark, parent or ".")
+    is_rerun = beside.exists(name)
+    if not is_rerun:
+        pending = f"_pending-{uuid.uuid4().hex}"
+        kept.write.parquet(f"{beside.path}/{pending}")
+        beside.rename(pending, name)
+    copy = spark.read.schema(stored.schema).parquet(folder)
+    if is_rerun and not copy.exceptAll(kept).union(kept.exceptAll(copy)).isEmpty():
+        raise FileExistsError(f"{folder} holds other rows; purge into a new folder")
+    return copy

@@ -1,7 +1,7 @@
 """Every job and report wired to a folder of input tables, as a function of ``(spark, sf_dir)``.
 
-Plans that write do so in a fresh scratch folder and return their output read back. Plans that
-stream replay their table in several slices, restarting from the checkpoint for each. The ``sql``
+Plans that write do so in a fresh ``output_folder`` and return their output read back. Plans that
+stream replay their table in several slices, as batches of one running query. The ``sql``
 folder states the same results in DuckDB's SQL, independently, for the tests to compare.
 """
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from milepost.analytics import audits, offenders
 from milepost.functions.payloads import payload_text
+from milepost.jobs import recovery
 from milepost.operators.joins import union_all
 from milepost.records import alerts, envelopes, registry
 from milepost.records.readings import find_violations, parse_readings
 from milepost.schemas import ALERT_FIELDS, DRIVER_FIELDS, PLATE, READING_FIELDS
-from milepost.scratch import materialize, scratch_folder
-from milepost.sources.commit_log import COMMIT
+from milepost.scratch import output_folder
+from milepost.sources.commit_log import COMMIT, CommitLog
 from milepost.sources.replay import Replay
 from milepost.sources.tables import read_table, replay_table
 from milepost.streaming.alerting import LiveRegistryAlerts, SpeedingAlerts, ViolationRecorder
@@ -34,7 +35,7 @@ def speeding_notifications(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def speeding_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts of the main job, which also stores every violation."""
-    job = _main_job(spark, sf_dir, scratch_folder(spark, "speeding-alerts"))
+    job = _main_job(spark, sf_dir, output_folder(spark, "speeding-alerts"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.alerts.read().select(
         F.col("key").alias("partition_key"), payload_text(F.col("value")).alias("alert")
@@ -43,16 +44,16 @@ def speeding_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sms_notifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notifier's outbox after a dry run over the alert envelopes."""
-    job = Notifier(spark, scratch_folder(spark, "notifier"), alerts.dry_run_sender)
+    job = Notifier(spark, output_folder(spark, "notifier"), alerts.dry_run_sender)
     job.replay(replay_table(spark, sf_dir, "alert_envelopes"))
     return job.outbox.read().drop("error")
 
 
 def readings_to_sms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outbox of a notifier that follows the main job's alert stream."""
-    main = _main_job(spark, sf_dir, scratch_folder(spark, "speeding-alerts"))
+    main = _main_job(spark, sf_dir, output_folder(spark, "speeding-alerts"))
     main.replay(replay_table(spark, sf_dir, "reading_messages"))
-    folder = scratch_folder(spark, "notifier")
+    folder = output_folder(spark, "notifier")
     notifier = Notifier(spark, folder, alerts.dry_run_sender, decode=alerts.decode_messages)
     notifier.catch_up(main.alerts.read_stream())
     return notifier.outbox.read().select("endpoint", "message")
@@ -66,7 +67,7 @@ def stream_restart_resume(
     The first run ends at ``stop``, the second reads the rest and the third finds nothing new.
     """
     feed = Replay.cut_at(read_table(spark, sf_dir, "reading_messages"), "arrived_at", [stop])
-    folder = scratch_folder(spark, "speeding-alerts")
+    folder = output_folder(spark, "speeding-alerts")
     run_no = F.lit(1)
     for _ in range(3):
         feed.release()
@@ -85,7 +86,7 @@ def stream_start_at_tip(
 ) -> DataFrame:
     """The violations seen by a consumer that joins at ``start`` and is down from ``stop``."""
     feed = Replay.cut_at(read_table(spark, sf_dir, "reading_messages"), "arrived_at", [start, stop])
-    folder = scratch_folder(spark, "late-joiner")
+    folder = output_folder(spark, "late-joiner")
     for stream in feed:
         job = ViolationRecorder(spark, folder)
         job.skip_backlog(stream)
@@ -95,19 +96,33 @@ def stream_start_at_tip(
 
 def alerts_live_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts of a stream that follows the registry's edit log while it runs."""
-    job = LiveRegistryAlerts(
-        spark,
-        scratch_folder(spark, "live-registry"),
-        partial(_registry, spark, sf_dir),
-        partial(read_table, spark, sf_dir, "registry_changes"),
-    )
-    job.replay(replay_table(spark, sf_dir, "reading_messages"))
+    feed = replay_table(spark, sf_dir, "reading_messages")
+    edits = feed.alongside(read_table(spark, sf_dir, "registry_changes"), "changed_at")
+    folder = output_folder(spark, "live-registry")
+    job = LiveRegistryAlerts(spark, folder, partial(_registry, spark, sf_dir), edits.released)
+    job.replay(feed)
     return job.alerts.read().select("message_id", PLATE, "speed", *DRIVER_FIELDS, "change_id")
 
 
+def missed_alert_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts published for newly stored violations that never got a usable one."""
+    missed = recovery.missed_violations(
+        read_table(spark, sf_dir, "change_envelopes"),
+        read_table(spark, sf_dir, "stored_violations"),
+        _valid_alerts(spark, sf_dir),
+    )
+    folder = output_folder(spark, "redrive")
+    sent = CommitLog(spark, f"{folder}/alerts", alerts.ALERT_MESSAGE_SCHEMA)
+    drivers, edit_log = _registry(spark, sf_dir), read_table(spark, sf_dir, "registry_changes")
+    recovery.redrive_alerts(missed, drivers, edit_log, sent, f"{folder}/quarantine")
+    alert = payload_text(F.col("value"))
+    key = F.json_tuple(alert, "licensePlate", "iottimestamp").alias(PLATE, "iottimestamp")
+    return sent.read().select(key, alert.alias("alert"))
+
+
 def stream_alert_cooldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that are sent when a plate gets at most one every ten minutes."""
-    job = AlertCooldown(spark, scratch_folder(spark, "cooldown"), partial(_registry, spark, sf_dir))
+    job = AlertCooldown(spark, output_folder(spark, "cooldown"), partial(_registry, spark, sf_dir))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.sent.read()
 
@@ -150,9 +165,8 @@ def sms_subscriptions(
     spark: SparkSession, sf_dir: str, topic: str = alerts.DEFAULT_TOPIC
 ) -> DataFrame:
     """The table of phones subscribed to the alert topic."""
-    table = SubscriptionTable(spark, scratch_folder(spark, "subscriptions"))
-    wanted = alerts.subscriptions(_valid_alerts(spark, sf_dir), topic)
-    table.subscribe(materialize(wanted), commit=0)
+    table = SubscriptionTable(spark, output_folder(spark, "subscriptions"))
+    table.upsert(alerts.subscriptions(_valid_alerts(spark, sf_dir), topic))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from milepost.analytics import quality
 from milepost.jobs import registry_upkeep
 from milepost.records import registry
 from milepost.records.readings import find_violations
-from milepost.scratch import scratch_folder
+from milepost.scratch import output_folder
 from milepost.sources.tables import read_registry, read_table
 
 # The commonest plate, and two that would break a lookup made by pasting text into SQL.
@@ -35,7 +35,7 @@ def registry_merge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry_upkeep.merge_registry(
         read_table(spark, sf_dir, "driver_registry"),
         read_table(spark, sf_dir, "registry_changes"),
-        scratch_folder(spark, "registry"),
+        output_folder(spark, "registry"),
     )
 
 
@@ -44,7 +44,7 @@ def registry_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry_upkeep.write_history(
         read_table(spark, sf_dir, "driver_registry"),
         read_table(spark, sf_dir, "registry_changes"),
-        scratch_folder(spark, "history"),
+        output_folder(spark, "history"),
     )
 
 
@@ -53,7 +53,7 @@ def deregistered_plate_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry_upkeep.purge_deregistered(
         read_table(spark, sf_dir, "stored_violations"),
         read_table(spark, sf_dir, "registry_changes"),
-        f"{scratch_folder(spark, 'purged')}/violations",
+        f"{output_folder(spark, 'purged')}/violations",
     )
 
 

@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.jobs import preparation
+from milepost.jobs import preparation, recovery
+from milepost.models.clocks import repair_clocks
 from milepost.records import master, readings, sightings
 from milepost.schemas import MESSAGE, READING_FIELDS
-from milepost.scratch import scratch_folder
+from milepost.scratch import output_folder
 from milepost.sources.commit_log import CommitLog
 from milepost.sources.csv_files import read_sightings
-from milepost.sources.tables import read_table
+from milepost.sources.streams import Channel
+from milepost.sources.tables import read_table, replay_table
+from milepost.sources.versions import publish
+from milepost.streaming.relay import Relay
+
+# What another team calls the columns of a message in its JSON files.
+PARTNER_NAMES = {
+    "message_id": "id",
+    "shard_id": "shard",
+    "client_id": "device",
+    "arrived_at": "arrival",
+    "payload": "data",
+}
 
 
 def readings_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,9 +44,44 @@ def speeding_violations(
     return violations.select("message_id", *READING_FIELDS)
 
 
+def violating_plates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The plate of every violation, repeats included: the work list for driver lookups."""
+    return readings.violating_plates(speeding_violations(spark, sf_dir))
+
+
+def stream_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages after being relayed to JSON files under other names, and from there to ORC."""
+    folder = output_folder(spark, "relay")
+    as_json = Channel("json", {"path": f"{folder}/json"}, PARTNER_NAMES)
+    as_orc = Channel("orc", {"path": f"{folder}/orc"})
+    feed = replay_table(spark, sf_dir, "reading_messages")
+    Relay(spark, f"{folder}/outbound", as_json.sink(spark)).replay(feed)
+    Relay(spark, f"{folder}/inbound", as_orc.sink(spark)).catch_up(as_json.read(spark))
+    relayed = CommitLog(spark, as_orc.options["path"], MESSAGE, "orc").read()
+    return relayed.withColumn("payload_hex", F.hex("payload")).drop("payload")
+
+
+def dead_letter_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The violations recovered from unusable messages, as the main job now reads them."""
+    folder = output_folder(spark, "dead-letters")
+    stream = CommitLog(spark, f"{folder}/recovered", recovery.RECOVERED_MESSAGE)
+    messages = read_table(spark, sf_dir, "reading_messages")
+    recovery.replay_dead_letters(messages, stream, f"{folder}/letters")
+    recovered = readings.parse_readings(stream.read())
+    return recovered.select(F.col("letter_id").alias("message_id"), "pos", *READING_FIELDS)
+
+
+def device_clock_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each reading's clock fault and its repaired time, from a table written for the reports."""
+    repaired = repair_clocks(read_table(spark, sf_dir, "reading_messages"))
+    as_sent = F.col("sent_timestamp").alias("iottimestamp")
+    table = publish(repaired, output_folder(spark, "repaired-readings"))
+    return table.select("message_id", as_sent, "clock_time", "fault", "repaired_time")
+
+
 def sightings_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Devices' sightings, read by position from a folder of CSV files."""
-    folder = f"{scratch_folder(spark, 'sightings')}/files"
+    folder = f"{output_folder(spark, 'sightings')}/files"
     preparation.consolidate_sightings(read_table(spark, sf_dir, "sighting_lines"), folder)
     return read_sightings(spark, folder, header=False)
 
@@ -47,7 +95,7 @@ def sightings_first_rows(spark: SparkSession, sf_dir: str, count: int = 10) -> D
 def sightings_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Devices' CSV lines published as messages, read back as the main job would see them."""
     lines = read_table(spark, sf_dir, "sighting_lines")
-    folder = scratch_folder(spark, "published")
+    folder = output_folder(spark, "published")
     messages = CommitLog(spark, f"{folder}/messages", MESSAGE)
     preparation.publish_sightings(lines, messages, f"{folder}/quarantine")
     return readings.wire_readings(messages.read()).select(*READING_FIELDS)
@@ -58,22 +106,22 @@ def sightings_backfill_violations(spark: SparkSession, sf_dir: str) -> DataFrame
     return preparation.backfill_violations(
         read_table(spark, sf_dir, "sighting_lines"),
         read_table(spark, sf_dir, "driver_registry"),
-        scratch_folder(spark, "backfill"),
-    )
+        output_folder(spark, "backfill"),
+    ).rows
 
 
 def master_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master table written as CSV and read back, multi-line addresses and quotes intact."""
     records = read_table(spark, sf_dir, "master_records")
-    return preparation.export_master(records, scratch_folder(spark, "master"))
+    return preparation.export_master(records, output_folder(spark, "master")).rows
 
 
 def master_split_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master table split into registry and sightings; ``target`` tells the rows apart."""
     records = read_table(spark, sf_dir, "master_records")
-    registry, seen = preparation.split_master(records, scratch_folder(spark, "split"))
-    return registry.select(F.lit("registry").alias("target"), "*").unionByName(
-        seen.withColumn("target", F.lit("sightings")), allowMissingColumns=True
+    registry, seen = preparation.split_master(records, output_folder(spark, "split"))
+    return registry.rows.select(F.lit("registry").alias("target"), "*").unionByName(
+        seen.rows.withColumn("target", F.lit("sightings")), allowMissingColumns=True
     )
 
 
@@ -81,5 +129,5 @@ def master_synthesize(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFr
     """An invented stand-in for the master table, of the same size, also written as CSV."""
     size = read_table(spark, sf_dir, "master_records").count()
     invented = master.synthesize_master(spark, size, seed)
-    preparation.export_master(invented, scratch_folder(spark, "invented"))
+    preparation.export_master(invented, output_folder(spark, "invented"))
     return invented

@@ -1,16 +1,14 @@
 """Live views of the stream, and reports on its health."""
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import quality
 from milepost.records.readings import parse_readings
-from milepost.scratch import scratch_folder
+from milepost.scratch import output_folder
 from milepost.sources.tables import read_table, replay_table
-from milepost.streaming.aggregates import CityWindows, PlateTotals, SlidingStateSpeed, StrayReadings
+from milepost.streaming.aggregates import CityWindows, PlateTotals, SlidingStateSpeed
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
-from milepost.streaming.anomalies import AnomalyScores, HourlyTraffic
+from milepost.streaming.anomalies import AnomalyScores
 from milepost.streaming.dedup import DistinctViolations
 from milepost.streaming.devices import DeviceSilences, ReceivedCounts
 from milepost.streaming.trips import PlateTrips
@@ -18,74 +16,67 @@ from milepost.streaming.trips import PlateTrips
 
 def received_count_stream(spark: SparkSession, sf_dir: str, expected: int = 10) -> DataFrame:
     """Each device's running message count, and when it reached the expected number."""
-    job = ReceivedCounts(spark, scratch_folder(spark, "received"), expected)
+    job = ReceivedCounts(spark, output_folder(spark, "received"), expected)
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.counts.read()
 
 
 def stream_device_silence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stretch of more than six hours in which a device sent nothing."""
-    job = DeviceSilences(spark, scratch_folder(spark, "silences"))
+    job = DeviceSilences(spark, output_folder(spark, "silences"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.silences.read()
 
 
 def stream_dedup_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stream's violations without their redeliveries."""
-    job = DistinctViolations(spark, scratch_folder(spark, "distinct"))
+    job = DistinctViolations(spark, output_folder(spark, "distinct"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.violations.read()
 
 
 def stream_city_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly traffic per city by device time; readings that are not punctual are set aside."""
-    windows = CityWindows(spark, scratch_folder(spark, "city-windows"))
-    strays = StrayReadings(spark, scratch_folder(spark, "strays"))
-    feed = replay_table(spark, sf_dir, "reading_messages")
-    windows.replay(feed)
-    strays.catch_up(feed.stream)
-    return windows.table.read()
+    job = CityWindows(spark, output_folder(spark, "city-windows"))
+    job.replay(replay_table(spark, sf_dir, "reading_messages"))
+    return job.table.read()
 
 
 def stream_sliding_state_speed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A moving one-hour mean speed per state, corrected by late readings."""
-    job = SlidingStateSpeed(spark, scratch_folder(spark, "state-speed"))
+    job = SlidingStateSpeed(spark, output_folder(spark, "state-speed"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.table.read()
 
 
 def stream_plate_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A live profile per plate: totals, top speed and where it was last seen."""
-    job = PlateTotals(spark, scratch_folder(spark, "plate-totals"))
+    job = PlateTotals(spark, output_folder(spark, "plate-totals"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.table.read()
 
 
 def stream_plate_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vehicle's passes grouped into trips as they stream in."""
-    job = PlateTrips(spark, scratch_folder(spark, "trips"))
+    job = PlateTrips(spark, output_folder(spark, "trips"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.trips.read()
 
 
 def stream_alert_store_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every violation inserted into the table, the alerts that came within 15 minutes."""
-    job = AlertStoreMatch(spark, scratch_folder(spark, "alert-match"))
+    job = AlertStoreMatch(spark, output_folder(spark, "alert-match"))
     changes = replay_table(spark, sf_dir, "change_envelopes")
-    alerts = replay_table(spark, sf_dir, "alert_envelopes")
-    events = both_feeds(changes.stream, alerts.stream)
-    for _ in zip_longest(changes, alerts):
-        job.catch_up(events)
+    alerts = changes.alongside(read_table(spark, sf_dir, "alert_envelopes"), "received_at")
+    job.replay(changes, both_feeds(changes.stream, alerts.stream))
     return job.matches.read()
 
 
 def stream_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every device's finished hours, scored against the volume and speeds it had shown before."""
-    traffic = HourlyTraffic(spark, scratch_folder(spark, "hourly-traffic"))
-    scoring = AnomalyScores(spark, scratch_folder(spark, "anomalies"))
-    traffic.replay(replay_table(spark, sf_dir, "reading_messages"))
-    scoring.catch_up(traffic.hours.read_stream())
-    return scoring.scores.read()
+    """Every device's hours, scored against the volume and speeds it had shown before."""
+    job = AnomalyScores(spark, output_folder(spark, "anomalies"))
+    job.replay(replay_table(spark, sf_dir, "reading_messages"))
+    return job.scores()
 
 
 def device_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from milepost.records.changes import complete_changes
 from milepost.records.passes import find_passes
 from milepost.records.readings import is_speeding, parse_readings
 from milepost.schemas import PLATE, VIOLATION_KEY
-from milepost.scratch import scratch_folder
-from milepost.sources.commit_log import publish
+from milepost.scratch import output_folder
 from milepost.sources.tables import read_table
+from milepost.sources.versions import publish
 
 
 def violation_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def racing_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_distinct_plates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct vehicles per state and day, and totals, from stored daily sketches."""
     daily = sketches.daily_plate_sketches(_readings(spark, sf_dir))
-    return sketches.distinct_plates(publish(daily, scratch_folder(spark, "plate-sketches")))
+    return sketches.distinct_plates(publish(daily, output_folder(spark, "plate-sketches")))
 
 
 def approx_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def approx_frequent_violators(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_registry_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every plate seen, screened against a stored Bloom filter of the registry."""
     summary = build_filter(_registry(spark, sf_dir), PLATE)
-    stored_summary = publish(summary, scratch_folder(spark, "registry-filter"))
+    stored_summary = publish(summary, output_folder(spark, "registry-filter"))
     return sketches.screen_plates(_readings(spark, sf_dir), stored_summary)
 
 

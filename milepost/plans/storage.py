@@ -1,22 +1,28 @@
 """The storage path: the keyed violation table, its change feed and the archive."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.jobs import archive_upkeep
-from milepost.operators.joins import lookup_join
+from milepost.functions.payloads import first_missing
+from milepost.jobs import archive_upkeep, retention
 from milepost.records import changes
 from milepost.records.archive import archive_line
-from milepost.schemas import READING_FIELDS
-from milepost.scratch import scratch_folder
+from milepost.schemas import READING_FIELDS, READING_KEYS, VIOLATION_KEY
+from milepost.scratch import output_folder
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.tables import read_table, replay_table
+from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.alerting import ViolationRecorder
 from milepost.streaming.change_feed import Archiver, ChangeCapture, Replica
 
+RETENTION_CUTOFF = datetime(2024, 2, 5, tzinfo=UTC)
+
 
 def violation_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored violations after every violation of the stream has been upserted."""
-    job = ViolationRecorder(spark, scratch_folder(spark, "recorder"))
+    job = ViolationRecorder(spark, output_folder(spark, "recorder"))
     job.table.load(read_table(spark, sf_dir, "stored_violations"))
     job.replay(replay_table(spark, sf_dir, "reading_messages"))
     return job.table.violations()
@@ -24,29 +30,47 @@ def violation_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def readings_to_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change that the stream makes to the table, with the line the archive holds for it."""
-    capture = ChangeCapture(spark, scratch_folder(spark, "change-capture"))
+    capture = ChangeCapture(spark, output_folder(spark, "change-capture"))
     capture.table.load(read_table(spark, sf_dir, "stored_violations"))
     capture.replay(replay_table(spark, sf_dir, "reading_messages"))
-    archiver = Archiver(spark, scratch_folder(spark, "archiver"))
+    archiver = Archiver(spark, output_folder(spark, "archiver"))
     archiver.catch_up(capture.feed.read_stream())
-
-    archived = archiver.archive.read().distinct().withColumn("image", F.col("line"))
-    feed = capture.feed.read().select(
-        "message_id", "event_name", "old_speed", archive_line().alias("image")
+    line = F.when(first_missing(READING_KEYS).isNull(), archive_line())
+    return capture.feed.read().select("message_id", "event_name", "old_speed", line.alias("line"))
+
+
+def violation_retention(
+    spark: SparkSession, sf_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """What becomes of each stored violation when those before the cutoff go to the archive."""
+    stored = read_table(spark, sf_dir, "stored_violations")
+    folder = output_folder(spark, "retention")
+    table = ViolationTable(spark, f"{folder}/violations")
+    archive = CommitLog(spark, f"{folder}/archive", "line STRING", "text")
+    table.load(stored)
+    objects = read_table(spark, sf_dir, "archive_objects")
+    actions = retention.retire_violations(table, objects, archive, cutoff)
+    key = list(VIOLATION_KEY)
+    line_key = F.json_tuple("line", "licensePlate", "iottimestamp").alias(*key)
+    return (
+        stored.select(*key)
+        .join(actions, key, "left")
+        .join(table.read().select(*key, F.lit(True).alias("in_table")), key, "left")
+        .join(archive.read().select(line_key, "line"), key, "left")
+        .fillna({"action": "kept", "in_table": False})
     )
-    return lookup_join(feed, archived, ["image"], "left").drop("image")
 
 
 def change_feed_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON lines that the archiver makes of the change feed."""
-    job = Archiver(spark, scratch_folder(spark, "archiver"))
+    job = Archiver(spark, output_folder(spark, "archiver"))
     job.replay(replay_table(spark, sf_dir, "change_envelopes"))
     return job.archive.read()
 
 
 def change_feed_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the stored violations after the change feed has been applied to it."""
-    job = Replica(spark, scratch_folder(spark, "replica"))
+    job = Replica(spark, output_folder(spark, "replica"))
     job.copy.load(read_table(spark, sf_dir, "stored_violations"))
     job.replay(replay_table(spark, sf_dir, "change_envelopes"))
     return job.copy.read().select(*READING_FIELDS)
@@ -63,13 +87,13 @@ def change_records_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_recover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record, and every damaged piece, of the old archive files."""
     objects = read_table(spark, sf_dir, "archive_objects")
-    return archive_upkeep.recover_archive(objects, scratch_folder(spark, "recovered"))
+    return archive_upkeep.recover_archive(objects, output_folder(spark, "recovered"))
 
 
 def archive_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The old archive as a day-by-day table with the latest version of each violation."""
     objects = read_table(spark, sf_dir, "archive_objects")
-    return archive_upkeep.compact_archive(objects, scratch_folder(spark, "compacted"))
+    return archive_upkeep.compact_archive(objects, output_folder(spark, "compacted"))
 
 
 def archive_store_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,5 +101,5 @@ def archive_store_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive_upkeep.reconcile_archive(
         read_table(spark, sf_dir, "archive_objects"),
         read_table(spark, sf_dir, "stored_violations"),
-        scratch_folder(spark, "disagreements"),
+        output_folder(spark, "disagreements"),
     )

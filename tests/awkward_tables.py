@@ -45,6 +45,7 @@ BAD_TIMES = [
 BAD_PAYLOADS = [
     *[None, b"", b" ", b"null", b"[]", b"{}", b"7", b'"text"', b"ping", b'{"speed":"99"'],
     *[b'[{"speed":"99"}]', b'{"speed":"99","city":"\xff\xe2\x82"}', b'{"x":{"speed":"99"},"":1.5}'],
+    *[b'[1,{"LICENSEPLATE":"A","speed":"99MPH"}]', b'{"licensePlate":"","Speed":" 80.9 mph"}'],
     b'{"Speed":"99","licenseplate":"AB-123","speed":"77","tags":[1,"a"],"on":false,"off":null}',
 ]
 BAD_BODIES = [None, "", "[]", "{}", '{"Records":null}', '{"records":[]}', '{"Records":[{}]']
@@ -238,6 +239,9 @@ class _Dice(random.Random):
         )
         if self.chance(0.05):
             fields["licensePlate"] = None
+        elif self.chance(0.3):
+            unstored = builders.stamp(builders.at(days=self.randrange(30)))
+            fields.update(iottimestamp=unstored, speed="90")
         record = builders.change_record(event, sequence, **fields)
         if self.chance(0.08):
             record["dynamodb"]["NewImage"] = self.choice([None, {}, {"speed": {"S": "80"}}])

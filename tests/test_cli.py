@@ -1,5 +1,6 @@
 """The commands, chained as an operator would run them. All input is made up."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -42,11 +43,12 @@ def test_changes_are_archived(spark, tmp_path):
     assert spark.read.json(f"{tmp_path}/out/archive").first().speed == 88
 
 
-def test_invented_drivers_are_alerted(spark, tmp_path):
+def test_invented_drivers_are_alerted_once_even_after_a_second_split(spark, tmp_path, capsys):
     name = Path(scratch_folder(spark, "load-test")).name
     for command in (
         "synthesize 60 {0}/master --seed 3",
         "split {0}/master {0}",
+        "split {0}/master {0}",
         "publish {0}/sightings {0}/messages --quarantine {0}/refused",
         "alerts {1} {0}/messages {0}/table --alerts {0}/alerts --registry {0}/registry "
         "--start earliest --once",
@@ -54,6 +56,28 @@ def test_invented_drivers_are_alerted(spark, tmp_path):
         main(command.format(tmp_path, name).split())
     speeders = synthesize_master(spark, 60, seed=3).where("speed > 75")
     assert spark.read.parquet(f"{tmp_path}/alerts").count() == speeders.count() > 0
+    assert spark.read.parquet(f"{tmp_path}/messages").count() == 60
+    reported = capsys.readouterr().out.splitlines()[-1]
+    main(["locate", f"{tmp_path}/sightings"])
+    assert capsys.readouterr().out.splitlines() == [reported]
+    assert spark.read.csv(reported, header=True).count() == 60
+
+
+def test_the_main_job_reads_and_writes_formats_of_the_callers_choice(spark, tmp_path):
+    builders.write_tables(tmp_path, driver_registry=[("Sam", "Rivera", "AB-123", "2025550101")])
+    inbox = Inbox(spark, tmp_path)
+    inbox.add(message(1))
+    (tmp_path / "names.json").write_text(json.dumps({"payload": "data", "value": "alert"}))
+    name = Path(scratch_folder(spark, "formats")).name
+    for command in (
+        "relay {1}/relay {2} {0}/json --sink-format json --sink-columns {0}/names.json --once",
+        "alerts {1}/alerts {0}/json {0}/table --registry {0}/driver_registry.parquet --once "
+        "--stream-format json --stream-columns {0}/names.json --start earliest "
+        "--alerts {0}/alerts --alerts-format orc --alerts-columns {0}/names.json",
+    ):
+        main(command.format(tmp_path, name, inbox.folder).split())
+    (sent,) = spark.read.orc(f"{tmp_path}/alerts").collect()
+    assert json.loads(sent.alert) == builders.alert()
 
 
 def test_a_mistyped_master_folder_does_not_empty_the_registry(spark, tmp_path):
@@ -68,3 +92,11 @@ def test_plans_are_listed_and_run(spark, awkward, tmp_path, capsys):
     assert [line.split()[0] for line in listed] == sorted(find_plans())
     main(["run", "envelope_counts", awkward, "--output", f"{tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").columns == ["feed", "envelope_id", "n_records"]
+
+
+def test_a_run_can_keep_what_its_plan_writes(spark, awkward, tmp_path):
+    command = ["run", "archive_recover", awkward, "--keep", f"{tmp_path}/kept"]
+    main(command)
+    assert spark.read.parquet(f"{tmp_path}/kept/recovered/quarantine").count() > 0
+    with pytest.raises(FileExistsError):
+        main(command)

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from milepost.jobs import archive_upkeep, preparation, registry_upkeep
 from milepost.schemas import MESSAGE
@@ -19,10 +18,11 @@ def table(spark, awkward):
     return lambda name: read_table(spark, awkward, name)
 
 
-def test_every_master_file_has_the_header_and_a_second_export_replaces_the_first(table, tmp_path):
+def test_every_master_file_has_the_header_and_a_second_export_replaces(spark, table, tmp_path):
     preparation.export_master(table("master_records").repartition(3), str(tmp_path))
     again = preparation.export_master(table("master_records").limit(2), str(tmp_path))
-    assert again.count() == 2
+    plain = spark.read.csv(again.paths, header=True, multiLine=True, escape='"', lineSep="\n")
+    assert again.rows.count() == plain.count() == 2
     headers = [path.read_text().split("\n")[0] for path in tmp_path.glob("*/*.csv")]
     assert headers == 4 * [
         "first_name,last_name,licensePlate,email,address,phoneNumber,"
@@ -56,10 +56,12 @@ def test_a_backfill_replaces_its_own_days_and_no_others(spark, table, tmp_path):
         lines = [(day, 1, builders.at(days=day), f"P,,,,,{speed}") for day, speed in speeds.items()]
         frame = builders.frame(spark, "sighting_lines", lines)
         written = preparation.backfill_violations(frame, table("driver_registry"), str(tmp_path))
-        return dict(rows_of(written.select("file_id", "speed")))
+        found = rows_of(written.rows.select("file_id", "speed"))
+        assert rows_of(spark.read.parquet(*written.paths).select("file_id", "speed")) == found
+        return dict(found)
 
     assert backfill({0: 80, 1: 81, 2: 82}) == {0: 80, 1: 81, 2: 82}
-    assert backfill({1: 99, 2: 60}) == {0: 80, 1: 99}
+    assert backfill({1: "99" + "," * 300_000, 2: 60}) == {0: 80, 1: 99}
 
 
 def test_merging_the_log_again_changes_nothing(table, tmp_path):
@@ -76,8 +78,9 @@ def test_purged_rows_are_in_no_file_and_a_second_purge_erases_nothing(spark, tab
     assert rows_of(in_files) == rows_of(stored.where("licenseplate <> 'NOPLATE'"))
     twice = registry_upkeep.purge_deregistered(once, changes, str(tmp_path / "second"))
     assert rows_of(twice) == rows_of(once)
-    with pytest.raises(AnalysisException, match="already exists"):
-        registry_upkeep.purge_deregistered(stored, changes, first)
+    assert rows_of(registry_upkeep.purge_deregistered(stored, changes, first)) == rows_of(once)
+    with pytest.raises(FileExistsError, match="other rows"):
+        registry_upkeep.purge_deregistered(stored, changes.limit(0), first)
 
 
 def test_recovered_records_are_valid_json_lines(table, tmp_path):
@@ -88,10 +91,12 @@ def test_recovered_records_are_valid_json_lines(table, tmp_path):
     assert all(list(json.loads(line))[2:] == list(builders.reading()) for line in lines)
 
 
-def test_compaction_writes_one_file_per_small_day_and_can_be_rerun(table, tmp_path):
-    once = rows_of(archive_upkeep.compact_archive(table("archive_objects"), str(tmp_path)))
+def test_compaction_writes_one_file_per_small_day_and_can_be_rerun(spark, table, tmp_path):
+    once = rows_of(archive_upkeep.compact_archive(table("archive_objects"), str(tmp_path)).rows)
     assert len(list(tmp_path.glob("*/day=*/*.parquet"))) == len({row[-1] for row in once})
-    assert rows_of(archive_upkeep.compact_archive(table("archive_objects"), str(tmp_path))) == once
+    again = archive_upkeep.compact_archive(table("archive_objects"), str(tmp_path))
+    assert rows_of(again.rows) == once
+    assert spark.read.parquet(*again.paths).count() == len(once)
 
 
 def test_reconciling_lists_each_key_that_it_counts_as_disagreeing(spark, table, tmp_path):
