@@ -26,6 +26,7 @@ from milepost.operators.ranking import first_per_key
 from milepost.scratch import materialize
 
 _BITS, _SEED = 64, 42
+_ROWS_AT_ONCE = 512
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -59,7 +60,8 @@ def group_fingerprints(hashed: DataFrame, radius: int = 2, cell_size: int = 4096
     links with nothing and has its own id as ``component_id``. ``cell_size`` only affects speed.
     """
     hashed = hashed.select("doc_id", "fingerprint")
-    nodes = materialize(hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    least_id = F.min("doc_id").cast("long").alias("node")
+    nodes = materialize(hashed.dropna().groupBy("fingerprint").agg(least_id))
     pairs = _tile_pairs(_tiles(nodes, radius, cell_size), radius)
     links = pairs.mapInArrow(lambda batches: _links(batches, radius), "one LONG, other LONG")
     labelled = with_component(nodes, "node", materialize(links), "component_id")
@@ -136,11 +138,13 @@ def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
             (nodes, bits), (other_nodes, other_bits) = (
                 [column.to_numpy() for column in tile.values.flatten()] for tile in tiles
             )
-            differing = bits[:, None] ^ other_bits
-            near = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
-            found = differing.ravel()[near]
-            first_agreeing = ((found[:, None] & masks) == 0).argmax(axis=1)
-            reported = near[(found != 0) & (first_agreeing == band)]
-            rows, columns = np.divmod(reported, len(other_bits))
-            if len(rows):
-                yield pa.record_batch({"one": nodes[rows], "other": other_nodes[columns]})
+            for first in range(0, len(bits), _ROWS_AT_ONCE):
+                differing = bits[first : first + _ROWS_AT_ONCE, None] ^ other_bits
+                near = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
+                found = differing.ravel()[near]
+                first_agreeing = ((found[:, None] & masks) == 0).argmax(axis=1)
+                reported = near[(found != 0) & (first_agreeing == band)]
+                if len(reported):
+                    rows, columns = np.divmod(reported, len(other_bits))
+                    ends = [nodes[first + rows], other_nodes[columns]]
+                    yield pa.record_batch(ends, ["one", "other"])
