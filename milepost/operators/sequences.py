@@ -136,7 +136,8 @@ class BlockedWindow:
         first row to the others settles all that crosses a cut.
         """
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        inside, across = self._inside_block(), self._across_blocks(F.col("_opens"))
+        inside = self._inside_block()
+        across = Window.partitionBy(*self.keys, "_lane").orderBy(*self.order)
         whole_block, current = inside.rowsBetween(start, end), F.col(value)
         opens, turns, moment = F.col("_opens"), F.col("_turns"), F.col(time)
         begins_period = turns & current.isNotNull()
@@ -155,6 +156,7 @@ class BlockedWindow:
                     number: F.count_if(begins_period).over(inside),
                     "_periods": F.count_if(begins_period).over(whole_block),
                     "_final": F.last(current).over(whole_block),
+                    "_lane": F.when(~opens, F.col("_block")),
                 }
             )
         )

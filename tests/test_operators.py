@@ -73,6 +73,14 @@ def test_blocked_window_equals_a_plain_one(events, window, method, column, plain
     assert rows_of(method(window, events, "found", F.col(column))) == rows_of(expected)
 
 
+def test_periods_equal_those_of_plain_windows(events, window):
+    changed = ~F.col("value").eqNullSafe(F.lag("value").over(plain_window()))
+    turns = events.withColumn("changed", changed).where("changed").drop("changed")
+    ending = turns.withColumn("until", F.lead("id").over(plain_window())).dropna(subset="value")
+    expected = ending.withColumn("number", F.row_number().over(plain_window()))
+    assert rows_of(window.periods(events, "value", "id", "until", "number")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("limit", [0, 3, 1100])
 def test_numbering_keeps_the_first_rows(spark, window, limit):
     many = builders.frame(spark, EVENT, random_events(1, count=2000))
