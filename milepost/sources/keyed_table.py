@@ -1,6 +1,8 @@
 """Upserts and deletes on plain Parquet: a snapshot, a log of changes, and a merge when reading."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,9 @@ class KeyedTable:
         self._version = version
         self._compact_after = compact_after
         self._day = day
+        self._upserts_to_check = 1
+        # The snapshot's folders change only with a compaction, so they are listed once for each.
+        self._parts_before = lru_cache(maxsize=1)(self.snapshots.current_parts)
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys. Columns that they lack are null."""
@@ -121,12 +126,12 @@ class KeyedTable:
 
     def _current(
         self, before: int | None = None, days: Days | None = None
-    ) -> tuple[dict, list[int]]:
+    ) -> tuple[dict[date | None, str], list[int]]:
         """The snapshot's folder for each day, and the commits made since the last compaction."""
         end = float("inf") if before is None else before
         compactions = [commit for commit in self.snapshots.commits() if commit < end]
         start = max(compactions, default=_BEFORE_ALL_COMMITS)
-        parts = self.snapshots.current_parts(before) if compactions else {}
+        parts = self._parts_before(start + 1) if compactions else {}
         return (
             {day: part for day, part in parts.items() if days is None or day in days},
             [commit for commit in self.changes.commits() if start < commit < end],
@@ -137,15 +142,17 @@ class KeyedTable:
         return changes if days is None else changes.where(on_days(days))
 
     def _compact_if_due(self) -> None:
-        if self._compact_after is None:
+        self._upserts_to_check -= 1
+        if self._compact_after is None or self._upserts_to_check > 0:
             return
         parts, commits = self._current()
-        stretches, left_over = divmod(len(commits), self._compact_after)
-        if stretches and not left_over:
+        self._upserts_to_check = self._compact_after - len(commits) % self._compact_after
+        if len(commits) >= self._compact_after:
             recent = commits[-self._compact_after :]
             touched = parts.keys() & self._days_of(self._changed(recent))
-            changed = stretches * self.changes.size(f"{COMMIT}={commit}" for commit in recent)
-            if changed >= _COMPACTION_SHARE * self.snapshots.size(parts[day] for day in touched):
+            typical = self.changes.size(f"{COMMIT}={commit}" for commit in recent) / len(recent)
+            rewritten = self.snapshots.size(parts[day] for day in touched)
+            if typical * len(commits) >= _COMPACTION_SHARE * rewritten:
                 self.compact()
 
     def _winners(self, versions: DataFrame) -> DataFrame:
