@@ -73,7 +73,7 @@ def stream_restart_resume(
         feed.release()
         job = _main_job(spark, sf_dir, folder)
         job.catch_up(feed.stream)
-        run_no += (F.col(COMMIT) > job.last_batch()).cast("int")
+        run_no += (F.col(COMMIT) > max(job.table.changes.commits(), default=-1)).cast("int")
 
     written = job.table.changes.read_commits(job.table.changes.commits())
     alerted = job.alerts.read().groupBy("message_id").agg(F.count("*").alias("alerts"))

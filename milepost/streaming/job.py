@@ -77,7 +77,7 @@ class StreamJob(ABC):
         A skip that was cut short is finished, up to the tip that it had found.
         """
         begun, done = "backlog-skip", "backlog-skip/done"
-        is_new = self.checkpoint.exists(begun) or self.last_batch() < 0
+        is_new = self.checkpoint.exists(begun) or not self.checkpoint.find("offsets/[0-9]*")
         # An empty stream leaves no position, hence the second marker.
         if is_new and not (self.checkpoint.exists(done) or self.checkpoint.find("commits/[0-9]*")):
             self.checkpoint.create(begun)
@@ -90,11 +90,6 @@ class StreamJob(ABC):
         """What tells a batch from all others in an output that several applications write to."""
         return Batch(self._application, batch_id)
 
-    def last_batch(self) -> int:
-        """The id of the last batch that was begun; -1 if no position is recorded."""
-        begun = self.checkpoint.find("offsets/[0-9]*")
-        return max((int(entry.removeprefix("offsets/")) for entry in begun), default=-1)
-
     def _log(self, name: str, schema: str, file_format: str = "parquet") -> CommitLog:
         return CommitLog(self.spark, f"{self.folder}/{name}", schema, file_format)
 

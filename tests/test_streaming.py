@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.operators.joins import union_all
+from milepost.plans.alerting import stream_restart_resume
 from milepost.records.alerts import deliver, dry_run_sender
 from milepost.schemas import READING_FIELDS, REGISTRY
 from milepost.sources.tables import read_registry
@@ -139,6 +140,12 @@ def test_joining_an_empty_stream_still_records_a_position(spark, inbox, folder):
     assert ids(job.table.changes) == [1]
 
 
+def test_a_restart_drill_counts_a_first_run_without_violations(spark, tmp_path):
+    messages = [message(1, speed="50"), message(2, at(days=20))]
+    drill = stream_restart_resume(spark, builders.write_tables(tmp_path, reading_messages=messages))
+    assert rows_of(drill.select("message_id", "run_no")) == [(2, 2)]
+
+
 def test_shards_read_apart_are_merged(spark, inbox, folder, tmp_path_factory):
     other = Inbox(spark, tmp_path_factory.mktemp("shard"))
     job = ViolationRecorder(spark, folder)
