@@ -93,7 +93,7 @@ def archive_recover(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The old archive as a day-by-day table with the latest version of each violation."""
     objects = read_table(spark, sf_dir, "archive_objects")
-    return archive_upkeep.compact_archive(objects, output_folder(spark, "compacted"))
+    return archive_upkeep.compact_archive(objects, output_folder(spark, "compacted")).rows
 
 
 def archive_store_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
