@@ -81,7 +81,7 @@ class TrainingTexts:
     def fit(self, inputs: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> LinearModel:
         """Learn 0/1 labels from the rows that a mask chooses; no other row has any influence."""
         row, term, value = self.terms.where(rows[self.terms.row])
-        share = (self.sizes[rows] @ labels[rows] + 1) / (self.sizes[rows].sum() + 2)
+        share = expected_share(self.sizes[rows], labels[rows])
         texts = np.bincount(term, minlength=self.width)
         positives = np.bincount(term, labels[row], self.width)
         ratios = np.log((positives / share + 1) / ((texts - positives) / (1 - share) + 1))
@@ -94,9 +94,18 @@ class TrainingTexts:
         return LinearModel((own + common) * ratios, np.array(of_inputs), intercept)
 
 
+def expected_share(sizes: np.ndarray, labels: np.ndarray) -> float:
+    """The most that positive texts would make up of those with a term that means nothing.
+
+    A common term is in all texts alike, a rare one in each in proportion to its size.
+    """
+    weightings = (np.ones(len(sizes)), sizes)
+    return float(max((weights @ labels + 1) / (weights.sum() + 2) for weights in weightings))
+
+
 def leaning(positives: Counts, texts: Counts, share: float) -> Counts:
     """By how many standard deviations a term's positive texts exceed their expected ``share``."""
-    return (positives - texts * share) / ((texts + 2) * max(share * (1 - share), 1e-9)) ** 0.5
+    return (positives - texts * share) / ((texts + 2) * share * (1 - share)) ** 0.5
 
 
 def _descend(sparse: Terms, width: int, dense: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.chunks import chunks
 from milepost.llm.columns import utf8
-from milepost.llm.linear import LinearModel, Terms, TrainingTexts, leaning
+from milepost.llm.linear import LinearModel, Terms, TrainingTexts, expected_share, leaning
 from milepost.operators.ranking import first_per_key
 from milepost.scratch import materialize, scratch_scope
 
@@ -103,14 +103,16 @@ def fit_chain(
     *,
     max_rows: int = 20_000,
     max_terms: int = 20_000,
+    max_uses: int = 2_000_000,
     folds: int = 5,
 ) -> ToxicityChain:
     """Learn the categories, in the order given, from ``text`` and a 0/1 column for each.
 
-    More than ``max_rows`` rows are refused; see ``sample_labelled``. The ``max_terms`` most telling
-    terms are candidates. A null label leaves the row out of that category only, and a null text is
-    empty. Copies of a text share a fold. A category without a positive row, as with an empty table,
-    has a probability near 0 everywhere.
+    More than ``max_rows`` rows are refused; see ``sample_labelled``. The models choose among the
+    most telling terms: at most ``max_terms``, with ``max_uses`` in all, which bounds what is
+    collected. A null label leaves the row out of that category only, and a null text is empty.
+    Copies of a text share a fold. A category without a positive row, as with an empty table, has a
+    probability near 0 everywhere.
     """
     labels = F.array(*[F.col(name).cast("double") for name in categories]).alias("labels")
     with scratch_scope():
@@ -118,13 +120,12 @@ def fit_chain(
         sample = materialize(_with_terms(rows))
         if (count := sample.count()) > max_rows:
             raise ValueError(f"{count} labelled rows exceed max_rows, which is {max_rows}")
-        terms = _screen_terms(sample, len(categories), max_terms)
+        terms = _screen_terms(sample, len(categories), max_terms, max_uses)
         table = _narrowed(sample, terms).toArrow().sort_by("key")
     found, values = (table[name].combine_chunks() for name in ("terms", "values"))
     cells = (found.value_parent_indices(), found.flatten(), values.flatten())
     texts = TrainingTexts(Terms(*map(np.asarray, cells)), len(terms), table["size"].to_numpy())
-    truth = np.array(table["labels"].to_pylist(), float).reshape(-1, len(categories))
-    models = train_in_order(texts, truth, table["key"].to_numpy() % folds)
+    models = train_in_order(texts, _truth(table, len(categories)), table["key"].to_numpy() % folds)
     return ToxicityChain(terms, dict(zip(categories, models)))
 
 
@@ -171,23 +172,25 @@ def _listed(rows: pa.RecordBatch, terms: Terms) -> pa.RecordBatch:
     return listed.append_column("values", pa.ListArray.from_arrays(edges, terms.value))
 
 
-def _screen_terms(sample: DataFrame, n_categories: int, max_terms: int) -> pd.Index:
-    """The terms that lean most to any one category."""
-    labels, size = [F.col("labels")[place] for place in range(n_categories)], F.col("size")
-    shares = sample.agg(
-        *[F.try_divide(F.sum(label * size), F.sum(F.when(label >= 0, size))) for label in labels]
-    ).first()
-    leanings = [
-        leaning(F.sum(label), F.count(label), share)
-        for label, share in zip(labels, shares)
-        if share is not None
-    ]
+def _screen_terms(sample: DataFrame, n_categories: int, max_terms: int, max_uses: int) -> pd.Index:
+    """The terms that lean most to any one category, as many as the two bounds allow."""
+    rows = sample.select("size", "labels").toArrow()
+    sizes, leanings = rows["size"].to_numpy(), []
+    for place, labels in enumerate(_truth(rows, n_categories).T):
+        label, known = F.col("labels")[place], ~np.isnan(labels)
+        share = expected_share(sizes[known], labels[known])
+        leanings.append(leaning(F.sum(label), F.count(label), share))
     telling = (
         sample.select("labels", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.array_max(F.array(F.lit(0.0), *leanings)).alias("leaning"))
+        .agg(F.array_max(F.array(*leanings)).alias("leaning"), F.count("*").alias("uses"))
         .where(F.col("leaning") > _SCREENING_LEANING)
         .orderBy(F.desc("leaning"), "term")
         .limit(max_terms)
+        .toArrow()
     )
-    return pd.Index([row.term for row in telling.collect()], dtype=np.int64)
+    return pd.Index(telling["term"].to_numpy()[np.cumsum(telling["uses"]) <= max_uses])
+
+
+def _truth(rows: pa.Table, n_categories: int) -> np.ndarray:
+    return np.array(rows["labels"].to_pylist(), float).reshape(-1, n_categories)
