@@ -28,12 +28,16 @@ _GONE = -1
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """A byte-level BPE vocabulary. ``pairs`` and ``merged_ids`` are in order of rank."""
+    """A byte-level BPE vocabulary. ``pairs`` and ``merged_ids`` are in order of rank.
+
+    ``joinable`` tells for two bytes whether any merge joins them.
+    """
 
     size: int
     byte_ids: np.ndarray
     pairs: pd.Index
     merged_ids: np.ndarray
+    joinable: np.ndarray
     special_ids: Mapping[bytes, int]
 
     @classmethod
@@ -46,11 +50,13 @@ class Vocabulary:
             raise ValueError(f"{name} is not a plain byte-level BPE vocabulary")
         ids = layout["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in layout["model"]["merges"]]
+        symbols, seams = _byte_symbols(), {left[-1] + right[0] for left, right in merges}
         return cls(
             size=len(ids),
-            byte_ids=np.array([ids[symbol] for symbol in _byte_symbols()], np.int32),
+            byte_ids=np.array([ids[symbol] for symbol in symbols], np.int32),
             pairs=pd.Index([ids[left] * len(ids) + ids[right] for left, right in merges]),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable=np.array([[left + right in seams for right in symbols] for left in symbols]),
             special_ids={each["content"].encode(): each["id"] for each in layout["added_tokens"]},
         )
 
@@ -88,8 +94,12 @@ class Vocabulary:
     def _merge(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """For each byte of the sequences, the id of the token that begins there, or ``_GONE``."""
         ids = self.byte_ids[data]
+        # Cutting where no merge can cross changes no token, and spares a long blob many steps.
+        is_edge = np.zeros(len(ids) + 1, bool)
+        is_edge[1:-1] = ~self.joinable[data[:-1], data[1:]]
+        is_edge[edges] = True
         # The symbols of unfinished sequences, and the rank of each with its right neighbour.
-        places, lengths = np.arange(len(ids)), np.diff(edges)
+        places, lengths = np.arange(len(ids)), np.diff(np.flatnonzero(is_edge))
         ranks = self._ranks(ids, np.roll(ids, -1))
         while len(places):
             ends = np.cumsum(lengths)

@@ -31,7 +31,7 @@ def test_a_special_string_does_not_form_across_two_texts(vocabulary, library_ids
 
 
 def test_odd_and_unbroken_texts_are_counted_whole(spark, vocabulary, library_ids):
-    texts = [*corpus.ODD_TEXTS, "a" * 100_001, corpus.prose(0, 2000).replace(" ", "")]
+    texts = [*corpus.ODD_TEXTS, "a" * 100_001, corpus.prose(0, 20_000).replace(" ", "")]
     rows = corpus.documents(spark, texts).withColumnRenamed("source", "n_tokens")
     counted = corpus.listed(count_tokens(corpus.with_clashes(rows), vocabulary))
     assert [row["n_tokens"] for row in counted] == [len(library_ids(text)) for text in texts]
