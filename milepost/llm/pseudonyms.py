@@ -5,9 +5,9 @@ Feistel network and written back in the same layout, with any check digits made
 values thus get equal pseudonyms in every document, different ones never collide, no table of values
 is kept or shuffled, and the key's holder can restore the text.
 
-Kinds, and what stays visible: e-mail addresses (the domain), IBANs (the country), payment cards
-(the first digit), US social security numbers, phone numbers (the first digits of an international
-one), IPv4 addresses (each octet's length) and numeric dates from 1900 to 2099.
+Kinds, and what stays visible: e-mail addresses (accented letters and the domain), IBANs (the
+country), payment cards (the first digit), US social security numbers, phone numbers (the start of
+an international one), IPv4 addresses (each octet's length) and numeric dates from 1900 to 2099.
 """
 
 import hashlib
@@ -254,7 +254,7 @@ _NOT_A_FRACTION = r"(?=\d)(?<!\d\.)"
 _KINDS = (
     _Kind(
         "email",
-        r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        r"[A-Za-z0-9][A-Za-z0-9._%+À-ɏ-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         _email,
     ),
     _Kind(

@@ -18,6 +18,7 @@ from tests.llm import corpus
 _KEY = "test key"
 _VALUES = [
     "Jo.Doe+1@mail.example.com",
+    "renée.josé@example.org",
     "4111111111111111",
     "4111 1111 1111 1111",
     "3782-822463-10005",
