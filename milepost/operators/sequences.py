@@ -8,16 +8,15 @@ by the size of a block, or by the number of blocks.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from milepost.functions.times import window_index
+from milepost.functions.times import SECOND, window_index
 from milepost.operators.ranking import limits_before_shuffle, top_per_key
 
-_BLOCK_WIDTH = timedelta(minutes=10)
+_BLOCK_SECONDS, _SECONDS_IN_1970 = 600, 365 * 86_400
 _BLOCKS_PER_TASK, _MAX_BLOCKS = 16, 2**16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -38,8 +37,11 @@ class BlockedWindow:
         """Order by a timestamp, then by ``ties``, in blocks of ten minutes.
 
         This needs no look at the data, and suits events that happen over time, such as passes.
+        Clocks that were reset all crowd into the start of 1970, so there a block is one second.
         """
-        return cls(keys, (time, *ties), window_index(time, _BLOCK_WIDTH))
+        second = window_index(time, SECOND)
+        into_block = F.when(second < _SECONDS_IN_1970, 0).otherwise(second % _BLOCK_SECONDS)
+        return cls(keys, (time, *ties), second - into_block)
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "BlockedWindow":
