@@ -172,6 +172,20 @@ def test_unreadable_vehicles_are_found_among_many_due_within_seconds(spark):
     assert len(found) == 20 and sum(row.vehicle == hidden[row.message_id] for row in found) >= 18
 
 
+def test_a_vehicle_is_followed_from_a_hub_down_a_road_that_few_take(spark):
+    dice, messages, hidden = random.Random(0), [], {}
+    for number in range(240):
+        # Each of thirty exits takes a thirtieth of the hub's traffic, and fails to read one plate.
+        degrees, speed = 0.1 + number % 30 / 1000, dice.randint(50, 100)
+        plate = hidden[2 * number + 1] = f"{dice.getrandbits(40):X}"
+        arrival = 20 * number + 51.15 * degrees / speed * 3600
+        read = "NOPLATE" if number < 30 else plate
+        messages.append(passing(2 * number, plate, "-71.0", 20 * number, speed=speed))
+        messages.append(passing(2 * number + 1, read, f"{degrees - 71:.3f}", arrival, speed=speed))
+    found = resolve(spark, messages).where("problem = 'unreadable'").collect()
+    assert len(found) == 30 and sum(row.vehicle == hidden[row.message_id] for row in found) >= 27
+
+
 def test_incidents_stand_out_from_learned_traffic(spark, tmp_path):
     dice = random.Random(6)
     incidents = {
