@@ -4,8 +4,13 @@ Equal vectors are merged into one *point* first. Only ids go to the buckets; vec
 that hold a candidate pair. A crowded bucket is cut into parts whose pairs are spread over the
 cluster, so none is capped and no task holds more than two parts. A task reports each point's number
 of links and one link that keeps it connected, never the pairs themselves.
+
+Near copies would still cost the square of their number. But points within half the threshold's
+angle of one centre all link with each other, so the *core* of a crowded bucket is verified against
+its centre alone, and is compared only with the points outside it.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.columns import let
 from milepost.llm.cross_polytope import CrossPolytope, unit_vectors
 from milepost.operators.components import local_roots, with_component
 from milepost.operators.joins import lookup_join
 from milepost.scratch import materialize
 
+_ROUNDING = 1e-9
+
 
 def group_embeddings(
     vectors: DataFrame,
@@ -38,7 +46,9 @@ def group_embeddings(
     # 128 bits name a vector, so that rows find their point without carrying the vector along.
     digest = F.array(*[F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2)])
     points = _points(vectors.where(_can_link()), hashing)
-    meetings = _meetings(points, hashing.probes, part_size)
+    seats = _seats(points, hashing.probes)
+    cores = _cores(points, seats.where(F.col("crowd") > part_size), threshold)
+    meetings = _meetings(points, seats.join(cores.drop("links"), "point", "left"), part_size)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,6 +59,7 @@ def group_embeddings(
             yield pa.record_batch(list(np.hstack(found)), ["point", "root", "links"])
 
     verified = materialize(meetings.mapInArrow(verify, "point LONG, root LONG, links LONG"))
+    verified = verified.unionByName(cores.withColumnRenamed("core", "root"))
     totals = verified.groupBy("point").agg(F.sum("links").alias("links"))
     counted = points.select(digest.alias("digest"), "point", "copies").join(totals, "point", "left")
     stars = verified.select("point", "root").distinct()
@@ -87,22 +98,75 @@ def _points(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
     )
 
 
-def _meetings(points: DataFrame, probes: int, part_size: int) -> DataFrame:
-    """The ``guests`` of each part of a bucket, and of each two parts, for pairs ``across`` them."""
+def _seats(points: DataFrame, probes: int) -> DataFrame:
+    """Each point's visits to the buckets that hold a candidate pair, and the ``crowd`` there."""
     visits = points.select("point", F.posexplode("buckets").alias("probe", "bucket"))
-    has_resident = F.bool_or(F.col("probe") % probes == 0)
-    busy = (
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("visits"), has_resident.alias("has_resident"))
-        .where(F.col("has_resident") & (F.col("visits") > 1))
-        .select("bucket", F.ceil(F.col("visits") / part_size).alias("parts"))
+    has_resident = F.bool_or(F.col("probe") % probes == 0).alias("has_resident")
+    counted = visits.groupBy("bucket").agg(F.count("*").alias("crowd"), has_resident)
+    busy = materialize(counted.where(F.col("has_resident") & (F.col("crowd") > 1)))
+    return materialize(lookup_join(visits, busy, ["bucket"]).select("point", "bucket", "crowd"))
+
+
+def _cores(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The points near the centre of their most crowded bucket: their least, and their ``links``."""
+
+    def dot(one: Column | str, other: Column | str) -> Column:
+        products = F.zip_with(one, other, lambda left, right: left * right)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    chosen = crowded.groupBy("point").agg(F.max(F.struct("crowd", "bucket")).alias("home"))
+    largest = F.array_max(F.transform("embedding", lambda value: F.abs(value).cast("double")))
+    members = materialize(
+        points.join(chosen, "point").select(
+            "point",
+            "copies",
+            "home.bucket",
+            let(largest, lambda by: F.transform("embedding", lambda x: x / by)).alias("scaled"),
+        )
     )
-    part = F.pmod(F.xxhash64("point"), "parts")
-    guest = F.struct("point", "copies", part.alias("part"), "embedding", "buckets")
+    centres = (
+        members.select("bucket", F.posexplode("scaled"))
+        .groupBy("bucket", "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+    )
+    lengths = F.sqrt(dot("scaled", "scaled") * dot("centre", "centre"))
+    is_near = dot("scaled", "centre") > (math.sqrt((1 + threshold) / 2) + _ROUNDING) * lengths
+    inside = lookup_join(members, centres, ["bucket"]).where(is_near)
+    inside = materialize(inside.select("point", "copies", "bucket"))
+    sizes = inside.groupBy("bucket").agg(F.min("point").alias("core"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return materialize(lookup_join(inside, sizes, ["bucket"]).select("point", "core", links))
+
+
+def _meetings(points: DataFrame, seats: DataFrame, part_size: int) -> DataFrame:
+    """The ``guests`` of each part of a bucket, and of each two parts, for pairs ``across`` them.
+
+    A bucket's largest core fills the inner parts, which meet only the outer ones.
+    """
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
+    in_core = F.coalesce(largest["count"], F.lit(0))
+    layouts = (
+        seats.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            largest["core"].alias("main_core"),
+            F.ceil(in_core / part_size).alias("inner_parts"),
+            F.ceil((F.sum("count") - in_core) / part_size).alias("outer_parts"),
+        )
+    )
+    is_inner = F.col("core") == F.col("main_core")
+    outer, lot = F.col("outer_parts"), F.xxhash64("point")
+    part = F.when(is_inner, outer + F.pmod(lot, "inner_parts")).otherwise(F.pmod(lot, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + F.col("inner_parts"))
+    own_core = F.coalesce("core", "point").alias("core")
+    guest = F.struct("point", "copies", part.alias("part"), own_core, "embedding", "buckets")
     return (
-        lookup_join(visits, busy, ["bucket"])
+        lookup_join(seats, layouts.where(outer > 0), ["bucket"])
         .join(points, "point")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .groupBy(
             "bucket",
             F.sort_array(F.array(part, "partner")).alias("pairing"),
@@ -117,10 +181,12 @@ def _verified(
     guests: pa.StructArray, bucket: int, across: bool, tables: int, threshold: float
 ) -> np.ndarray:
     """Three rows: the guests that link here, a guest that each reaches, and the rows it links."""
-    points, copies, parts = (guests.field(name).to_numpy() for name in ("point", "copies", "part"))
+    points, copies, parts, cores = (
+        guests.field(name).to_numpy() for name in ("point", "copies", "part", "core")
+    )
     units = unit_vectors(guests.field("embedding").flatten().to_numpy().reshape(len(guests), -1))
     buckets = guests.field("buckets").flatten().to_numpy().reshape(len(guests), tables, -1)
-    close = (units @ units.T >= threshold) & (points[:, None] < points)
+    close = (units @ units.T >= threshold) & (points[:, None] < points) & (cores[:, None] != cores)
     if across:
         close &= parts[:, None] != parts
     one, other = np.nonzero(close)

@@ -3,6 +3,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from milepost.llm import embeddings
 from milepost.llm.cross_polytope import CrossPolytope, rotate, unit_vectors
 from milepost.llm.embeddings import group_embeddings
 from milepost.llm.queries import EMBEDDING_GROUPS_SQL
@@ -47,6 +48,7 @@ def test_clusters_and_chains_match_brute_force(spark, part_size):
     centres = unit_vectors(draw.normal(size=(100, 64)))
     vectors = [centres, _turned(centres[[0] * 200], 0.99, draw), centres[[1] * 30]]
     vectors += [_turned(centres, cosine, draw) for cosine in (0.975, 0.985)]
+    vectors += [_turned(centres[[2] * 60], cosine, draw) for cosine in (0.999, 0.9951, 0.984)]
     for _ in range(25):
         vectors.append(_turned(vectors[-1][-1:], 0.985, draw))
     values = draw.permutation(np.vstack(vectors)).tolist()
@@ -58,6 +60,15 @@ def test_clusters_and_chains_match_brute_force(spark, part_size):
     assert_same_table(group_embeddings(table, part_size=part_size), expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_paired(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    crowd = _turned(unit_vectors(draw.normal(size=(1, 64)))[[0] * 3000], 0.99999, draw)
+    table = spark.createDataFrame([(n, each, 1) for n, each in enumerate(crowd.tolist())], _LAYOUT)
+    monkeypatch.setattr(embeddings, "_verified", lambda *meeting: 1 / 0)
+    found = group_embeddings(table).select("n_links", "component_id").distinct().collect()
+    assert found == [(2999, 0)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
