@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Raw payloads compress so well that a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a hot plate's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream runs the same generated code in every batch; the default cache is too small for it.
