@@ -1,15 +1,16 @@
 """Homomorphic multiset fingerprints of paragraphs, in Spark's own functions.
 
 Each paragraph (a non-empty line) is hashed to a vector of 128 lanes, and a fingerprint is the sum
-of its paragraphs' vectors modulo 2^16, stored as 256 bytes. Order therefore does not count, repeats
+of its paragraphs' vectors modulo 2^32, stored as 512 bytes. Order therefore does not count, repeats
 do, and an edit needs only the old fingerprint and the paragraphs that came or went. The idea is
 that of Bellare and Micciancio, "A New Paradigm for Collision-Free Hashing" (1997).
 
-The first 32 lanes hold a paragraph's SHA-512 and decide equality. Of the others it marks just one,
-so that fingerprints also show how many paragraphs two texts share. These sizes guard against
-accidents, not against forgers, and 65,536 copies of one paragraph count as none.
+The first 16 lanes hold a paragraph's SHA-512 and decide equality, and the next one counts it. Of
+the others it marks just one, so that fingerprints also show how many paragraphs two texts share. No
+text is long enough for its repeats to cancel out. These sizes guard against accidents, not forgers.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from milepost.llm.columns import let
 
-_DIGEST_LANES, _MARK_LANES = 32, 96
-_LANES = _DIGEST_LANES + _MARK_LANES
-_LANE_BYTES, _LANE_MASK = 2, 2**16 - 1
+_DIGEST_LANES, _MARK_LANES = 16, 111
+_COUNT_LANE, _FIRST_MARK_LANE = _DIGEST_LANES, _DIGEST_LANES + 1
+_LANES = _FIRST_MARK_LANE + _MARK_LANES
+_LANE_BYTES, _LANE_MASK = 4, 2**32 - 1
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -40,23 +42,30 @@ def delete(known: Column, text: Column) -> Column:
     return _packed(_add(_lanes(known), _lanes(fingerprint(text)), sign=-1))
 
 
+def paragraph_count(known: Column) -> Column:
+    """How many paragraphs a fingerprint holds, repeats included."""
+    return _lane(known, F.lit(_COUNT_LANE))
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Roughly the Jaccard similarity of two fingerprints' paragraphs; 1 only if they are equal.
+    """An estimate of the Jaccard similarity of two fingerprints' paragraphs; 1 only if equal.
 
-    It is the share of marked lanes that agree, and errs low once over 50 or so paragraphs differ.
+    Shared paragraphs cancel, so the share of mark lanes that agree tells how many others there are,
+    as in linear counting (Whang et al., 1990). Without a marked lane in common it is 0, which is
+    also to be expected once more than about 500 paragraphs differ.
     """
+    both = paragraph_count(one) + paragraph_count(other)
 
-    def agrees(left: Column, right: Column) -> Column:
-        return F.when(left + right > 0, left == right)
-
-    def share(marked: Column) -> Column:
-        same = F.size(F.array_remove(marked, False))
-        return same / F.greatest(F.size(marked), same + 1)
+    def from_agreeing(marks: Column) -> Column:
+        unshared = F.log(F.size(marks) / _MARK_LANES) / math.log(1 - 1 / _MARK_LANES)
+        unshared = F.greatest(unshared, F.lit(1))
+        certain = F.size(F.array_remove(marks, 0))
+        shared = F.greatest((both - unshared) / 2, certain)
+        return F.when(certain > 0, shared / F.greatest(both - shared, shared + 1)).otherwise(0.0)
 
-    marks = [_lanes(each, first=_DIGEST_LANES) for each in (one, other)]
-    return F.when(one == other, 1.0).otherwise(
-        let(F.array_compact(F.zip_with(*marks, agrees)), share)
-    )
+    marks = [_lanes(each, first=_FIRST_MARK_LANE) for each in (one, other)]
+    agreeing = F.array_compact(F.zip_with(*marks, lambda left, right: F.when(left == right, left)))
+    return F.when(one == other, 1.0).otherwise(let(agreeing, from_agreeing))
 
 
 def with_fingerprint(documents: DataFrame) -> DataFrame:
@@ -70,14 +79,16 @@ def total_fingerprints(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     Two copies of a corpus can be compared by these sums, however each is ordered or split.
     """
     lanes = documents.select(*keys, _lanes(F.col("fingerprint")).alias("fingerprint"))
-    sums = [F.sum(F.col("fingerprint")[lane]).bitwiseAND(_LANE_MASK) for lane in range(_LANES)]
-    return lanes.groupBy(*keys).agg(_packed(F.array(*sums)).alias("fingerprint"))
+    # The lanes of a few billion documents add up to more than a long can hold.
+    sums = [F.sum(F.col("fingerprint")[lane].cast("decimal(20)")) for lane in range(_LANES)]
+    wrapped = F.transform(F.array(*sums), lambda total: (total % (_LANE_MASK + 1)).cast("long"))
+    return lanes.groupBy(*keys).agg(_packed(wrapped).alias("fingerprint"))
 
 
 def _vector(paragraph: Column) -> Column:
     def with_mark(digest: Column) -> Column:
-        lane, mark = digest[0] % _MARK_LANES, digest[1].bitwiseOR(1)
-        return F.concat(digest, _zeros(lane), F.array(mark), _zeros(_MARK_LANES - 1 - lane))
+        lane, mark = (digest[0] % _MARK_LANES).cast("int"), F.array(digest[1].bitwiseOR(1))
+        return F.concat(digest, F.lit([1]), _zeros(lane), mark, _zeros(_MARK_LANES - 1 - lane))
 
     return let(_lanes(F.unhex(F.sha2(paragraph, 512)), end=_DIGEST_LANES), with_mark)
 
@@ -87,16 +98,17 @@ def _add(one: Column, other: Column, sign: int = 1) -> Column:
 
 
 def _zeros(count: Column | int) -> Column:
-    return F.array_repeat(F.lit(0), count)
+    return F.array_repeat(F.lit(0).cast("long"), count)
 
 
-def _lanes(packed: Column, first: int = 0, end: int = _LANES) -> Column:
-    starts = F.sequence(*map(F.lit, (first * _LANE_BYTES + 1, end * _LANE_BYTES, _LANE_BYTES)))
+def _lane(packed: Column, number: Column) -> Column:
+    digits = F.hex(F.substr(packed, number * _LANE_BYTES + 1, F.lit(_LANE_BYTES)))
+    return F.conv(digits, 16, 10).cast("long")
 
-    def lane(data: Column, start: Column) -> Column:
-        return F.conv(F.hex(F.substr(data, start, F.lit(_LANE_BYTES))), 16, 10).cast("int")
 
-    return let(packed, lambda data: F.transform(starts, lambda start: lane(data, start)))
+def _lanes(packed: Column, first: int = 0, end: int = _LANES) -> Column:
+    numbers = F.sequence(F.lit(first), F.lit(end - 1))
+    return let(packed, lambda data: F.transform(numbers, lambda number: _lane(data, number)))
 
 
 def _packed(lanes: Column) -> Column:

@@ -13,10 +13,10 @@ from tests.llm import corpus
 def _by_hand(text: str | None) -> bytes:
     total = np.zeros(128, np.int64)
     for paragraph in filter(None, (text or "").split("\n")):
-        digest = np.frombuffer(hashlib.sha512(paragraph.encode()).digest(), ">u2")
-        total[:32] += digest
-        total[32 + digest[0] % 96] += digest[1] | 1
-    return total.astype(">u2").tobytes()
+        digest = np.frombuffer(hashlib.sha512(paragraph.encode()).digest(), ">u4")
+        total[:17] += [*digest, 1]
+        total[17 + digest[0] % 111] += digest[1] | 1
+    return total.astype(">u4").tobytes()
 
 
 def _of(*paragraphs: str):
@@ -55,6 +55,20 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert of_empty == 1
 
 
+def test_likeness_holds_for_texts_of_hundreds_of_paragraphs(spark):
+    lines = [corpus.prose(seed, 5) for seed in range(600)]
+    others = [lines[30:330], lines[100:400], lines[300:]]
+    found = [likeness(_of(*lines[:300]), _of(*other)) for other in others]
+    found = spark.range(1).select(F.array(*found)).first()[0]
+    assert found == pytest.approx([270 / 330, 200 / 400, 0], abs=0.1)
+
+
+def test_a_flood_of_one_paragraph_does_not_cancel_out(spark):
+    flood = fingerprint(F.repeat(F.lit("again\n"), 2**16))
+    facts = spark.range(1).select(flood != _of(), fingerprints.paragraph_count(flood))
+    assert tuple(facts.first()) == (True, 2**16)
+
+
 def test_totals_do_not_depend_on_how_a_corpus_is_split(spark):
     rows = [(1, "a\nb", "x"), (2, "c", "x"), (3, "c\nb", None), (4, "a", None), (5, None, None)]
     documents = with_fingerprint(corpus.table(spark, rows))
