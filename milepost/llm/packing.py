@@ -1,8 +1,9 @@
 """Packing documents into training sequences by bounded-space online best-fit.
 
-Pieces are dealt evenly to shards of a fixed size, and each task packs its shard in one pass while
-holding only a fixed number of sequences open. A shard's pieces arrive in waves, each longest first,
-so that short pieces find the gaps that long ones left.
+Pieces are dealt evenly to shards, at most as many as the session has shuffle partitions, and each
+task packs its shard in one pass while holding only a fixed number of sequences open. A shard's
+pieces arrive in waves of a fixed size, each longest first, so that short pieces find the gaps that
+long ones left.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from milepost.llm.tokens import ID_BYTES, Vocabulary, token_ids
 
 CAPACITY = 2048
+# Every shard ends with some sequences unfilled, so a small corpus is not spread any thinner.
 _WAVES_PER_SHARD = 8
 
 
@@ -108,7 +110,8 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     waves = max(1, math.ceil(n_documents / open_bins))
-    shards = math.ceil(waves / _WAVES_PER_SHARD)
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = min(math.ceil(waves / _WAVES_PER_SHARD), tasks)
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(waves / shards)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

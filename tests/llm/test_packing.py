@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from milepost.llm import queries
-from milepost.llm.packing import OpenBins, assemble_sequences, pack_documents
+from milepost.llm.packing import OpenBins, assemble_sequences, pack_documents, pack_pieces
 from tests.llm import corpus
 
 
@@ -70,5 +70,13 @@ def test_odd_rows_come_back_from_their_sequences(spark, vocabulary, library_ids)
     assert found == expected
 
 
+def test_a_large_corpus_takes_no_more_tasks_than_the_session_has_partitions(spark):
+    lengths = spark.range(20_000).selectExpr("id AS doc_id", "1 + pmod(hash(id), 700) AS length")
+    pieces = corpus.listed(pack_pieces(lengths, 20_000, open_bins=64))
+    shards = {piece["sequence_id"] >> 32 for piece in pieces}
+    assert len(shards) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _assert_gapless(pieces, 2048) <= 1.02 * sum(piece["length"] for piece in pieces) / 2048
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(corpus.table(spark, []), vocabulary).collect() == []
