@@ -25,6 +25,8 @@ from milepost.llm.columns import let
 
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy")
 _ROUNDS = 10
+# A walk goes on with a chance of one in ten, so none gets this far.
+_WALK_STEPS = 32
 # The years 1900 to 2099 have 17 × 4297 days.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
@@ -161,19 +163,47 @@ def _email(value: Column, permute: Permute) -> Column:
     return F.concat(_scramble(name, permute), F.lit("@"), domain)
 
 
+def _luhn_sum(number: Column) -> Column:
+    """The Luhn checksum of a number's digits, which is 0 for a valid card."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, string.digits, "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
+
+    terms = F.transform(F.reverse(_symbols(number)), weighted)
+    return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term) % 10
+
+
 def _card(value: Column, permute: Permute) -> Column:
     def with_luhn_digit(body: Column) -> Column:
-        def weighted(digit: Column, place: Column) -> Column:
-            doubled = F.translate(digit, string.digits, "0246813579")
-            return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-        terms = F.transform(F.reverse(_symbols(body)), weighted)
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+        missing = (10 - _luhn_sum(F.concat(body, F.lit("0")))) % 10
+        return F.concat(body, missing.cast("string"))
 
     body = F.left(value, F.length(value) - 1)
     scrambled = F.concat(body.substr(1, 1), _scramble(_tail(body, 1), permute))
-    return F.when(with_luhn_digit(body) == value, let(scrambled, with_luhn_digit))
+    return F.when(_luhn_sum(value) == 0, let(scrambled, with_luhn_digit))
+
+
+def _card_in_groups(value: Column, permute: Permute) -> Column:
+    """Five groups of four digits: a card, and before or after it another number, such as a year.
+
+    The first four groups are the card if they are valid. A card in the last four is permuted again
+    for as long as it makes the first four look valid (cycle walking), so ``restore`` can tell.
+    """
+    width = len("0000 0000 0000 0000")
+
+    def leads(groups: Column) -> Column:
+        return _luhn_sum(groups.substr(1, width)) == 0
+
+    def walk(skipped: Column) -> Column:
+        def step(groups: Column, number: Column) -> Column:
+            card = let(F.substr(groups, skipped + 1, F.lit(width)), lambda at: _card(at, permute))
+            moved = F.concat(F.left(groups, skipped), card, F.substr(groups, skipped + width + 1))
+            return F.when((number == 0) | ((skipped > 0) & leads(groups)), moved).otherwise(groups)
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS)), value, step)
+
+    return let(F.when(leads(value), 0).otherwise(F.length(value) - width), walk)
 
 
 def _iban(value: Column, permute: Permute) -> Column:
@@ -262,6 +292,11 @@ _KINDS = (
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d|(?<=\d)))",
         _iban,
     ),
+    _Kind(
+        "card",
+        _NOT_A_FRACTION + r"\d{4}(?:[ -]\d{4}){4}(?! \d{4}|[-/.@_%+][A-Za-z0-9])",
+        _card_in_groups,
+    ),
     _Kind(
         "card",
         _NOT_A_FRACTION + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",

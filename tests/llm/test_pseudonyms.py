@@ -99,6 +99,19 @@ def test_a_value_stays_linked_across_its_spellings(pseudonyms):
     assert datetime.strptime(pseudonyms["29.02.1984"], "%d.%m.%Y").date() == day
 
 
+def test_a_year_beside_a_card_does_not_hide_it(spark, pseudonyms):
+    card = "4111 1111 1111 1111"
+    # These years have all ten checksums, so one makes a valid number with the card's start, and
+    # another with that of its pseudonym.
+    years = range(2020, 2030)
+    texts = [f"in {year} {card}." for year in years] + [f"{card} {year}" for year in years]
+    hidden = materialize(pseudonymize(corpus.documents(spark, texts), _KEY))
+    found = [row["text"] for row in corpus.listed(hidden)]
+    assert not any(card in text for text in found)
+    assert sum(pseudonyms[card] in text for text in found) == len(texts) - 2
+    assert [row["text"] for row in corpus.listed(restore(hidden, _KEY))] == texts
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
     rows = corpus.listed(pseudonymize(corpus.documents(spark, _VALUES), "another key"))
     assert not {row["text"] for row in rows} & {*pseudonyms.values(), *_VALUES}
