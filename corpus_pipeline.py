@@ -2,15 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns that they were given, and a table without rows stays one.
+
+    spark-submit corpus_pipeline.py <tables> <output> --key-file <file>
 """
 
+import argparse
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.folders import Folder
 from milepost.llm import mixing, packing, pseudonyms, simhash
 from milepost.llm.columns import boxed, unboxed
-from milepost.llm.queries import fit_toxicity, pseudonym_key, read_corpus
+from milepost.llm.queries import KEY_SETTING, fit_toxicity, pseudonym_key, read_corpus
 from milepost.llm.tokens import Vocabulary, token_count
 from milepost.scratch import materialize
+from milepost.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages under the caller's own key, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--key-file", type=Path, required=True, help="secret key for pseudonyms")
+    options = parser.parse_args(arguments)
+    if not (key := options.key_file.read_text().strip()):
+        parser.error(f"{options.key_file} is empty")
+    spark = build_session("milepost-corpus", {KEY_SETTING: key})
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    packing.assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
