@@ -1,8 +1,14 @@
+import struct
 from collections import Counter
+from contextlib import ExitStack
+
+import pytest
 
 import corpus_pipeline
+from milepost.llm.pseudonyms import pseudonymize
 from milepost.llm.queries import read_corpus
 from milepost.scratch import materialize
+from tests import builders
 from tests.llm import corpus
 
 
@@ -49,6 +55,28 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, sample_tables):
     assert {row["doc_id"] for row in packed} == {0, 3, 4, 5, 6, 7, None}
 
 
+def test_the_command_writes_sequences_under_its_key(spark, tmp_path, monkeypatch, library_ids):
+    # The key and the address are made up.
+    key, documents = "command key", corpus.documents(spark, ["write to jo.doe@example.com"])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    documents.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "key").write_text(f"{key}\n")
+    arguments = [str(tmp_path), f"{tmp_path}/sequences", "--key-file", f"{tmp_path}/key"]
+    with ExitStack() as changes:
+
+        def shared_session(name: str, settings: dict[str, str]):
+            changes.enter_context(builders.settings(spark, settings))
+            return spark
+
+        monkeypatch.setattr(corpus_pipeline, "build_session", shared_session)
+        corpus_pipeline.main(arguments)
+        with pytest.raises(SystemExit):
+            corpus_pipeline.main(arguments)
+    ids = [*library_ids(pseudonymize(documents, key).first().text), 0]
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert sequence.ids == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_empty_tables_give_no_sequences(spark, sample_tables, tmp_path):
     for name in ("documents", "labels"):
         read_corpus(spark, sample_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
