@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.times import micros, micros_between, window_index
@@ -54,7 +54,8 @@ class DeviceSilences(StreamJob):
     """Lists in ``silences`` every stretch longer than ``limit`` in which a device sent nothing.
 
     A silence appears, with a null ``resumed_at``, as soon as the stream's latest arrival is far
-    enough past the device's last one, and is closed when the device returns.
+    enough past the device's last one, and is closed when the device returns. A message from a
+    lagging shard splits or withdraws the silence that it falls in, so order does not matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=6)):
@@ -64,8 +65,10 @@ class DeviceSilences(StreamJob):
             "client_id STRING, silent_from TIMESTAMP, resumed_at TIMESTAMP",
             [DEVICE, "silent_from"],
         )
-        self._last_heard = self._table(
-            "last_heard", "client_id STRING, silent_from TIMESTAMP, reported BOOLEAN", [DEVICE]
+        self._heard = self._table(
+            "heard",
+            "client_id STRING, first_heard TIMESTAMP, silent_from TIMESTAMP, reported BOOLEAN",
+            [DEVICE],
         )
         self._limit = limit
 
@@ -73,30 +76,55 @@ class DeviceSilences(StreamJob):
         return stream.select(DEVICE, "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        is_silence, was_reported = F.col("silent"), F.col("reported").eqNullSafe(True)
-        is_open = F.isnull("resumed_at")
-        newly_found = is_silence & ~was_reported
-        newly_ended = was_reported & ~is_open
-        heard_in_batch = F.isnotnull("slot")
-        with cached(self._pauses(batch, batch_id)) as pauses:
-            # A message from a lagging shard can show that a reported silence was none.
-            news = pauses.where(newly_found | newly_ended).withColumn(DELETED, ~is_silence)
-            self.silences.upsert(news, batch_id)
-            latest = pauses.where(is_open & (heard_in_batch | newly_found))
-            self._last_heard.upsert(latest.withColumn("reported", is_silence), batch_id)
-
-    def _pauses(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The pause after each burst of messages, and after each device's last earlier message."""
+        with cached(_pauses(self._spells(batch, batch_id))) as pauses:
+            _, now = time_range(pauses, "silent_from")
+            length = micros_between("silent_from", F.coalesce("resumed_at", now))
+            is_silence = length > micros(self._limit)
+            ends_elsewhere = ~F.col("resumed_at").eqNullSafe(F.col("reported_end"))
+            is_news = (is_silence != F.col("reported")) | (is_silence & ends_elsewhere)
+            self.silences.upsert(pauses.where(is_news).withColumn(DELETED, ~is_silence), batch_id)
+            latest = pauses.where(F.isnull("resumed_at") & (F.col("heard_in_batch") | is_news))
+            self._heard.upsert(latest.withColumn("reported", is_silence), batch_id)
+
+    def _spells(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Stretches without a silence, from ``heard_from`` to ``silent_from``: new and known ones.
+
+        A device's past counts as one, unless a message falls in it; only then are silences read.
+        """
         # No silence fits inside one window of the limit's length, so only its ends matter.
         bursts = batch.groupBy(DEVICE, window_index("arrived_at", self._limit).alias("slot")).agg(
             F.min("arrived_at").alias("heard_from"), F.max("arrived_at").alias("silent_from")
         )
-        earlier = self._last_heard.read(before=batch_id)
-        earlier = earlier.withColumn("heard_from", F.col("silent_from"))
-        in_order = Window.partitionBy(DEVICE).orderBy("silent_from", "slot")
-        pauses = bursts.unionByName(earlier, allowMissingColumns=True)
-        pauses = pauses.withColumn("resumed_at", F.lead("heard_from").over(in_order))
-        _, now = time_range(batch, "arrived_at")
-        until = F.coalesce("resumed_at", now)
-        too_long = micros_between("silent_from", until) > micros(self._limit)
-        return pauses.withColumn("silent", too_long)
+        known = self._heard.read(before=batch_id).withColumn("reported_end", F.lit(None))
+        lagging = lookup_join(bursts.drop("silent_from"), known, [DEVICE])
+        lagging = lagging.where(F.col("heard_from") < F.col("silent_from")).select(DEVICE)
+        if not lagging.isEmpty():
+            closed = self.silences.lookup(lagging, before=batch_id).dropna(subset="resumed_at")
+            closed = closed.withColumnRenamed("resumed_at", "reported_end")
+            closed = closed.withColumn("reported", F.lit(True))
+            known = known.unionByName(closed, allowMissingColumns=True)
+        resumed = F.lag("reported_end").over(_by_device().orderBy("silent_from"))
+        start = F.coalesce(resumed, F.min("first_heard").over(_by_device()))
+        return bursts.unionByName(known.withColumn("heard_from", start), allowMissingColumns=True)
+
+
+def _pauses(spells: DataFrame) -> DataFrame:
+    """The end of each spell, and the earliest start of those that end later as ``resumed_at``."""
+    ends = spells.groupBy(DEVICE, "silent_from").agg(
+        F.min("heard_from").alias("heard_from"),
+        F.max("slot").alias("slot"),
+        F.max("reported").eqNullSafe(True).alias("reported"),
+        F.max("reported_end").alias("reported_end"),
+    )
+    later = _by_device().orderBy(F.desc("silent_from")).rowsBetween(Window.unboundedPreceding, -1)
+    return ends.withColumns(
+        {
+            "resumed_at": F.min("heard_from").over(later),
+            "first_heard": F.min("heard_from").over(_by_device()),
+            "heard_in_batch": F.count("slot").over(_by_device()) > 0,
+        }
+    )
+
+
+def _by_device() -> WindowSpec:
+    return Window.partitionBy(DEVICE)

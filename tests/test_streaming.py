@@ -286,6 +286,18 @@ def test_a_silence_is_listed_while_it_lasts(spark, inbox, folder):
     assert hours_after(("a", 9), ("c", 7)) == [("a", 0, 9)]
 
 
+def test_messages_from_the_past_split_silences_and_invent_none(spark, inbox, folder):
+    prompt = {"steady": [0, 5, 10, 15, 20], "split": [0, 20], "new": [20], "gone": [0]}
+    lagging = {"steady": [1], "split": [8, 12], "new": [3], "gone": [0, 2]}
+    job = DeviceSilences(spark, folder)
+    for heard in (prompt, lagging, {"split": [15]}):
+        rows = [message(hour, at(hours=hour), device) for device in heard for hour in heard[device]]
+        job.catch_up(inbox.add(*rows))
+    silences = rows_of(job.silences.read())
+    hours = [(device, start.hour, end and end.hour) for device, start, end in silences]
+    assert hours == [("gone", 2, None), ("new", 3, 20), ("split", 0, 8)]
+
+
 @pytest.mark.parametrize(("expected", "completed"), [(0, None), (3, 3), (5, None), (5000, None)])
 def test_the_expected_message_may_come_in_a_later_batch(spark, inbox, folder, expected, completed):
     job = ReceivedCounts(spark, folder, expected)
