@@ -85,6 +85,38 @@ class BlockedWindow:
             lambda carried, own: F.coalesce(own, carried),
         )
 
+    def surroundings(self, rows: DataFrame, value: str, before: str, after: str) -> DataFrame:
+        """The rows whose ``value`` is null, with their key's nearest value on either side.
+
+        Rows that have a value take part in the first shuffle only, unless they close their block.
+        """
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        inside, across = self._inside_block(), self._across_blocks(F.col("_closes"))
+        so_far, whole_block = inside.rowsBetween(start, 0), inside.rowsBetween(start, end)
+
+        def first_later(name: str) -> Column:
+            return F.expr(f"lead({name}) IGNORE NULLS")
+
+        within = self._with_edges(rows).withColumns(
+            {
+                before: F.last(value, ignorenulls=True).over(so_far),
+                after: first_later(value).over(inside),
+                "_first": F.when(F.col("_closes"), F.first(value, ignorenulls=True).over(so_far)),
+            }
+        )
+        settled = within.where(F.isnull(value) | F.col("_closes")).withColumns(
+            {
+                "_earlier": F.last(before, ignorenulls=True).over(across.rowsBetween(start, -1)),
+                "_later": first_later("_first").over(across),
+            }
+        )
+        carried = {
+            before: F.coalesce(before, F.last("_earlier").over(whole_block)),
+            after: F.coalesce(after, F.last("_later").over(whole_block)),
+        }
+        filled = settled.withColumns(carried).where(F.isnull(value))
+        return filled.select(*rows.columns, before, after)
+
     def number(self, rows: DataFrame, name: str, limit: int = 0) -> DataFrame:
         """Number each key's rows from 1 and keep the first ``limit``; 0 keeps them all."""
         if limit < 0:
@@ -263,15 +295,22 @@ def as_of_join(
 def nearest_join(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, probe_id: Sequence[str]
 ) -> DataFrame:
-    """Like ``as_of_join``, but two rows per probe: one looking back in time and one ahead."""
-
-    def both_ways(rows: DataFrame) -> DataFrame:
-        facing = rows.withColumn("_facing", F.explode(F.lit([1, -1])))
-        return facing.withColumn("_at", F.timestamp_micros(F.unix_micros(time) * F.col("_facing")))
+    """Like ``as_of_join``, but two rows per probe: one looking back in time and one ahead.
 
-    marks = both_ways(events).drop(time)
-    joined = as_of_join(both_ways(probes), marks, [*keys, "_facing"], "_at", probe_id)
-    return joined.drop("_facing", "_at")
+    One pass over the merged sides serves both. An event at the probe's own time is seen by both.
+    """
+    details = [name for name in events.columns if name not in (*keys, time)]
+    marks = events.select(*keys, time, F.struct(time, *details).alias("_event"))
+    merged = probes.unionByName(marks, allowMissingColumns=True)
+    merged = merged.withColumn("_is_probe", F.col("_event").isNull())
+    window = BlockedWindow.over_time(keys, time, "_is_probe", *probe_id)
+    back = F.col("_before")
+    ahead = F.when(back[time] == F.col(time), back).otherwise(F.col("_after"))
+    return (
+        window.surroundings(merged, "_event", "_before", "_after")
+        .withColumn("_event", F.explode(F.array(back, ahead)))
+        .select(*probes.columns, *[f"_event.{name}" for name in details])
+    )
 
 
 def _draw_sorted(rows: DataFrame, count: int) -> Column:

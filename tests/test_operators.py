@@ -73,6 +73,17 @@ def test_blocked_window_equals_a_plain_one(events, window, method, column, plain
     assert rows_of(method(window, events, "found", F.col(column))) == rows_of(expected)
 
 
+def test_surroundings_equal_those_of_plain_windows(events, window):
+    sparse = events.withColumn("value", F.when(F.col("id") % 17 == 0, F.col("id")))
+    onwards = plain_window().rowsBetween(0, Window.unboundedFollowing)
+    nearest = {
+        "earlier": F.last("value", ignorenulls=True).over(plain_window()),
+        "later": F.first("value", ignorenulls=True).over(onwards),
+    }
+    expected = sparse.withColumns(nearest).where(F.isnull("value"))
+    assert rows_of(window.surroundings(sparse, "value", "earlier", "later")) == rows_of(expected)
+
+
 def test_periods_equal_those_of_plain_windows(events, window):
     changed = ~F.col("value").eqNullSafe(F.lag("value").over(plain_window()))
     turns = events.withColumn("changed", changed).where("changed").drop("changed")
