@@ -79,8 +79,11 @@ class CityWindows(StreamJob):
         stored = self.table.lookup(fresh.select(*self._KEYS), before=batch_id)
         windows = fresh.unionByName(stored).groupBy(*self._KEYS)
         totals = [F.sum(name).alias(name) for name in ("readings", "violations")]
-        self.table.upsert(windows.agg(*totals, F.max("max_speed").alias("max_speed")), batch_id)
-        self.strays.append(batch.dropna(subset="reason"), batch_id)
+        updated = windows.agg(*totals, F.max("max_speed").alias("max_speed"))
+        self._side_by_side(
+            lambda: self.table.upsert(updated, batch_id),
+            lambda: self.strays.append(batch.dropna(subset="reason"), batch_id),
+        )
 
 
 class SlidingStateSpeed(RunningAggregate):

@@ -30,8 +30,10 @@ class ChangeCapture(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.lookup(batch.select(*VIOLATION_KEY), before=batch_id)
-        self.feed.append(changes.with_envelope(changes.find_changes(batch, stored)), batch_id)
-        self.table.upsert(batch, batch_id)
+        found = changes.with_envelope(changes.find_changes(batch, stored))
+        self._side_by_side(
+            lambda: self.feed.append(found, batch_id), lambda: self.table.upsert(batch, batch_id)
+        )
 
 
 class Archiver(EnvelopeJob):

@@ -25,7 +25,10 @@ class EnvelopeJob(StreamJob):
         """Write a batch's usable records."""
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_usable(batch.where(envelopes.is_ok()), batch_id)
         # Rejects are few, and would otherwise leave a tiny file per task.
-        self.quarantine.append(envelopes.rejects(batch).hint("rebalance"), batch_id)
-        self.report.append(envelopes.envelope_report(batch), batch_id)
+        rejects = envelopes.rejects(batch).hint("rebalance")
+        self._side_by_side(
+            lambda: self.write_usable(batch.where(envelopes.is_ok()), batch_id),
+            lambda: self.quarantine.append(rejects, batch_id),
+            lambda: self.report.append(envelopes.envelope_report(batch), batch_id),
+        )

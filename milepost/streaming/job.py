@@ -2,9 +2,12 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,6 +106,17 @@ class StreamJob(ABC):
     ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, version, day=day)
 
+    def _side_by_side(self, *writes: Callable[[], None]) -> None:
+        """Run writes that do not read each other's output at once; a failure is raised at the end.
+
+        Each has a fixed cost for planning and committing, which would add up to most of a batch.
+        """
+        inheriting = [inheritable_thread_target(self.spark)(write) for write in writes]
+        with ThreadPoolExecutor(len(writes)) as threads:
+            running = [threads.submit(copy_context().run, write) for write in inheriting]
+        for write in running:
+            write.result()
+
     @cached_property
     def _application(self) -> str:
         """An id that lasts as long as the checkpoint, with which batch numbers start over."""

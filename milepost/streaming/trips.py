@@ -87,8 +87,11 @@ class PlateTrips(StreamJob):
             F.sum("violations").alias("violations"),
             F.max("max_speed").alias("max_speed"),
         )
-        self.trips.upsert(_replacing(parts, totals.join(devices, [PLATE, "joined"])), batch_id)
-        self._trip_devices.upsert(_replacing(visits, members), batch_id)
+        trips = totals.join(devices, [PLATE, "joined"])
+        self._side_by_side(
+            lambda: self.trips.upsert(_replacing(parts, trips), batch_id),
+            lambda: self._trip_devices.upsert(_replacing(visits, members), batch_id),
+        )
 
     def _parts(self, passes: DataFrame, batch_id: int) -> DataFrame:
         """The parts of every trip that changes: slots of new passes, and stored trips (null slot).
