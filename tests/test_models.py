@@ -172,6 +172,43 @@ def test_unreadable_vehicles_are_found_among_many_due_within_seconds(spark):
     assert len(found) == 20 and sum(row.vehicle == hidden[row.message_id] for row in found) >= 18
 
 
+def convoy(trips):
+    """Made-up vehicles at 60 mph past three devices, after forty that teach the model the road.
+
+    A trip is when the vehicle is at each device, in seconds off the timetable, and what is read.
+    """
+    dice = random.Random(0)
+    plates = [f"{dice.getrandbits(40):X}" for _ in range(40)]
+    regulars = [[(5000 + 60 * number, plate)] * 3 for number, plate in enumerate(plates)]
+    return [
+        passing(3 * number + stop, read, f"-71.{stop}", 1000 + 306.9 * stop + off, speed=60)
+        for number, trip in enumerate([*trips, *regulars])
+        for stop, (off, read) in enumerate(trip)
+        if read
+    ]
+
+
+def test_a_vehicle_is_found_behind_others_of_its_speed_that_were_due_closer(spark):
+    unseen = (0, None)
+    # Only the true vehicle is seen on both sides, but on each side others fit the time better.
+    trips = [[(-4, "BOTHSIDES"), (0, "NOPLATE"), (4, "BOTHSIDES")]]
+    for number, off in enumerate((-2, -1, 1, 2)):
+        trips.append([(off, f"LEAVES{number}"), unseen, unseen])
+        trips.append([unseen, unseen, (off, f"JOINS{number}")])
+    found = resolve(spark, convoy(trips)).where("problem = 'unreadable'")
+    assert rows_of(found.select("message_id", "vehicle")) == [(1, "BOTHSIDES")]
+
+
+def test_confidence_is_shared_by_a_whole_crowd_of_one_speed(spark):
+    unseen = (0, None)
+    trips = [[unseen, (0, "NOPLATE"), unseen], [unseen, (50_000, "NOPLATE"), unseen]]
+    trips += [[(number / 100, f"CROWD{number + 25}"), unseen, unseen] for number in range(-25, 25)]
+    found = resolve(spark, convoy(trips)).where("problem = 'unreadable'")
+    in_crowd, alone = sorted(found.collect())
+    assert in_crowd.confidence == pytest.approx(1 / 50, rel=0.01)
+    assert (alone.vehicle, alone.confidence) == (None, 0)
+
+
 def test_a_vehicle_is_followed_from_a_hub_down_a_road_that_few_take(spark):
     dice, messages, hidden = random.Random(0), [], {}
     for number in range(240):

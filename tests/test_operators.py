@@ -142,6 +142,20 @@ def test_nearby_events_are_counted_up_to_both_bounds(spark, events):
     assert Counter(rows_of(found)) == Counter(expected)
 
 
+@pytest.mark.parametrize("chunk", [3, 1000])
+def test_a_span_meets_each_of_its_events_once_however_slots_are_shared(spark, events, chunk):
+    others, length = random_events(3, count=60), timedelta(minutes=7)
+    expected = [
+        (number, other[0])
+        for number, key, at, _ in random_events(0)
+        for other in of_key(others, key)
+        if key and at <= other[2] <= at + length
+    ]
+    marks = builders.frame(spark, "mark INT, key STRING, marked_at TIMESTAMP, note INT", others)
+    found = intervals.span_join(events, marks, ["key"], "at", "marked_at", length, chunk)
+    assert Counter(rows_of(found.select("id", "mark"))) == Counter(expected)
+
+
 def test_a_long_span_bridges_the_short_ones_inside_it(spark):
     spans = [(0, 100), (10, 11), (130, 131), (162, 170)]
     rows = [("k", builders.at(minutes=start), builders.at(minutes=end)) for start, end in spans]
