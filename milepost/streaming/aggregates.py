@@ -39,10 +39,12 @@ class RunningAggregate(StreamJob):
 class CityWindows(StreamJob):
     """Keeps in ``table`` the hourly counts of punctual readings per city, by device time.
 
-    Each batch is added to the stored windows that it touches. There is no watermark, so a punctual
-    reading counts however far its shard lags. All others go to ``strays``: untimed, late or early.
+    The windows are summed in Spark's state store. There is no watermark, so a punctual reading
+    counts however far its shard lags. All others go to ``strays``: untimed, late or early. They
+    take a branch of their own, which reads the batch again but keeps them out of the state.
     """
 
+    output_mode = "update"
     _KEYS = ("window_start", "state", "city")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,25 +67,23 @@ class CityWindows(StreamJob):
             .when(F.col("clocked_at") < F.col("arrived_at"), "late")
             .otherwise("early")
         )
-        return readings.withColumn("reason", reason)
+        judged = readings.withColumn("reason", reason)
+        windows = (
+            judged.where(F.isnull("reason"))
+            .withColumn("window_start", window_start("clocked_at", HOUR))
+            .groupBy(*self._KEYS)
+            .agg(
+                F.count("*").alias("readings"),
+                F.count_if(is_speeding()).alias("violations"),
+                F.max("speed").alias("max_speed"),
+            )
+        )
+        return windows.unionByName(judged.dropna(subset="reason"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.isnull("reason")).select(
-            window_start("clocked_at", HOUR).alias("window_start"),
-            "state",
-            "city",
-            F.lit(1).alias("readings"),
-            is_speeding().eqNullSafe(True).cast("int").alias("violations"),
-            F.col("speed").alias("max_speed"),
-        )
-        stored = self.table.lookup(fresh.select(*self._KEYS), before=batch_id)
-        windows = fresh.unionByName(stored).groupBy(*self._KEYS)
-        totals = [F.sum(name).alias(name) for name in ("readings", "violations")]
-        updated = windows.agg(*totals, F.max("max_speed").alias("max_speed"))
-        self._side_by_side(
-            lambda: self.table.upsert(updated, batch_id),
-            lambda: self.strays.append(batch.dropna(subset="reason"), batch_id),
-        )
+        # In turn, so that two writes never recompute a lost part of the state at once.
+        self.table.upsert(batch.where(F.isnull("reason")), batch_id)
+        self.strays.append(batch.dropna(subset="reason"), batch_id)
 
 
 class SlidingStateSpeed(RunningAggregate):

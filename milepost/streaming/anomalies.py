@@ -41,9 +41,12 @@ class AnomalyScores(StreamJob):
     left to compare with: its last row says ``retired``, and it counts as new if it returns. While
     it is younger than ``warm_up`` it is scored, but its scores raise no finding.
 
-    A batch reads the remembered hours of the devices in it, or of all when a new hour has begun.
+    Hourly totals are summed in Spark's state store. To score them, a batch reads the remembered
+    hours of the devices in it, or of all when a new hour has begun.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -76,9 +79,12 @@ class AnomalyScores(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        speed = F.when(has_plausible_speed(), F.col("speed")).alias("speed")
+        speed = F.when(has_plausible_speed(), F.col("speed"))
         hour = window_index("arrived_at", HOUR).alias("hour")
-        return parse_readings(stream).select(DEVICE, hour, speed)
+        parts = (F.lit(1), speed.isNotNull().cast("int"), speed, speed * speed)
+        sums = [F.sum(part).alias(name) for name, part in zip(_SUMS, parts)]
+        hours = parse_readings(stream).groupBy(DEVICE, hour)
+        return hours.agg(*sums, F.min(speed).alias("slowest"), F.max(speed).alias("fastest"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("hour"), F.max("hour")).first()
@@ -91,7 +97,7 @@ class AnomalyScores(StreamJob):
             stored = self._hours.read(batch_id, days)
         else:
             stored = self._hours.lookup(batch.select(DEVICE), batch_id, days)
-        with cached(_added_up(batch, stored)) as totals:
+        with cached(_updated(batch, stored)) as totals:
             scored = self._judged(self._expecting(self._with_silent_hours(totals, latest)))
             self._hours.upsert(scored.withColumn("latest_hour", F.lit(latest)), batch_id)
 
@@ -207,19 +213,17 @@ class AnomalyScores(StreamJob):
         return F.signum(count - usual) * F.sqrt(deviance / burstiness)
 
 
-def _added_up(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored totals plus those of the batch, which marks its hours as ``changed``."""
-    speed = F.col("speed")
-    parts = (F.lit(1), speed.isNotNull().cast("int"), speed, speed * speed)
-    fresh = batch.withColumns(
-        {**dict(zip(_SUMS, parts)), "slowest": speed, "fastest": speed, "changed": F.lit(True)}
-    )
+def _updated(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored hours with the batch's newer totals, which mark their hours as ``changed``.
+
+    Totals only grow, so the greater is the newer.
+    """
+    fresh = batch.withColumn("changed", F.lit(True))
     return (
         fresh.unionByName(stored, allowMissingColumns=True)
         .groupBy(DEVICE, "hour")
         .agg(
-            *[F.sum(name).alias(name) for name in _SUMS],
-            *[F.max(name).alias(name) for name in ("fastest", "expected_messages")],
+            *[F.max(name).alias(name) for name in (*_SUMS, "fastest", "expected_messages")],
             F.min("slowest").alias("slowest"),
             F.when(F.bool_or(F.col("finding") == RETIRED), RETIRED).alias("finding"),
             (F.count("changed") > 0).alias("changed"),

@@ -17,6 +17,7 @@ from milepost.sources.tables import read_registry
 from milepost.streaming.aggregates import CityWindows
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
 from milepost.streaming.alerting import LiveRegistryAlerts, SpeedingAlerts, ViolationRecorder
+from milepost.streaming.anomalies import AnomalyScores
 from milepost.streaming.change_feed import Archiver, ChangeCapture, Replica
 from milepost.streaming.cooldown import AlertCooldown
 from milepost.streaming.devices import DeviceSilences, ReceivedCounts
@@ -329,6 +330,15 @@ def test_a_punctual_reading_counts_however_far_its_shard_lags(spark, inbox, fold
     assert job.strays.read().isEmpty()
 
 
+@pytest.mark.parametrize("kind", [CityWindows, AnomalyScores])
+def test_hourly_totals_are_kept_in_the_state_store(spark, inbox, folder, kind):
+    for number, day in enumerate([0, 2, 0]):
+        sent = message(number, at(days=day), iottimestamp=stamp(at(days=day)))
+        kind(spark, folder).catch_up(inbox.add(sent))
+    state = spark.read.format("statestore").load(kind(spark, folder).checkpoint.path)
+    assert sorted(row.value[0] for row in state.collect()) == [1, 2]
+
+
 def test_an_insert_is_listed_before_its_alerts_come(spark, tmp_path, folder):
     changes, alerts = (Inbox(spark, tmp_path, f"{feed}_envelopes") for feed in ("change", "alert"))
     events = both_feeds(changes.add(envelope(0, change_record("INSERT", 1))), alerts.stream)
