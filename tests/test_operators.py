@@ -156,6 +156,21 @@ def test_a_span_meets_each_of_its_events_once_however_slots_are_shared(spark, ev
     assert Counter(rows_of(found.select("id", "mark"))) == Counter(expected)
 
 
+def test_a_span_may_have_an_end_of_its_own(spark, events):
+    others = random_events(3, count=60)
+    expected = [
+        (number, other[0])
+        for number, key, at, _ in random_events(0)
+        for other in of_key(others, key)
+        if key and at <= other[2] <= at + timedelta(minutes=number % 20)
+    ]
+    marks = builders.frame(spark, "mark INT, key STRING, marked_at TIMESTAMP, note INT", others)
+    until = F.timestamp_micros(F.unix_micros("at") + F.col("id") % 20 * 60_000_000)
+    spans, slot = events.withColumn("until", until), timedelta(minutes=7)
+    found = intervals.span_join(spans, marks, ["key"], "at", "marked_at", slot, end="until")
+    assert Counter(rows_of(found.select("id", "mark"))) == Counter(expected)
+
+
 def test_a_long_span_bridges_the_short_ones_inside_it(spark):
     spans = [(0, 100), (10, 11), (130, 131), (162, 170)]
     rows = [("k", builders.at(minutes=start), builders.at(minutes=end)) for start, end in spans]
