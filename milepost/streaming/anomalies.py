@@ -7,14 +7,13 @@ its own hour and those after it, and where batches are cut never changes the res
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.times import HOUR, micros, utc_day, window_index
 from milepost.records.passes import has_plausible_speed
 from milepost.records.readings import parse_readings
 from milepost.schemas import DEVICE
-from milepost.scratch import cached
 from milepost.streaming.job import StreamJob
 
 ALARM_SCORE = 4.5
@@ -26,7 +25,10 @@ _PRIOR_MESSAGES = 3.0
 # How far mean speeds wander from hour to hour even in normal traffic.
 _SPEED_DRIFT = 2.5
 _MIN_SPEEDS = 10
+# Squared errors are summed as a multiple of this and a rest, so that neither sum overflows.
+_ERROR_UNIT = 2.0**26
 _SUMS = ("messages", "speeds", "speed_sum", "speed_squares")
+_DETAILS = ("slowest", "fastest", "expected_messages")
 _SCORES = ("expected_messages", "mean_speed", "expected_speed", "volume_score", "speed_score")
 _SCHEMA = (
     f"client_id STRING, hour BIGINT, {' BIGINT, '.join(_SUMS)} BIGINT, slowest INT, fastest INT, "
@@ -97,9 +99,9 @@ class AnomalyScores(StreamJob):
             stored = self._hours.read(batch_id, days)
         else:
             stored = self._hours.lookup(batch.select(DEVICE), batch_id, days)
-        with cached(_updated(batch, stored)) as totals:
-            scored = self._judged(self._expecting(self._with_silent_hours(totals, latest)))
-            self._hours.upsert(scored.withColumn("latest_hour", F.lit(latest)), batch_id)
+        hours = self._with_silent_hours(_updated(batch, stored), latest)
+        scored = self._judged(self._expecting(hours))
+        self._hours.upsert(scored.withColumn("latest_hour", F.lit(latest)), batch_id)
 
     def _latest_hour(self, before: float = float("inf")) -> int | None:
         commits = [commit for commit in self._hours.changes.commits() if commit < before]
@@ -107,47 +109,60 @@ class AnomalyScores(StreamJob):
         return row.latest_hour if row else None
 
     def _with_silent_hours(self, totals: DataFrame, latest: int) -> DataFrame:
-        """Fill in empty hours, mark all from a device's first change as ``stale``, number lives."""
+        """Fill in empty hours, mark all from a device's first change as ``stale``, number lives.
+
+        Each row is followed by the empty hours up to the next one, so nothing is joined.
+        """
         hour, in_order = F.col("hour"), Window.partitionBy(DEVICE).orderBy("hour")
-        until = F.least(F.lead(hour).over(in_order) - 1, hour + self._memory, F.lit(latest))
-        grid = (
-            totals.where("messages > 0")
-            .select(DEVICE, hour.alias("last_heard"), until.alias("until"))
-            .withColumn("hour", F.explode(F.sequence("last_heard", "until")))
-        )
-        filled = totals.join(grid, [DEVICE, "hour"], "full")
-        silence = hour - F.col("last_heard")
-        retires = F.coalesce(silence == self._memory, F.col("finding") == RETIRED)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return filled.fillna({**dict.fromkeys(_SUMS, 0), "changed": True}).withColumns(
-            {
-                "stale": F.max("changed").over(in_order),
-                "retires": retires,
-                "life": F.count_if(retires).over(earlier),
-            }
+        retirement = F.col("last_heard") + self._memory
+        silent_to = F.when(hour <= retirement, retirement)
+        until = F.least(F.col("next_hour") - 1, F.coalesce(silent_to, hour), F.lit(latest))
+
+        def retires(at: Column) -> Column:
+            return F.coalesce(at == silent_to, F.col("finding") == RETIRED)
+
+        after_change = F.count_if(F.col("changed") | (until > hour)).over(_earlier(in_order)) > 0
+        life = F.count_if(retires(until)).over(_earlier(in_order))
+        marked = totals.withColumns({"stale": F.col("changed") | after_change, "life": life})
+        filled = marked.withColumn("filled", F.explode(F.sequence(hour, until)))
+        known = F.col("filled") == hour
+        return filled.select(
+            DEVICE,
+            "life",
+            F.col("filled").alias("hour"),
+            *[F.when(known, F.col(name)).otherwise(0).alias(name) for name in _SUMS],
+            *[F.when(known, F.col(name)).alias(name) for name in _DETAILS],
+            (F.col("stale") | ~known).alias("stale"),
+            retires(F.col("filled")).alias("retires"),
         )
 
-    def _recent(self, whole_number: Column, *within: Column | str) -> Column:
+    def _recent(self, whole_number: Column, series: str = "life") -> Column:
         """A sum over the remembered hours before this one, as a difference of running sums."""
-        in_order = Window.partitionBy(DEVICE, "life", *within).orderBy("hour")
-        so_far, forgotten = (
-            F.sum(whole_number).over(in_order.rangeBetween(Window.unboundedPreceding, -age))
-            for age in (1, self._memory + 1)
-        )
-        return F.coalesce(so_far, F.lit(0)) - F.coalesce(forgotten, F.lit(0))
+        long_ago = _along(series).rangeBetween(Window.unboundedPreceding, -self._memory - 1)
+        forgotten = F.coalesce(F.sum(whole_number).over(long_ago), F.lit(0))
+        return _so_far(whole_number, series) - forgotten
 
     def _expecting(self, hours: DataFrame) -> DataFrame:
         """Expect the average hour, refined by this hour on the other kind of day, then on this."""
-        messages, time_of_day = F.col("messages"), F.pmod("hour", F.lit(24))
-        slot = (time_of_day, F.pmod(F.floor(F.col("hour") / 24) + 3, F.lit(7)) >= 5)
-        remembered = hours.withColumns(
+        weekend = F.pmod(F.floor(F.col("hour") / 24) + 3, F.lit(7)) >= 5
+        by_time_of_day = {}
+        for name, value in {"hours": F.lit(1), "messages": F.col("messages")}.items():
+            daily = self._recent(value, "time_of_day")
+            on_weekends = self._recent(F.when(weekend, value), "time_of_day")
+            slot = F.when(weekend, on_weekends).otherwise(daily - on_weekends)
+            by_time_of_day |= {f"daily_{name}": daily, f"slot_{name}": slot}
+        # As one key with the life, since Spark would else reorder the windows and sort once more.
+        hours = hours.withColumn("time_of_day", F.col("life") * 24 + F.pmod("hour", F.lit(24)))
+        lower, upper = (
+            F.last(name, ignorenulls=True).over(_earlier(_along("life"))) != F.col(name)
+            for name in ("slowest", "fastest")
+        )
+        remembered = hours.withColumns(by_time_of_day).withColumns(
             {
                 "past_hours": self._recent(F.lit(1)),
                 **{f"past_{name}": self._recent(F.col(name)) for name in _SUMS},
-                "daily_hours": self._recent(F.lit(1), time_of_day),
-                "daily_messages": self._recent(messages, time_of_day),
-                "slot_hours": self._recent(F.lit(1), *slot),
-                "slot_messages": self._recent(messages, *slot),
+                "speeds_so_far": _so_far(F.col("speeds")),
+                "new_spread": lower | upper,
             }
         )
 
@@ -168,13 +183,26 @@ class AnomalyScores(StreamJob):
         )
 
     def _judged(self, hours: DataFrame) -> DataFrame:
-        """Score the stale hours and name their findings."""
-        in_order = Window.partitionBy(DEVICE, "life").orderBy("hour")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        """Score the stale hours and name their findings.
+
+        A sum over a silence, or over a run of one spread of speeds, is the running sum less its
+        value where that began. So all these windows share one sort.
+        """
+        count, usual = F.col("messages"), F.col("expected_messages")
+        # In thousandths, so that rounding does not depend on where the running sums began.
+        error = (count - usual) ** 2 * 1000
+        units = F.floor(error / _ERROR_UNIT)
+        rest = F.floor(error - units * _ERROR_UNIT + 0.5)
+        summed = hours.withColumns(
+            {
+                "errors": (self._recent(units) * _ERROR_UNIT + self._recent(rest)) / 1e3,
+                "missed_so_far": _so_far(F.when(count == 0, F.floor(usual * 1000 + 0.5))),
+                "run_speeds": _since(F.col("new_spread"), F.col("speeds_so_far")),
+            }
+        )
+        summed = summed.withColumn("missed", _since(count > 0, F.col("missed_so_far")) / 1e3)
         is_steady = F.col("slowest") == F.col("fastest")
-        spread = F.when(F.col("speeds") > 0, F.struct("slowest", "fastest"))
-        run = F.count_if(F.col("spread_before") != spread).over(in_order)
-        repeats = F.col("speeds") + self._recent(F.col("speeds"), "run")
+        repeats = F.col("speeds") + F.least("run_speeds", "past_speeds")
         volume, speed = F.col("volume_score"), F.col("speed_score")
         finding = (
             F.when(F.col("retires"), RETIRED)
@@ -185,50 +213,57 @@ class AnomalyScores(StreamJob):
             .when(volume <= -ALARM_SCORE, "closure")
             .when(volume >= ALARM_SCORE, "surge")
         )
-        measures = {
-            "volume_score": self._volume_score(),
-            "speed_score": _speed_score(),
-            "spread_before": F.last(spread, ignorenulls=True).over(earlier),
-        }
-        judged = hours.withColumns(measures).withColumn("run", run).withColumn("finding", finding)
-        return judged.where("stale")
-
-    def _volume_score(self) -> Column:
-        """The Poisson deviance residual, widened by the device's usual burstiness.
-
-        Empty hours are scored together, so a quiet road's closure shows once it has lasted.
-        """
-
-        def recent(value: Column, *within: str) -> Column:
-            # In thousandths, so that rounding does not depend on where the running sums began.
-            return self._recent(F.round(value * 1000).cast("decimal(28)"), *within) / 1e3
-
-        count, usual = F.col("messages"), F.col("expected_messages")
-        missed = usual + recent(F.when(count == 0, usual), "last_heard")
-        expected = F.greatest(usual, F.lit(0.1))
-        excess = count * F.log(count / expected) - count + expected
-        deviance = 2 * F.when(count > 0, F.abs(excess)).otherwise(missed)
-        errors = recent((count - usual) ** 2)
-        burstiness = F.greatest(F.lit(1.0), F.try_divide(errors, "past_messages"))
-        return F.signum(count - usual) * F.sqrt(deviance / burstiness)
+        scores = {"volume_score": _volume_score(), "speed_score": _speed_score()}
+        return summed.where("stale").withColumns(scores).withColumn("finding", finding)
 
 
 def _updated(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored hours with the batch's newer totals, which mark their hours as ``changed``.
+    """The stored hours, with the batch's newer totals in their place and marked as ``changed``.
 
-    Totals only grow, so the greater is the newer.
+    Each has its device's ``next_hour`` among them and the hour in which it was ``last_heard``.
+    This brings a device's hours together; scoring them takes no further shuffle.
     """
-    fresh = batch.withColumn("changed", F.lit(True))
-    return (
-        fresh.unionByName(stored, allowMissingColumns=True)
-        .groupBy(DEVICE, "hour")
-        .agg(
-            *[F.max(name).alias(name) for name in (*_SUMS, "fastest", "expected_messages")],
-            F.min("slowest").alias("slowest"),
-            F.when(F.bool_or(F.col("finding") == RETIRED), RETIRED).alias("finding"),
-            (F.count("changed") > 0).alias("changed"),
-        )
+    kept = stored.select(DEVICE, "hour", *_SUMS, *_DETAILS, "finding")
+    both = batch.withColumn("changed", F.lit(True)).unionByName(
+        kept.withColumn("changed", F.lit(False)), allowMissingColumns=True
     )
+    hour, in_order = F.col("hour"), Window.partitionBy(DEVICE).orderBy("hour", "changed")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_heard = F.max(F.when(F.col("messages") > 0, hour)).over(so_far)
+    linked = both.withColumns({"next_hour": F.lead(hour).over(in_order), "last_heard": last_heard})
+    return linked.where(~hour.eqNullSafe(F.col("next_hour")))
+
+
+def _along(series: str) -> WindowSpec:
+    return Window.partitionBy(DEVICE, series).orderBy("hour")
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far(whole_number: Column, series: str = "life") -> Column:
+    """A sum over all the hours before this one."""
+    return F.coalesce(F.sum(whole_number).over(_earlier(_along(series))), F.lit(0))
+
+
+def _since(mark: Column, so_far: Column) -> Column:
+    """How much a sum that never falls has grown since the last marked hour, this one included."""
+    up_to_now = _along("life").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return so_far - F.coalesce(F.max(F.when(mark, so_far)).over(up_to_now), F.lit(0))
+
+
+def _volume_score() -> Column:
+    """The Poisson deviance residual, widened by the device's usual burstiness.
+
+    Empty hours are scored together, so a quiet road's closure shows once it has lasted.
+    """
+    count, usual = F.col("messages"), F.col("expected_messages")
+    expected = F.greatest(usual, F.lit(0.1))
+    excess = count * F.log(count / expected) - count + expected
+    deviance = 2 * F.when(count > 0, F.abs(excess)).otherwise(usual + F.col("missed"))
+    burstiness = F.greatest(F.lit(1.0), F.try_divide("errors", "past_messages"))
+    return F.signum(count - usual) * F.sqrt(deviance / burstiness)
 
 
 def _speed_score() -> Column:
