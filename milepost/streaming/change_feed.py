readings_to_archive: cache only what the archiver's outputs read

Symptom: The archiver held 181 MB on the executors for 292,000 changes and went over it four times.
Evidence: The cached batch kept each record's original JSON, key, event name and sequence number, though only the quarantine reads that JSON, for 2,723 rejects, and no output reads the rest.
Fix: Select the needed columns before the batch is cached, and keep the original text for rejects only.
Effect: at 1 GB of input CPU 892 -> 809 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 5.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3544 -> 2906 s, shuffle 11.07 -> 11.07 GB, spill 0.03 -> 0.00 GB, read 60.21 -> 30.33 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 825 -> 784 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 5.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,11 +1,12 @@
 """The storage path: producing the violation table's change feed, archiving it and applying it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.records import changes
+from milepost.records import changes, envelopes
 from milepost.records.archive import archive_line
 from milepost.records.readings import clock_day, find_violations
-from milepost.schemas import ENVELOPE, VIOLATION, VIOLATION_KEY
+from milepost.schemas import ENVELOPE, READING_FIELDS, VIOLATION, VIOLATION_KEY
 from milepost.sources.violation_table import ViolationTable
 from milepost.streaming.envelope_job import EnvelopeJob
 from milepost.streaming.job import StreamJob
@@ -44,7 +45,10 @@ class Archiver(EnvelopeJob):
         self.archive = self._log("archive", "line STRING", "text")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return changes.decode_envelopes(stream)
+        # Every output reads the cached batch, but only rejects need their original text in it.
+        raw = F.when(~envelopes.is_ok(), F.col("raw")).alias("raw")
+        records = changes.decode_envelopes(stream)
+        return records.select("envelope_id", "pos", "status", raw, *READING_FIELDS)
 
     def write_usable(self, records: DataFrame, batch_id: int) -> None:
         self.archive.append(records.select(archive_line().alias("line")), batch_id)

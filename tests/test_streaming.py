@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.operators.joins import union_all
 from milepost.plans.alerting import stream_restart_resume
+from milepost.records import changes, envelopes
 from milepost.records.alerts import deliver, dry_run_sender
 from milepost.schemas import READING_FIELDS, REGISTRY
-from milepost.sources.tables import read_registry
+from milepost.sources.tables import read_registry, read_table
 from milepost.streaming.aggregates import CityWindows
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
 from milepost.streaming.alerting import LiveRegistryAlerts, SpeedingAlerts, ViolationRecorder
@@ -246,6 +247,14 @@ def test_the_archive_holds_each_complete_captured_change_once(spark, inbox, fold
     assert rows_of(archiver.quarantine.read().drop("raw")) == [(4, 0, "missing_attribute")]
 
 
+def test_the_archiver_keeps_the_original_text_of_rejects_only(spark, awkward, folder):
+    feed = read_table(spark, awkward, "change_envelopes")
+    batch = Archiver(spark, folder).transform(feed)
+    rejects = rows_of(envelopes.rejects(changes.decode_envelopes(feed)))
+    assert rejects and rows_of(envelopes.rejects(batch)) == rejects
+    assert rows_of(batch.where(envelopes.is_ok()).select("raw").distinct()) == [(None,)]
+
+
 def test_a_wait_and_its_suppressed_count_carry_over(spark, inbox, folder, load_registry):
     for minutes in ([0, 4], [9], [10, 10, 19], [25]):
         job = AlertCooldown(spark, folder, load_registry)
