stream_relay: stop counting a batch before relaying it

Symptom: Each hop ran four stages per batch to copy messages to a single sink.
Evidence: Three of the four filled the cache, scanned it for a count and summed that count through a shuffle, only to learn whether the batch was empty.
Fix: Take one row to tell an empty batch, and let the write compute the other partitions as it goes.
Effect: at 1 GB of input CPU 944 -> 977 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 6.20 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3662 -> 4047 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 90.35 -> 35.78 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 923 -> 902 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.12 -> 6.17 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.scratch import cached, scratch_scope
 from milepost.sources.streams import MessageSink
 from milepost.streaming.job import StreamJob
 
@@ -18,3 +19,10 @@ class Relay(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._sink.send(batch, self.identify(batch_id))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # With one output and no join, nothing needs the batch counted before it is written.
+        # Unlike isEmpty, taking a row stops at the first partition that has one.
+        with cached(batch), scratch_scope():
+            if batch.select().take(1):
+                self.write(batch, batch_id)

@@ -13,7 +13,8 @@ from milepost.operators.joins import union_all
 from milepost.plans.alerting import stream_restart_resume
 from milepost.records import changes, envelopes
 from milepost.records.alerts import deliver, dry_run_sender
-from milepost.schemas import READING_FIELDS, REGISTRY
+from milepost.schemas import MESSAGE, READING_FIELDS, REGISTRY
+from milepost.sources.commit_log import CommitLog
 from milepost.sources.tables import read_registry, read_table
 from milepost.streaming.aggregates import CityWindows
 from milepost.streaming.alert_match import AlertStoreMatch, both_feeds
@@ -23,6 +24,7 @@ from milepost.streaming.change_feed import Archiver, ChangeCapture, Replica
 from milepost.streaming.cooldown import AlertCooldown
 from milepost.streaming.devices import DeviceSilences, ReceivedCounts
 from milepost.streaming.notifier import Notifier
+from milepost.streaming.relay import Relay
 from milepost.streaming.trips import PlateTrips
 from tests import builders
 from tests.builders import Inbox, alert, alert_record, at, change_record, envelope, message, stamp
@@ -226,6 +228,34 @@ def test_the_archiver_sets_removals_aside_and_archives_nothing_twice(spark, tmp_
     assert rows_of(job.report.read()) == [(1, 3, 1)]
 
 
+def test_a_relay_passes_over_its_batch_once(spark, inbox, folder):
+    for number in range(3):
+        inbox.add(message(number))
+    query = Relay(spark, folder, CommitLog(spark, f"{folder}-out", MESSAGE)).start(inbox.stream)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    status = spark.sparkContext.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(str(query.runId)))
+    tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert sorted(tasks) == [1, 3]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_a_relay_keeps_nulls_and_repeats_and_commits_no_empty_batch(spark, inbox, folder):
+    sink = CommitLog(spark, f"{folder}-out", MESSAGE)
+    job = Relay(spark, folder, sink)
+    job.catch_up(inbox.add())
+    assert sink.commits() == []
+    # The missing, empty and corrupt payloads are made up for this test.
+    odd = [(1, None, None, None, payload) for payload in (None, b"", b"\xff{", b"\xff{")]
+    inbox.add()
+    job.catch_up(inbox.add(*odd))
+    assert rows_of(sink.read()) == rows_of(builders.frame(spark, MESSAGE, odd))
+
+
 def test_a_replica_of_the_captured_feed_equals_the_table(spark, inbox, folder):
     capture, replica = ChangeCapture(spark, folder), Replica(spark, f"{folder}-replica")
     capture.catch_up(inbox.add(message(1), message(2), message(3, licensePlate="CD-777")))
